@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.crawl.cast import actor_at_rank, ranked_cast, total_likes, whole_cast
-from reelyard.crawl.pages import cast_members, extract_fields, fetched
+from reelyard.crawl.pages import LIST_FIELDS, cast_members, fetched
 from reelyard.functions.links import entity_id, person_id, title_id, widget_url
-from reelyard.functions.lists import first
+from reelyard.functions.lists import TAG_SEPARATOR, first
 from reelyard.functions.measures import like_count
 from reelyard.functions.text import first_word
 from reelyard.operators.frames import materialize, named
@@ -75,13 +75,8 @@ def _cast_with_current_likes() -> Column:
     return F.zip_with("cast_info", "cast_likes", refresh)
 
 
-def page_records(pages: DataFrame, likes: DataFrame) -> DataFrame:
-    """One whole crawl record per fetched page, with `fetched_at` and the page's id as its `record_id`.
-
-    `likes` has one `likes_text` per `entity_id`, as `like_history` gives it.
-    """
-    extracted = extract_fields(fetched(pages)).withColumnsRenamed({"page_id": "record_id", "url": "movie_imdb_link"})
-    records = materialize(extracted)
+def attach_likes(records: DataFrame, likes: DataFrame) -> DataFrame:
+    """Fill in the like texts of each record's film, director and cast from one `likes_text` per `entity_id`."""
     filled = {
         "num_facebook_like": F.col("film_likes"),
         "director_info": F.col("director_info").withField("director_facebook_likes", F.col("director_likes")),
@@ -90,6 +85,29 @@ def page_records(pages: DataFrame, likes: DataFrame) -> DataFrame:
     return _with_current_likes(records, likes).withColumns(filled).select(*records.columns)
 
 
+def records_as_text(records: DataFrame) -> DataFrame:
+    """Page records with one plain column per field, for reading by eye. Lists are joined by '|'."""
+
+    def joined(items: str) -> Column:
+        return F.array_join(items, TAG_SEPARATOR, null_replacement="")
+
+    cast = {"actor_names": "actor_name", "actor_links": "actor_link", "actor_likes": "actor_facebook_likes"}
+    return records.select(
+        F.col("record_id").alias("page_id"),
+        "movie_imdb_link",
+        "movie_title",
+        "title_year",
+        "aspect_ratio",
+        "num_voted_users",
+        "num_user_for_reviews",
+        "num_critic_for_reviews",
+        *(joined(field).alias(field) for field in LIST_FIELDS),
+        *(joined(f"cast_info.{field}").alias(name) for name, field in cast.items()),
+        "director_info.*",
+        "num_facebook_like",
+    )
+
+
 def refresh_casts(records: DataFrame, likes: DataFrame) -> DataFrame:
     """The records with current like texts in their casts, plus `old_cast` and the number of entries `refreshed`."""
     changes = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelyard.functions.links import absolute_link, person_id
 from reelyard.functions.lists import first, first_non_blank, zip_shortest
 from reelyard.functions.text import first_word, grouped_count, strip
-from reelyard.operators.frames import named
+from reelyard.operators.frames import materialize, named
 from reelyard.operators.markup import Selector, select_from_html
 from reelyard.schemas import CRAWL_RECORD, TEXTS
 
@@ -84,6 +84,15 @@ def extract_fields(
     return select_from_html(pages, needed).select(*kept, *(_field(name).alias(name) for name in fields))
 
 
+def extract_records(pages: DataFrame) -> DataFrame:
+    """One crawl record per fetched page, with `fetched_at` and the page's id as `record_id`.
+
+    The result is materialized: it is far smaller than the pages, and parsing them is the costly step.
+    """
+    records = extract_fields(fetched(pages)).withColumnsRenamed({"page_id": "record_id", "url": "movie_imdb_link"})
+    return materialize(records)
+
+
 def _field(name: str) -> Column:
     no_likes = F.lit(None).cast("string")
     match name:

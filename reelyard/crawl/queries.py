@@ -6,85 +6,85 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.crawl import cast, likes, monitoring, normalize, pages
-from reelyard.sources.inputs import read_input, read_inputs
+from reelyard.sources.inputs import Inputs, read_input, read_inputs
 
 
-def page_scalar_fields(spark: SparkSession, inputs: str) -> DataFrame:
+def page_scalar_fields(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Title, year, vote and review counts and aspect ratio of each stored page."""
     stored = pages.fetched(read_input(spark, inputs, "title_pages")).select("page_id", "html")
     return pages.extract_fields(stored, pages.SCALAR_FIELDS)
 
 
-def page_list_fields(spark: SparkSession, inputs: str) -> DataFrame:
+def page_list_fields(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The genres, keywords, money, running times and other lists of each stored page, one value per row."""
     return pages.list_values(read_input(spark, inputs, "title_pages"))
 
 
-def page_cast(spark: SparkSession, inputs: str) -> DataFrame:
+def page_cast(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The cast of each stored page, with absolute links and person ids."""
     return pages.cast_members(read_input(spark, inputs, "title_pages")).drop("fetched_at")
 
 
-def page_director(spark: SparkSession, inputs: str) -> DataFrame:
+def page_director(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The first director of each stored page."""
     return pages.first_directors(read_input(spark, inputs, "title_pages"))
 
 
 def reextract_with_selectors(
-    spark: SparkSession, inputs: str, selectors: Mapping[str, str] = pages.REPAIR_SELECTORS
+    spark: SparkSession, inputs: Inputs, selectors: Mapping[str, str] = pages.REPAIR_SELECTORS
 ) -> DataFrame:
     """The stored pages extracted again with other CSS selectors."""
     return pages.extract_with_selectors(read_input(spark, inputs, "title_pages"), selectors)
 
 
-def widget_likes(spark: SparkSession, inputs: str) -> DataFrame:
+def widget_likes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The like count in every stored widget response."""
     return likes.read_widgets(read_input(spark, inputs, "like_widgets")).drop("fetched_at").distinct()
 
 
-def latest_entity_likes(spark: SparkSession, inputs: str) -> DataFrame:
+def latest_entity_likes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The current like count of every film and person."""
     history = likes.like_history(read_input(spark, inputs, "like_widgets"))
     return history.select("entity_id", "widget_id", "fetched_at", "likes_text", "likes", "readings")
 
 
-def cast_likes_as_of_fetch(spark: SparkSession, inputs: str) -> DataFrame:
+def cast_likes_as_of_fetch(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each cast member's likes as known when the page was crawled, so that later fame doesn't leak into features."""
     return likes.cast_likes_at_fetch(*read_inputs(spark, inputs, "title_pages", "like_widgets"))
 
 
-def widget_requests(spark: SparkSession, inputs: str) -> DataFrame:
+def widget_requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """One like-widget address per film and person, instead of one per appearance."""
     return likes.widget_request_list(*read_inputs(spark, inputs, "crawl_records", "like_widgets"))
 
 
-def money_in_usd(spark: SparkSession, inputs: str) -> DataFrame:
+def money_in_usd(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every budget and gross with its currency code, amount and value in US dollars."""
     records, rates = read_inputs(spark, inputs, "crawl_records", "currency_rates")
     return normalize.ExchangeRates(rates).convert(normalize.money_texts(records), F.col("text")).drop("text")
 
 
-def runtime_and_ratio(spark: SparkSession, inputs: str) -> DataFrame:
+def runtime_and_ratio(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each record's running time in minutes and aspect ratio as a number."""
     return read_input(spark, inputs, "crawl_records").select("record_id", *normalize.runtime_and_ratio_columns())
 
 
-def top_cast(spark: SparkSession, inputs: str) -> DataFrame:
+def top_cast(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each record's total cast likes and its three most liked actors."""
     return cast.with_top_cast(read_input(spark, inputs, "crawl_records").select("record_id", "cast_info"))
 
 
-def unparsed_value_shapes(spark: SparkSession, inputs: str) -> DataFrame:
+def unparsed_value_shapes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The shapes of like, money and duration texts that normalising cannot read."""
     records, rates = read_inputs(spark, inputs, "crawl_records", "currency_rates")
     return monitoring.unparsed_shapes(records, normalize.ExchangeRates(rates))
 
 
-def extraction_health(spark: SparkSession, inputs: str) -> DataFrame:
+def extraction_health(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Per crawl day, how many fetches failed and how often each main field was found."""
     return monitoring.daily_health(read_input(spark, inputs, "title_pages"))
 
 
-def page_changes(spark: SparkSession, inputs: str) -> DataFrame:
+def page_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What changed on a film's page from one fetch to the next."""
     return monitoring.changes_between_fetches(read_input(spark, inputs, "title_pages"))

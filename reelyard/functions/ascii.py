@@ -44,20 +44,25 @@ def drop_non_ascii(text: Column | str) -> Column:
     return F.regexp_replace(text, NON_ASCII, "")
 
 
-def fold_to_ascii(text: Column) -> Column:
-    """Transliterate: accents go, special Latin letters are spelled out, and what has no spelling becomes '?'.
+def simplify_latin(text: Column) -> Column:
+    """Remove accents and spell out special Latin letters. Other scripts stay.
 
     Spark has no Unicode normalisation, so that one step runs in Arrow. Text that is ASCII already skips it.
     """
 
     @F.arrow_udf("string")
-    def decompose(texts: pa.Array) -> pa.Array:
-        return pc.utf8_normalize(texts, "NFKD")
+    def without_accents(texts: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), r"\p{Mn}", "")
 
-    folded = F.regexp_replace(decompose(F.when(has_non_ascii(text), text)), r"\p{Mn}", "")
+    plain = without_accents(F.when(has_non_ascii(text), text))
     single = {letter: spelling for letter, spelling in SPELLINGS.items() if len(spelling) == 1}
-    folded = F.translate(folded, "".join(single), "".join(single.values()))
+    plain = F.translate(plain, "".join(single), "".join(single.values()))
     for letter, spelling in SPELLINGS.items():
         if letter not in single:
-            folded = F.replace(folded, F.lit(letter), F.lit(spelling))
-    return F.coalesce(F.regexp_replace(folded, NON_ASCII, "?"), text)
+            plain = F.replace(plain, F.lit(letter), F.lit(spelling))
+    return F.coalesce(plain, text)
+
+
+def fold_to_ascii(text: Column) -> Column:
+    """Transliterate to ASCII; a character without an ASCII spelling becomes '?'."""
+    return F.regexp_replace(simplify_latin(text), NON_ASCII, "?")

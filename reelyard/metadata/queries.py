@@ -6,71 +6,67 @@ from reelyard.metadata import matching, profiling, reports
 from reelyard.metadata.reading import read_labelled, read_metadata, read_upcoming
 from reelyard.ratings.stars import rating_totals
 from reelyard.schemas import CATEGORY_FEATURES, NUMBER_FEATURES
-from reelyard.sources.inputs import read_input, read_inputs
+from reelyard.sources.inputs import Inputs, read_flat_files, read_input, read_inputs
 
 
-def _flat_files(spark: SparkSession, inputs: str) -> dict[str, DataFrame]:
-    return {name: read_input(spark, inputs, name) for name in ("movie_metadata", "upcoming_movies")}
-
-
-def profile_metadata_columns(spark: SparkSession, inputs: str) -> DataFrame:
+def profile_metadata_columns(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The inferred type and a profile of the cells of each column of both flat files."""
-    return profiling.column_profiles(_flat_files(spark, inputs))
+    return profiling.column_profiles(read_flat_files(spark, inputs))
 
 
-def metadata_violations(spark: SparkSession, inputs: str) -> DataFrame:
+def metadata_violations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every cell of both flat files that breaks the declared schema or gives no join key."""
-    return profiling.violations(_flat_files(spark, inputs))
+    return profiling.violations(read_flat_files(spark, inputs))
 
 
-def fill_default_estimates(spark: SparkSession, inputs: str) -> DataFrame:
+def fill_default_estimates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The loaders' fixed fill values beside what the data suggests."""
     return profiling.default_estimates(read_input(spark, inputs, "movie_metadata"))
 
 
-def approx_vocabulary_sizes(spark: SparkSession, inputs: str) -> DataFrame:
+def approx_vocabulary_sizes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The estimated number of categories of each feature."""
     return profiling.distinct_estimates(read_input(spark, inputs, "movie_metadata"), CATEGORY_FEATURES)
 
 
-def approx_feature_quantiles(spark: SparkSession, inputs: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The estimated percentiles of budget and cast likes."""
     return profiling.percentile_estimates(read_metadata(spark, inputs, *NUMBER_FEATURES), NUMBER_FEATURES)
 
 
-def catalog_coverage(spark: SparkSession, inputs: str) -> DataFrame:
+def catalog_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many catalogue movies are lost at each step on the way to the training table."""
     movies, ratings, links = read_inputs(spark, inputs, "movies", "ratings", "links")
     return matching.coverage(movies, rating_totals(ratings), links, read_metadata(spark, inputs, *NUMBER_FEATURES))
 
 
-def title_collisions(spark: SparkSession, inputs: str) -> DataFrame:
+def title_collisions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Different films that overwrite each other because the metadata table is keyed by title."""
     return matching.colliding_titles(read_input(spark, inputs, "movie_metadata"))
 
 
-def match_unlinked_movies(spark: SparkSession, inputs: str) -> DataFrame:
+def match_unlinked_movies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A proposed site id, by title and year, for movies whose link is missing or unusable."""
     movies, links = read_inputs(spark, inputs, "movies", "links")
     return matching.propose_links(movies, links, read_metadata(spark, inputs, "title_year"))
 
 
-def budget_returns(spark: SparkSession, inputs: str) -> DataFrame:
+def budget_returns(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """By release year, what films cost, what they earned and which paid back best."""
     return reports.returns_by_year(read_metadata(spark, inputs, "title_year", "budget", "gross"))
 
 
-def score_agreement(spark: SparkSession, inputs: str) -> DataFrame:
+def score_agreement(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The film site's own score against the audience's mean rating, by decade."""
     return reports.score_agreement_by_decade(read_labelled(spark, inputs, "title_year", "imdb_score"))
 
 
-def keyword_ratings(spark: SparkSession, inputs: str) -> DataFrame:
+def keyword_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The plot keywords that go with high or low star ratings."""
     return reports.ratings_by_keyword(read_labelled(spark, inputs, "plot_keywords"))
 
 
-def upcoming_track_records(spark: SparkSession, inputs: str) -> DataFrame:
+def upcoming_track_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How the earlier movies of each upcoming movie's director and lead actor were rated."""
     columns = ["title_year", "director_name", "actor_1_name"]
     return reports.track_records(read_upcoming(spark, inputs, *columns), read_labelled(spark, inputs, *columns))

@@ -9,23 +9,23 @@ from reelyard.metadata.cleaning import UPCOMING_DEFAULTS, last_line_per_title
 from reelyard.metadata.matching import label_movies
 from reelyard.ratings.queries import rated_movies
 from reelyard.schemas import NUMBER_FEATURES
-from reelyard.sources.inputs import read_input
+from reelyard.sources.inputs import Inputs, read_input
 
 
-def _lines(spark: SparkSession, inputs: str, name: str, *columns: str) -> DataFrame:
+def _lines(spark: SparkSession, inputs: Inputs, name: str, *columns: str) -> DataFrame:
     return read_input(spark, inputs, name).select(*dict.fromkeys(["line_no", "movie_title", *columns]))
 
 
-def read_metadata(spark: SparkSession, inputs: str, *columns: str) -> DataFrame:
+def read_metadata(spark: SparkSession, inputs: Inputs, *columns: str) -> DataFrame:
     """Title, link and the given columns of each released film."""
     return last_line_per_title(_lines(spark, inputs, "movie_metadata", "movie_imdb_link", *columns))
 
 
-def read_upcoming(spark: SparkSession, inputs: str, *columns: str) -> DataFrame:
+def read_upcoming(spark: SparkSession, inputs: Inputs, *columns: str) -> DataFrame:
     """Title and the given columns of each upcoming film."""
     return last_line_per_title(_lines(spark, inputs, "upcoming_movies", *columns), UPCOMING_DEFAULTS)
 
 
-def read_labelled(spark: SparkSession, inputs: str, *columns: str) -> DataFrame:
+def read_labelled(spark: SparkSession, inputs: Inputs, *columns: str) -> DataFrame:
     """The rated movies that have metadata, with the given metadata columns."""
     return label_movies(rated_movies(spark, inputs), read_metadata(spark, inputs, *NUMBER_FEATURES, *columns))

@@ -25,7 +25,7 @@ from reelyard.schemas import TEXTS, struct
 # The HTML elements that never have content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_SKIPPED = r"<!--.*?(?:-->|\Z)|<script\b.*?(?:</script\s*>|\Z)|<style\b.*?(?:</style\s*>|\Z)|<[!?][^>]*>?"
+_SKIPPED = r"<!--.*?(?:-->|\Z)|<script\b.*?(?:</script\s*>|\Z)|<style\b.*?(?:</style\s*>|\Z)|<(?:[!?]|/(?![a-z]))[^>]*>?"
 _TOKEN = re.compile(rf"""{_SKIPPED}|<(/?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+>?)""", re.I | re.S)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?|(/>\Z)""")
 _STEP = re.compile(r"\s*(>?)\s*(?=[\w*#\[])([\w-]*|\*)((?:#[\w-]+|\[[\w-]+(?:[*^$]?=[^\]]*)?\])*)(?=[\s>]|\Z)")

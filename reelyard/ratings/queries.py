@@ -3,60 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.ratings import offsets, reports, similarity, sketches, stars
-from reelyard.sources.inputs import read_input, read_inputs
+from reelyard.sources.inputs import Inputs, read_input, read_inputs
 
 
-def rated_movies(spark: SparkSession, inputs: str) -> DataFrame:
+def rated_movies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whole stars, site id, rating count and mean of every linked movie, without storing anything."""
     ratings, movies, links = read_inputs(spark, inputs, "ratings", "movies", "links")
     return stars.rate_movies(stars.rating_totals(ratings), movies, links)
 
 
-def movie_rating_statistics(spark: SparkSession, inputs: str) -> DataFrame:
+def movie_rating_statistics(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count, raters, mean, median and spread of each movie's ratings."""
     return reports.movie_statistics(read_input(spark, inputs, "ratings"))
 
 
-def latest_vote_ratings(spark: SparkSession, inputs: str) -> DataFrame:
+def latest_vote_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Stars from one vote per user, and whether repeated votes change them."""
     return reports.one_vote_per_user(read_input(spark, inputs, "ratings"))
 
 
-def genre_decade_ratings(spark: SparkSession, inputs: str) -> DataFrame:
+def genre_decade_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Ratings by genre and release decade, with subtotals."""
     return reports.by_genre_and_decade(*read_inputs(spark, inputs, "movies", "ratings"))
 
 
-def top_movies_per_genre(spark: SparkSession, inputs: str) -> DataFrame:
+def top_movies_per_genre(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ten best rated movies of every genre, among those with twenty ratings."""
     return reports.best_per_genre(*read_inputs(spark, inputs, "movies", "ratings"))
 
 
-def rating_class_history(spark: SparkSession, inputs: str) -> DataFrame:
+def rating_class_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each movie's stars month by month, showing how soon the label settles."""
     return reports.monthly_history(read_input(spark, inputs, "ratings"))
 
 
-def approx_raters_by_genre(spark: SparkSession, inputs: str) -> DataFrame:
+def approx_raters_by_genre(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The estimated number of different raters of each genre, per year and overall."""
     return sketches.raters_by_genre(*read_inputs(spark, inputs, "ratings", "movies"))
 
 
-def approx_most_rated(spark: SparkSession, inputs: str) -> DataFrame:
+def approx_most_rated(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The movies that draw 0.2% or more of all ratings."""
     return sketches.most_rated(read_input(spark, inputs, "ratings"))
 
 
-def bias_adjusted_ratings(spark: SparkSession, inputs: str) -> DataFrame:
+def bias_adjusted_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each movie's rating after allowing for harsh and generous raters."""
     return offsets.adjust_for_raters(read_input(spark, inputs, "ratings"))
 
 
-def personal_rating_model(spark: SparkSession, inputs: str) -> DataFrame:
+def personal_rating_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Held-out votes beside what a model of users and movies predicts for them."""
     return offsets.predict_held_out_votes(read_input(spark, inputs, "ratings"))
 
 
-def similar_movies(spark: SparkSession, inputs: str) -> DataFrame:
+def similar_movies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each movie, the ten whose audience overlaps most with its own."""
     return similarity.most_similar(read_input(spark, inputs, "ratings"))

@@ -39,10 +39,12 @@ def most_rated(ratings: DataFrame, share: float = 0.002) -> DataFrame:
     """
     tracked, reported = round(20 / share), round(2 / share)
     groups = votes(ratings).withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group")
-    sketches = groups.agg(
-        *named(rows=F.count("*"), sketch=F.expr(f"approx_top_k_accumulate(movieid, {tracked})"))
-    ).agg(*named(total_ratings=F.sum("rows"), sketch=F.expr(f"approx_top_k_combine(sketch, {tracked})")))
-    frequent = sketches.select("total_ratings", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
+    sketches = groups.agg(*named(rows=F.count("*"), sketch=F.expr(f"approx_top_k_accumulate(movieid, {tracked})")))
+    # Spark can't combine zero sketches, which an aggregate without a key would ask of every empty partition.
+    merged = sketches.groupBy(F.col("rows") > 0).agg(
+        *named(total_ratings=F.sum("rows"), sketch=F.expr(f"approx_top_k_combine(sketch, {tracked})"))
+    )
+    frequent = merged.select("total_ratings", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
     return frequent.where(F.col("count") >= 0.75 * share * F.col("total_ratings")).select(
         F.col("item").alias("movieid"), F.col("count").alias("rating_count"), "total_ratings"
     )

@@ -11,6 +11,7 @@ from reelyard.functions.links import SITE_ROOT, catalog_imdbid, title_url
 from reelyard.operators.frames import named
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
+STAR_CLASSES = range(6)
 
 
 def clip_to_scale(estimate: Column) -> Column:

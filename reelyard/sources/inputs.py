@@ -1,5 +1,7 @@
 """Finding and reading the inputs. Whatever its file format, an input arrives with its declared schema."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from reelyard.sources.json_files import read_json
 from reelyard.sources.numbering import number_rows
 from reelyard.sources.paths import exists
 
+# Either a folder that holds the inputs under their names, or a path for each name.
+Inputs = str | Mapping[str, str]
+
 # The format of each input when it doesn't come as Parquet.
 TEXT_FORMATS = {
     "movies": "csv",
@@ -28,27 +33,30 @@ TEXT_FORMATS = {
 REQUIRED_COLUMNS = {"movies": ["movieid"], "links": ["movieid", "imdbid"], "ratings": ["movieid", "rating"]}
 
 
-def locate(spark: SparkSession, folder: str, name: str) -> str:
-    """The file or folder that holds an input: NAME.parquet, or else NAME.csv or NAME.json."""
-    candidates = [f"{folder}/{name}.{suffix}" for suffix in ("parquet", TEXT_FORMATS[name])]
+def locate(spark: SparkSession, inputs: Inputs, name: str) -> str:
+    """The file or folder that holds an input. In an input folder it is NAME.parquet, or else NAME.csv or NAME.json."""
+    if isinstance(inputs, Mapping):
+        return inputs[name].rstrip("/")
+    candidates = [f"{inputs}/{name}.{suffix}" for suffix in ("parquet", TEXT_FORMATS[name])]
     for path in candidates:
         if exists(spark, path):
             return path
     raise FileNotFoundError(f"Found neither {' nor '.join(candidates)}")
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_path(spark, locate(spark, folder, name), name)
+def read_inputs(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFrame]:
+    return [read_input(spark, inputs, name) for name in names]
 
 
-def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_input(spark, folder, name) for name in names]
+def read_flat_files(spark: SparkSession, inputs: Inputs) -> dict[str, DataFrame]:
+    """The text cells of the released and of the upcoming movies, by input name."""
+    return {name: read_input(spark, inputs, name) for name in ("movie_metadata", "upcoming_movies")}
 
 
-def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the input `name` from a path: as Parquet if the path ends in .parquet, else in its text format."""
-    schema = INPUTS[name]
-    if path.rstrip("/").endswith(".parquet"):
+def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    """Read one input: as Parquet if its path ends in .parquet, otherwise in its text format."""
+    path, schema = locate(spark, inputs, name), INPUTS[name]
+    if path.endswith(".parquet"):
         return spark.read.schema(schema).parquet(path)
     match name:
         case "movies" | "links" | "ratings":

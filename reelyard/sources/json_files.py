@@ -36,7 +36,7 @@ def classify_feed(feed: DataFrame) -> DataFrame:
     )
 
     fields = first("values")
-    complete = (F.size("values") == 2) & last("values")["end of line"] & text.endswith("}")
+    complete = (F.size("values") == 2) & last("values")["end of line"] & text.rlike(r"\}\s*+\z")
     kinds = [_has_declared_kind(fields[field.name], field) for field in CRAWL_RECORD if field.dataType != TEXT]
     status = F.when(complete, F.when(F.least(*kinds), "ok").otherwise("mistyped")).otherwise("broken")
     record = F.struct(*(fields[field.name].try_cast(field.dataType).alias(field.name) for field in CRAWL_RECORD))

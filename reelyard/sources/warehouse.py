@@ -1,8 +1,12 @@
 """Everything that the jobs store under one target folder, with its schema and key."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StructType
 
+from reelyard.operators.frames import named
 from reelyard.schemas import (
     BIGINT,
     CRAWL_RECORD,
@@ -15,6 +19,7 @@ from reelyard.schemas import (
     UPCOMING,
     struct,
 )
+from reelyard.sources.paths import scratch_folder
 from reelyard.sources.tables import Table, VersionedFolder
 
 RATED_MOVIE = struct(movieid=BIGINT, title=TEXT, rating=INT, genres=TEXT, imdbid=BIGINT)
@@ -60,10 +65,10 @@ REJECT = struct(reason=TEXT, source=TEXT, source_id=BIGINT, position=BIGINT, con
 
 
 class Warehouse:
-    """The tables, exports and saved model under `location`."""
+    """The tables, exports and saved model under `location`. Without one, a new scratch folder serves for a trial run."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark, self.location = spark, location.rstrip("/")
+    def __init__(self, spark: SparkSession, location: str | None = None):
+        self.spark, self.location = spark, (location or scratch_folder(spark)).rstrip("/")
         self.tables: list[Table] = []
         table = self._declare
 
@@ -115,10 +120,21 @@ class Warehouse:
             if table.exists():
                 table.read().createOrReplaceTempView(table.name)
 
-    def sql(self, statement: str) -> DataFrame:
-        self.register_views()
-        return self.spark.sql(statement)
-
     def _declare(self, name: str, schema: StructType, **details) -> Table:
         self.tables.append(Table(self.spark, f"{self.location}/{name}", schema, **details))
         return self.tables[-1]
+
+
+def with_origin(rows: DataFrame, **origin: str) -> DataFrame:
+    """Add the ORIGIN columns from the columns named by the keywords. Those not named are null."""
+    return rows.withColumns(_fields_of(ORIGIN, origin))
+
+
+def as_rejects(rows: DataFrame, **fields: Column | str) -> DataFrame:
+    """The rows in the shape of REJECT, from the columns given by the keywords. Those not given are null."""
+    return rows.select(*named(**_fields_of(REJECT, fields)))
+
+
+def _fields_of(schema: StructType, given: Mapping[str, Column | str]) -> dict[str, Column]:
+    columns = {name: F.col(column) if isinstance(column, str) else column for name, column in given.items()}
+    return {field.name: columns.get(field.name, F.lit(None)).cast(field.dataType) for field in schema}
