@@ -65,7 +65,8 @@ def _with_current_likes(records: DataFrame, likes: DataFrame) -> DataFrame:
     parts = named(
         film_likes=F.get("texts", 0), director_likes=F.get("texts", 1), cast_likes=F.slice("texts", 3, F.size("texts"))
     )
-    return records.join(answered.groupBy("record_id").agg(texts.alias("texts")).select("record_id", *parts), "record_id")
+    per_record = answered.groupBy("record_id").agg(texts.alias("texts"))
+    return records.join(per_record.select("record_id", *parts), "record_id")
 
 
 def _cast_with_current_likes() -> Column:

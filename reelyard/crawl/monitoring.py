@@ -40,9 +40,9 @@ def changes_between_fetches(pages: DataFrame) -> DataFrame:
     fetches = materialize(good.select("title_id", "fetched_at", "page_id", values))
 
     paired = last_before(fetches, ["title_id"], ["fetched_at", "page_id"], previous=F.struct("page_id", "values"))
-    compared = F.arrays_zip(*named(field=F.lit(SCALAR_FIELDS), old_value=F.col("previous.values"), new_value=F.col("values")))
+    sides = named(field=F.lit(SCALAR_FIELDS), old_value=F.col("previous.values"), new_value=F.col("values"))
     fields = paired.dropna(subset=["previous"]).select(
-        "page_id", "title_id", F.col("previous.page_id").alias("previous_page_id"), F.inline(compared)
+        "page_id", "title_id", F.col("previous.page_id").alias("previous_page_id"), F.inline(F.arrays_zip(*sides))
     )
     changed = fields.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     return changed.select("page_id", "field", "title_id", "previous_page_id", "old_value", "new_value")
@@ -59,10 +59,11 @@ def unparsed_shapes(records: DataFrame, rates: ExchangeRates) -> DataFrame:
     likes = records.withColumn("text", F.explode(F.concat(own_likes, whole_cast()["actor_facebook_likes"])))
     money = rates.convert(money_texts(records).withColumn("text", strip(text)), text)
     unconverted = F.col("amount").isNull() | (F.col("code").isNull() & ~text.startswith("$"))
+    durations = records.withColumn("text", duration_text())
     suspects = union_all(
         of_kind("likes", likes, ~is_like_count(text)),
         of_kind("money", money, (text != "") & unconverted),
-        of_kind("duration", records.withColumn("text", duration_text()), (text != "") & duration_minutes(text).isNull()),
+        of_kind("duration", durations, (text != "") & duration_minutes(text).isNull()),
     )
     counts = named(occurrences=F.count("*"), records=F.count_distinct("record_id"), example=F.min(text))
     return suspects.groupBy("kind", digit_shape(text).alias("shape")).agg(*counts)

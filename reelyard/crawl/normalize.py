@@ -33,8 +33,8 @@ class ExchangeRates:
 
 def money_texts(records: DataFrame) -> DataFrame:
     """(record_id, field, text) for each budget and gross that a record states."""
-    stated = records.select("record_id", *(first(field).alias(field) for field in MONEY_FIELDS))
-    return stated.unpivot("record_id", MONEY_FIELDS, "field", "text").dropna(subset=["text"])
+    stated = F.array(*(F.struct(*named(field=F.lit(field), text=first(field))) for field in MONEY_FIELDS))
+    return records.select("record_id", F.inline(stated)).dropna(subset=["text"])
 
 
 def duration_text() -> Column:
@@ -66,8 +66,8 @@ def flatten_records(records: DataFrame, rates: ExchangeRates) -> DataFrame:
             "country": first("country"),
             "color": first("color"),
             "content_rating": strip(first("content_rating")),
-            "title_year": to_integer(strip("title_year"), "int"),
-            "imdb_score": to_double(strip(first("imdb_score"))),
+            "title_year": to_integer("title_year", "int"),
+            "imdb_score": to_double(first("imdb_score")),
             "duration": duration,
             "aspect_ratio": aspect_ratio,
         }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelyard.functions.links import absolute_link, person_id
 from reelyard.functions.lists import first, first_non_blank, zip_shortest
 from reelyard.functions.text import first_word, grouped_count, strip
-from reelyard.operators.frames import materialize, named
+from reelyard.operators.frames import materialize
 from reelyard.operators.markup import Selector, select_from_html
 from reelyard.schemas import CRAWL_RECORD, TEXTS
 
@@ -94,7 +94,7 @@ def extract_records(pages: DataFrame) -> DataFrame:
 
 
 def _field(name: str) -> Column:
-    no_likes = F.lit(None).cast("string")
+    """A record field, from the lists that its selectors found."""
     match name:
         case "movie_title" | "title_year":
             return first(name)
@@ -105,21 +105,25 @@ def _field(name: str) -> Column:
         case "aspect_ratio":
             return first_non_blank(name)
         case "cast_info":
-            rows = [zip_shortest(F.col(f"{row}_names"), F.col(f"{row}_links"), ("name", "href")) for row in ("odd", "even")]
-            return F.transform(F.concat(*rows), lambda actor: _credit("actor", actor["name"], actor["href"], no_likes))
+            return F.concat(_cast_rows("odd"), _cast_rows("even"))
         case "director_info":
             director, href = first("director_names"), first("director_links")
-            return F.when(director.isNotNull() & href.isNotNull(), _credit("director", director, href, no_likes))
+            return F.when(director.isNotNull() & href.isNotNull(), _credit("director", director, href))
         case "num_facebook_like":
-            return no_likes
+            return F.lit(None).cast("string")
         case _:
             return F.col(name)
 
 
-def _credit(role: str, name: Column, href: Column, likes: Column) -> Column:
-    return F.struct(
-        name.alias(f"{role}_name"), absolute_link(href).alias(f"{role}_link"), likes.alias(f"{role}_facebook_likes")
-    )
+def _cast_rows(parity: str) -> Column:
+    """Names and links are paired by position, so a link without a name shifts the later pairs."""
+    pairs = zip_shortest(F.col(f"{parity}_names"), F.col(f"{parity}_links"), ("name", "href"))
+    return F.transform(pairs, lambda pair: _credit("actor", pair["name"], pair["href"]))
+
+
+def _credit(role: str, name: Column, href: Column) -> Column:
+    likes = F.lit(None).cast("string").alias(f"{role}_facebook_likes")
+    return F.struct(name.alias(f"{role}_name"), absolute_link(href).alias(f"{role}_link"), likes)
 
 
 def list_values(pages: DataFrame) -> DataFrame:

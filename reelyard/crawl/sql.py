@@ -8,13 +8,15 @@ from reelyard.functions.sql import first_id, like_count, number, strip
 MONEY_IN_USD = f"""
 WITH texts AS (
     SELECT record_id, field, replace(replace({strip("stated")}, ' ', ''), ',', '') AS compact
-    FROM (SELECT record_id, unnest(['budget', 'gross']) AS field, unnest([budget[1], gross[1]]) AS stated FROM crawl_records)
+    FROM (SELECT record_id, unnest(['budget', 'gross']) AS field, unnest([budget[1], gross[1]]) AS stated
+        FROM crawl_records)
     WHERE stated IS NOT NULL
 )
 SELECT record_id, field, code,
        CASE WHEN compact = '' THEN 0 ELSE try_cast(regexp_replace(compact, '[^0-9]', '', 'g') AS bigint) END AS amount,
        CASE WHEN code IS NULL THEN amount ELSE try_cast(trunc(amount * rate) AS bigint) END AS usd
-FROM texts LEFT JOIN (SELECT code, arg_max(rate, line_no) AS rate FROM currency_rates GROUP BY code) ON code = compact[:3]
+FROM texts LEFT JOIN (SELECT code, arg_max(rate, line_no) AS rate FROM currency_rates GROUP BY code)
+    ON code = compact[:3]
 """
 
 
@@ -32,7 +34,8 @@ WITH texts AS (
 SELECT record_id,
        try_cast(CASE WHEN runtime = '' THEN 0
             WHEN contains(runtime, 'h') THEN 60 * {_number_in("split_part(runtime, 'h', 1)")}
-                 + CASE WHEN contains(after_hours, 'min') THEN {_number_in("split_part(after_hours, 'min', 1)")} ELSE 0 END
+                 + CASE WHEN contains(after_hours, 'min') THEN {_number_in("split_part(after_hours, 'min', 1)")}
+                     ELSE 0 END
             WHEN contains(runtime, 'min') THEN {_number_in("replace(split_part(runtime, 'min', 1), ',', '')")}
        END AS int) AS duration,
        {number("ratio", "double")} AS aspect_ratio
@@ -63,7 +66,8 @@ WITH mentions AS (
     FROM (SELECT unnest(cast_info) AS actor FROM crawl_records)
 ), requests AS (
     SELECT entity_id, entity_type, count(*) AS appearances,
-           'https://likes.example/widget?href=http%3A%2F%2Ffilms.example%2F' || section || '%2F' || entity_id || '%2F' AS url
+           'https://likes.example/widget?href=http%3A%2F%2Ffilms.example%2F' || section || '%2F' || entity_id
+               || '%2F' AS url
     FROM mentions WHERE entity_id IS NOT NULL GROUP BY entity_id, entity_type, section
 )
 SELECT *, url IN (SELECT url FROM like_widgets WHERE html IS NOT NULL) AS "stored" FROM requests
@@ -82,7 +86,8 @@ WITH likes AS (
     WHERE suspect <> '' AND (amount IS NULL OR (code IS NULL AND NOT starts_with(suspect, '$')))
     UNION ALL
     SELECT record_id, 'duration', {strip("crawl_records.duration[-1]")} AS suspect
-    FROM ({RUNTIME_AND_RATIO}) parsed JOIN crawl_records USING (record_id) WHERE suspect <> '' AND parsed.duration IS NULL
+    FROM ({RUNTIME_AND_RATIO}) parsed JOIN crawl_records USING (record_id)
+    WHERE suspect <> '' AND parsed.duration IS NULL
 )
 SELECT kind, regexp_replace(suspect, '[0-9]+', '9', 'g') AS shape, count(*) AS occurrences,
        count(DISTINCT record_id) AS records, min(suspect) AS example

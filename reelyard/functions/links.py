@@ -5,7 +5,7 @@ from urllib.parse import quote
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelyard.functions.text import strip, to_integer
+from reelyard.functions.text import captured, to_integer
 
 SITE_ROOT = "http://films.example"
 TITLE_QUERY = "?ref_=fn_tt_tt_1"
@@ -14,7 +14,7 @@ ID_DIGITS = 7
 
 
 def _first_id(link: Column | str, prefix: str) -> Column:
-    return F.regexp_substr(link, F.lit(f"{prefix}[0-9]{{{ID_DIGITS},}}"))
+    return captured(link, f"({prefix}[0-9]{{{ID_DIGITS},}})")
 
 
 def title_id(link: Column | str) -> Column:
@@ -39,12 +39,12 @@ def id_number(entity: Column | str) -> Column:
 
 def catalog_imdbid(text: Column | str) -> Column:
     """The site id of the links file as a number; null if it is unusable."""
-    return to_integer(strip(text))
+    return to_integer(text)
 
 
 def metadata_imdbid(link: Column | str) -> Column:
     """The number that ties a metadata row to the catalogue: the 42 of a link that ends like '/tt0000042/?x'."""
-    return to_integer(F.regexp_extract(link, r"/tt([0-9]++)/[^/]++\z", 1))
+    return captured(link, r"/tt([0-9]++)/[^/]++\z").try_cast("bigint")
 
 
 def title_url(imdbid: Column, site_root: str = SITE_ROOT) -> Column:

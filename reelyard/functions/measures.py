@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelyard.functions.text import matches, strip, to_double, to_integer
+from reelyard.functions.text import captured, matches, strip, to_double, to_integer
 
 LIKE_DIGITS = "[0-9]{1,12}"
 
@@ -14,7 +14,7 @@ def is_like_count(text: Column) -> Column:
 
 def like_count(text: Column) -> Column:
     """'812' gives 812 and '43K' gives 43000. Anything else is worth 0: null, '8.5K', '1,234', '1M'."""
-    digits = F.regexp_substr(text, F.lit(rf"\A{LIKE_DIGITS}(?=K?\z)")).cast("bigint")
+    digits = captured(text, rf"\A({LIKE_DIGITS})K?\z").cast("bigint")
     return F.coalesce(digits * F.when(text.endswith("K"), 1000).otherwise(1), F.lit(0))
 
 
@@ -42,7 +42,7 @@ def duration_minutes(text: Column) -> Column:
     """Minutes of a stripped running time: '2h 49min' and '169 min' give 169, '' gives 0, '90' gives null."""
 
     def number_before(unit: str, part: Column) -> Column:
-        return to_integer(strip(F.substring_index(part, unit, 1)), "int").cast("bigint")
+        return to_integer(F.substring_index(part, unit, 1), "int").cast("bigint")
 
     after_hours = F.split_part(text, F.lit("h"), F.lit(2))
     extra = F.when(after_hours.contains("min"), number_before("min", after_hours)).otherwise(0)
@@ -56,5 +56,5 @@ def duration_minutes(text: Column) -> Column:
 
 def aspect_ratio(text: Column) -> Column:
     """The width of a printed ratio: '2.35 : 1' gives 2.35. Nothing is divided, so '16:9' gives 16."""
-    first_number = F.regexp_substr(text, F.lit("[0-9,.]+"))
-    return to_double(F.when(text.contains(":"), strip(F.substring_index(text, ":", 1))).otherwise(first_number))
+    width = F.when(text.contains(":"), F.substring_index(text, ":", 1)).otherwise(captured(text, "([0-9,.]+)"))
+    return to_double(width)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # Unicode white space and the separators U+001C-U+001F. Spark's plain trim removes only U+0020.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
 
 DIGITS = r"[0-9]++"
 DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -34,24 +35,29 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.regexp_like(text, F.lit(rf"\A{pattern}\z"))
 
 
-def _if_matching(text: Column | str, pattern: str, signed: bool) -> Column:
-    return F.regexp_substr(text, F.lit(rf"\A{SIGN if signed else ''}{pattern}\z"))
+def captured(text: Column | str, pattern: str) -> Column:
+    """The first group of the pattern's first match; null, rather than '', without a match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
+
+def _number_text(text: Column | str, pattern: str, signed: bool) -> Column:
+    return captured(text, rf"\A{_PADDING}({SIGN if signed else ''}{pattern}){_PADDING}\z")
 
 
 def to_integer(text: Column | str, kind: str = "bigint", signed: bool = False) -> Column:
-    """ASCII digits as a number of type `kind`. Stricter than a cast: '98.0' and ' 98' give null."""
-    return _if_matching(text, DIGITS, signed).try_cast(kind)
+    """ASCII digits, with any outer white space, as a number of type `kind`. Unlike in a cast, '98.0' gives null."""
+    return _number_text(text, DIGITS, signed).try_cast(kind)
 
 
 def to_double(text: Column | str, signed: bool = False) -> Column:
-    """ASCII digits with at most one decimal point. Stricter than a cast: '1e3' and 'NaN' give null."""
-    number = _if_matching(text, DECIMAL, signed).try_cast("double")
+    """The same with at most one decimal point. Unlike in a cast, '1e3', 'NaN' and an overflow give null."""
+    number = _number_text(text, DECIMAL, signed).try_cast("double")
     return F.when(F.abs(number) < float("inf"), number)
 
 
 def grouped_count(text: Column | str) -> Column:
     """A count written with thousands separators, such as ' 2,238', as an int."""
-    return to_integer(F.translate(strip(text), ",", ""), "int")
+    return to_integer(F.translate(_number_text(text, "[0-9,]++", signed=False), ",", ""), "int")
 
 
 def digit_shape(text: Column | str) -> Column:

@@ -29,31 +29,33 @@ METADATA_DEFAULTS = {**COMMON_DEFAULTS, "num_user_for_reviews": 0, "num_critic_f
 UPCOMING_DEFAULTS = {**COMMON_DEFAULTS, "budget": 4_500_000}
 
 
-def parse_cell(cell: Column | str, kind: DataType) -> Column:
-    """A text cell, stripped, as its declared type; null if it is empty or no such number."""
-    if kind == TEXT:
-        return blank_to_null(strip(cell))
-    if kind == DOUBLE:
-        return to_double(strip(cell), signed=True)
-    return to_integer(strip(cell), kind.simpleString(), signed=True)
+def convert(rows: DataFrame, defaults: Defaults | None = None) -> DataFrame:
+    """Give the metadata columns that the rows have their declared types, whether they come as text or as numbers.
 
-
-def convert(rows: DataFrame) -> DataFrame:
-    """Give the metadata columns that the rows have their declared types, whether they come as text or numbers."""
+    Text is stripped and null text becomes ''. What is no number of its type becomes null. Then `defaults` fill in.
+    """
     converted = {}
-    for field in rows.schema:
-        if field.name in METADATA.names:
-            kind = METADATA[field.name].dataType
-            is_text = field.dataType == TEXT
-            converted[field.name] = parse_cell(field.name, kind) if is_text else F.col(field.name).try_cast(kind)
+    for name, given in rows.dtypes:
+        if name in METADATA.names:
+            converted[name] = _convert_cell(name, given, METADATA[name].dataType, (defaults or {}).get(name))
     return rows.withColumns(converted)
 
 
+def _convert_cell(name: str, given: str, declared: DataType, default: float | str | None) -> Column:
+    if declared == TEXT:
+        return F.coalesce(blank_to_null(strip(name)), F.lit(default)) if default else null_to_blank(strip(name))
+    if given != "string":
+        number = F.col(name).try_cast(declared)
+    elif declared == DOUBLE:
+        number = to_double(name, signed=True)
+    else:
+        number = to_integer(name, declared.simpleString(), signed=True)
+    return number if default is None else F.coalesce(number, F.lit(default))
+
+
 def clean(rows: DataFrame, defaults: Defaults = METADATA_DEFAULTS) -> DataFrame:
     """Convert and fill the rows, and leave out those without a title."""
-    blanks = {field.name: "" for field in METADATA if field.dataType == TEXT}
-    fills = {name: value for name, value in {**blanks, **defaults}.items() if name in rows.columns}
-    return convert(rows.where(has_title())).fillna(fills)
+    return convert(rows.where(has_title()), defaults)
 
 
 def has_title() -> Column:

@@ -1,13 +1,13 @@
 """Tying metadata to the catalogue: the labelled table, and reports on the films that get lost on the way to it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.ascii import lower_ascii
 from reelyard.functions.links import catalog_imdbid, metadata_imdbid
 from reelyard.functions.text import strip, to_integer
 from reelyard.metadata.cleaning import clean
-from reelyard.operators.frames import materialize, named, with_every
+from reelyard.operators.frames import materialize, materialize_measured, named, with_every
 from reelyard.operators.skew import salted_join
 
 OUTCOMES = ["unrated", "unlinked", "bad_id", "no_metadata", "incomplete", "trainable"]
@@ -36,7 +36,8 @@ def label_movies(rated: DataFrame, metadata: DataFrame) -> DataFrame:
 def coverage(movies: DataFrame, totals: DataFrame, links: DataFrame, metadata: DataFrame) -> DataFrame:
     """How many catalogue movies, and ratings of them, end at each step on the way to the training table."""
     site_ids = links.select("movieid", *named(imdbid=catalog_imdbid("imdbid"), linked=F.lit(True)))
-    catalog = movies.select("movieid").join(totals, "movieid", "left").join(site_ids, "movieid", "left")
+    joined = movies.select("movieid").join(totals, "movieid", "left").join(site_ids, "movieid", "left")
+    catalog, measured = materialize_measured(joined, movies=F.count("*"))
     described = _with_completeness(_identified(metadata)).groupBy("imdbid").agg(F.some("complete").alias("complete"))
     outcome = (
         F.when(F.col("rating_count").isNull(), "unrated")
@@ -47,12 +48,12 @@ def coverage(movies: DataFrame, totals: DataFrame, links: DataFrame, metadata: D
         .otherwise("trainable")
     )
     counts = (
-        salted_join(materialize(catalog), described, ["imdbid"], "left")
+        salted_join(catalog, described, ["imdbid"], "left")
         .groupBy(outcome.alias("outcome"))
         .agg(*named(movie_count=F.count("*"), rating_count=F.sum("rating_count")))
     )
-    six_rows = with_every(counts, "outcome", OUTCOMES, zeros=["movie_count", "rating_count"])
-    return six_rows.withColumn("share", F.try_divide("movie_count", F.sum("movie_count").over(Window.partitionBy())))
+    report = with_every(counts, "outcome", OUTCOMES, zeros=["movie_count", "rating_count"])
+    return report.withColumn("share", F.try_divide("movie_count", F.lit(measured["movies"])))
 
 
 def colliding_titles(lines: DataFrame) -> DataFrame:
@@ -69,6 +70,22 @@ def colliding_titles(lines: DataFrame) -> DataFrame:
     return per_title.where(F.col("films") > 1).withColumn("lost_films", lost_films)
 
 
+def repeated_films(labelled: DataFrame) -> DataFrame:
+    """The films that are in the labelled table more than once, and whether their copies disagree on the stars.
+
+    That happens when catalogue movies share a site id, or a renamed film is stored under several titles.
+    """
+    measures = named(
+        row_count=F.count("*"),
+        movies=F.count_distinct("movieid"),
+        titles=F.count_distinct("movie_title"),
+        lowest_rating=F.min("rating"),
+        highest_rating=F.max("rating"),
+        conflicting=F.min("rating") < F.max("rating"),
+    )
+    return labelled.groupBy("imdbid").agg(*measures).where(F.col("row_count") > 1)
+
+
 def propose_links(movies: DataFrame, links: DataFrame, metadata: DataFrame) -> DataFrame:
     """A site id for movies without a usable link, from metadata of the same name and nearly the same year.
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType
 
 from reelyard.functions.ascii import drop_non_ascii, fold_to_ascii, has_non_ascii
 from reelyard.functions.links import metadata_imdbid
-from reelyard.functions.text import DECIMAL, DIGITS, SIGN, matches, null_to_blank, strip, to_integer
+from reelyard.functions.text import DECIMAL, DIGITS, SIGN, blank_to_null, matches, null_to_blank, strip, to_integer
 from reelyard.metadata.cleaning import UPCOMING_DEFAULTS, convert
 from reelyard.operators.frames import literal_table, materialize, named, union_all, with_every
 from reelyard.operators.ordered import exact_median
@@ -68,7 +68,9 @@ def column_profiles(sources: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("source", "column_name")
         .agg(
             *map(cells_of_kind, ["empty", "integer", "decimal", "other"]),
-            *named(distinct_values=F.count_if(~empty), max_length=F.max(F.length("value")), inferred_type=inferred_type),
+            F.count_if(~empty).alias("distinct_values"),
+            F.max(F.length("value")).alias("max_length"),
+            inferred_type.alias("inferred_type"),
         )
     )
 
@@ -89,8 +91,8 @@ def violations(sources: Mapping[str, DataFrame]) -> DataFrame:
         .when(declared(INT) & value.try_cast(INT).isNull(), "out_of_range")
         .when(declared(BIGINT) & value.try_cast(BIGINT).isNull(), "out_of_range")
     )
-    judged = _cells_of(sources).select("source", "line_no", "column_name", problem.alias("problem"), "raw_value")
-    return judged.dropna(subset=["problem"])
+    checked = _cells_of(sources).select("source", "line_no", "column_name", problem.alias("problem"), "raw_value")
+    return checked.dropna(subset=["problem"])
 
 
 def default_estimates(lines: DataFrame, columns: Sequence[str] = ESTIMATED_DEFAULTS) -> DataFrame:
@@ -124,7 +126,8 @@ def distinct_estimates(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for name in columns
     ]
-    return convert(lines.select(*columns)).agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+    filled = lines.select(*(blank_to_null(strip(name)).alias(name) for name in columns))
+    return filled.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
 
 
 def percentile_estimates(metadata: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -45,6 +45,11 @@ def title_collisions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return matching.colliding_titles(read_input(spark, inputs, "movie_metadata"))
 
 
+def repeated_labels(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Films that weigh more than once in training, possibly with different stars."""
+    return matching.repeated_films(read_labelled(spark, inputs))
+
+
 def match_unlinked_movies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A proposed site id, by title and year, for movies whose link is missing or unusable."""
     movies, links = read_inputs(spark, inputs, "movies", "links")

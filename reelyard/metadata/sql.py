@@ -30,7 +30,8 @@ CLEAN_METADATA = _last_lines(cleaned_lines("movie_metadata", METADATA, FILLS))
 CLEAN_UPCOMING = _last_lines(cleaned_lines("upcoming_movies", UPCOMING, FILLS | {"budget": 4500000}))
 
 LABELLED = f"""
-SELECT movieid, imdbid, rating, mean_rating, m.*, budget IS NOT NULL AND cast_total_facebook_likes IS NOT NULL AS complete
+SELECT movieid, imdbid, rating, mean_rating, m.*,
+       budget IS NOT NULL AND cast_total_facebook_likes IS NOT NULL AS complete
 FROM ({RATED_MOVIES}) JOIN ({CLEAN_METADATA}) m ON imdbid = {metadata_imdbid("movie_imdb_link")}
 """
 
@@ -87,7 +88,7 @@ FILL_DEFAULT_ESTIMATES = " UNION ALL ".join(
 )
 
 CATALOG_COVERAGE = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT movieid, votes,
            CASE WHEN votes IS NULL THEN 'unrated' WHEN rating IS NULL THEN 'unlinked' WHEN imdbid IS NULL THEN 'bad_id'
                 WHEN complete IS NULL THEN 'no_metadata' WHEN complete THEN 'trainable' ELSE 'incomplete' END AS outcome
@@ -99,7 +100,7 @@ WITH judged AS (
 SELECT outcome, count(movieid) AS movie_count, coalesce(sum(votes), 0)::bigint AS rating_count,
        count(movieid) / nullif((SELECT count(*) FROM movies), 0) AS "share"
 FROM (SELECT unnest(['unrated', 'unlinked', 'bad_id', 'no_metadata', 'incomplete', 'trainable']) AS outcome)
-LEFT JOIN judged USING (outcome) GROUP BY outcome
+LEFT JOIN checked USING (outcome) GROUP BY outcome
 """
 
 TITLE_COLLISIONS = f"""
@@ -108,11 +109,18 @@ WITH lines AS (
            first(id) OVER (PARTITION BY title ORDER BY line_no DESC) AS kept_imdbid
     FROM movie_metadata WHERE title <> ''
 )
-SELECT title AS movie_title, count(*) AS row_count, count(DISTINCT id) AS films, max(line_no) AS kept_line_no, kept_imdbid,
+SELECT title AS movie_title, count(*) AS row_count, count(DISTINCT id) AS films, max(line_no) AS kept_line_no,
+       kept_imdbid,
        count(DISTINCT id) FILTER (id IS DISTINCT FROM kept_imdbid) AS lost_films
 FROM lines GROUP BY title, kept_imdbid HAVING films > 1
 """
 
+REPEATED_LABELS = f"""
+SELECT imdbid, count(*) AS row_count, count(DISTINCT movieid) AS movies, count(DISTINCT movie_title) AS titles,
+       min(rating) AS lowest_rating, max(rating) AS highest_rating, count(DISTINCT rating) > 1 AS conflicting
+FROM ({LABELLED}) GROUP BY imdbid HAVING count(*) > 1
+"""
+
 _LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
 PROPOSED_LINKS = rf"""
@@ -138,7 +146,8 @@ FROM ({CLEAN_METADATA}) WHERE budget > 0 AND gross > 0 GROUP BY title_year
 """
 
 SCORE_AGREEMENT = f"""
-SELECT try_cast(floor(title_year / 10) * 10 AS int) AS decade, count(*) AS row_count, avg(imdb_score) AS mean_site_score,
+SELECT try_cast(floor(title_year / 10) * 10 AS int) AS decade, count(*) AS row_count,
+       avg(imdb_score) AS mean_site_score,
        avg(2 * mean_rating) AS mean_audience_score, avg(abs(imdb_score - 2 * mean_rating)) AS mean_gap,
        CASE WHEN count(DISTINCT imdb_score) > 1 AND count(DISTINCT mean_rating) > 1
             THEN corr(imdb_score, mean_rating) END AS correlation
@@ -150,7 +159,8 @@ WITH labelled AS ({LABELLED}), keywords AS (
     SELECT rating, unnest(list_distinct([{strip("piece")} FOR piece IN string_split(plot_keywords, '|')])) AS keyword
     FROM labelled
 )
-SELECT keyword, count(*) AS row_count, avg(rating) AS mean_rating, count(*) FILTER (rating >= 4) / count(*) AS high_share,
+SELECT keyword, count(*) AS row_count, avg(rating) AS mean_rating,
+       count(*) FILTER (rating >= 4) / count(*) AS high_share,
        avg(rating) / nullif((SELECT avg(rating) FROM labelled), 0) AS lift
 FROM keywords WHERE keyword <> '' GROUP BY keyword HAVING count(*) >= 5
 """

@@ -1,39 +1,49 @@
 """Naive Bayes on the category codes. Fitting is one aggregate and predicting is an expression."""
 
 import math
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.models.features import CODES, FeatureLookup, training_rows
-from reelyard.operators.frames import named
+from reelyard.operators.frames import literal_table, named
 
 TIE_MARGIN = 1e-9
 
 
-def multinomial_parameters(encoded: DataFrame) -> DataFrame:
+class Parameter(NamedTuple):
+    rating: int
+    feature: str
+    class_rows: int
+    code_sum: int
+    log_prior: float
+    log_weight: float
+
+
+def fit_multinomial(encoded: DataFrame) -> list[Parameter]:
     """The log prior of each class and its log weight for each feature, with add-one smoothing.
 
     This model reads a code as a count, which makes it a weak one; `categorical_predictions` doesn't.
     """
-    sums = [F.sum(code).alias(code) for code in CODES]
-    classes = training_rows(encoded).groupBy("rating").agg(F.count("*").alias("class_rows"), *sums)
-    smoothed = F.col("class_rows") + 1
-    described = classes.withColumns(
-        {
-            "log_prior": F.log(smoothed / F.sum(smoothed).over(Window.partitionBy())),
-            "total": sum(F.col(code) + 1 for code in CODES),
-        }
-    )
-    weights = described.unpivot(["rating", "class_rows", "log_prior", "total"], CODES, "feature", "code_sum")
-    log_weight = F.log((F.col("code_sum") + 1) / F.col("total")).alias("log_weight")
-    return weights.select("rating", "feature", "class_rows", "code_sum", "log_prior", log_weight)
+    classes = sorted(training_rows(encoded).groupBy("rating").agg(F.count("*"), *map(F.sum, CODES)).collect())
+    log_priors = _log_priors({rating: rows for rating, rows, *_ in classes})
+    return [
+        Parameter(rating, code, rows, total, log_priors[rating], math.log((total + 1) / (sum(totals) + len(CODES))))
+        for rating, rows, *totals in classes
+        for code, total in zip(CODES, totals)
+    ]
+
+
+def multinomial_parameters(encoded: DataFrame) -> DataFrame:
+    schema = "rating int, feature string, class_rows bigint, code_sum bigint, log_prior double, log_weight double"
+    return literal_table(encoded.sparkSession, fit_multinomial(encoded), schema)
 
 
 def multinomial_predictions(encoded: DataFrame) -> DataFrame:
     """Add each row's `prediction`: the best scoring class, the lowest on ties; null without training rows."""
     scores: dict[int, Column] = {}
-    for parameter in sorted(multinomial_parameters(encoded).collect()):
+    for parameter in fit_multinomial(encoded):
         so_far = scores.get(parameter.rating, F.lit(parameter.log_prior))
         scores[parameter.rating] = so_far + F.col(parameter.feature) * parameter.log_weight
     return _with_best_class(encoded, scores, margin=0.0).drop("probability")
@@ -52,13 +62,17 @@ def categorical_predictions(encoded: DataFrame, vocabulary_sizes: list[int]) ->
         rows = counts.attach(rows, code, f"{code}_rows")
 
     scores = {}
-    for place, (rating, size) in enumerate(class_rows.items()):
-        log_prior = math.log((size + 1) / (sum(class_rows.values()) + len(class_rows)))
-        shared = log_prior - sum(math.log(size + values + 1) for values in vocabulary_sizes)
+    for place, (rating, log_prior) in enumerate(_log_priors(class_rows).items()):
+        shared = log_prior - sum(math.log(class_rows[rating] + size + 1) for size in vocabulary_sizes)
         scores[rating] = shared + sum(F.log1p(F.coalesce(F.get(f"{code}_rows", place), F.lit(0))) for code in CODES)
     return _with_best_class(rows, scores, TIE_MARGIN).select(*encoded.columns, "prediction", "probability")
 
 
+def _log_priors(class_rows: dict[int, int]) -> dict[int, float]:
+    total = sum(class_rows.values()) + len(class_rows)
+    return {rating: math.log((rows + 1) / total) for rating, rows in class_rows.items()}
+
+
 def _with_best_class(rows: DataFrame, scores: dict[int, Column], margin: float) -> DataFrame:
     entries = F.array(*(F.struct(F.lit(rating), score) for rating, score in scores.items()))
     scored = rows.withColumn("classes", entries.cast("array<struct<rating: int, score: double>>"))
@@ -66,5 +80,5 @@ def _with_best_class(rows: DataFrame, scores: dict[int, Column], margin: float)
     leaders = F.filter("classes", lambda entry: entry["score"] >= best - margin)
     mass = F.aggregate("classes", F.lit(0.0), lambda total, entry: total + F.exp(entry["score"] - best))
     chosen = scored.withColumn("best", F.array_max("classes.score")).withColumn("winner", F.array_min(leaders))
-    outcome = named(prediction=F.col("winner.rating"), probability=F.try_divide(F.exp(F.col("winner.score") - best), mass))
-    return chosen.select(*rows.columns, *outcome)
+    probability = F.try_divide(F.exp(F.col("winner.score") - best), mass)
+    return chosen.select(*rows.columns, F.col("winner.rating").alias("prediction"), probability.alias("probability"))

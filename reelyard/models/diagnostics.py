@@ -26,11 +26,8 @@ def association_with_rating(labelled: DataFrame, features: list[str]) -> DataFra
     freedom = F.least(F.count("*"), F.lit(len(class_rows))) - 1
     chi_square = F.when(freedom > 0, F.sum("deviation"))
     cramers_v = F.sqrt(F.try_divide(chi_square, freedom * total))
-    report = (
-        values.agg(deviation.alias("deviation"))
-        .groupBy("feature")
-        .agg(*named(categories=F.count("*"), classes=F.lit(len(class_rows)), chi_square=chi_square, cramers_v=cramers_v))
-    )
+    measures = named(categories=F.count("*"), classes=F.lit(len(class_rows)), chi_square=chi_square)
+    report = values.agg(deviation.alias("deviation")).groupBy("feature").agg(*measures, cramers_v.alias("cramers_v"))
     return with_every(report, "feature", features, zeros=["categories", "classes"])
 
 

@@ -81,6 +81,17 @@ def confusion_table(outcomes: DataFrame) -> DataFrame:
     return totalled.withColumn("share", F.try_divide("row_count", "rating_rows"))
 
 
+def calibration_table(predicted: DataFrame, bands: int = 10) -> DataFrame:
+    """Predicted rows in bands by the probability of the chosen class, with the share of each band that was right."""
+    confidence = F.array_max("probabilities")
+    band = (F.least(F.floor(confidence * bands), F.lit(bands - 1)) / bands).alias("confidence_from")
+    miss = F.abs(F.col("prediction") - F.col("rating"))
+    return predicted.dropna(subset=["prediction"]).groupBy(band).agg(
+        *named(row_count=F.count("*"), mean_confidence=F.avg(confidence)),
+        *named(accuracy=F.avg((miss == 0).cast("int")), within_one_star=F.avg((miss <= 1).cast("int"))),
+    )
+
+
 def _score_forest(examples: TrainingSet, test: DataFrame, *settings: int) -> Score:
     if not examples.size:
         return Score(0, 0, 0)

@@ -108,9 +108,11 @@ def explain(model: StarModel, movies: DataFrame) -> DataFrame:
     base = sum(_mean_stars(tree[ROOT], classes) for tree in trees) / len(trees)
     moves = [list(_moves_to_leaves(tree, tree[ROOT], classes, [0.0] * len(FEATURES))) for tree in trees]
     by_tree_and_leaf = F.from_json(F.lit(json.dumps(moves)), "array<array<array<double>>>")
-    paths = F.zip_with(by_tree_and_leaf, vector_to_array("leaves"), lambda leaves, leaf: F.get(leaves, leaf.cast("int")))
+    reached = vector_to_array("leaves").cast("array<int>")
     summed = F.aggregate(
-        paths, F.lit([0.0] * len(FEATURES)), lambda total, path: F.zip_with(total, path, lambda a, b: a + b / len(trees))
+        F.zip_with(by_tree_and_leaf, reached, lambda leaves, leaf: F.get(leaves, leaf)),
+        F.lit([0.0] * len(FEATURES)),
+        lambda totals, path: F.zip_with(totals, path, lambda total, move: total + move / len(trees)),
     )
 
     scored = model.pipeline.transform(movies).withColumn("contribution", summed)

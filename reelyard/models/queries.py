@@ -80,7 +80,8 @@ def naive_bayes_parameters(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def naive_bayes_predictions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every labelled movie's stars beside the prediction of multinomial naive Bayes."""
-    return _beside_label(bayes.multinomial_predictions(materialize(bayes_features(spark, inputs))), "rating", "prediction")
+    encoded = materialize(bayes_features(spark, inputs))
+    return _beside_label(bayes.multinomial_predictions(encoded), "rating", "prediction")
 
 
 def categorical_bayes_predictions(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -101,6 +102,13 @@ def confusion_matrices(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return evaluation.confusion_table(evaluation.run_contest(read_split(spark, inputs)).outcomes)
 
 
+def forest_calibration(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Whether the forest's probabilities can be trusted: its holdout accuracy at each level of confidence."""
+    split = read_split(spark, inputs)
+    forest = TrainingSet.of_split(split).fit_forest()
+    return evaluation.calibration_table(forest.predict(complete_rows(split).where("holdout")))
+
+
 def tune_forest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The forest's best depth and size, by cross-validation on the training rows."""
     return evaluation.cross_validate(read_split(spark, inputs))
@@ -124,4 +132,5 @@ def forest_feature_importance(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def explain_predictions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many stars each feature added to or took from each upcoming movie's prediction."""
-    return inspection.explain(TrainingSet.of_split(read_split(spark, inputs)).fit_forest(), read_scorable(spark, inputs))
+    forest = TrainingSet.of_split(read_split(spark, inputs)).fit_forest()
+    return inspection.explain(forest, read_scorable(spark, inputs))

@@ -23,7 +23,8 @@ _TABLES = f"""
 WITH split AS (SELECT *, {hash_bucket("imdbid")} AS bucket, bucket = 9 AS holdout FROM ({LABELLED})),
 scorable AS (SELECT * FROM ({CLEAN_UPCOMING}) WHERE cast_total_facebook_likes IS NOT NULL),
 vocabulary AS (
-    SELECT feature, "value", (rank() OVER (PARTITION BY feature ORDER BY "value") - 1)::int AS code, count(*) AS row_count
+    SELECT feature, "value", (rank() OVER (PARTITION BY feature ORDER BY "value") - 1)::int AS code,
+           count(*) AS row_count
     FROM (SELECT {_stacked(CATEGORY_FEATURES)} FROM split WHERE complete) GROUP BY feature, "value"
 ),
 encoded AS ({_encoded("split")}),
@@ -51,7 +52,9 @@ SELECT movieid, movie_title, rating, {_CODES}, budget, cast_total_facebook_likes
 
 BAYES_FEATURES = f"{_TABLES} SELECT movieid, movie_title, rating, {_CODES}, holdout FROM encoded"
 
-SCORING_FEATURES = f"{_TABLES} SELECT movie_title, {_CODES}, budget, cast_total_facebook_likes FROM ({_encoded('scorable')})"
+SCORING_FEATURES = f"""{_TABLES}
+SELECT movie_title, {_CODES}, budget, cast_total_facebook_likes FROM ({_encoded("scorable")})
+"""
 
 NAIVE_BAYES_PARAMETERS = f"""{_TABLES}
 SELECT class AS rating, feature, class_rows, code_sum, log_prior, log_weight FROM classes JOIN weights USING (class)
@@ -60,14 +63,16 @@ SELECT class AS rating, feature, class_rows, code_sum, log_prior, log_weight FRO
 NAIVE_BAYES_PREDICTIONS = f"""{_TABLES}
 SELECT movieid, movie_title, holdout, rating, first(class ORDER BY score DESC, class) AS prediction
 FROM (
-    SELECT movieid, movie_title, holdout, rating, class, max(log_prior) + sum("value" * log_weight ORDER BY feature) AS score
+    SELECT movieid, movie_title, holdout, rating, class,
+           max(log_prior) + sum("value" * log_weight ORDER BY feature) AS score
     FROM codes JOIN weights USING (feature) JOIN classes USING (class) GROUP BY ALL
 ) GROUP BY ALL
 """
 
 CATEGORICAL_BAYES_PREDICTIONS = f"""{_TABLES},
 seen AS (SELECT rating AS class, feature, "value", count(*) AS times FROM codes WHERE NOT holdout GROUP BY ALL),
-sizes AS (SELECT {CODES}[list_position({CATEGORY_FEATURES}, feature)] AS feature, count(*) AS size FROM vocabulary GROUP BY 1),
+sizes AS (SELECT {CODES}[list_position({CATEGORY_FEATURES}, feature)] AS feature, count(*) AS size
+    FROM vocabulary GROUP BY 1),
 scores AS (
     SELECT movieid, movie_title, holdout, rating, class,
            max(log_prior) + sum(ln((coalesce(times, 0) + 1) / (class_rows + coalesce(size, 0) + 1))) AS score
@@ -84,7 +89,8 @@ _COLUMNS = [*CATEGORY_FEATURES, "country"]
 FEATURE_RELEVANCE = f"""{_TABLES},
 cells AS (
     SELECT feature, "value", rating, count(*) AS observed, sum(count(*)) OVER (PARTITION BY feature) AS total,
-           sum(count(*)) OVER (PARTITION BY feature, "value") * sum(count(*)) OVER (PARTITION BY feature, rating) AS margins
+           sum(count(*)) OVER (PARTITION BY feature, "value") * sum(count(*)) OVER (PARTITION BY feature,
+               rating) AS margins
     FROM (SELECT rating, {_stacked(_COLUMNS)} FROM split WHERE complete) GROUP BY feature, "value", rating
 )
 SELECT feature, count(DISTINCT "value") AS categories, count(DISTINCT rating)::int AS classes,
@@ -95,7 +101,8 @@ FROM (SELECT unnest({_COLUMNS}) AS feature) LEFT JOIN cells USING (feature) GROU
 """
 
 UPCOMING_CATEGORY_DRIFT = f"""{_TABLES},
-coming AS (SELECT feature, "value", count(*) AS arrivals FROM (SELECT {_stacked(CATEGORY_FEATURES)} FROM scorable) GROUP BY ALL),
+coming AS (SELECT feature, "value", count(*) AS arrivals
+    FROM (SELECT {_stacked(CATEGORY_FEATURES)} FROM scorable) GROUP BY ALL),
 sides AS (SELECT * FROM vocabulary FULL JOIN coming USING (feature, "value"))
 SELECT feature, (SELECT count(*) FROM scorable) AS upcoming_rows,
        coalesce(sum(arrivals) FILTER (code IS NULL), 0)::bigint AS unseen_rows,

@@ -64,8 +64,8 @@ class StarModel:
     def predict(self, movies: DataFrame) -> DataFrame:
         """Add `prediction` and the `probabilities` of the classes to complete rows; null if not trained."""
         if not self.trained:
-            nothing = F.lit(None)
-            return movies.withColumns({"prediction": nothing.cast("int"), "probabilities": nothing.cast("array<double>")})
+            kinds = {"prediction": "int", "probabilities": "array<double>"}
+            return movies.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
         return self.pipeline.transform(movies).select(
             *movies.columns,
             F.col("stars").cast("int").alias("prediction"),

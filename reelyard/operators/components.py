@@ -8,7 +8,7 @@ the length of its chains.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.frames import materialize, materialize_measured, named
+from reelyard.operators.frames import both_ways, materialize, materialize_measured, named
 from reelyard.operators.skew import HotKeys
 
 # Keeping one hash for a few steps lets a hub swallow its star; changing it keeps long chains shrinking.
@@ -20,8 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes.
     """
-    directions = F.array(F.struct("node", "other"), F.struct(*named(node=F.col("other"), other=F.col("node"))))
-    graph, size = _simplify(edges.select(F.inline(directions)))
+    graph, size = _simplify(both_ways(edges, "node", "other"))
 
     steps = []
     while size:

@@ -51,6 +51,12 @@ def union_all(*parts: DataFrame) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """Every row twice, the second time with the two columns swapped. Unlike a union, this reads the rows once."""
+    swapped = F.struct(F.col(other).alias(one), F.col(one).alias(other))
+    return pairs.select(F.inline(F.array(F.struct(one, other), swapped)), *pairs.drop(one, other).columns)
+
+
 def named(**columns: Column) -> list[Column]:
     """Columns aliased by their keywords, for `select`, `agg` and `struct`."""
     return [column.alias(name) for name, column in columns.items()]

@@ -9,11 +9,12 @@ tags are empty, open tags end with their parent, and no element is implied.
 
 import re
 import sys
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from functools import lru_cache
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache, partial
 from html import unescape
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -25,15 +26,31 @@ from reelyard.schemas import TEXTS, struct
 # The HTML elements that never have content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_SKIPPED = r"<!--.*?(?:-->|\Z)|<script\b.*?(?:</script\s*>|\Z)|<style\b.*?(?:</style\s*>|\Z)|<(?:[!?]|/(?![a-z]))[^>]*>?"
-_TOKEN = re.compile(rf"""{_SKIPPED}|<(/?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+>?)""", re.I | re.S)
+_SKIPPED = r"!--.*?(?:-->|\Z)|script\b.*?(?:</script\s*>|\Z)|style\b.*?(?:</style\s*>|\Z)|(?:[!?]|/(?![a-z]))[^>]*>?"
+_TOKEN = re.compile(rf"""<(?:{_SKIPPED}|(/?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+>?))""", re.I | re.S | re.A)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?|(/>\Z)""")
 _STEP = re.compile(r"\s*(>?)\s*(?=[\w*#\[])([\w-]*|\*)((?:#[\w-]+|\[[\w-]+(?:[*^$]?=[^\]]*)?\])*)(?=[\s>]|\Z)")
 _CONDITION = re.compile(r"""#([\w-]+)|\[([\w-]+)(?:([*^$]?=)["']?(.*?)["']?)?\]""")
 _COMPARISONS = {"=": str.__eq__, "*=": str.__contains__, "^=": str.startswith, "$=": str.endswith, "": str.startswith}
 
 
-@dataclass(frozen=True)
+class _Step:
+    """One compound selector, such as 'a[href*=x]', and whether it must be a child of the step before it."""
+
+    def __init__(self, combinator: str, tag: str, conditions: str):
+        self.text, self.is_child, self.tag = tag + conditions, combinator == ">", tag.lower().strip("*")
+        self.conditions = [
+            ("id", str.__eq__, element_id) if element_id else (name.lower(), _COMPARISONS[comparison], value)
+            for element_id, name, comparison, value in _CONDITION.findall(conditions)
+        ]
+
+    def accepts(self, attributes: Mapping[str, str]) -> bool:
+        for name, holds, value in self.conditions:
+            if name not in attributes or not holds(attributes[name], value):
+                return False
+        return True
+
+
 class Selector:
     """Which elements to find, and what to take from them.
 
@@ -48,16 +65,14 @@ class Selector:
     the first element that has that id.
     """
 
-    css: str
-    take: str = "text"
-    labelled: str | None = None
-    within_id: str | None = None
-
-    def __post_init__(self):
-        if not self.css.strip() or _STEP.sub("", self.css).strip():
-            raise ValueError(f"Unsupported selector: {self.css!r}")
-        if self.take not in ("text", "content", "sole", "following") and not self.take.startswith("@"):
-            raise ValueError(f"Cannot take {self.take!r}")
+    def __init__(self, css: str, take: str = "text", labelled: str | None = None, within_id: str | None = None):
+        if not css.strip() or _STEP.sub("", css).strip():
+            raise ValueError(f"Unsupported selector: {css!r}")
+        if take not in ("text", "content", "sole", "following") and not take.startswith("@"):
+            raise ValueError(f"Cannot take {take!r}")
+        self.take, self.labelled = take, labelled
+        self.path = [_Step(*parts) for parts in _STEP.findall(css)]
+        self.scope = _Step("", "", f"#{within_id}") if within_id else None
 
 
 def select_from_html(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:
@@ -66,10 +81,12 @@ def select_from_html(pages: DataFrame, selectors: Mapping[str, Selector]) -> Dat
     names, selectors = kept.names, dict(selectors)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = _PageReader(list(selectors.values()))
+        steps = {step.text: step for each in selectors.values() for step in [each.scope, *each.path] if step}
+        read_tag = lru_cache(maxsize=4096)(partial(_read_tag, list(steps.values())))
         for batch in batches:
             html = batch["html"].dictionary_encode()
-            found = [reader.read(page.as_py()) for page in html.dictionary]
+            distinct_pages = (_Page(source.as_py(), read_tag) for source in html.dictionary)
+            found = [[page.select(selector) for selector in selectors.values()] for page in distinct_pages]
             lists = [pa.array([page[n] for page in found], pa.list_(pa.string())) for n in range(len(selectors))]
             columns = [batch[name] for name in names] + [values.take(html.indices) for values in lists]
             yield pa.RecordBatch.from_arrays(columns, [*names, *selectors])
@@ -77,112 +94,112 @@ def select_from_html(pages: DataFrame, selectors: Mapping[str, Selector]) -> Dat
     return fill_cores(pages).mapInArrow(select, struct(kept, **dict.fromkeys(selectors, TEXTS)))
 
 
-class _Element:
-    """An element, with the range [start, end) of the page's text nodes that lie inside it."""
-
-    __slots__ = ("tag", "attributes", "parent", "start", "end", "children", "own")
+class _Tag(NamedTuple):
+    role: str
+    name: str = ""
+    attributes: Mapping[str, str] = {}
+    passed: Sequence[str] = ()
 
-    def __init__(self, tag, attributes, parent, start):
-        self.tag, self.attributes, self.parent, self.start, self.end = tag, attributes, parent, start, start
-        self.children, self.own = [], []
 
-    def inside(self, others) -> bool:
-        ancestor = self.parent
-        while ancestor and ancestor not in others:
-            ancestor = ancestor.parent
-        return ancestor is not None
+def _read_tag(steps: list[_Step], source: str | None) -> _Tag:
+    """What the text between angle brackets does to the page's structure, and which selector steps it passes."""
+    if not source or not source.endswith(">"):
+        return _Tag("skipped")
+    (name, *_), *parts = _ATTRIBUTE.findall(source)
+    name = name.lower()
+    if source.startswith("/"):
+        return _Tag("end", name)
+    attributes = {part[0].lower(): unescape("".join(part[1:4])) for part in reversed(parts)}
+    passed = [step.text for step in steps if step.tag in ("", name) and step.accepts(attributes)]
+    return _Tag("empty" if name in VOID_TAGS or (parts and parts[-1][4]) else "start", name, attributes, passed)
 
 
-class _PageReader:
-    def __init__(self, selectors: list[Selector]):
-        self.paths = [(selector, _STEP.findall(selector.css)) for selector in selectors]
-        steps = {step[1:] for _, path in self.paths for step in path}
-        steps |= {("", f"#{selector.within_id}") for selector in selectors if selector.within_id}
-        self.tests = [(step, step[0].lower().strip("*"), _CONDITION.findall(step[1])) for step in steps]
-        self.read_tag = lru_cache(maxsize=4096)(self._read_tag)
+class _Page:
+    """A page as a sequence of tags, each followed by its text. An element is the position of its start tag.
 
-    def read(self, html: str) -> list[list[str | None]]:
-        texts, candidates = self._parse(html)
-        return [_take(selector, _find(selector, path, candidates, texts), texts) for selector, path in self.paths]
-
-    def _read_tag(self, source: str):
-        (name, *_), *parts = _ATTRIBUTE.findall(source)
-        tag = name.lower()
-        attributes = {part[0].lower(): unescape("".join(part[1:4])) for part in reversed(parts)}
-        passed = [step for step, wanted, tests in self.tests if wanted in ("", tag) and _passes(attributes, tests)]
-        return tag, attributes, passed, tag in VOID_TAGS or bool(parts and parts[-1][4])
+    `owners[n]` is the element that holds text n, so the parent of element e is `owners[e - 1]`. The texts inside
+    e are those from e up to `ends[e]`. Position 0 is the page itself.
+    """
 
-    def _parse(self, html: str):
-        """The page's text nodes, and for each selector step the elements that pass it."""
-        texts, candidates, open_tags = [], defaultdict(list), defaultdict(int)
-        current, in_text = _Element("", {}, None, 0), False
+    def __init__(self, html: str, read_tag: Callable[[str | None], _Tag]):
         pieces = _TOKEN.split(html)
-        for source, text in zip([None, *pieces[1::2]], pieces[::2]):
-            if source and source[-1] == ">":
-                tag, attributes, passed, empty = self.read_tag(source)
-                if source[0] != "/":
-                    element, in_text = _Element(tag, attributes, current, len(texts)), False
-                    current.children.append(element)
-                    for step in passed:
-                        candidates[step].append(element)
-                    if not empty:
-                        current = element
-                        open_tags[tag] += 1
-                elif open_tags[tag]:
-                    closed, in_text = None, False
-                    while closed != tag:
-                        closed, current.end, current = current.tag, len(texts), current.parent
-                        open_tags[closed] -= 1
-            if text and in_text:
-                texts[-1] += unescape(text)
-            elif text:
-                current.own.append(len(texts))
-                texts.append(unescape(text))
-                in_text = True
-        while current:
-            current.end, current = len(texts), current.parent
-        return texts, candidates
-
-
-def _passes(attributes: dict[str, str], tests) -> bool:
-    for element_id, name, comparison, value in tests:
-        actual = attributes.get(name.lower() or "id")
-        if actual is None or not (actual == element_id if element_id else _COMPARISONS[comparison](actual, value)):
-            return False
-    return True
-
-
-def _find(selector: Selector, path, candidates, texts: list[str]) -> list[_Element]:
-    found = candidates[path[0][1:]]
-    if selector.within_id:
-        scope = candidates["", f"#{selector.within_id}"][:1]
-        found = [element for element in found if element.inside(scope)]
-    for step in path[1:]:
-        outer = set(found)
-        found = [inner for inner in candidates[step[1:]] if (inner.parent in outer if step[0] else inner.inside(outer))]
-    if selector.labelled:
-        found = [element for element in found if element.own and selector.labelled in texts[element.own[0]]]
-    return found
-
-
-def _take(selector: Selector, found: list[_Element], texts: list[str]) -> list[str | None]:
-    if selector.take == "text":
-        return [texts[n] for n in sorted([n for element in found for n in element.own])]
-    if selector.take == "following":
-        earliest = {element.parent: element.end for element in reversed(found)}
-        return [texts[n] for n in sorted({n for parent, start in earliest.items() for n in range(start, parent.end)})]
-    if selector.take == "content":
-        return ["".join(texts[element.start : element.end]) for element in found]
-    if selector.take == "sole":
-        return [_sole_text(element, texts) for element in found]
-    name = selector.take[1:].lower()
-    return [element.attributes[name] for element in found if name in element.attributes]
-
-
-def _sole_text(element: _Element, texts: list[str]) -> str | None:
-    while len(element.children) == 1 and not element.own:
-        element = element.children[0]
-    return texts[element.start] if element.own and not element.children else None
+        self.tags = [_Tag("start"), *map(read_tag, pieces[1::2])]
+        self.texts, self.owners, self.ends, self.passing = texts, owners, ends, passing = pieces[::2], [], {}, {}
+
+        open_names, current, last_boundary = [], 0, 0
+        for position, (role, name, _, passed) in enumerate(self.tags):
+            if role == "start":
+                open_names.append(name)
+                current = last_boundary = position
+            elif role == "end" and name in open_names:
+                closed, last_boundary = None, position
+                while closed != name:
+                    ends[current] = position
+                    closed, current = open_names.pop(), owners[current - 1]
+            elif role == "empty":
+                ends[position] = last_boundary = position
+            else:
+                texts[last_boundary] += texts[position]
+                texts[position] = ""
+            owners.append(current)
+            for step in passed:
+                passing.setdefault(step, []).append(position)
+        for _ in open_names:
+            ends[current], current = len(texts), owners[current - 1]
+
+    def select(self, selector: Selector) -> list[str | None]:
+        found = self._find(selector)
+        if not found:
+            return []
+        match selector.take:
+            case "text":
+                return self._own_texts(found)
+            case "following":
+                first_ends = {self.owners[element - 1]: self.ends[element] for element in reversed(found)}
+                later = {n for parent, end in first_ends.items() for n in range(end, self.ends[parent])}
+                return self._read(sorted(later))
+            case "content":
+                return ["".join(self._read(range(element, self.ends[element]))) for element in found]
+            case "sole":
+                return [self._sole_text(element) for element in found]
+            case attribute:
+                values = [self.tags[element].attributes.get(attribute[1:].lower()) for element in found]
+                return [value for value in values if value is not None]
+
+    def _find(self, selector: Selector) -> list[int]:
+        found = self.passing.get(selector.scope.text, [])[:1] if selector.scope else [0]
+        for step in selector.path:
+            if not found:
+                return []
+            candidates = self.passing.get(step.text, [])
+            if step.is_child:
+                parents = set(found)
+                found = [element for element in candidates if self.owners[element - 1] in parents]
+            else:
+                reach = [0, *accumulate((self.ends[outer] for outer in found), max)]
+                found = [element for element in candidates if element < reach[bisect_left(found, element)]]
+        if selector.labelled:
+            return [element for element in found if selector.labelled in self._first_text(element)]
+        return found
+
+    def _read(self, positions: Iterable[int]) -> list[str]:
+        return [unescape(self.texts[n]) for n in positions if self.texts[n]]
+
+    def _own_texts(self, elements: list[int]) -> list[str]:
+        chosen, end = set(elements), max(map(self.ends.get, elements))
+        return self._read([n for n in range(elements[0], end) if self.owners[n] in chosen])
+
+    def _first_text(self, element: int) -> str:
+        for n in range(element, self.ends[element]):
+            if self.texts[n] and self.owners[n] == element:
+                return unescape(self.texts[n])
+        return ""
+
+    def _sole_text(self, element: int) -> str | None:
+        inside = range(element, self.ends[element])
+        filled = [n for n in inside if self.texts[n]]
+        wrapped = len(filled) == 1 and all(n <= filled[0] < self.ends[n] for n in inside if n in self.ends)
+        return self._read(filled)[0] if wrapped else None
 
 
 # Tasks receive this module's code with the closure, so executors don't need the package installed.

@@ -3,29 +3,52 @@
 Order all members from rarest to commonest. Two sets with k common members must share one that is not
 among the k - 1 commonest of either set (Chaudhuri, Ganti and Kaushik, ICDE 2006). So each set puts its
 k - 1 commonest members aside: they propose no candidates and are only looked up for the candidates that
-rarer members propose. A member that is in a third of all sets is put aside by every one of them.
+rarer members propose. The commonest member of all is put aside by every set, however many hold it.
+
+All functions take distinct (set, member) rows, which should be materialized.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.frames import materialize
+from reelyard.operators.frames import materialize, named, union_all
 from reelyard.operators.keyed import top_per_key
 from reelyard.operators.skew import HotKeys, salted_join
 
 # A member's candidates are produced in blocks of this many sets, each block in its own task.
 SETS_PER_BLOCK = 1_000
 
+# As many as fit the bits of a positive bigint.
+MAX_HUBS = 63
+
+
+def find_hubs(memberships: DataFrame) -> list:
+    """The commonest members, as far as they are in more sets than one block holds."""
+    crowded = _reach(memberships).where(F.col("sets") > SETS_PER_BLOCK)
+    return [row.member for row in crowded.orderBy(F.desc("sets"), F.desc("member")).take(MAX_HUBS)]
+
+
+def hub_bit(member: Column, hubs: Sequence) -> Column:
+    """The member's own bit if it is a hub, otherwise 0. The bits of a set's members together are its hub mask."""
+    none = F.lit(0).cast("bigint")
+    if not hubs:
+        return none
+    bits = F.map_from_arrays(F.lit(list(hubs)), F.lit([1 << place for place in range(len(hubs))]))
+    return F.when(member.isin(list(hubs)), bits[member]).otherwise(none)
 
-def overlapping_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
+
+def overlapping_pairs(memberships: DataFrame, min_shared: int, hubs: Sequence = ()) -> DataFrame:
     """(left, right, shared) once for each two sets with at least `min_shared` common members.
 
-    `memberships` holds distinct (set, member) rows and should be materialized.
+    Members named in `hubs`, a result of `find_hubs`, count as shared but never propose a candidate. Pairs that
+    share nothing else are then left to the caller, who can treat all sets with one hub mask as one.
     """
     if min_shared < 2:
         raise ValueError("The prefix filter needs an overlap of at least 2")
     aside = [f"aside_{place}" for place in range(min_shared - 1)]
-    pairs = _candidates(_prefixes(memberships, aside), aside)
+    pairs = _candidates(_prefixes(memberships, aside, hubs), aside)
 
     for checked, name in enumerate(aside, start=1):
         held = memberships.select(F.col("set").alias("right"), F.col("member").alias(name), F.lit(1).alias("held"))
@@ -38,28 +61,32 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
     return pairs.select("left", "right", "shared")
 
 
-def _prefixes(memberships: DataFrame, aside: list[str]) -> DataFrame:
-    """The memberships that may propose candidates, each with its set's put-aside members, rarest first."""
-    spread = memberships.groupBy("member").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
-    place = F.struct("sets", "member").alias("place")
-    placed = materialize(salted_join(memberships, spread, ["member"]).select("set", place))
-
-    commonest = top_per_key(placed, ["set"], [F.desc("place")], len(aside))
-    tails = commonest.groupBy("set").agg(F.sort_array(F.collect_list("place")).alias("tail"))
-    prefixes = salted_join(placed, tails, ["set"]).where(F.col("place") < F.get("tail", 0))
-    return materialize(
-        prefixes.select(
-            "place.member",
-            F.struct(F.get("tail", 0).alias("cut"), "set").alias("owner"),
-            *(F.get("tail", place)["member"].alias(name) for place, name in enumerate(aside)),
-        )
-    )
+def _reach(memberships: DataFrame) -> DataFrame:
+    return memberships.groupBy("member").agg(F.count("*").alias("sets"))
+
+
+def _prefixes(memberships: DataFrame, aside: list[str], hubs: Sequence) -> DataFrame:
+    """The memberships that propose candidates, each with its set's hub mask and put-aside members, rarest first."""
+    placed = materialize(salted_join(memberships, _reach(memberships).where(F.col("sets") > 1), ["member"]))
+    place, bit = F.struct("sets", "member"), hub_bit(F.col("member"), hubs)
+
+    commonest = top_per_key(placed, ["set"], [F.desc("sets"), F.desc("member")], len(aside))
+    marks = union_all(commonest.withColumn("place", place), placed.where(bit != 0))
+    tails = marks.groupBy("set").agg(*named(tail=F.sort_array(F.collect_list("place")), mask=F.bit_or(bit)))
+
+    cut = F.get("tail", 0)
+    members = {name: F.get("tail", index)["member"] for index, name in enumerate(aside)}
+    to_look_up = [F.when(hub_bit(member, hubs) == 0, member).alias(name) for name, member in members.items()]
+    prefixes = salted_join(placed.where(bit == 0), tails, ["set"]).where(place < cut)
+    return materialize(prefixes.select("member", "set", "mask", cut.alias("cut"), *to_look_up))
 
 
 def _candidates(prefixes: DataFrame, aside: list[str]) -> DataFrame:
     """Pairs whose prefixes meet. The left prefix ends first, so all uncounted common members are in its tail."""
-    left = prefixes.withColumnRenamed("owner", "left")
-    right = prefixes.select("member", F.col("owner").alias("right")).hint("shuffle_hash")
-    met = HotKeys(prefixes, ["member"], SETS_PER_BLOCK).join(left, right).where(F.col("left") < F.col("right"))
-    sets = [F.col("left.set").alias("left"), F.col("right.set").alias("right")]
-    return met.groupBy(*sets, *aside).agg(F.count("*").alias("shared"))
+    left = prefixes.withColumnRenamed("set", "left")
+    right = prefixes.select("member", "set", "mask", "cut").toDF("member", "right", "right_mask", "right_cut")
+    met = HotKeys(prefixes, ["member"], SETS_PER_BLOCK).join(left, right)
+    cut, right_cut = F.col("cut"), F.col("right_cut")
+    once = met.where((cut < right_cut) | ((cut == right_cut) & (F.col("left") < F.col("right"))))
+    shared_hubs = F.max(F.bit_count(F.col("mask").bitwiseAND(F.col("right_mask"))))
+    return once.groupBy("left", "right", *aside).agg((F.count("*") + shared_hubs).alias("shared"))

@@ -27,8 +27,9 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, key: Sequence[str], rows_per_task: int | None = None):
         self.key = list(key)
+        self._key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
         salts = F.ceil(F.count("*") / (rows_per_task or ROWS_PER_TASK)).alias("_salts")
-        crowded = rows.groupBy(F.xxhash64(*key).alias("_hot")).agg(salts).where(F.col("_salts") > 1)
+        crowded = rows.groupBy(self._key_hash.alias("_hot")).agg(salts).where(F.col("_salts") > 1)
         found = crowded.orderBy(F.desc("_salts"), "_hot").take(MAX_HOT_KEYS)
         self._salts = literal_table(rows.sparkSession, found, crowded.schema) if found else None
 
@@ -57,13 +58,13 @@ class HotKeys:
         return self.split(rows).join(self.copy(lookup), self.join_key, how).drop("_salt")
 
     def _with_salt_count(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_hot", F.xxhash64(*self.key)).join(F.broadcast(self._salts), "_hot", "left")
+        return rows.withColumn("_hot", self._key_hash).join(F.broadcast(self._salts), "_hot", "left")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """`rows.join(lookup, key, how)` with the hot keys of `rows` split over many tasks.
 
-    The key columns need the same types on both sides. `rows` is read twice: materialize it if it is costly.
+    `rows` is read twice: materialize it if it is costly.
     """
     return HotKeys(rows, key).join(rows, lookup, how)
 

@@ -15,12 +15,15 @@ def film_credits(records: DataFrame) -> DataFrame:
     """(film_id, director_id, actors) from each film's latest record. `actors` lists (person_id, name)."""
 
     def credit(actor: Column) -> Column:
-        return F.struct(*named(person_id=person_id(actor["actor_link"]), name=blank_to_null(strip(actor["actor_name"]))))
+        name = blank_to_null(strip(actor["actor_name"]))
+        return F.struct(person_id(actor["actor_link"]).alias("person_id"), name.alias("name"))
 
     actors = F.filter(F.transform(whole_cast(), credit), lambda actor: actor["person_id"].isNotNull())
     films = records.select(
         "record_id",
-        *named(film_id=title_id("movie_imdb_link"), director_id=person_id("director_info.director_link"), actors=actors),
+        title_id("movie_imdb_link").alias("film_id"),
+        person_id("director_info.director_link").alias("director_id"),
+        actors.alias("actors"),
     )
     return latest_per_key(films.dropna(subset=["film_id"]), ["film_id"], ["record_id"]).drop("record_id")
 

@@ -38,7 +38,7 @@ def resolve_credits(sources: Mapping[str, DataFrame], records: DataFrame) -> Dat
       name   only the name, as the credit has no like count; it goes to the most credited bearer
     """
     flat = [_flat_credits(lines).withColumn("source", F.lit(name)) for name, lines in sources.items()]
-    credits = materialize(_comparable(union_all(*flat, _crawled_credits(records))))
+    credits = _comparable(union_all(*flat, _crawled_credits(records)))
     crawled, asked = credits.where("source is null"), credits.where("source is not null").drop("site_id")
 
     by_film = (
@@ -57,7 +57,7 @@ def resolve_credits(sources: Mapping[str, DataFrame], records: DataFrame) -> Dat
 
 def _flat_credits(lines: DataFrame) -> DataFrame:
     def credit(role: str) -> Column:
-        likes = to_integer(strip(f"{role}_facebook_likes"))
+        likes = to_integer(f"{role}_facebook_likes")
         return F.struct(*named(role=F.lit(role), name=F.col(f"{role}_name"), likes=likes))
 
     return lines.select("line_no", "movie_imdb_link", F.inline(F.array(*map(credit, ROLES))))
@@ -80,7 +80,7 @@ def _comparable(credits: DataFrame) -> DataFrame:
             "level": level,
         }
     )
-    return described.where(~F.col("name_key").isin(PLACEHOLDER_NAMES)).drop("movie_imdb_link", "likes")
+    return materialize(described.drop("movie_imdb_link", "likes")).where(~F.col("name_key").isin(PLACEHOLDER_NAMES))
 
 
 def _people_by_level(credits: DataFrame) -> DataFrame:
@@ -101,7 +101,9 @@ def _people_by_level(credits: DataFrame) -> DataFrame:
     one_band = F.min(counted).over(whole_name).eqNullSafe(F.max(counted).over(whole_name))
     local_id = F.concat(F.lit("local-"), F.substring(F.md5(F.concat_ws(":", "name_key", "band")), 1, 20))
     person = F.coalesce(
-        "site_id", _commonest("site_id").over(whole_band), F.when(one_band, _commonest("site_id").over(whole_name)), local_id
+        "site_id", _commonest("site_id").over(whole_band), F.when(
+            one_band, _commonest("site_id").over(whole_name)
+        ), local_id
     )
     people = banded.select(
         "name_key",

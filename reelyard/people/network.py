@@ -56,7 +56,8 @@ def scenes(films: DataFrame) -> DataFrame:
     components = connected_components(memberships.select("person_id", "first_person").toDF("node", "other"))
 
     # A film is counted at its first person, and so once in its group.
-    people = memberships.groupBy("person_id").agg(F.count_if(F.col("person_id") == F.col("first_person")).alias("films"))
+    films_led = F.count_if(F.col("person_id") == F.col("first_person"))
+    people = memberships.groupBy("person_id").agg(films_led.alias("films"))
     placed = people.join(components.toDF("person_id", "component"), "person_id", "left")
     members = materialize(placed.withColumn("component", F.coalesce("component", "person_id")))
     groups = members.groupBy("component").agg(

@@ -18,7 +18,9 @@ from reelyard.sources.inputs import Inputs, read_input, read_inputs
 from reelyard.sources.tables import Table
 from reelyard.sources.warehouse import Warehouse, with_origin
 
-STAGES = ["rated_movies", "crawl_urls", "page_records", "flat_records", "metadata", "upcoming", "labelled", "predictions"]
+STAGES = [
+    "rated_movies", "crawl_urls", "page_records", "flat_records", "metadata", "upcoming", "labelled", "predictions"
+]
 
 log = logging.getLogger(__name__)
 

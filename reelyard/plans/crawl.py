@@ -8,7 +8,7 @@ from reelyard.crawl.monitoring import remaining_titles
 from reelyard.crawl.normalize import ExchangeRates, flatten_records
 from reelyard.crawl.pages import extract_records
 from reelyard.metadata.cleaning import clean, has_title
-from reelyard.operators.frames import materialize, named
+from reelyard.operators.frames import fill_cores, materialize, named
 from reelyard.ratings.queries import rated_movies
 from reelyard.ratings.stars import url_list
 from reelyard.schemas import METADATA
@@ -49,9 +49,10 @@ def pages_to_metadata(spark: SparkSession, inputs: Inputs, target: str | None =
 def parse_crawl_feed(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Save the good records of a feed damaged by restarts, quarantine the other lines, and report on each line."""
     warehouse = Warehouse(spark, target)
-    lines = materialize(classify_feed(read_input(spark, inputs, "crawl_feed")))
+    lines = materialize(classify_feed(fill_cores(read_input(spark, inputs, "crawl_feed"))))
     good = F.col("status") == "ok"
-    warehouse.rejected_feed_lines.overwrite(as_rejects(lines.where(~good), reason="status", position="line_no", content="line"))
+    rejects = as_rejects(lines.where(~good), reason="status", position="line_no", content="line")
+    warehouse.rejected_feed_lines.overwrite(rejects)
     warehouse.feed_records.overwrite(lines.where(good).select("record.*", F.col("line_no").alias("record_id")))
     return lines.select(
         "line_no",

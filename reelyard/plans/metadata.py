@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelyard.metadata import profiling
 from reelyard.metadata.cleaning import UPCOMING_DEFAULTS, clean, has_title
-from reelyard.operators.frames import materialize, union_all
+from reelyard.operators.frames import fill_cores, materialize, union_all
 from reelyard.schemas import METADATA
 from reelyard.session import run_together
 from reelyard.sources.deliveries import split_deliveries
@@ -86,7 +86,7 @@ def untitled_lines(lines: DataFrame) -> DataFrame:
 
 
 def delivered_records(files: DataFrame) -> DataFrame:
-    return materialize(split_deliveries(files, METADATA.names))
+    return materialize(split_deliveries(fill_cores(files), METADATA.names))
 
 
 def merge_deliveries(warehouse: Warehouse, records: DataFrame) -> Version:
@@ -99,4 +99,6 @@ def merge_deliveries(warehouse: Warehouse, records: DataFrame) -> Version:
 def _quarantined(records: DataFrame) -> DataFrame:
     reason = F.when(F.col("well_formed"), "no_title").otherwise("malformed")
     source = "file_path" if "file_path" in records.columns else F.lit(None)
-    return as_rejects(records, reason=reason, source=source, source_id="file_id", position="record_no", content="record")
+    return as_rejects(
+        records, reason=reason, source=source, source_id="file_id", position="record_no", content="record"
+    )

@@ -51,7 +51,9 @@ def refresh_rated_movies(
     return _apply_load(warehouse, f"since-{since}", ratings.where(~early), movies, links)
 
 
-def _apply_load(warehouse: Warehouse, load_id: str, ratings: DataFrame, movies: DataFrame, links: DataFrame) -> DataFrame:
+def _apply_load(
+    warehouse: Warehouse, load_id: str, ratings: DataFrame, movies: DataFrame, links: DataFrame
+) -> DataFrame:
     stored = warehouse.rating_totals
     load = stored.merge(stars.rating_totals(ratings), tag=load_id)
     touched = stored.read().join(stored.read_version(load), "movieid", "left_semi")

@@ -26,7 +26,8 @@ log = logging.getLogger(__name__)
 def labelled_movies(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Load the ratings and the metadata, name the stored tables for SQL, and match them through the site id."""
     warehouse = Warehouse(spark, target)
-    run_together(spark, [partial(load, spark, inputs, warehouse.location) for load in (load_rated_movies, load_metadata)])
+    loads = (load_rated_movies, load_metadata)
+    run_together(spark, [partial(load, spark, inputs, warehouse.location) for load in loads])
     warehouse.register_views()
     return label_stored_movies(warehouse)
 
@@ -50,18 +51,20 @@ def score_stored_tables(spark: SparkSession, target: str) -> DataFrame:
     return warehouse.predictions.read()
 
 
-def score_with_saved_forest(
-    spark: SparkSession, inputs: Inputs, target: str | None = None, retrain: bool = False
-) -> DataFrame:
-    """Give each upcoming movie a probability per star rating from the forest saved in the target.
+def score_with_saved_forest(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
+    """Fit and save a forest unless the target has one, then load it and score as `star_probabilities` does."""
+    warehouse = Warehouse(spark, target)
+    ensure_forest(warehouse, inputs)
+    return star_probabilities(spark, inputs, warehouse.location)
 
-    Training data is read only to fit and save a forest first: if the target has none, or on `retrain`.
-    """
-    forest = saved_forest(Warehouse(spark, target), inputs, retrain)
+
+def star_probabilities(spark: SparkSession, inputs: Inputs, target: str) -> DataFrame:
+    """Give each upcoming movie a probability per star rating from the saved forest. No training data is read."""
+    forest = StarModel.load(Warehouse(spark, target).forest)
     scored = forest.predict(read_scorable(spark, inputs))
     classes = F.arrays_zip(*named(rating=F.lit(forest.classes).cast("array<int>"), probability=F.col("probabilities")))
     per_class = scored.select("movie_title", "prediction", F.inline(classes))
-    return per_class.select("movie_title", "rating", "probability", (F.col("rating") == F.col("prediction")).alias("chosen"))
+    return per_class.withColumn("chosen", F.col("rating") == F.col("prediction")).drop("prediction")
 
 
 def label_stored_movies(warehouse: Warehouse) -> DataFrame:
@@ -96,8 +99,6 @@ def preview(predictions: DataFrame) -> DataFrame:
     return predictions.orderBy("movie_title").limit(PREVIEW_ROWS)
 
 
-def saved_forest(warehouse: Warehouse, inputs: Inputs, retrain: bool = False) -> StarModel:
-    """Load the warehouse's forest, after fitting and saving one if need be."""
-    if retrain or not warehouse.forest.exists():
+def ensure_forest(warehouse: Warehouse, inputs: Inputs) -> None:
+    if not warehouse.forest.exists():
         TrainingSet.of_split(read_split(warehouse.spark, inputs)).fit_forest().save(warehouse.forest)
-    return StarModel.load(warehouse.forest)

@@ -39,7 +39,8 @@ WITH plain AS (
            director_info.director_name AS director_name, {_joined_tags("r.genres")} AS genres,
            {_joined_tags("r.plot_keywords")} AS plot_keywords, r.language[1] AS "language", r.country[1] AS country,
            r.color[1] AS color, {strip("r.content_rating[1]")} AS content_rating,
-           {number(strip("r.title_year"), "int")} AS title_year, {number(strip("r.imdb_score[1]"), "double")} AS imdb_score,
+           {number(strip("r.title_year"), "int")} AS title_year,
+           {number(strip("r.imdb_score[1]"), "double")} AS imdb_score,
            {like_count("num_facebook_like")} AS movie_facebook_likes,
            CASE WHEN director_info IS NOT NULL THEN {like_count("director_info.director_facebook_likes")} END
                AS director_facebook_likes
@@ -49,5 +50,6 @@ WITH plain AS (
     FROM ({MONEY_IN_USD}) GROUP BY record_id
 )
 SELECT record_id, {", ".join(f'"{name}"' for name in METADATA.names)}
-FROM plain JOIN ({RUNTIME_AND_RATIO}) USING (record_id) JOIN ({TOP_CAST}) USING (record_id) LEFT JOIN dollars USING (record_id)
+FROM plain JOIN ({RUNTIME_AND_RATIO}) USING (record_id) JOIN ({TOP_CAST}) USING (record_id)
+LEFT JOIN dollars USING (record_id)
 """

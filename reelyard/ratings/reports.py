@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.dates import utc_date, utc_month
 from reelyard.functions.lists import split_tags
-from reelyard.functions.text import blank_to_null, strip
+from reelyard.functions.text import captured, strip
 from reelyard.operators.frames import named
 from reelyard.operators.keyed import top_per_key
 from reelyard.ratings.stars import mean_rating, rating_totals, star_class, summed_totals, votes
@@ -74,7 +74,7 @@ def by_genre_and_decade(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def _decade(title: str) -> Column:
-    digits = blank_to_null(F.regexp_extract(strip(title), r"\(([0-9]{3})[0-9]\)\z", 1))
+    digits = captured(strip(title), r"\(([0-9]{3})[0-9]\)\z")
     return F.coalesce(F.concat(digits, F.lit("0")), F.lit("unknown"))
 
 

@@ -1,31 +1,60 @@
-"""Movies that were rated by the same people."""
+"""Movies that were rated by the same people.
+
+A user who rated n movies links n² pairs of them, so the most active users are never expanded into pairs.
+They are counted through a bit mask per movie instead, and the result is still exact.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.frames import materialize, named
+from reelyard.operators.frames import both_ways, materialize, named, union_all
 from reelyard.operators.keyed import top_per_key
-from reelyard.operators.overlap import overlapping_pairs
-from reelyard.operators.skew import HotKeys
+from reelyard.operators.overlap import MAX_HUBS, find_hubs, hub_bit, overlapping_pairs
+from reelyard.operators.skew import HotKeys, salted_join
 from reelyard.ratings.stars import votes
 
 
 def most_similar(ratings: DataFrame, count: int = 10, min_shared: int = 3) -> DataFrame:
     """For each movie, the `count` others whose audience has the highest Jaccard similarity with its own.
 
-    Only pairs with at least `min_shared` common users qualify. The result is exact and every user counts.
+    Only pairs with at least `min_shared` common users qualify.
     """
-    audiences = materialize(votes(ratings).select(*named(set=F.col("movieid"), member=F.col("userid"))).distinct())
-    sizes = audiences.groupBy("set").agg(F.count("*").alias("size"))
-
-    ends = [F.struct(*named(set=F.col(a), other=F.col(b))) for a, b in (("left", "right"), ("right", "left"))]
-    pairs = materialize(overlapping_pairs(audiences, min_shared).select(F.inline(F.array(*ends)), "shared"))
-    popular = HotKeys(pairs, ["set"])
-    own_size = popular.join(pairs, sizes).toDF("movieid", "set", "shared_users", "own_size")
-    union_size = F.col("own_size") + F.col("size") - F.col("shared_users")
-    scored = popular.join(own_size, sizes).select(
-        "movieid", "shared_users", *named(similar_movieid=F.col("set"), similarity=F.col("shared_users") / union_size)
-    )
-    order = [F.desc("similarity"), F.desc("shared_users"), F.asc("similar_movieid")]
-    best = top_per_key(scored, ["movieid"], order, count)
-    return best.select("movieid", "rank", "similar_movieid", "shared_users", "similarity")
+    audiences = materialize(votes(ratings).select("movieid", "userid").distinct().toDF("set", "member"))
+    hubs = find_hubs(audiences)
+    movies = audiences.groupBy("set").agg(*named(size=F.count("*"), mask=F.bit_or(hub_bit(F.col("member"), hubs))))
+
+    pairs = both_ways(overlapping_pairs(audiences, min_shared, hubs), "left", "right")
+    if len(hubs) >= min_shared:
+        proposed = union_all(pairs, _partners_through_hubs(movies, count, min_shared))
+        pairs = proposed.groupBy("left", "right").agg(F.max("shared").alias("shared"))
+
+    sized = pairs = materialize(pairs)
+    for end in ("left", "right"):
+        sized = HotKeys(pairs, [end]).join(sized, movies.select("set", "size").toDF(end, f"{end}_size"))
+    shared = F.col("shared")
+    scored = sized.withColumn("similarity", shared / (F.col("left_size") + F.col("right_size") - shared))
+    best = top_per_key(scored, ["left"], [F.desc("similarity"), F.desc("shared"), F.asc("right")], count)
+    names = {"left": "movieid", "right": "similar_movieid", "shared": "shared_users"}
+    return best.select("left", "rank", "right", "shared", "similarity").withColumnsRenamed(names)
+
+
+def _partners_through_hubs(movies: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """(left, right, shared) for the only partners that can reach a movie's top `count` by shared hubs alone.
+
+    Among partners with equally many shared users the smallest audiences win. So hub masks are compared, not
+    movies, and each offers just its smallest movies: one more than `count`, as one may be the movie itself.
+    """
+    smallest, enough = [F.asc("size"), F.asc("set")], count + 1
+    in_hubs = materialize(movies.where(F.bit_count("mask") >= min_shared))
+    masks = in_hubs.select("mask").distinct()
+
+    places = F.filter(F.lit(list(range(MAX_HUBS))), lambda place: F.getbit("mask", place) == 1)
+    hubs_of_masks = materialize(masks.select("mask", F.explode(places)).toDF("set", "member"))
+    different = overlapping_pairs(hubs_of_masks, min_shared)
+    same = masks.select(*named(left=F.col("mask"), right=F.col("mask"), shared=F.bit_count("mask")))
+    related = union_all(both_ways(different, "left", "right"), same)
+
+    offers = related.join(top_per_key(in_hubs, ["mask"], smallest, enough).withColumnRenamed("mask", "right"), "right")
+    best = top_per_key(offers, ["left", "shared"], smallest, enough).select("left", "set", "shared")
+    pairs = salted_join(in_hubs, best.toDF("mask", "right", "shared"), ["mask"]).withColumnRenamed("set", "left")
+    return pairs.where(F.col("left") != F.col("right")).select("left", "right", "shared")

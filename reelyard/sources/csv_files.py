@@ -8,13 +8,14 @@ from pyspark.sql.types import StructType
 
 from reelyard.sources.numbering import number_rows
 
-READ_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
+# A blank cell is null and "" is empty text. Spark keeps them apart only if told another null text: a non-character.
+READ_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "nullValue": "\uffff"}
 
-# Null is written as a blank cell and empty text as "". Outer white space is kept.
+# Outer white space is kept.
 WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Reads exactly what WRITE_OPTIONS wrote. Naming a Unicode non-character as the null text keeps "" from becoming null.
-READ_BACK_OPTIONS = {**READ_OPTIONS, "multiLine": True, "lineSep": "\n", "nullValue": "￿"}
+# With the line end known rather than detected, line breaks inside cells come back exactly as they were written.
+READ_BACK_OPTIONS = {**READ_OPTIONS, "multiLine": True, "lineSep": "\n"}
 
 
 def read_csv(spark: SparkSession, path: str, line_breaks: bool = True, infer_types: bool = False) -> DataFrame:
@@ -31,7 +32,7 @@ def conform(rows: DataFrame, schema: StructType, required: Collection[str] = ())
 
     Other columns are dropped. Absent columns, unless `required`, and values that don't fit become null.
     """
-    found = {name.lstrip("﻿").lower(): name for name in rows.columns}
+    found = {name.lstrip("\ufeff").lower(): name for name in rows.columns}
     missing = [name for name in required if name not in found]
     if missing:
         raise ValueError(f"Columns {missing} are missing from {rows.columns}")

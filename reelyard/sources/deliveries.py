@@ -51,9 +51,9 @@ def split_deliveries(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     records = located.select(*kept, "places", "width", F.posexplode("records").alias("index", "record"))
 
     well_formed = (F.size("cells") == F.col("width")) & ~matches(last("cells"), _OPEN_QUOTE)
-    judged = records.withColumn("cells", _cells(F.col("record"))).withColumn("well_formed", well_formed)
+    checked = records.withColumn("cells", _cells(F.col("record"))).withColumn("well_formed", well_formed)
     values = F.transform("places", lambda place: blank_to_null(_unquote(F.get("cells", place))))
-    return judged.withColumn("values", F.when(F.col("well_formed"), values)).select(
+    return checked.withColumn("values", F.when(F.col("well_formed"), values)).select(
         *kept,
         (F.col("index") + 1).alias("record_no"),
         "record",
@@ -63,7 +63,8 @@ def split_deliveries(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_CELL})"))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_CELL})"))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def _unquote(cell: Column) -> Column:

@@ -8,20 +8,31 @@ from reelyard.functions.lists import first, last
 from reelyard.schemas import CRAWL_RECORD, INT, TEXT, struct
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
+ARRAY_PUNCTUATION = "[]," + ASCII_SPACE
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Records from JSON lines, or from one JSON array per file. A field of the wrong type becomes null.
+    """Records from JSON lines, or from one JSON array per file. What can't be read becomes null.
 
-    Lines are split over many tasks; an array is read by one task per file.
+    An array with whole records on its lines, as the crawler writes it, is split over many tasks just as JSON
+    lines are. Only an array whose records span several lines is read by one task per file.
     """
     opening = spark.read.text(path, lineSep="{").select(F.col("value").contains("[")).first()
-    return spark.read.json(path, schema, multiLine=bool(opening and opening[0]))
+    if not (opening and opening[0]):
+        return spark.read.json(path, schema)
+
+    body = F.btrim("value", F.lit(ARRAY_PUNCTUATION))
+    records = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(schema))
+    lines = spark.read.text(path).where(body != "")
+    first_line = lines.select(records.isNotNull()).first()
+    if first_line and not first_line[0]:
+        return spark.read.json(path, schema, multiLine=True)
+    return lines.select(F.inline_outer(records))
 
 
 def classify_feed(feed: DataFrame) -> DataFrame:
-    """Judge each line of a feed alone, so that damage costs only the lines it touches.
+    """Read each line of a feed alone, so that damage costs only the lines it touches.
 
     Lines with nothing but array punctuation are skipped. The others get a `status`: 'broken' unless they are
     one complete JSON object, 'mistyped' if a list, struct or int field holds something else, or else 'ok'.
@@ -31,7 +42,7 @@ def classify_feed(feed: DataFrame) -> DataFrame:
     # Spark's parser stops after the first value. Only if that is the whole line does it reach the marker.
     wrapped = F.concat(F.lit("["), text, F.lit(',{"end of line":true}]'))
     untyped = struct(**dict.fromkeys(CRAWL_RECORD.names, VariantType()), **{"end of line": BooleanType()})
-    parsed = feed.where(F.btrim("line", F.lit("[]," + ASCII_SPACE)) != "").withColumn(
+    parsed = feed.where(F.btrim("line", F.lit(ARRAY_PUNCTUATION)) != "").withColumn(
         "values", F.from_json(wrapped, ArrayType(untyped), STRICT_JSON)
     )
 
@@ -40,14 +51,14 @@ def classify_feed(feed: DataFrame) -> DataFrame:
     kinds = [_has_declared_kind(fields[field.name], field) for field in CRAWL_RECORD if field.dataType != TEXT]
     status = F.when(complete, F.when(F.least(*kinds), "ok").otherwise("mistyped")).otherwise("broken")
     record = F.struct(*(fields[field.name].try_cast(field.dataType).alias(field.name) for field in CRAWL_RECORD))
-    judged = parsed.withColumn("status", status)
-    return judged.select(*feed.columns, "status", F.when(F.col("status") == "ok", record).alias("record"))
+    checked = parsed.withColumn("status", status)
+    return checked.select(*feed.columns, "status", F.when(F.col("status") == "ok", record).alias("record"))
 
 
 def _has_declared_kind(value: Column, field: StructField) -> Column:
-    kind = F.schema_of_variant(value)
     if field.dataType == INT:
-        declared = (kind == "BIGINT") & value.try_cast(INT).isNotNull()
+        declared = (F.schema_of_variant(value) == "BIGINT") & value.try_cast(INT).isNotNull()
     else:
-        declared = kind.startswith("ARRAY" if isinstance(field.dataType, ArrayType) else "OBJECT")
+        container = "array<variant>" if isinstance(field.dataType, ArrayType) else "map<string, variant>"
+        declared = value.try_cast(container).isNotNull()
     return value.isNull() | F.is_variant_null(value) | declared

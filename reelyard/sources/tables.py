@@ -6,6 +6,7 @@ content is its newest snapshot together with the changes written since. A table
 """
 
 import json
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -30,6 +31,8 @@ _JSON_OPTIONS = {"ignoreNullFields": False, "timestampFormat": "yyyy-MM-dd'T'HH:
 _WRITE_OPTIONS = {"parquet": {}, "json": _JSON_OPTIONS, "csv": csv_files.WRITE_OPTIONS}
 _READ_OPTIONS = {"parquet": {}, "json": _JSON_OPTIONS, "csv": csv_files.READ_BACK_OPTIONS}
 
+log = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     number: int
@@ -62,6 +65,11 @@ class VersionedFolder:
     def tagged(self, tag: str) -> Version | None:
         return next((version for version in self._started() if version.tag == tag and self._finished(version)), None)
 
+    def superseded(self) -> list[Version]:
+        """The versions that no new reader needs, for whoever looks after retention. Tagged ones must stay."""
+        start = next((version.number for version in self.current()), 0)
+        return [version for version in self._started() if version.number < start and version.tag is None]
+
     def next_version(self, kind: str = "snapshot", tag: str | None = None) -> Version:
         """Where to write next. The number of a half-written version is not used again."""
         number = max((version.number for version in self._started()), default=0) + 1
@@ -154,6 +162,7 @@ class Table(VersionedFolder):
         typed = rows.select(*self.stored_schema.names).to(self.stored_schema)
         writer = self._one_per_key(typed).write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(version.path)
+        log.info("Wrote %s", version.path)
         return version
 
     def _one_per_key(self, rows: DataFrame, *tie_break: str) -> DataFrame:

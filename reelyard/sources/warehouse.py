@@ -65,7 +65,7 @@ REJECT = struct(reason=TEXT, source=TEXT, source_id=BIGINT, position=BIGINT, con
 
 
 class Warehouse:
-    """The tables, exports and saved model under `location`. Without one, a new scratch folder serves for a trial run."""
+    """The tables, exports and saved model under `location`; without one, in a new scratch folder for a trial run."""
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark, self.location = spark, (location or scratch_folder(spark)).rstrip("/")
@@ -105,7 +105,8 @@ class Warehouse:
 
         self.labelled = table("labelled", LABELLED_MOVIE, key=["movieid", "movie_title"])
         self.model_accuracy = table("model_accuracy", MODEL_ACCURACY, key=["model"])
-        self.predictions = table("predictions", struct(movie_title=TEXT, rating=INT), deleted_without="rating", **by_line)
+        stars = struct(movie_title=TEXT, rating=INT)
+        self.predictions = table("predictions", stars, deleted_without="rating", **by_line)
         self.forest = VersionedFolder(spark, f"{self.location}/forest")
 
         self.rejected_metadata = table("rejected_metadata", REJECT)

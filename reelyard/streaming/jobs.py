@@ -14,10 +14,11 @@ from reelyard.crawl.pages import fetched
 from reelyard.functions.links import entity_id, title_id
 from reelyard.metadata.cleaning import UPCOMING_DEFAULTS, clean
 from reelyard.models.features import complete_rows
+from reelyard.models.trees import StarModel
 from reelyard.operators.frames import materialize, named, union_all
 from reelyard.plans.crawl import metadata_from_pages
 from reelyard.plans.metadata import delivered_records, ensure_metadata, merge_deliveries, untitled_lines
-from reelyard.plans.scoring import saved_forest
+from reelyard.plans.scoring import ensure_forest
 from reelyard.ratings.reports import daily_genre_totals
 from reelyard.ratings.stars import mean_rating, rate_movies, rating_totals
 from reelyard.schemas import METADATA
@@ -28,12 +29,17 @@ from reelyard.streaming.runner import DRAIN, Pace, arriving, run_stream
 PAIRING_WINDOW = timedelta(minutes=10)
 
 
-def stream_rated_movies(spark: SparkSession, inputs: Inputs, target: str | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_rated_movies(
+    spark: SparkSession, inputs: Inputs, target: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Keep the rated movies current as ratings arrive. The state is one count and one sum per movie."""
     table = Warehouse(spark, target).rated_movies
     movies, links = read_inputs(spark, inputs, "movies", "links")
-    totals = rating_totals(arriving(spark, inputs, "ratings", pace))
-    run_stream(totals, "ratings", table, lambda changed, _: table.merge(rate_movies(changed, movies, links)), pace, "update")
+
+    def upsert(changed_totals: DataFrame, _: int) -> None:
+        table.merge(rate_movies(changed_totals, movies, links))
+
+    run_stream(rating_totals(arriving(spark, inputs, "ratings", pace)), "ratings", table, upsert, pace, "update")
     return table.read(bookkeeping=True)
 
 
@@ -82,7 +88,9 @@ def stream_metadata_upserts(
     return warehouse.metadata.read(bookkeeping=True).select(*METADATA.names, F.col("source_id").alias("file_id"))
 
 
-def stream_entity_likes(spark: SparkSession, inputs: Inputs, target: str | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_entity_likes(
+    spark: SparkSession, inputs: Inputs, target: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Keep the first, current and peak likes of every film and person as widget responses arrive."""
     table = Warehouse(spark, target).entity_likes
     history = like_history(arriving(spark, inputs, "like_widgets", pace))
@@ -106,7 +114,9 @@ def stream_page_widget_pairs(
         "page_id", *named(title_id=title_id("url"), page_time=micros, slot=F.explode(F.array(slot, slot + 1)))
     )
     of_films = arriving(spark, inputs, "like_widgets", pace).where(entity_id("url").startswith("tt"))
-    widgets = readings(of_films).select("widget_id", "likes", *named(title_id=F.col("entity_id"), time=micros, slot=slot))
+    widgets = readings(of_films).select(
+        "widget_id", "likes", *named(title_id=F.col("entity_id"), time=micros, slot=slot)
+    )
 
     delay = F.col("time") - F.col("page_time")
     pairs = pages.join(widgets, ["title_id", "slot"]).where(delay.between(0, window))
@@ -115,13 +125,16 @@ def stream_page_widget_pairs(
     return table.read()
 
 
-def stream_score_upcoming(spark: SparkSession, inputs: Inputs, target: str | None = None, pace: Pace = DRAIN) -> DataFrame:
+def stream_score_upcoming(
+    spark: SparkSession, inputs: Inputs, target: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
     """Score newly announced movies with the saved forest. A target without one gets it before the stream starts.
 
     A title's greatest line decides. A line that can't be scored is stored without a rating, which deletes its title.
     """
     warehouse = Warehouse(spark, target)
-    forest = saved_forest(warehouse, inputs)
+    ensure_forest(warehouse, inputs)
+    forest = StarModel.load(warehouse.forest)
 
     def score(lines: DataFrame, _: int) -> None:
         movies = clean(lines, UPCOMING_DEFAULTS)

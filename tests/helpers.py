@@ -59,7 +59,9 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
 
     def ordered(rows):
         rows = rows_of(rows) if isinstance(rows, DataFrame) else rows
-        return sorted(rows, key=lambda row: [repr(value) for _, value in sorted(row.items()) if not isinstance(value, float)])
+        return sorted(
+            rows, key=lambda row: [repr(value) for _, value in sorted(row.items()) if not isinstance(value, float)]
+        )
 
     actual, expected = ordered(actual), ordered(expected)
     for found, wanted in zip(actual, expected):

@@ -10,14 +10,20 @@ from reelyard.schemas import DOUBLE, METADATA, TEXT, UPCOMING
 
 START = datetime(2016, 11, 1, 23, 30, tzinfo=UTC)
 
-TITLES = [f"Film {n}" for n in range(60)] + ["The Velm", "the velm", "A Ré", "A Ré", 'Say "no", Ø', "𝔘 ß", "～"]
+TITLES = [f"Film {n}" for n in range(60)] + ["The Velm", "the velm", "A Ré", "A Re\u0301", 'Say "no", Ø', "𝔘 ß", "～"]
 NAMES = [None, "", " ", "None", "Ann Lee", "ann lee", "Ann Lee\xa0", "Bo, Jr.", "Çağ", "Ыва", "𝔘", "～", "a\\", "x\ny"]
 TAGS = [None, "", "(none)", "Drama", "Drama|Drama", "Comedy|Drama", "|Drama| War|", "drama", "War |\xa0War"]
-INTEGERS = [None, "", "0", "-7", "+12", "007", " 98\xa0", "98.0", "5,000", "N/A", "２", "1e3", "2147483648", "9" * 19, "1\n"]
+INTEGERS = [
+    None, "", "0", "-7", "+12", "007", " 98\xa0", "98.0", "5,000", "N/A", "２", "1e3", "2147483648", "9" * 19, "1\n"
+]
 DECIMALS = [None, "", "7.5", "7.", ".5", "-1.25", ".", "1.2.3", "NaN", "8", "1,85", " 6.1\x1f"]
 LIKES = [None, "", "0", "812", "812", "43K", "8.5K", "1,234", "1M", "43k", "K", " 5", "5\n", "9" * 12 + "K", "9" * 13]
-MONEY = [None, "", " ,", "$1.5", " $4,200 ", "€30", "AAA 100", "BBB\xa0100", "aaa 5", "XYZ 5", "AAA", "n/a", "CCC" + "9" * 18]
-RUNTIMES = [None, "", " ", "2h 49min", "2h", "169 min", "1,440 min", "90", "45 min (with intro)", "h", "1h min", "99999999h"]
+MONEY = [
+    None, "", " ,", "$1.5", " $4,200 ", "€30", "AAA 100", "BBB\xa0100", "aaa 5", "XYZ 5", "AAA", "n/a", "CCC" + "9" * 18
+]
+RUNTIMES = [
+    None, "", " ", "2h 49min", "2h", "169 min", "1,440 min", "90", "45 min (with intro)", "h", "1h min", "99999999h"
+]
 RATIOS = [None, "", "2.35 : 1", "16:9", "1.85 wide", "1,85", "wide", ":", "a 1.2.3", "-2:1", "about .5"]
 
 PAGE_PARTS = [
@@ -29,7 +35,7 @@ PAGE_PARTS = [
     '<span itemprop="ratingValue">7.{n}</span><span\nitemprop=ratingCount> 1,{n} </span>',
     '<span><a href="externalreviews">{n} critic</a><a href="reviews?a>b">2,238 user</a></span>',
     '<span><a href="reviews"> 5 user</a></span>',
-    '<div><meta itemprop="contentRating" content=x>A{n}<br/>\n<span>&middot;<b>x</b></span><meta itemprop=contentRating>B</div>',
+    '<div><meta itemprop="contentRating">A{n}<br/>\n<span>&middot;<b>x</b></span><meta itemprop=contentRating>B</div>',
     "<div><h4>Budget:</h4> AAA {n},000 <span>(approx.)</span><h4>Budget: again</h4>$5</div>",
     "<div><H4><b>Gross:</b></H4>1</div><div><h4>Gross:</h4>&euro;{n} & 1 < 2</div>",
     "<div><h4>Aspect Ratio:</h4>\xa0<span> </span><i> 1.{n} : 1</i></div>",
@@ -63,7 +69,9 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
     pick = rng.choice
     records = [_record(rng) for _ in range(90)]
     widgets = [_widget(rng, widget_id) for widget_id in range(150)]
-    catalog_titles = [None, "Velm, The (2001)", " FILM 1 (2000)\xa0", "Ré, A (2002)", "RÉ, A (2001)", "(1999)", "X (199)"]
+    catalog_titles = [
+        None, "Velm, The (2001)", " FILM 1 (2000)\xa0", "Ré, A (2002)", "RÉ, A (2001)", "(1999)", "X (199)"
+    ]
     site_ids = [None, "", "x1", "-3", "9" * 19, " 7\xa0", "0000007"]
     return {
         "movies": [(n, pick(catalog_titles + [f"Film {n} (2001)"] * 3), pick(TAGS)) for n in range(-1, 80)],
@@ -86,14 +94,20 @@ def _time(rng):
 
 def _rating(rng):
     new_year = datetime(2016, 1, 1, tzinfo=UTC)
-    time = rng.choice([None, START, new_year, new_year - timedelta(microseconds=1), datetime(1969, 12, 31, 23, tzinfo=UTC)])
-    user, movie = rng.choice([0, rng.randrange(4), rng.randrange(40)]), rng.choice([7, 7, rng.randrange(5), *rng.sample(range(-1, 75), 3)])
+    time = rng.choice(
+        [None, START, new_year, new_year - timedelta(microseconds=1), datetime(1969, 12, 31, 23, tzinfo=UTC)]
+    )
+    user, movie = rng.choice([0, rng.randrange(4), rng.randrange(40)]), rng.choice(
+        [7, 7, rng.randrange(5), *rng.sample(range(-1, 75), 3)]
+    )
     return user, movie, rng.choice([None, *(half / 2 for half in range(1, 11)), 0.5 + movie % 5]), time
 
 
 def _film_link(rng, films):
     film = rng.randrange(films)
-    odd = ["http://films.example/find?q=1", f"/tt{film:07d}/", f"/tt{film:08d}/?x", f"/tt{film}/?x", f"/tt{'9' * 20}/?x"]
+    odd = [
+        "http://films.example/find?q=1", f"/tt{film:07d}/", f"/tt{film:08d}/?x", f"/tt{film}/?x", f"/tt{'9' * 20}/?x"
+    ]
     return rng.choice(odd + [f"http://films.example/title/tt{film:07d}/?x"] * 15)
 
 
@@ -112,7 +126,14 @@ def _record(rng):
         return rng.choice([None] + [[rng.choice(values) for _ in range(size)] for size in (0, 1, 1, 2, 3)])
 
     def person(role):
-        link = rng.choice([None, "/name/nm42/", "/name/nm0000001/", *[f"/name/nm{rng.randrange(size):07d}/" for size in (9, 300, 300)]])
+        link = rng.choice(
+            [
+                None,
+                "/name/nm42/",
+                "/name/nm0000001/",
+                *[f"/name/nm{rng.randrange(size):07d}/" for size in (9, 300, 300)],
+            ]
+        )
         fields = {f"{role}_name": rng.choice(NAMES), f"{role}_link": link, f"{role}_facebook_likes": rng.choice(LIKES)}
         return rng.choice([None] + [fields] * 8)
 
@@ -126,7 +147,10 @@ def _record(rng):
         "imdb_score": some(DECIMALS),
         "duration": some(RUNTIMES),
         "aspect_ratio": rng.choice(RATIOS),
-        **{name: rng.choice([None, 0, 7]) for name in ("num_voted_users", "num_user_for_reviews", "num_critic_for_reviews")},
+        **{
+            name: rng.choice([None, 0, 7])
+            for name in ("num_voted_users", "num_user_for_reviews", "num_critic_for_reviews")
+        },
         "cast_info": rng.choice([None] + [[person("actor") for _ in range(size)] for size in (0, 1, 2, 2, 6)]),
         "director_info": person("director"),
         "num_facebook_like": rng.choice(LIKES),
@@ -136,7 +160,9 @@ def _record(rng):
 def _feed(records):
     good = [json.dumps(record, ensure_ascii=bool(n % 2)) + "," * (n % 2) for n, record in enumerate(records[:20])]
     skipped = ["[", "][", "", " ,\t]"]
-    broken = [good[0][:70], good[0] + "]", good[0] + good[0], good[1] + good[0], good[1] + ",", "[" + good[0], "null", "5"]
+    broken = [
+        good[0][:70], good[0] + "]", good[0] + good[0], good[1] + good[0], good[1] + ",", "[" + good[0], "null", "5"
+    ]
     broken += ["{'movie_title': 'x'}", "\xa0{}", '{"a": 1,}']
     mistyped = ['{"genres": "Drama"}', '{"cast_info": {}}', '{"director_info": []}', '{"genres": "[]"}']
     mistyped += [f'{{"num_voted_users": {value}}}' for value in ('"12"', "1.5", "12.0", "true", "[]")]
@@ -146,17 +172,27 @@ def _feed(records):
 
 def _page(rng):
     rows = [rng.choice(["odd", "odd", "even", "even", "odd guest"]) for _ in range(rng.randrange(6))]
-    cast = "".join(
-        f'<tr class="{row}"><td class="itemprop">{rng.choice(CAST_CELLS).format(n=rng.randrange(9))}</td></tr>' for row in rows
-    )
-    parts = [part.format(title=rng.choice(TITLES[-9:]), n=rng.randrange(9), cast=cast) for part in rng.sample(PAGE_PARTS, 12)]
+    cells = [rng.choice(CAST_CELLS).format(n=rng.randrange(9)) for _ in rows]
+    cast = "".join(f'<tr class="{row}"><td class="itemprop">{cell}</td></tr>' for row, cell in zip(rows, cells))
+    parts = [
+        part.format(title=rng.choice(TITLES[-9:]), n=rng.randrange(9), cast=cast) for part in rng.sample(PAGE_PARTS, 12)
+    ]
     html = "<!DOCTYPE html><html><body>" + "\n".join(parts)
     return rng.choice([None, "", html[: html.index("<", len(html) // 2)], *[html + "</body></html>"] * 7])
 
 
 def _widget(rng, widget_id):
-    entity = rng.choice(["name%2Funlisted", "name%2Fnm0000001", f"name%2Fnm000000{rng.randrange(9)}", f"title%2Ftt000000{rng.randrange(6)}"])
-    html = rng.choice([None, "", *(counter.format(likes=rng.choice(LIKES[1:])) for counter in COUNTERS + COUNTERS[:1] * 9)])
+    entity = rng.choice(
+        [
+            "name%2Funlisted",
+            "name%2Fnm0000001",
+            f"name%2Fnm000000{rng.randrange(9)}",
+            f"title%2Ftt000000{rng.randrange(6)}",
+        ]
+    )
+    html = rng.choice(
+        [None, "", *(counter.format(likes=rng.choice(LIKES[1:])) for counter in COUNTERS + COUNTERS[:1] * 9)]
+    )
     return widget_id, f"https://likes.example/widget?href=http%3A%2F%2Ffilms.example%2F{entity}%2F", _time(rng), html
 
 
@@ -165,18 +201,20 @@ def _deliveries(rng):
     for _ in range(12):
         header = rng.sample([*METADATA.names, "checked_by"], 27)
         text = io.StringIO(newline="")
-        writer = csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"]), quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+        writer = csv.writer(
+            text, lineterminator=rng.choice(["\n", "\r\n"]), quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        )
         writer.writerow(map(rng.choice([str.upper, str.lower]), header))
         for _ in range(rng.randrange(9)):
             cells = _cells(rng, METADATA) | rng.choice([{}, {"movie_title": f"New {rng.randrange(5)}"}])
             writer.writerow([cells.get(name) for name in (header + ["extra"])[: rng.choice([0, 26, 28] + [27] * 9)]])
-        files.append(rng.choice(["", "﻿"]) + text.getvalue())
+        files.append(rng.choice(["", "\ufeff"]) + text.getvalue())
     return files + [
         files[0],
         "",
-        "﻿",
+        "\ufeff",
         "\n\nmovie_title\n",
         'movie_title\n""\n \nlast',
-        '﻿"Movie_Title",color,COLOR\r\n"a,\r\n\r\n""b""",x"y\\,z\r\nlone\rreturn,"",\n"open,1,2\nnever,closed,3',
+        '\ufeff"Movie_Title",color,COLOR\r\n"a,\r\n\r\n""b""",x"y\\,z\r\nlone\rreturn,"",\n"open,1,2\nnever,closed,3',
         'movie_title,color\nfine,"red"\ncut,"off""',
     ]

@@ -71,7 +71,9 @@ def tag(name=None, href="", **attributes):
 
 
 def heading(label):
-    return lambda h: h.tagName == "h4" and label in next((n.data for n in h.childNodes if n.nodeType == n.TEXT_NODE), "")
+    return lambda h: h.tagName == "h4" and label in next(
+        (n.data for n in h.childNodes if n.nodeType == n.TEXT_NODE), ""
+    )
 
 
 def ends_chain(element, chain):
@@ -95,7 +97,9 @@ def page_record(url, html, likes):
     page = Page(html)
 
     def credit(role, name, href):
-        return {f"{role}_name": name, f"{role}_link": SITE + href, f"{role}_facebook_likes": likes.get(find_id(href, "nm"))}
+        return {
+            f"{role}_name": name, f"{role}_link": SITE + href, f"{role}_facebook_likes": likes.get(find_id(href, "nm"))
+        }
 
     def reviews(href):
         return count((first(page.text_in(tag("span"), tag("a", href))) or "").split(" ")[0])
@@ -190,7 +194,7 @@ def loaded(statement, inputs, lines, carried):
 def csv_records(content):
     """(cells, quotes closed) of each record, read one character at a time."""
     records, cells, state = [], [""], "start"
-    for char in re.findall(r"\r\n|.", content.removeprefix("﻿"), re.S) + [None]:
+    for char in re.findall(r"\r\n|.", content.removeprefix("\ufeff"), re.S) + [None]:
         if state == "quoted" and char is not None:
             state = "after quote" if char == '"' else state
             cells[-1] += "" if char == '"' else char

@@ -15,8 +15,10 @@ from reelyard.schemas import INPUTS
 from tests.helpers import arrow_table, rows_of
 
 TEXT_EXAMPLES = {
-    text.strip: {" a b\xa0": "a b", "\x1c\t　a\x85\r\n": "a", "​a": "​a", " ": "", None: None},
-    text.to_integer: {"007": 7, "+7": None, "98.0": None, "9" * 19: None, "1\n": None, "２": None, "": None},
+    text.strip: {" a b\xa0": "a b", "\x1c\t\u3000a\x85\r\n": "a", "\u200ba": "\u200ba", " ": "", None: None},
+    text.to_integer: {
+        "007": 7, "+7": None, "98.0": None, "9" * 19: None, " 1\xa0\x1f": 1, "\x001": None, "２": None, "": None
+    },
     text.to_double: {"7": 7.0, "7.": 7.0, ".5": 0.5, ".": None, "1e3": None, "NaN": None, "1d": None, "9" * 400: None},
     text.grouped_count: {" 2,238 ": 2238, "many": None, "3,000,000,000": None, None: None},
     text.digit_shape: {"12.5K": "9.9K", "One": "One"},
@@ -27,13 +29,17 @@ TEXT_EXAMPLES = {
         **dict.fromkeys(["90", "45 min (with intro)", "2H", "99999999h", None]),
     },
     measures.aspect_ratio: {"2.35 : 1": 2.35, "16:9": 16.0, "1.85 wide": 1.85, "1,85": None, "wide": None, "": None},
-    links.entity_id: {"/name/nm0000007/?x": "nm0000007", "/tt42/tt12345678": "tt12345678", "/TT0000042/": None, None: None},
+    links.entity_id: {
+        "/name/nm0000007/?x": "nm0000007", "/tt42/tt12345678": "tt12345678", "/TT0000042/": None, None: None
+    },
     links.metadata_imdbid: {"/title/tt0000042/?x": 42, "/tt7/a": 7, "/title/tt0000042/": None, "/tt42/a/b": None},
     links.widget_url: {
         "nm0000007": "https://likes.example/widget?href=http%3A%2F%2Ffilms.example%2Fname%2Fnm0000007%2F",
         "co0000007": None,
     },
-    ascii.fold_to_ascii: {"Søren’s ﬁancée\xa0": "Soren's fiancee ", "Ǽß": "AEss", "я😀": "??", "plain": "plain", None: None},
+    ascii.fold_to_ascii: {
+        "Søren’s ﬁancée\xa0": "Soren's fiancee ", "Ǽß": "AEss", "я😀": "??", "plain": "plain", None: None
+    },
     ascii.drop_non_ascii: {"Søren😀": "Sren"},
     ascii.lower_ascii: {"RÉ": "rÉ"},
     lists.split_tags: {"B||A|B": ["B", "A"], "": [], None: []},
@@ -53,7 +59,9 @@ def test_text_examples(spark, function):
 
 def test_list_examples(spark):
     values = [["Drama", "Action"], [" Drama", "Action", None], ["  ", " 1.85 : 1 "], [None], [], None]
-    assert evaluate(spark, lists.join_tags, values, "array<string>") == ["Action|Drama", "Drama|Action", "|1.85 : 1", None, None, None]
+    assert evaluate(spark, lists.join_tags, values, "array<string>") == [
+        "Action|Drama", "Drama|Action", "|1.85 : 1", None, None, None
+    ]
     assert evaluate(spark, lists.first_non_blank, values, "array<string>") == ["Drama", "Drama", "1.85 : 1", "", "", ""]
     assert evaluate(spark, lists.last, values, "array<string>") == ["Action", None, " 1.85 : 1 ", None, None, None]
 
@@ -73,19 +81,27 @@ def test_folding_agrees_with_python_on_every_long_established_character(spark):
         letters = [c for c in unicodedata.normalize("NFKD", character) if unicodedata.category(c) != "Mn"]
         return "".join(ascii.SPELLINGS.get(c, c if c.isascii() else "?") for c in letters)
 
-    known = [c for c in map(chr, range(sys.maxunicode)) if unicodedata.ucd_3_2_0.category(c) not in ("Cn", "Cs", "Co", "Lo")]
+    known = [
+        c for c in map(chr, range(sys.maxunicode)) if unicodedata.ucd_3_2_0.category(c) not in ("Cn", "Cs", "Co", "Lo")
+    ]
     assert evaluate(spark, ascii.fold_to_ascii, known) == list(map(fold, known))
 
 
 def test_dollars_use_the_last_rate_and_are_truncated(spark):
     lines = [(1, "GBP", 9.0), (2, "SBD", 0.12754), (3, "GBP", 1.25834)]
     rates = ExchangeRates(literal_table(spark, lines, INPUTS["currency_rates"]))
-    expected = {"GBP 1,000,000": 1258340, "SBD 1,000,000": 127539, "€3,000": 3000, "XYZ 500": 500, f"GBP {2**63 - 1}": None}
+    expected = {
+        "GBP 1,000,000": 1258340, "SBD 1,000,000": 127539, "€3,000": 3000, "XYZ 500": 500, f"GBP {2**63 - 1}": None
+    }
     texts = literal_table(spark, [(money,) for money in expected], "text string")
     assert dict(rates.convert(texts, F.col("text")).select("text", "usd").collect()) == expected
 
 
 def test_top_cast_keeps_list_order_on_ties(spark):
-    cast = [{"actor_name": name, "actor_facebook_likes": likes} for name, likes in zip("ABCD", ["900", "2K", "8.5K", "900"])]
+    cast = [
+        {"actor_name": name, "actor_facebook_likes": likes} for name, likes in zip("ABCD", ["900", "2K", "8.5K", "900"])
+    ]
     top = with_top_cast(spark.createDataFrame(arrow_table("crawl_records", [{"cast_info": cast}]))).first()
-    assert (top.cast_total_facebook_likes, top.actor_1_name, top.actor_2_name, top.actor_3_name) == (3800, "B", "A", "D")
+    assert (
+        top.cast_total_facebook_likes, top.actor_1_name, top.actor_2_name, top.actor_3_name
+    ) == (3800, "B", "A", "D")

@@ -32,8 +32,12 @@ def text_inputs(odd_inputs, tmp_path_factory):
     for name in ("title_pages", "like_widgets"):
         lines = [json.dumps(row, default=lambda time: time.isoformat()) for row in stored_rows(odd_inputs, name)]
         (folder / f"{name}.json").write_text("\n".join(lines))
-    (folder / "crawl_records.json").write_text(json.dumps(picked(stored_rows(odd_inputs, "crawl_records"), *CRAWL_RECORD.names)))
-    (folder / "currency_rates.csv").write_text("".join(f"{row['code']},{row['rate']}\n" for row in stored_rows(odd_inputs, "currency_rates")))
+    (folder / "crawl_records.json").write_text(
+        json.dumps(picked(stored_rows(odd_inputs, "crawl_records"), *CRAWL_RECORD.names))
+    )
+    (folder / "currency_rates.csv").write_text(
+        "".join(f"{row['code']},{row['rate']}\n" for row in stored_rows(odd_inputs, "currency_rates"))
+    )
     return str(folder)
 
 
@@ -42,7 +46,9 @@ def flat_lines(inputs, records):
     return sorted(run_sql(sql.FLAT_RECORDS, inputs, crawl_records=numbered), key=lambda row: row["record_id"])
 
 
-def test_all_stages_from_text_files_with_a_stop_in_between(spark, odd_inputs, text_inputs, tmp_path, monkeypatch, caplog):
+def test_all_stages_from_text_files_with_a_stop_in_between(
+    spark, odd_inputs, text_inputs, tmp_path, monkeypatch, caplog
+):
     def stop(*_):
         raise InterruptedError
 
@@ -77,7 +83,10 @@ def test_all_stages_from_text_files_with_a_stop_in_between(spark, odd_inputs, te
 
 
 def test_the_crawl_can_be_skipped(spark, odd_inputs, text_inputs):
-    flat_only = {name: f"{text_inputs}/{name}.csv" for name in ("movies", "ratings", "links", "movie_metadata", "upcoming_movies")}
+    flat_only = {
+        name: f"{text_inputs}/{name}.csv"
+        for name in ("movies", "ratings", "links", "movie_metadata", "upcoming_movies")
+    }
     counts = dict(all_stages.run_all_stages(spark, flat_only, skip_crawl=True).collect())
     assert (counts["page_records"], counts["flat_records"]) == (0, 0)
     assert counts["labelled"] == len(run_sql(sql.LABELLED_MOVIES, odd_inputs))
@@ -87,14 +96,22 @@ def test_the_flat_export_can_be_loaded(spark, odd_inputs, text_inputs, tmp_path)
     crawl.flatten_crawl_records(spark, text_inputs, str(tmp_path))
     export = Warehouse(spark, str(tmp_path)).flat_export.current()[-1].path
     lines = plain.as_lines(flat_lines(odd_inputs, stored_rows(odd_inputs, "crawl_records")))
-    assert_same_rows(metadata.load_metadata(spark, {"movie_metadata": export}), run_sql(CLEAN_METADATA, odd_inputs, movie_metadata=lines))
+    assert_same_rows(
+        metadata.load_metadata(spark, {"movie_metadata": export}),
+        run_sql(CLEAN_METADATA, odd_inputs, movie_metadata=lines),
+    )
 
 
 def test_untitled_lines_are_set_aside_with_their_cells(spark, odd_inputs, tmp_path):
     metadata.load_metadata(spark, odd_inputs, str(tmp_path))
-    rejects = {row.position: json.loads(row.content) for row in Warehouse(spark, str(tmp_path)).rejected_metadata.read().collect()}
+    rejects = {
+        row.position: json.loads(row.content)
+        for row in Warehouse(spark, str(tmp_path)).rejected_metadata.read().collect()
+    }
     untitled = [line for line in stored_rows(odd_inputs, "movie_metadata") if not (line["movie_title"] or "").strip()]
-    assert rejects == {line["line_no"]: {name: cell for name, cell in line.items() if cell is not None} for line in untitled}
+    assert rejects == {
+        line["line_no"]: {name: cell for name, cell in line.items() if cell is not None} for line in untitled
+    }
 
 
 def test_a_second_export_replaces_the_first(spark, sample_inputs, odd_inputs, tmp_path):
@@ -102,7 +119,9 @@ def test_a_second_export_replaces_the_first(spark, sample_inputs, odd_inputs, tm
     expected = run_sql(sql.CRAWL_URLS, odd_inputs)
     assert_same_rows(ratings.export_crawl_urls(spark, odd_inputs, str(tmp_path), single_file=True), expected)
     (only_file,) = Path(Warehouse(spark, str(tmp_path)).crawl_urls.current()[-1].path).glob("*.json")
-    assert_same_rows(list(map(json.loads, only_file.read_text().splitlines())), [{"imdbid": row["url"]} for row in expected])
+    assert_same_rows(
+        list(map(json.loads, only_file.read_text().splitlines())), [{"imdbid": row["url"]} for row in expected]
+    )
 
 
 def test_a_repeated_ratings_load_counts_once(spark, odd_inputs, tmp_path):

@@ -45,7 +45,9 @@ def test_upsert_lets_the_latest_delivery_win(spark, inputs):
     lines = sorted(stored_rows(inputs, "movie_metadata"), key=lambda line: line["line_no"])
     before = {row["movie_title"] for row in run_sql(CLEAN_METADATA, inputs)}
     expected = [
-        row | {"action": "kept" if row["file_id"] is None else "updated" if row["movie_title"] in before else "inserted"}
+        row | {
+            "action": "kept" if row["file_id"] is None else "updated" if row["movie_title"] in before else "inserted"
+        }
         for row in plain.loaded(CLEAN_METADATA, inputs, lines + delivered(inputs), "file_id")
     ]
     assert_same_rows(jobs.upsert_metadata(spark, inputs), expected)
@@ -60,7 +62,7 @@ def test_merging_in_parts_out_of_order_and_twice_gives_the_same_table(spark, odd
     assert_same_rows(merged, jobs.upsert_metadata(spark, odd_inputs).withColumn("action", F.lit("kept")))
 
 
-def test_feed_lines_are_judged_alone(spark, inputs, tmp_path):
+def test_feed_lines_are_read_alone(spark, inputs, tmp_path):
     lines = [row for row in stored_rows(inputs, "crawl_feed") if row["line"].strip("[], \t\r\n")]
     expected, good, bad = [], {}, []
     for line in lines:
@@ -86,7 +88,10 @@ def test_feed_lines_are_judged_alone(spark, inputs, tmp_path):
 
 
 def test_ascii_export_holds_the_whole_table(spark, odd_inputs, tmp_path):
-    changed = {(row.line_no, row.column_name): row for row in jobs.ascii_fold_metadata(spark, odd_inputs, str(tmp_path)).collect()}
+    changed = {
+        (row.line_no, row.column_name): row
+        for row in jobs.ascii_fold_metadata(spark, odd_inputs, str(tmp_path)).collect()
+    }
     exported = {}
     for path in glob.glob(f"{tmp_path}/ascii_metadata/*/*.csv"):
         with open(path, newline="", encoding="ascii") as file:
@@ -127,4 +132,6 @@ def test_percentile_estimates(spark, inputs):
 
 def test_percentiles_of_many_values_too_large_for_a_double(spark):
     values = spark.range(0, 300_000, numPartitions=5).select(F.xxhash64("id").alias("budget"))
-    assert_percentiles(sorted(profiling.percentile_estimates(values, ["budget"]).collect()), values.toArrow()[0].to_pylist())
+    assert_percentiles(
+        sorted(profiling.percentile_estimates(values, ["budget"]).collect()), values.toArrow()[0].to_pylist()
+    )

@@ -53,14 +53,18 @@ def test_trees_clearly_beat_guessing(predictions, large_inputs, model):
     assert_same_rows(picked(predictions[model], *columns), picked(run_sql(sql.TREE_FEATURES, large_inputs), *columns))
     guess = commonest(sides(predictions[model])[0])
     for rows in sides(predictions[model]):
-        assert fmean(row["prediction"] == row["rating"] for row in rows) > fmean(row["rating"] == guess for row in rows) + 0.15
+        assert fmean(
+            row["prediction"] == row["rating"] for row in rows
+        ) > fmean(row["rating"] == guess for row in rows) + 0.15
 
 
 def test_comparison_and_confusion_describe_the_same_predictions(spark, large_inputs, predictions):
     accuracies, cells = [], []
     for model, rows in predictions.items():
         training, held = sides(rows)
-        counts, totals = Counter((row["rating"], row["prediction"]) for row in held), Counter(row["rating"] for row in held)
+        counts, totals = Counter((row["rating"], row["prediction"]) for row in held), Counter(
+            row["rating"] for row in held
+        )
         correct = sum(counts[rating, rating] for rating in totals)
         accuracies.append(
             {"model": model, "training_rows": len(training), "holdout_rows": len(held), "correct": correct}
@@ -68,7 +72,10 @@ def test_comparison_and_confusion_describe_the_same_predictions(spark, large_inp
         )
         cells += [
             {"model": model, "rating": rating, "prediction": guess, "row_count": counts[rating, guess]}
-            | {"rating_rows": totals[rating], "share": counts[rating, guess] / totals[rating] if totals[rating] else None}
+            | {
+                "rating_rows": totals[rating],
+                "share": counts[rating, guess] / totals[rating] if totals[rating] else None,
+            }
             for rating in range(6)
             for guess in range(6)
         ]
@@ -97,6 +104,18 @@ def test_following_the_rules_gives_the_trees_predictions(spark, large_inputs, pr
         assert 2**node.depth <= node.node_id < 2 ** (node.depth + 1) <= 512
 
 
+def test_confident_predictions_are_right_more_often(spark, large_inputs, predictions):
+    bands, held = sorted(
+        queries.forest_calibration(spark, large_inputs).collect()
+    ), sides(predictions["random_forest"])[1]
+    right = sum(row["prediction"] == row["rating"] for row in held)
+    assert sum(band.row_count for band in bands) == len(held)
+    assert sum(band.row_count * band.accuracy for band in bands) == pytest.approx(right)
+    assert all(0 <= band.mean_confidence - band.confidence_from <= 0.1 + 1e-9 for band in bands)
+    filled = [band for band in bands if band.row_count >= 50]
+    assert filled[0].accuracy < filled[-1].accuracy
+
+
 def test_importances(spark, large_inputs):
     ranked = queries.forest_feature_importance(spark, large_inputs).orderBy("rank").collect()
     assert {row.feature for row in ranked} == set(FEATURES) and ranked[0].feature == "budget"
@@ -115,7 +134,9 @@ def test_regression_beats_the_mean(spark, large_inputs):
 def test_a_forest_depends_on_neither_row_order_nor_holdout_labels(spark, sample_inputs):
     split = read_split(spark, sample_inputs)
     tampered = split.repartition(3).withColumn("rating", F.when(F.col("holdout"), 1).otherwise(F.col("rating")))
-    first, second = (TrainingSet.of_split(rows).fit_forest().predict(complete_rows(split)) for rows in (split, tampered))
+    first, second = (
+        TrainingSet.of_split(rows).fit_forest().predict(complete_rows(split)) for rows in (split, tampered)
+    )
     assert_same_rows(first, second, tolerance=0)
 
 
@@ -128,11 +149,15 @@ def test_models_predict_only_ratings_they_were_shown(spark, odd_inputs, classes)
 
 def test_bayes_ties_go_to_the_lowest_class(spark):
     twins = spark.range(2).select((4 - F.col("id")).cast("int").alias("rating"), F.lit(False).alias("holdout"))
-    assert [row.prediction for row in multinomial_predictions(twins.withColumns(dict.fromkeys(CODES, F.lit(3)))).collect()] == [3, 3]
+    assert [
+        row.prediction for row in multinomial_predictions(twins.withColumns(dict.fromkeys(CODES, F.lit(3)))).collect()
+    ] == [3, 3]
 
 
 def test_cross_validation(spark, sample_inputs):
-    keys = {(row["movieid"], row["movie_title"]) for row in run_sql(sql.TREE_FEATURES, sample_inputs) if not row["holdout"]}
+    keys = {
+        (row["movieid"], row["movie_title"]) for row in run_sql(sql.TREE_FEATURES, sample_inputs) if not row["holdout"]
+    }
     rows = [row for row in run_sql(sql.HOLDOUT_SPLIT, sample_inputs) if (row["movieid"], row["movie_title"]) in keys]
     guesses = [commonest([row for row in rows if row["bucket"] % 3 != fold]) for fold in range(3)]
     baseline = fmean(row["rating"] == guesses[row["bucket"] % 3] for row in rows)
@@ -150,7 +175,9 @@ def test_backtest(spark, large_inputs):
     for year in report:
         earlier = [row for row in rows if row["title_year"] < year.title_year]
         hits = [row["rating"] == commonest(earlier) for row in rows if row["title_year"] == year.title_year]
-        assert (year.training_rows, year.test_rows, year.baseline) == (len(earlier), len(hits), pytest.approx(fmean(hits)))
+        assert (year.training_rows, year.test_rows, year.baseline) == (
+            len(earlier), len(hits), pytest.approx(fmean(hits))
+        )
         assert year.accuracy > year.baseline
 
 
@@ -185,4 +212,6 @@ def test_contributions_add_up_to_the_forests_expected_rating(spark, sample_input
     assert all(weight["budget"] > weight[feature] for feature in CATEGORY_FEATURES[:3])
     for row in explanations:
         assert row.rating == stored_stars[row.movie_title]
-        assert [row.base_rating + moved[row.movie_title], row.expected_rating] == pytest.approx([expected[row.movie_title]] * 2)
+        assert [
+            row.base_rating + moved[row.movie_title], row.expected_rating
+        ] == pytest.approx([expected[row.movie_title]] * 2)

@@ -53,7 +53,9 @@ def test_best_rows_are_chosen_before_the_shuffle(skewed):
 def test_tied_rows_resolve_the_same_way_in_any_order(spark):
     rows = [("a", 1, "x"), ("a", 1, "y"), ("a", None, "z")]
     for order in (rows, rows[::-1]):
-        assert latest_per_key(literal_table(spark, order, "k string, n int, v string"), ["k"], ["n"]).collect() == [rows[1]]
+        assert latest_per_key(
+            literal_table(spark, order, "k string, n int, v string"), ["k"], ["n"]
+        ).collect() == [rows[1]]
 
 
 def test_running_values_carry_across_ranges(as_if_large, skewed):
@@ -108,6 +110,8 @@ def test_solver_agrees_with_a_dense_solve_or_says_that_it_gave_up(spark, as_if_l
     nodes = literal_table(spark, zip(range(12), matrix.diagonal(), target), "node int, diagonal double, target double")
     rows = [(node, group, weights[node, group], strength[group]) for node, group in zip(*weights.nonzero())]
     links = literal_table(spark, rows, "node int, group int, weight double, strength double")
-    assert [row.x for row in sorted(solve(nodes, links).collect())] == pytest.approx(np.linalg.solve(matrix, target), abs=1e-8)
+    assert [row.x for row in sorted(solve(nodes, links).collect())] == pytest.approx(
+        np.linalg.solve(matrix, target), abs=1e-8
+    )
     with pytest.raises(ArithmeticError):
         solve(nodes, links, max_steps=1)

@@ -30,7 +30,9 @@ def cast_rows(inputs):
 
 
 def test_scalar_fields(spark, inputs):
-    assert_same_rows(queries.page_scalar_fields(spark, inputs), picked(plain.page_records(inputs), "page_id", *SCALAR_FIELDS))
+    assert_same_rows(
+        queries.page_scalar_fields(spark, inputs), picked(plain.page_records(inputs), "page_id", *SCALAR_FIELDS)
+    )
 
 
 def test_list_fields(spark, inputs):
@@ -52,7 +54,14 @@ def test_director(spark, inputs):
     expected = []
     for record in plain.page_records(inputs):
         name, link = ((record["director_info"] or {}).get(field) for field in ("director_name", "director_link"))
-        expected.append({"page_id": record["page_id"], "director_name": name, "director_link": link, "person_id": find_id(link, "nm")})
+        expected.append(
+            {
+                "page_id": record["page_id"],
+                "director_name": name,
+                "director_link": link,
+                "person_id": find_id(link, "nm"),
+            }
+        )
     assert_same_rows(queries.page_director(spark, inputs), expected)
 
 
@@ -61,7 +70,9 @@ def test_repair_selectors(spark, inputs):
         "movie_title": [tag("h1", itemprop="name")],
         "user_reviews": [tag("span"), lambda a: a.tagName == "a" and a.getAttribute("href").startswith("reviews")],
         "billed_cast": [
-            lambda td: tag("td", class_="itemprop")(td) and any(map(tag("table", class_="cast_list"), plain.lineage(td))),
+            lambda td: tag("td", class_="itemprop")(td) and any(
+                map(tag("table", class_="cast_list"), plain.lineage(td))
+            ),
             tag("a"),
         ],
     }
@@ -70,7 +81,9 @@ def test_repair_selectors(spark, inputs):
         page = plain.Page(row["html"] or "")
         for field, chain in chains.items():
             values = [page.content_of(element).strip() for element in page.elements if plain.ends_chain(element, chain)]
-            expected += [{"page_id": row["page_id"], "field": field, "position": n, "value": v} for n, v in enumerate(values, 1)]
+            expected += [
+                {"page_id": row["page_id"], "field": field, "position": n, "value": v} for n, v in enumerate(values, 1)
+            ]
     assert_same_rows(queries.reextract_with_selectors(spark, inputs), expected)
 
 
@@ -110,7 +123,9 @@ def test_extraction_health(spark, inputs):
             "with_director": record["director_info"],
         }
         days[page["fetched_at"].date()].update({name: int(bool(value)) for name, value in found.items()})
-    assert_same_rows(queries.extraction_health(spark, inputs), [{"fetch_date": day, **counts} for day, counts in days.items()])
+    assert_same_rows(
+        queries.extraction_health(spark, inputs), [{"fetch_date": day, **counts} for day, counts in days.items()]
+    )
 
 
 def test_page_changes(spark, inputs):
@@ -146,8 +161,13 @@ def test_records_are_written_nested_and_shown_as_text(spark, inputs, tmp_path):
 def test_pages_to_metadata_equals_extracting_flattening_and_loading(spark, inputs, tmp_path):
     records = plain.page_records(inputs)
     flat = run_sql(FLAT_RECORDS, inputs, crawl_records=[record | {"record_id": n} for n, record in enumerate(records)])
-    lines = [row | {"page_id": records[row["record_id"]]["page_id"]} for row in sorted(flat, key=lambda row: row["record_id"])]
-    assert_same_rows(jobs.pages_to_metadata(spark, inputs, str(tmp_path)), plain.loaded(CLEAN_METADATA, inputs, lines, "page_id"))
+    lines = [
+        row | {"page_id": records[row["record_id"]]["page_id"]}
+        for row in sorted(flat, key=lambda row: row["record_id"])
+    ]
+    assert_same_rows(
+        jobs.pages_to_metadata(spark, inputs, str(tmp_path)), plain.loaded(CLEAN_METADATA, inputs, lines, "page_id")
+    )
 
     untitled = {record["page_id"] for record in records if not (record["movie_title"] or "").strip()}
     assert {row.source_id for row in Warehouse(spark, str(tmp_path)).rejected_pages.read().collect()} == untitled
@@ -161,12 +181,18 @@ def test_refreshed_casts(spark, inputs, tmp_path):
                 actor["actor_facebook_likes"] = history[-1]["likes_text"]
                 counts[record["record_id"]] += 1
     expected = {
-        row["record_id"]: {"record_id": row["record_id"], "cast_size": len(row["cast_info"] or []), "refreshed": counts[row["record_id"]]}
+        row["record_id"]: {
+            "record_id": row["record_id"],
+            "cast_size": len(row["cast_info"] or []),
+            "refreshed": counts[row["record_id"]],
+        }
         for row in records
     }
     for age, ranked in (("old", run_sql(TOP_CAST, inputs)), ("new", run_sql(TOP_CAST, inputs, crawl_records=records))):
         for row in ranked:
-            expected[row["record_id"]] |= {f"{age}_total": row["cast_total_facebook_likes"], f"{age}_lead": row["actor_1_name"]}
+            expected[row["record_id"]] |= {
+                f"{age}_total": row["cast_total_facebook_likes"], f"{age}_lead": row["actor_1_name"]
+            }
 
     assert_same_rows(jobs.refresh_cast_likes(spark, inputs, str(tmp_path)), list(expected.values()))
     assert_same_rows(Warehouse(spark, str(tmp_path)).refreshed_records.read(bookkeeping=True), records)
@@ -193,7 +219,9 @@ def test_resumed_crawl_lists_only_missing_pages(spark, inputs, tmp_path):
     ]
     assert expected
     assert_same_rows(jobs.resume_crawl(spark, inputs, str(tmp_path)), expected)
-    assert_same_rows(Warehouse(spark, str(tmp_path)).remaining_urls.read(), [{"imdbid": row["url"]} for row in expected])
+    assert_same_rows(
+        Warehouse(spark, str(tmp_path)).remaining_urls.read(), [{"imdbid": row["url"]} for row in expected]
+    )
 
 
 def test_a_default_selector_can_be_replaced(spark):

@@ -33,7 +33,9 @@ def test_centrality_is_the_fixed_point_of_pagerank(spark, inputs):
     moves = np.where(degrees > 0, adjacent / np.maximum(degrees, 1), 1 / len(index))
     scores = np.linalg.solve(np.eye(len(index)) - 0.85 * moves, np.full(len(index), 0.15))
 
-    expected = [{"person_id": person, "neighbours": int(degrees[n]), "score": float(scores[n])} for person, n in index.items()]
+    expected = [
+        {"person_id": person, "neighbours": int(degrees[n]), "score": float(scores[n])} for person, n in index.items()
+    ]
     assert_same_rows(queries.cast_centrality(spark, inputs), expected, tolerance=1e-7)
 
 
@@ -65,7 +67,12 @@ def test_spellings_merge_and_namesakes_part(spark, as_if_large, tmp_path):
         ("None", "1", 8),
     ]
     lines = [
-        {"line_no": n, "director_name": name, "director_facebook_likes": likes, "movie_imdb_link": f"/tt000000{film}/?x"}
+        {
+            "line_no": n,
+            "director_name": name,
+            "director_facebook_likes": likes,
+            "movie_imdb_link": f"/tt000000{film}/?x",
+        }
         for n, (name, likes, film) in enumerate(directors)
     ]
     known = {"director_name": "Søren Vé", "director_link": "/nm0000001/", "director_facebook_likes": "480"}

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.sql import tags
 from reelyard.ratings import queries, sketches
+from reelyard.ratings.similarity import most_similar
+from reelyard.ratings.sql import SIMILAR_MOVIES
 from tests.helpers import assert_same_rows, picked, rows_of, run_sql, stored_rows
 
 
@@ -40,10 +42,19 @@ def test_personal_model_beats_the_mean_on_held_out_votes(spark, sample_inputs):
     pairs = defaultdict(list)
     for vote in votes_in(sample_inputs):
         pairs[vote["userid"], vote["movieid"]].append(vote["rating"])
-    held = {(user, movie) for user, movie in pairs if int(hashlib.md5(f"17:{user}:{movie}".encode()).hexdigest()[:8], 16) % 10 == 9}
+    held = {
+        (user, movie)
+        for user, movie in pairs
+        if int(hashlib.md5(f"17:{user}:{movie}".encode()).hexdigest()[:8], 16) % 10 == 9
+    }
     users, movies = map(set, zip(*(pairs.keys() - held)))
     expected = [
-        {"userid": user, "movieid": movie, "rating": fmean(pairs[user, movie]), "cold": user not in users or movie not in movies}
+        {
+            "userid": user,
+            "movieid": movie,
+            "rating": fmean(pairs[user, movie]),
+            "cold": user not in users or movie not in movies,
+        }
         for user, movie in held
     ]
 
@@ -55,13 +66,31 @@ def test_personal_model_beats_the_mean_on_held_out_votes(spark, sample_inputs):
     assert error < 0.7**2 * fmean((guess - row["rating"]) ** 2 for row in predicted)
 
 
+@pytest.mark.parametrize("hubs", [0, 2, 5])
+def test_similar_movies_are_exact_whichever_users_count_as_hubs(spark, as_if_large, odd_inputs, monkeypatch, hubs):
+    monkeypatch.setattr("reelyard.operators.overlap.MAX_HUBS", hubs)
+    assert_same_rows(queries.similar_movies(spark, odd_inputs), run_sql(SIMILAR_MOVIES, odd_inputs))
+
+
+def test_users_who_rated_everything_are_not_expanded_into_pairs(spark):
+    """Four users rated all 50,000 movies, so over a billion pairs qualify. Movies 2n and 2n + 1 share a fifth."""
+    users = F.explode(F.array_append(F.lit([-1, -2, -3, -4]).cast("array<bigint>"), F.floor(F.col("id") / 2)))
+    ratings = spark.range(50_000).select(
+        F.col("id").alias("movieid"), users.alias("userid"), F.lit(3.0).alias("rating")
+    )
+    similar = most_similar(ratings).where("movieid = 777").orderBy("rank").collect()
+    assert [(row.similar_movieid, row.shared_users) for row in similar] == [(776, 5), *((n, 4) for n in range(9))]
+
+
 def test_rater_estimates_are_close(spark, inputs):
     exact = f"""
         SELECT genre, coalesce(year, 'all') AS period, count(*) AS rating_count, count(DISTINCT userid) AS raters
         FROM (SELECT userid, year(rated_at AT TIME ZONE 'UTC')::text AS year, unnest({tags("genres")}) AS genre
               FROM ratings JOIN movies USING (movieid) WHERE rating IS NOT NULL AND rated_at IS NOT NULL)
         GROUP BY GROUPING SETS ((genre, year), (genre))"""
-    expected = {tuple(row.values())[:3]: pytest.approx(row["raters"], rel=0.05, abs=2) for row in run_sql(exact, inputs)}
+    expected = {
+        tuple(row.values())[:3]: pytest.approx(row["raters"], rel=0.05, abs=2) for row in run_sql(exact, inputs)
+    }
     assert {row[:3]: row.raters for row in queries.approx_raters_by_genre(spark, inputs).collect()} == expected
 
 

@@ -24,7 +24,9 @@ def notes(spark, *rows):
 
 
 def test_csv_columns_are_bound_by_name(spark, tmp_path):
-    (tmp_path / "movies.csv").write_bytes('﻿Genres,extra,movieId,TITLE\r\nDrama,x,1,"A ""B"", C\\"\r\n,y,two,\xa0Ø\r\n'.encode())
+    (tmp_path / "movies.csv").write_bytes(
+        '\ufeffGenres,extra,movieId,TITLE\r\nDrama,x,1,"A ""B"", C\\"\r\n,y,two,\xa0Ø\r\n'.encode()
+    )
     assert read_input(spark, str(tmp_path), "movies").collect() == [(1, 'A "B", C\\', "Drama"), (None, "\xa0Ø", None)]
 
 
@@ -46,7 +48,9 @@ def test_flat_lines_are_numbered_through_a_folder_of_files(spark, as_if_large, o
     (tmp_path / "movie_metadata.csv").mkdir()
     for start, end in ((0, 20), (20, 150), (150, 200)):
         write_csv(tmp_path / f"movie_metadata.csv/part {start:03d}.csv", METADATA.names[::-1], lines[start:end])
-    expected = [{name: cell or None for name, cell in line.items()} | {"line_no": line["line_no"] + 1} for line in lines]
+    expected = [
+        {name: cell or None for name, cell in line.items()} | {"line_no": line["line_no"] + 1} for line in lines
+    ]
     assert_same_rows(read_input(spark, str(tmp_path), "movie_metadata"), expected)
 
 
@@ -65,11 +69,19 @@ def test_the_rate_file_has_no_header(spark, tmp_path):
     assert sorted(read_input(spark, str(tmp_path), "currency_rates").collect()) == [(1, "AAA", 0.5), (3, "AAA", 0.25)]
 
 
-@pytest.mark.parametrize("as_array", [False, True])
-def test_records_are_read_from_json_lines_or_an_array(spark, odd_inputs, tmp_path, as_array):
+JSON_LAYOUTS = {
+    "lines": lambda records: "\n".join(map(json.dumps, records)),
+    "array on one line": json.dumps,
+    "array with a record per line": lambda records: "[" + ",\n".join(map(json.dumps, records)) + "\n]",
+    "indented array": lambda records: json.dumps(records, indent=1),
+}
+
+
+@pytest.mark.parametrize("layout", JSON_LAYOUTS)
+def test_records_are_read_from_json_lines_or_an_array(spark, odd_inputs, tmp_path, layout):
     records = picked(stored_rows(odd_inputs, "crawl_records"), *CRAWL_RECORD.names)
     written = [records[0] | {"genres": "not a list", "num_voted_users": "many"}, *records[1:]]
-    (tmp_path / "crawl_records.json").write_text(json.dumps(written, indent=1) if as_array else "\n".join(map(json.dumps, written)))
+    (tmp_path / "crawl_records.json").write_text(JSON_LAYOUTS[layout](written))
     records[0] |= {"genres": None, "num_voted_users": None}
     expected = [record | {"record_id": n} for n, record in enumerate(records, start=1)]
     assert_same_rows(read_input(spark, str(tmp_path), "crawl_records"), expected)
@@ -79,12 +91,16 @@ def test_delivered_files_are_dated_by_their_modification_time(spark, tmp_path):
     (tmp_path / "monday.csv").write_bytes(b"movie_title\r\nA\r\n")
     os.utime(tmp_path / "monday.csv", (1_000_000, 1_000_000))
     file = read_input(spark, {"metadata_files": str(tmp_path)}, "metadata_files").first()
-    assert (file.content, file.exported_at.timestamp(), Path(file.file_path).name) == ("movie_title\r\nA\r\n", 1_000_000, "monday.csv")
+    assert (file.content, file.exported_at.timestamp(), Path(file.file_path).name) == (
+        "movie_title\r\nA\r\n", 1_000_000, "monday.csv"
+    )
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
 def test_awkward_text_survives_every_format(spark, tmp_path, file_format):
-    texts = ["", None, " a ", "a,b", '"', '""', "a\\", 'a\\"', "a\r\nb", "\r", "\n\n", "\x00", "﻿x", "#x", "\xa0", "😀"]
+    texts = [
+        "", None, " a ", "a,b", '"', '""', "a\\", 'a\\"', "a\r\nb", "\r", "\n\n", "\x00", "\ufeffx", "#x", "\xa0", "😀"
+    ]
     rows = notes(spark, *zip(texts, range(len(texts))))
     table = Table(spark, str(tmp_path), NOTE, file_format=file_format)
     table.overwrite(rows)
@@ -97,7 +113,9 @@ def test_a_failed_write_leaves_the_earlier_content(spark, tmp_path):
     table.overwrite(notes(spark, ("a", 1)))
 
     with pytest.raises(Exception, match="stopped"):
-        table.merge(spark.range(1).select(F.raise_error("stopped").cast("string").alias("key"), F.col("id").alias("amount")))
+        table.merge(
+            spark.range(1).select(F.raise_error("stopped").cast("string").alias("key"), F.col("id").alias("amount"))
+        )
     unmarked = table.overwrite(notes(spark, ("half", 0)))
     Path(unmarked.path, tables.SUCCESS_MARKER).unlink()
     assert table.read().collect() == [("a", 1)]
@@ -123,6 +141,7 @@ def test_a_deletion_outlives_compaction(spark, tmp_path):
     table.compact()
     table.merge(notes(spark, ("a", 5), ("b", 6)).withColumn("line", F.lit(1)))
     assert table.read().collect() == [("b", 6)]
+    assert [version.number for version in table.superseded()] == [1]
 
 
 def test_a_cluster_must_name_its_shared_folder():

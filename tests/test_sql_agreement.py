@@ -38,6 +38,7 @@ STATEMENTS = {
     metadata.metadata_violations: metadata_sql.METADATA_VIOLATIONS,
     metadata.catalog_coverage: metadata_sql.CATALOG_COVERAGE,
     metadata.title_collisions: metadata_sql.TITLE_COLLISIONS,
+    metadata.repeated_labels: metadata_sql.REPEATED_LABELS,
     metadata.match_unlinked_movies: metadata_sql.PROPOSED_LINKS,
     metadata.fill_default_estimates: metadata_sql.FILL_DEFAULT_ESTIMATES,
     metadata.score_agreement: metadata_sql.SCORE_AGREEMENT,

@@ -73,7 +73,11 @@ def test_deliveries(spark, troubled_run, odd_inputs):
 def test_entity_likes(troubled_run, odd_inputs):
     expected = [
         picked(history, "entity_id", "likes", "fetched_at")[-1]
-        | {"readings": len(history), "first_likes": history[0]["likes"], "peak_likes": max(row["likes"] for row in history)}
+        | {
+            "readings": len(history),
+            "first_likes": history[0]["likes"],
+            "peak_likes": max(row["likes"] for row in history),
+        }
         for history in plain.readings(odd_inputs).values()
     ]
     assert_same_rows(troubled_run(jobs.stream_entity_likes, "like_widgets"), expected)
@@ -93,8 +97,12 @@ def test_page_widget_pairs(troubled_run, odd_inputs):
 
 
 def test_scoring(spark, troubled_run, odd_inputs):
-    last_line = {(row["movie_title"] or "").strip(): row["line_no"] for row in stored_rows(odd_inputs, "upcoming_movies")}
-    expected = [row.asDict() | {"line_no": last_line[row.movie_title]} for row in train_and_score(spark, odd_inputs).collect()]
+    last_line = {
+        (row["movie_title"] or "").strip(): row["line_no"] for row in stored_rows(odd_inputs, "upcoming_movies")
+    }
+    expected = [
+        row.asDict() | {"line_no": last_line[row.movie_title]} for row in train_and_score(spark, odd_inputs).collect()
+    ]
     assert len(expected) < len(last_line) - 1
     assert_same_rows(troubled_run(jobs.stream_score_upcoming, "upcoming_movies"), expected)
 
