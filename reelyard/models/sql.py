@@ -71,8 +71,9 @@ FROM (
 
 CATEGORICAL_BAYES_PREDICTIONS = f"""{_TABLES},
 seen AS (SELECT rating AS class, feature, "value", count(*) AS times FROM codes WHERE NOT holdout GROUP BY ALL),
-sizes AS (SELECT {CODES}[list_position({CATEGORY_FEATURES}, feature)] AS feature, count(*) AS size
-    FROM vocabulary GROUP BY 1),
+sizes AS (
+    SELECT {CODES}[list_position({CATEGORY_FEATURES}, feature)] AS feature, count(*) AS size FROM vocabulary GROUP BY 1
+),
 scores AS (
     SELECT movieid, movie_title, holdout, rating, class,
            max(log_prior) + sum(ln((coalesce(times, 0) + 1) / (class_rows + coalesce(size, 0) + 1))) AS score
@@ -89,8 +90,8 @@ _COLUMNS = [*CATEGORY_FEATURES, "country"]
 FEATURE_RELEVANCE = f"""{_TABLES},
 cells AS (
     SELECT feature, "value", rating, count(*) AS observed, sum(count(*)) OVER (PARTITION BY feature) AS total,
-           sum(count(*)) OVER (PARTITION BY feature, "value") * sum(count(*)) OVER (PARTITION BY feature,
-               rating) AS margins
+           sum(count(*)) OVER (PARTITION BY feature, "value")
+               * sum(count(*)) OVER (PARTITION BY feature, rating) AS margins
     FROM (SELECT rating, {_stacked(_COLUMNS)} FROM split WHERE complete) GROUP BY feature, "value", rating
 )
 SELECT feature, count(DISTINCT "value") AS categories, count(DISTINCT rating)::int AS classes,
@@ -101,8 +102,9 @@ FROM (SELECT unnest({_COLUMNS}) AS feature) LEFT JOIN cells USING (feature) GROU
 """
 
 UPCOMING_CATEGORY_DRIFT = f"""{_TABLES},
-coming AS (SELECT feature, "value", count(*) AS arrivals
-    FROM (SELECT {_stacked(CATEGORY_FEATURES)} FROM scorable) GROUP BY ALL),
+coming AS (
+    SELECT feature, "value", count(*) AS arrivals FROM (SELECT {_stacked(CATEGORY_FEATURES)} FROM scorable) GROUP BY ALL
+),
 sides AS (SELECT * FROM vocabulary FULL JOIN coming USING (feature, "value"))
 SELECT feature, (SELECT count(*) FROM scorable) AS upcoming_rows,
        coalesce(sum(arrivals) FILTER (code IS NULL), 0)::bigint AS unseen_rows,

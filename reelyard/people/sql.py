@@ -25,8 +25,8 @@ LEFT JOIN stars USING (person_id) GROUP BY ALL
 """
 
 DIRECTOR_ACTOR_PAIRS = f"""
-WITH {_CREDITS}, stars AS (SELECT DISTINCT director_id, person_id, movieid, rating
-    FROM credits JOIN rated USING (imdbid)),
+WITH {_CREDITS},
+stars AS (SELECT DISTINCT director_id, person_id, movieid, rating FROM credits JOIN rated USING (imdbid)),
 pairs AS (
     SELECT director_id, person_id, count(DISTINCT film_id) AS together
     FROM credits WHERE director_id <> person_id GROUP BY ALL HAVING together >= 2

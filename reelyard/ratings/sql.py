@@ -49,8 +49,7 @@ WITH entries AS (
     FROM (SELECT movieid, count(*) AS rating_count, avg(rating) AS mean_rating FROM {VOTES} GROUP BY movieid)
     JOIN movies USING (movieid) WHERE rating_count >= 20
 )
-SELECT genre, (row_number() OVER (PARTITION BY genre ORDER BY mean_rating DESC, rating_count DESC, movieid))::int
-       AS rank,
+SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY mean_rating DESC, rating_count DESC, movieid)::int AS rank,
        movieid, title, rating_count, mean_rating
 FROM entries QUALIFY rank <= 10
 """
@@ -66,8 +65,7 @@ WITH months AS (
     FROM months WINDOW so_far AS (PARTITION BY movieid ORDER BY month_start)
 )
 SELECT *, round(total_mean)::int AS rating,
-       coalesce(round(total_mean) <> lag(round(total_mean)) OVER (PARTITION BY movieid ORDER BY month_start),
-           false) AS changed
+       coalesce(rating <> lag(rating) OVER (PARTITION BY movieid ORDER BY month_start), false) AS changed
 FROM running
 """
 
@@ -82,8 +80,7 @@ pairs AS (
     FROM pairs JOIN sizes a ON a.movieid = pairs.movieid JOIN sizes b ON b.movieid = pairs.similar_movieid
 )
 SELECT movieid,
-       (row_number() OVER (PARTITION BY movieid ORDER BY similarity DESC, shared_users DESC, similar_movieid))::int
-           AS rank,
+       row_number() OVER (PARTITION BY movieid ORDER BY -similarity, -shared_users, similar_movieid)::int AS rank,
        similar_movieid, shared_users, similarity
 FROM scored QUALIFY rank <= 10
 """

@@ -55,7 +55,12 @@ def arriving(spark: SparkSession, inputs: Inputs, name: str, pace: Pace) -> Data
 
 
 def run_stream(
-    stream: DataFrame, name: str, table: Table, apply: Callable[[DataFrame, int], object], pace: Pace, mode: str = "append"
+    stream: DataFrame,
+    name: str,
+    table: Table,
+    apply: Callable[[DataFrame, int], object],
+    pace: Pace,
+    mode: str = "append",
 ) -> None:
     """Call `apply` with each batch and its number until the stream ends.
 
