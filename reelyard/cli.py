@@ -41,7 +41,7 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    function, master, output, shown = (options.pop(name) for name in ("function", "master", "output", "show"))
+    function, master, settings, output, shown = map(options.pop, ("function", "master", "conf", "output", "show"))
     if "input" in options and (named_inputs := options.pop("input")):
         options["inputs"] = named_inputs
     if "interval" in options:
@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("reelyard").setLevel(logging.INFO)
-    result = function(SparkSession.getActiveSession() or build_session(master), **options)
+    result = function(SparkSession.getActiveSession() or build_session(master, settings), **options)
     if output:
         result.write.parquet(output)
     else:
@@ -75,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", metavar="PATH", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="or else show this many rows")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        command.add_argument("--conf", nargs="+", action=_Assignments, metavar="NAME=VALUE", help="Spark settings")
     return parser
 
 

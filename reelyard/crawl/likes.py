@@ -11,7 +11,8 @@ from reelyard.functions.links import entity_id, person_id, title_id, widget_url
 from reelyard.functions.lists import TAG_SEPARATOR, first
 from reelyard.functions.measures import like_count
 from reelyard.functions.text import first_word
-from reelyard.operators.frames import materialize, named
+from reelyard.operators.frames import materialize, named, present
+from reelyard.operators.keyed import latest_per_key
 from reelyard.operators.markup import Selector, select_from_html
 from reelyard.operators.ordered import last_before
 from reelyard.operators.skew import salted_join
@@ -39,7 +40,7 @@ def read_widgets(widgets: DataFrame) -> DataFrame:
 
 def readings(widgets: DataFrame) -> DataFrame:
     """The responses that give a count for a known film or person, each widget once."""
-    return read_widgets(widgets).dropna(subset=["entity_id", "likes_text"]).distinct()
+    return read_widgets(widgets).where(present("entity_id", "likes_text")).distinct()
 
 
 def like_history(widgets: DataFrame) -> DataFrame:
@@ -51,6 +52,12 @@ def like_history(widgets: DataFrame) -> DataFrame:
     return readings(widgets).groupBy("entity_id").agg(*summary).select("*", "latest.*").drop("latest")
 
 
+def current_likes(widgets: DataFrame) -> DataFrame:
+    """Each entity's latest `likes_text`. Repeats can't change it, so this takes one shuffle less than the history."""
+    counted = read_widgets(widgets).where(present("entity_id", "likes_text")).drop("likes")
+    return latest_per_key(counted, ["entity_id"], ["fetched_at", "widget_id"]).select("entity_id", "likes_text")
+
+
 def _entity_ids() -> Column:
     """The ids that a record mentions: its film, its director, then its cast in order."""
     cast = F.transform(whole_cast(), lambda actor: person_id(actor["actor_link"]))
@@ -60,7 +67,7 @@ def _entity_ids() -> Column:
 def _with_current_likes(records: DataFrame, likes: DataFrame) -> DataFrame:
     """Add `film_likes`, `director_likes` and `cast_likes`. Only ids travel to the lookup, not whole records."""
     mentions = records.select("record_id", F.posexplode(_entity_ids()).alias("place", "entity_id"))
-    answered = salted_join(mentions, likes.select("entity_id", "likes_text"), ["entity_id"], "left")
+    answered = salted_join(mentions, likes, ["entity_id"], "left")
     texts = F.sort_array(F.collect_list(F.struct("place", "likes_text")))["likes_text"]
     parts = named(
         film_likes=F.get("texts", 0), director_likes=F.get("texts", 1), cast_likes=F.slice("texts", 3, F.size("texts"))
@@ -77,7 +84,7 @@ def _cast_with_current_likes() -> Column:
 
 
 def attach_likes(records: DataFrame, likes: DataFrame) -> DataFrame:
-    """Fill in the like texts of each record's film, director and cast from one `likes_text` per `entity_id`."""
+    """Fill in the like texts of each record's film, director and cast from a result of `current_likes`."""
     filled = {
         "num_facebook_like": F.col("film_likes"),
         "director_info": F.col("director_info").withField("director_facebook_likes", F.col("director_likes")),
@@ -146,7 +153,7 @@ def cast_likes_at_fetch(pages: DataFrame, widgets: DataFrame, lag: timedelta = W
     timeline = materialize(entries.unionByName(counts, allowMissingColumns=True))
     # A reading has no page_id, and so sorts before the entries of the same instant.
     known = last_before(timeline, ["person_id"], ["time", "page_id", "position", "reading"], known=F.col("reading"))
-    return known.dropna(subset=["page_id"]).select("page_id", "position", "person_id", "known.*")
+    return known.where(present("page_id")).select("page_id", "position", "person_id", "known.*")
 
 
 def widget_request_list(records: DataFrame, widgets: DataFrame) -> DataFrame:
@@ -155,6 +162,6 @@ def widget_request_list(records: DataFrame, widgets: DataFrame) -> DataFrame:
     entities = mentions.groupBy("entity_id").agg(F.count("*").alias("appearances"))
     entity_type = F.when(F.col("entity_id").startswith("tt"), "movie_title_id").otherwise("person_name_id")
     requests = entities.withColumns({"entity_type": entity_type, "url": widget_url(F.col("entity_id"))})
-    answered = fetched(widgets).select("url", F.lit(True).alias("stored")).distinct()
+    answered = fetched(widgets).select("url").distinct().withColumn("stored", F.lit(True))
     checked = requests.join(answered, "url", "left").fillna({"stored": False})
     return checked.select("entity_id", "entity_type", "appearances", "url", "stored")

@@ -10,7 +10,7 @@ from reelyard.functions.dates import utc_date
 from reelyard.functions.links import id_number, title_id, title_url
 from reelyard.functions.measures import duration_minutes, is_like_count
 from reelyard.functions.text import digit_shape, strip
-from reelyard.operators.frames import materialize, named, union_all
+from reelyard.operators.frames import materialize, named, present, union_all
 from reelyard.operators.ordered import last_before
 
 
@@ -34,14 +34,14 @@ def daily_health(pages: DataFrame) -> DataFrame:
 
 def changes_between_fetches(pages: DataFrame) -> DataFrame:
     """One row per scalar field that differs from the film's previous good fetch, with both values as text."""
-    of_films = fetched(pages).withColumn("title_id", title_id("url")).dropna(subset=["title_id"])
-    good = extract_fields(of_films, SCALAR_FIELDS).dropna(subset=["movie_title"])
+    of_films = fetched(pages).withColumn("title_id", title_id("url")).where(present("title_id"))
+    good = extract_fields(of_films, SCALAR_FIELDS).where(present("movie_title"))
     values = F.array(*(F.col(field).cast("string") for field in SCALAR_FIELDS)).alias("values")
     fetches = materialize(good.select("title_id", "fetched_at", "page_id", values))
 
     paired = last_before(fetches, ["title_id"], ["fetched_at", "page_id"], previous=F.struct("page_id", "values"))
     sides = named(field=F.lit(SCALAR_FIELDS), old_value=F.col("previous.values"), new_value=F.col("values"))
-    fields = paired.dropna(subset=["previous"]).select(
+    fields = paired.where(present("previous")).select(
         "page_id", "title_id", F.col("previous.page_id").alias("previous_page_id"), F.inline(F.arrays_zip(*sides))
     )
     changed = fields.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
@@ -78,7 +78,7 @@ def remaining_titles(rated: DataFrame, pages: DataFrame, *finished: DataFrame) -
         "fetched_at", *named(imdbid=id_number(title_id("url")), done=F.col("movie_title").isNotNull())
     )
     stored = [rows.select(*named(imdbid=id_number(title_id("movie_imdb_link")), done=F.lit(True))) for rows in finished]
-    sightings = union_all(rated.select("imdbid", F.lit(True).alias("wanted")), tries, *stored).dropna(subset=["imdbid"])
+    sightings = union_all(rated.select("imdbid", F.lit(True).alias("wanted")), tries, *stored).where(present("imdbid"))
     per_id = sightings.groupBy("imdbid").agg(
         *named(attempts=F.count("fetched_at"), last_attempt_at=F.max("fetched_at")),
         ((F.count("wanted") > 0) & (F.count_if("done") == 0)).alias("missing"),

@@ -7,7 +7,7 @@ from reelyard.crawl.cast import with_top_cast
 from reelyard.functions import measures
 from reelyard.functions.lists import first, join_tags, last
 from reelyard.functions.text import strip, to_double, to_integer
-from reelyard.operators.frames import named
+from reelyard.operators.frames import named, present
 from reelyard.operators.keyed import latest_per_key
 from reelyard.operators.skew import lookup_join, row_bytes
 from reelyard.schemas import CRAWL_RECORD, METADATA
@@ -34,7 +34,7 @@ class ExchangeRates:
 def money_texts(records: DataFrame) -> DataFrame:
     """(record_id, field, text) for each budget and gross that a record states."""
     stated = F.array(*(F.struct(*named(field=F.lit(field), text=first(field))) for field in MONEY_FIELDS))
-    return records.select("record_id", F.inline(stated)).dropna(subset=["text"])
+    return records.select("record_id", F.inline(stated)).where(present("text"))
 
 
 def duration_text() -> Column:

@@ -1,4 +1,7 @@
-"""Picking from and joining lists of text. Null and empty lists never fail."""
+"""Making, picking from and joining lists. Null and empty lists never fail."""
+
+import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +11,11 @@ from reelyard.functions.text import null_to_blank, strip
 TAG_SEPARATOR = "|"
 
 
+def constant_list(values: Iterable, element_type: str) -> Column:
+    """A literal array, handed to the JVM in one call rather than one per element. It may be empty or nested."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def first(items: Column | str) -> Column:
     return F.get(items, 0)
 

@@ -7,7 +7,7 @@ from reelyard.functions.ascii import lower_ascii
 from reelyard.functions.links import catalog_imdbid, metadata_imdbid
 from reelyard.functions.text import strip, to_integer
 from reelyard.metadata.cleaning import clean
-from reelyard.operators.frames import materialize, materialize_measured, named, with_every
+from reelyard.operators.frames import materialize, materialize_measured, named, present, with_every
 from reelyard.operators.skew import salted_join
 
 OUTCOMES = ["unrated", "unlinked", "bad_id", "no_metadata", "incomplete", "trainable"]
@@ -17,7 +17,7 @@ _NAME_AND_YEAR = r"(?s)\A(.*) \(([0-9]{4})\)\z"
 
 
 def _identified(metadata: DataFrame) -> DataFrame:
-    return metadata.withColumn("imdbid", metadata_imdbid("movie_imdb_link")).dropna(subset=["imdbid"])
+    return metadata.withColumn("imdbid", metadata_imdbid("movie_imdb_link")).where(present("imdbid"))
 
 
 def _with_completeness(metadata: DataFrame) -> DataFrame:

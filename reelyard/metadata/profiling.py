@@ -8,17 +8,15 @@ from pyspark.sql.types import DataType
 
 from reelyard.functions.ascii import drop_non_ascii, fold_to_ascii, has_non_ascii
 from reelyard.functions.links import metadata_imdbid
-from reelyard.functions.text import DECIMAL, DIGITS, SIGN, blank_to_null, matches, null_to_blank, strip, to_integer
+from reelyard.functions.sketches import distinct_sketch, merge_group
+from reelyard.functions.text import DECIMAL, DIGITS, SIGN, matches, null_to_blank, strip, to_integer
 from reelyard.metadata.cleaning import UPCOMING_DEFAULTS, convert
-from reelyard.operators.frames import literal_table, materialize, named, union_all, with_every
+from reelyard.operators.frames import literal_table, materialize, named, present, union_all, with_every
 from reelyard.operators.ordered import exact_median
 from reelyard.schemas import BIGINT, DOUBLE, INT, METADATA
 
 ESTIMATED_DEFAULTS = ["duration", "aspect_ratio", "title_year", "budget"]
 
-# 2^14 registers give a standard error of 0.8%.
-REGISTER_BITS = 14
-
 # A quantile sketch of this size errs by about 0.04% of the rows.
 QUANTILE_SKETCH_SIZE = 8192
 
@@ -92,7 +90,7 @@ def violations(sources: Mapping[str, DataFrame]) -> DataFrame:
         .when(declared(BIGINT) & value.try_cast(BIGINT).isNull(), "out_of_range")
     )
     checked = _cells_of(sources).select("source", "line_no", "column_name", problem.alias("problem"), "raw_value")
-    return checked.dropna(subset=["problem"])
+    return checked.where(present("problem"))
 
 
 def default_estimates(lines: DataFrame, columns: Sequence[str] = ESTIMATED_DEFAULTS) -> DataFrame:
@@ -119,15 +117,16 @@ def default_estimates(lines: DataFrame, columns: Sequence[str] = ESTIMATED_DEFAU
 
 def distinct_estimates(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each text column, its filled cells and an estimate of their distinct values, without shuffling them."""
-    summaries = [
-        F.struct(
-            *named(feature=F.lit(name), filled_rows=F.count(name)),
-            F.hll_sketch_estimate(F.hll_sketch_agg(name, REGISTER_BITS)).alias("distinct_values"),
-        )
-        for name in columns
-    ]
-    filled = lines.select(*(blank_to_null(strip(name)).alias(name) for name in columns))
-    return filled.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+    cells = lines.unpivot([], list(columns), "feature", "value").withColumn("value", strip("value"))
+    sketches = (
+        cells.where(F.col("value") != "")
+        .select("*", merge_group())
+        .groupBy("feature", "merge_group")
+        .agg(*named(rows=F.count("*"), sketch=distinct_sketch("value")))
+    )
+    merged = named(filled_rows=F.sum("rows"), distinct_values=F.hll_sketch_estimate(F.hll_union_agg("sketch")))
+    report = sketches.groupBy("feature").agg(*merged)
+    return with_every(report, "feature", columns, zeros=["filled_rows", "distinct_values"])
 
 
 def percentile_estimates(metadata: DataFrame, columns: Sequence[str]) -> DataFrame:

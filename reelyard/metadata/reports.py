@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.lists import split_tags
-from reelyard.operators.frames import materialize, materialize_measured, named, union_all
+from reelyard.operators.frames import materialize, materialize_measured, named, present, union_all
 from reelyard.operators.ordered import exact_median, sum_before
 
 HIGH_RATING = 4
@@ -86,4 +86,4 @@ def track_records(upcoming: DataFrame, labelled: DataFrame) -> DataFrame:
         for role in ("director", "actor")
         for measure, value in record.items()
     ]
-    return timeline.dropna(subset=["movie_title"]).groupBy("movie_title").agg(*columns)
+    return timeline.where(present("movie_title")).groupBy("movie_title").agg(*columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelyard.models.bayes import multinomial_predictions
 from reelyard.models.features import Encoder, build_vocabulary, complete_rows, training_rows
 from reelyard.models.trees import StarModel, TrainingSet
-from reelyard.operators.frames import literal_table, named, union_all, with_every
+from reelyard.operators.frames import literal_table, named, present, union_all, with_every
 from reelyard.ratings.stars import STAR_CLASSES
 from reelyard.session import run_together
 
@@ -86,7 +86,7 @@ def calibration_table(predicted: DataFrame, bands: int = 10) -> DataFrame:
     confidence = F.array_max("probabilities")
     band = (F.least(F.floor(confidence * bands), F.lit(bands - 1)) / bands).alias("confidence_from")
     miss = F.abs(F.col("prediction") - F.col("rating"))
-    return predicted.dropna(subset=["prediction"]).groupBy(band).agg(
+    return predicted.where(present("prediction")).groupBy(band).agg(
         *named(row_count=F.count("*"), mean_confidence=F.avg(confidence)),
         *named(accuracy=F.avg((miss == 0).cast("int")), within_one_star=F.avg((miss <= 1).cast("int"))),
     )

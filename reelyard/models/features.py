@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.sampling import HOLDOUT_BUCKET, hash_bucket
-from reelyard.operators.frames import materialize_measured
+from reelyard.operators.frames import materialize_measured, present
 from reelyard.operators.ordered import sum_before
 from reelyard.operators.skew import lookup_join, row_bytes
 from reelyard.schemas import CATEGORY_FEATURES, NUMBER_FEATURES
@@ -24,7 +24,7 @@ def with_split(labelled: DataFrame) -> DataFrame:
 
 def complete_rows(movies: DataFrame) -> DataFrame:
     """The rows that have all features. Cleaned text is never null, so only the numbers can be missing."""
-    return movies.dropna(subset=NUMBER_FEATURES)
+    return movies.where(present(*NUMBER_FEATURES))
 
 
 def training_rows(split: DataFrame) -> DataFrame:

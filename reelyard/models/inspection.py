@@ -3,15 +3,15 @@
 A tree of depth 8 has at most 511 nodes whatever it was trained on, so its nodes are walked locally.
 """
 
-import json
 from collections.abc import Iterator
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from reelyard.functions.lists import constant_list
 from reelyard.models.features import CODES
-from reelyard.models.trees import StarModel
+from reelyard.models.trees import POOL, StarModel
 from reelyard.operators.frames import literal_table, named
 from reelyard.schemas import CATEGORY_FEATURES, DOUBLE, FEATURES, INT, TEXT, struct
 from reelyard.sources.paths import scratch_folder
@@ -32,7 +32,7 @@ EXPLANATION = struct(
 
 def _read_trees(spark: SparkSession, model: StarModel) -> list[Tree]:
     """Each tree's nodes by id. PySpark shows them only through the Parquet table of a saved model."""
-    if not model.trained:
+    if model.classifier is None:
         return []
     folder = scratch_folder(spark)
     model.classifier.write().session(spark).save(folder)
@@ -54,8 +54,7 @@ def tree_rules(model: StarModel, vocabulary: DataFrame) -> DataFrame:
     A split sends left the numbers up to its `threshold`, or the vocabulary codes in its `left_codes`. The
     side with the pooled categories is always shown on the right, which keeps the lists short.
     """
-    spark, classes = vocabulary.sparkSession, model.classes
-    categories = model.categories if model.trained else {}
+    spark, classes, categories = vocabulary.sparkSession, model.encoding.classes, model.encoding.categories
     nodes, left_values = [], []
     for tree in _read_trees(spark, model):
         pending = [(1, tree[ROOT])]
@@ -66,8 +65,8 @@ def tree_rules(model: StarModel, vocabulary: DataFrame) -> DataFrame:
                 feature, rule = FEATURES[node.split.featureIndex], node.split.leftCategoriesOrThreshold
                 left, right = tree[node.leftChild], tree[node.rightChild]
                 if feature in CATEGORY_FEATURES:
-                    pool_is_left = len(categories[feature]) in rule
-                    own = enumerate(categories[feature])
+                    pool_is_left = POOL in rule
+                    own = enumerate(categories[feature], start=1)
                     left_values += [(node_id, feature, value) for n, value in own if (n in rule) != pool_is_left]
                     left, right = (right, left) if pool_is_left else (left, right)
                 else:
@@ -87,7 +86,7 @@ def tree_rules(model: StarModel, vocabulary: DataFrame) -> DataFrame:
 
 def feature_importance(spark: SparkSession, model: StarModel) -> DataFrame:
     """Each feature's mean share of its trees' decrease in Gini impurity, and its rank."""
-    shares = model.classifier.featureImportances.toArray().tolist() if model.trained else [0.0] * len(FEATURES)
+    shares = model.classifier.featureImportances.toArray().tolist() if model.classifier else [0.0] * len(FEATURES)
     ranked = sorted(zip(FEATURES, shares), key=lambda entry: (-entry[1], entry[0]))
     rows = [(feature, share, rank) for rank, (feature, share) in enumerate(ranked, start=1)]
     return literal_table(spark, rows, "feature string, importance double, rank int")
@@ -100,14 +99,14 @@ def explain(model: StarModel, movies: DataFrame) -> DataFrame:
     and that move is credited to the split's feature. So `base_rating` plus a movie's seven contributions is its
     `expected_rating`, the mean of the forest's class probabilities. `rating` is the likeliest class.
     """
-    spark, classes = movies.sparkSession, model.classes
-    if not model.trained:
+    spark, classes = movies.sparkSession, model.encoding.classes
+    if model.classifier is None:
         return literal_table(spark, [], EXPLANATION)
 
     trees = _read_trees(spark, model)
     base = sum(_mean_stars(tree[ROOT], classes) for tree in trees) / len(trees)
     moves = [list(_moves_to_leaves(tree, tree[ROOT], classes, [0.0] * len(FEATURES))) for tree in trees]
-    by_tree_and_leaf = F.from_json(F.lit(json.dumps(moves)), "array<array<array<double>>>")
+    by_tree_and_leaf = constant_list(moves, "array<array<double>>")
     reached = vector_to_array("leaves").cast("array<int>")
     summed = F.aggregate(
         F.zip_with(by_tree_and_leaf, reached, lambda leaves, leaf: F.get(leaves, leaf)),
@@ -115,13 +114,13 @@ def explain(model: StarModel, movies: DataFrame) -> DataFrame:
         lambda totals, path: F.zip_with(totals, path, lambda total, move: total + move / len(trees)),
     )
 
-    scored = model.pipeline.transform(movies).withColumn("contribution", summed)
+    scored = model.apply(movies).withColumn("contribution", summed)
     expected = F.aggregate("contribution", F.lit(base), lambda total, part: total + part)
     values = F.array(*(F.col(feature).cast("string") for feature in FEATURES))
     return scored.select(
         "movie_title",
         F.inline(F.arrays_zip(*named(feature=F.lit(FEATURES), value=values), "contribution")),
-        *named(base_rating=F.lit(base), expected_rating=expected, rating=F.col("stars").cast("int")),
+        *named(base_rating=F.lit(base), expected_rating=expected, rating=F.col("prediction")),
     )
 
 

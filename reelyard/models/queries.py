@@ -7,13 +7,13 @@ from reelyard.models import bayes, diagnostics, evaluation, inspection
 from reelyard.models.features import CODES, ROW_KEY, Encoder, build_vocabulary, complete_rows, with_split
 from reelyard.models.reading import read_scorable, read_split
 from reelyard.models.trees import TrainingSet
-from reelyard.operators.frames import materialize
+from reelyard.operators.frames import materialize, present
 from reelyard.schemas import CATEGORY_FEATURES, FEATURES, NUMBER_FEATURES
 from reelyard.sources.inputs import Inputs
 
 
 def _beside_label(predicted: DataFrame, *columns: str) -> DataFrame:
-    return predicted.dropna(subset=["prediction"]).select(*ROW_KEY, "holdout", *columns)
+    return predicted.where(present("prediction")).select(*ROW_KEY, "holdout", *columns)
 
 
 def holdout_split(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -5,23 +5,24 @@ training values as categories of their own and pools the rest, together with val
 model's size whatever the data's, and lets it score a table or a stream without any join.
 """
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.functions.lists import constant_list
 from reelyard.functions.sampling import SEED
 from reelyard.models.features import ROW_KEY, complete_rows, training_rows
 from reelyard.operators.frames import materialize
 from reelyard.operators.keyed import top_per_key
 from reelyard.ratings.stars import STAR_CLASSES, clip_to_scale
-from reelyard.schemas import CATEGORY_FEATURES, NUMBER_FEATURES
+from reelyard.schemas import CATEGORY_FEATURES, FEATURES, NUMBER_FEATURES
 from reelyard.sources import paths
 from reelyard.sources.tables import SUCCESS_MARKER, VersionedFolder
 
@@ -32,57 +33,77 @@ REGRESSION_TREES = 12
 # Own categories per feature. Holdout accuracy gains nothing from more, while training slows down.
 MAX_CATEGORIES = 31
 MAX_BINS = MAX_CATEGORIES + 1
+POOL = 0
 
 ROWS_PER_PARTITION = 500_000
 MIN_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
-class StarModel:
-    """A fitted tree or forest with its categories and classes. Without training rows its pipeline has no stages."""
+class Encoding:
+    """How a model numbers things: each feature's own categories from 1, after the pool, and the classes from 0."""
 
-    pipeline: PipelineModel
+    categories: dict[str, list[str]]
+    classes: list[int]
 
-    @property
-    def trained(self) -> bool:
-        return bool(self.pipeline.stages)
+    def features(self) -> Column:
+        """The feature vector, with the metadata that tells Spark ML which entries are categories."""
+        indexes, nominal = [], []
+        for place, name in enumerate(CATEGORY_FEATURES):
+            indexes.append(F.array_position(constant_list(self.categories[name], "string"), F.col(name)))
+            nominal.append({"idx": place, "name": name, "num_vals": len(self.categories[name]) + 1})
+        numeric = [{"idx": FEATURES.index(name), "name": name} for name in NUMBER_FEATURES]
+        described = {"ml_attr": {"num_attrs": len(FEATURES), "attrs": {"nominal": nominal, "numeric": numeric}}}
+        vector = array_to_vector(F.array(*indexes, *NUMBER_FEATURES).cast("array<double>"))
+        return vector.alias("features", metadata=described)
 
-    @property
-    def classifier(self):
-        return self.pipeline.stages[-2]
+    def label(self) -> Column:
+        """The number of the row's class. Declaring how many there can be saves Spark ML a pass to find out."""
+        number = F.array_position(constant_list(self.classes, "int"), F.col("rating")) - 1
+        described = {"ml_attr": {"type": "nominal", "num_vals": len(STAR_CLASSES)}}
+        return number.cast("double").alias("label", metadata=described)
 
-    @property
-    def classes(self) -> list[int]:
-        """The star ratings that the model can predict, in the order of its probabilities."""
-        return [int(label) for label in self.pipeline.stages[-1].getLabels()] if self.trained else []
+    def stars(self, number: Column) -> Column:
+        return F.get(constant_list(self.classes, "int"), number.cast("int"))
 
-    @property
-    def categories(self) -> dict[str, list[str]]:
-        """Each feature's own categories in the order of their indexes. The next index is the pool."""
-        return dict(zip(CATEGORY_FEATURES, map(list, self.pipeline.stages[0].labelsArray)))
+
+@dataclass(frozen=True)
+class StarModel:
+    """A fitted tree or forest with its encoding. Without training rows there is no classifier."""
+
+    encoding: Encoding
+    classifier: Model | None
+
+    def apply(self, movies: DataFrame) -> DataFrame:
+        """The complete rows with all of the classifier's output columns, `prediction` being in stars."""
+        scored = self.classifier.transform(movies.select("*", self.encoding.features()))
+        return scored.withColumn("prediction", self.encoding.stars(F.col("prediction")))
 
     def predict(self, movies: DataFrame) -> DataFrame:
-        """Add `prediction` and the `probabilities` of the classes to complete rows; null if not trained."""
-        if not self.trained:
+        """Add `prediction` and the `probabilities` of the classes to complete rows; null without a classifier."""
+        if self.classifier is None:
             kinds = {"prediction": "int", "probabilities": "array<double>"}
             return movies.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds.items()})
-        return self.pipeline.transform(movies).select(
-            *movies.columns,
-            F.col("stars").cast("int").alias("prediction"),
-            F.slice(vector_to_array("probability"), 1, len(self.classes)).alias("probabilities"),
-        )
+        probabilities = F.slice(vector_to_array("probability"), 1, len(self.encoding.classes))
+        return self.apply(movies).select(*movies.columns, "prediction", probabilities.alias("probabilities"))
 
-    def save(self, folder: VersionedFolder) -> None:
-        """Store the model as the folder's next version. Earlier versions stay in use until it is complete."""
-        version = folder.next_version()
-        self.pipeline.write().session(folder.spark).save(version.path)
-        paths.write_note(folder.spark, f"{version.path}/{SUCCESS_MARKER}")
 
-    @classmethod
-    def load(cls, folder: VersionedFolder) -> "StarModel":
-        if not folder.exists():
-            raise FileNotFoundError(f"No model has been saved in {folder.path}")
-        return cls(PipelineModel.read().session(folder.spark).load(folder.current()[-1].path))
+def save_forest(forest: StarModel, folder: VersionedFolder) -> None:
+    """Store the forest and its encoding as the folder's next version. The one before stays in use until then."""
+    spark, path = folder.spark, folder.next_version().path
+    if forest.classifier is not None:
+        forest.classifier.write().session(spark).save(f"{path}/classifier")
+    paths.write_note(spark, f"{path}/encoding.json", json.dumps(asdict(forest.encoding)))
+    paths.write_note(spark, f"{path}/{SUCCESS_MARKER}")
+
+
+def load_forest(folder: VersionedFolder) -> StarModel:
+    if not folder.exists():
+        raise FileNotFoundError(f"No model has been saved in {folder.path}")
+    spark, path = folder.spark, folder.current()[-1].path
+    encoding = Encoding(**json.loads(paths.read_note(spark, f"{path}/encoding.json")))
+    reader = RandomForestClassificationModel.read().session(spark)
+    return StarModel(encoding, reader.load(f"{path}/classifier") if encoding.classes else None)
 
 
 class TrainingSet:
@@ -93,29 +114,11 @@ class TrainingSet:
     """
 
     def __init__(self, rows: DataFrame):
-        columns = [*CATEGORY_FEATURES, "rating"]
-        values = rows.withColumn("rating", F.col("rating").cast("string")).unpivot([], columns, "feature", "value")
-        counts = values.groupBy("feature", "value").count()
-        found = sorted(top_per_key(counts, ["feature"], [F.desc("count"), F.asc("value")], MAX_CATEGORIES).collect())
-
-        self.class_rows = {int(row.value): row["count"] for row in found if row.feature == "rating"}
+        commonest = _commonest_values(rows, [*CATEGORY_FEATURES, "rating"])
+        self.class_rows = {int(rating): count for rating, count in commonest.pop("rating").items()}
         self.size = sum(self.class_rows.values())
-        if not self.size:
-            return
-
-        own = [[row.value for row in found if row.feature == feature] for feature in CATEGORY_FEATURES]
-        indexes = [f"{feature}_index" for feature in CATEGORY_FEATURES]
-        self._encoder = [
-            StringIndexerModel.from_arrays_of_labels(own, CATEGORY_FEATURES, indexes, handleInvalid="keep"),
-            VectorAssembler(inputCols=indexes + NUMBER_FEATURES, outputCol="features"),
-        ]
-        partitions = max(MIN_PARTITIONS, math.ceil(self.size / ROWS_PER_PARTITION))
-        laid_out = rows.repartition(partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
-        classes = {"ml_attr": {"type": "nominal", "num_vals": len(STAR_CLASSES)}}
-        label = (F.array_position(F.lit(list(self.class_rows)), F.col("rating")) - 1).cast("double")
-        encoded = PipelineModel(self._encoder).transform(laid_out)
-        targets = [label.alias("label", metadata=classes), *({"mean_rating"} & set(rows.columns))]
-        self._examples = materialize(encoded.select("features", *targets))
+        self.encoding = Encoding({name: list(values) for name, values in commonest.items()}, sorted(self.class_rows))
+        self._examples = self._lay_out(rows) if self.size else None
 
     @classmethod
     def of_split(cls, split: DataFrame) -> "TrainingSet":
@@ -138,7 +141,7 @@ class TrainingSet:
 
     def estimate_means(self, movies: DataFrame) -> DataFrame:
         """Fit a regression forest to `mean_rating` and add its `prediction` to the movies; null without rows."""
-        if not self.size:
+        if self._examples is None:
             return movies.withColumn("prediction", F.lit(None).cast("double"))
         forest = RandomForestRegressor(
             labelCol="mean_rating",
@@ -148,11 +151,22 @@ class TrainingSet:
             maxBins=MAX_BINS,
             seed=SEED,
         )
-        estimated = PipelineModel([*self._encoder, forest.fit(self._examples)]).transform(movies)
+        estimated = forest.fit(self._examples).transform(movies.select("*", self.encoding.features()))
         return estimated.select(*movies.columns, clip_to_scale(F.col("prediction")).alias("prediction"))
 
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        partitions = max(MIN_PARTITIONS, math.ceil(self.size / ROWS_PER_PARTITION))
+        ordered = rows.repartition(partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
+        means = ["mean_rating"] if "mean_rating" in rows.columns else []
+        return materialize(ordered.select(self.encoding.features(), self.encoding.label(), *means))
+
     def _fit(self, classifier: Estimator) -> StarModel:
-        if not self.size:
-            return StarModel(PipelineModel([]))
-        stars = IndexToString(inputCol="prediction", outputCol="stars", labels=list(map(str, self.class_rows)))
-        return StarModel(PipelineModel([*self._encoder, classifier.fit(self._examples), stars]))
+        return StarModel(self.encoding, None if self._examples is None else classifier.fit(self._examples))
+
+
+def _commonest_values(rows: DataFrame, columns: list[str]) -> dict[str, dict[str, int]]:
+    """The row counts of each column's MAX_CATEGORIES commonest values, in order of the values' text."""
+    values = rows.unpivot([], [F.col(name).cast("string").alias(name) for name in columns], "name", "value")
+    counts = values.groupBy("name", "value").agg(F.count("*").alias("rows"))
+    found = sorted(top_per_key(counts, ["name"], [F.desc("rows"), F.asc("value")], MAX_CATEGORIES).collect())
+    return {name: {row.value: row.rows for row in found if row.name == name} for name in columns}

@@ -1,5 +1,6 @@
 """Cutting lineage, and the few small reshaping steps that many jobs share."""
 
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Any
@@ -57,6 +58,11 @@ def both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(one, other), swapped)), *pairs.drop(one, other).columns)
 
 
+def present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter reaches a Parquet scan."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+
+
 def named(**columns: Column) -> list[Column]:
     """Columns aliased by their keywords, for `select`, `agg` and `struct`."""
     return [column.alias(name) for name, column in columns.items()]

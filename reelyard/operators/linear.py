@@ -5,13 +5,13 @@ by pair, such a matrix grows with the square of a group's size. Here it is never
 is a sum per group followed by a sum per node, so one step costs as much as there are memberships.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import math
+from contextlib import closing
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.frames import materialize_measured, named
+from reelyard.operators.frames import materialize_measured, union_all
 from reelyard.operators.skew import HotKeys
 
 
@@ -26,23 +26,17 @@ def solve(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-8, max_steps
     materialized. The system must be positive definite. The method is conjugate gradients scaled by the
     diagonal, in the form of Chronopoulos and Gear that needs one pass, and one checkpoint, per step.
     """
-    zero = F.lit(0.0)
-    state = nodes.select(
-        "node",
-        *named(diagonal=F.col("diagonal").cast("double"), residual=F.col("target").cast("double")),
-        *named(x=zero, direction=zero, change=zero),
-    )
-    guess = F.col("residual") / F.col("diagonal")
-    previous_norm = step = float("inf")
-
-    with _pinned(links, "node") as by_node, _pinned(links, "group") as by_group:
+    residual, product = F.col("residual"), F.col("product")
+    guess = residual / F.col("diagonal")
+    measures = {"norm": F.sum(residual * guess), "curvature": F.sum(product * guess), "worst": F.max(F.abs(residual))}
+
+    state = nodes.select("node", F.col("diagonal").cast("double"), F.col("target").cast("double").alias("residual"))
+    state = state.withColumns(dict.fromkeys(["x", "direction", "change"], F.lit(0.0)))
+    previous_norm = step = math.inf
+
+    with closing(_Matrix(links)) as matrix:
         for _ in range(max_steps):
-            state, measured = materialize_measured(
-                _with_product(state, by_node, by_group),
-                norm=F.sum(F.col("residual") * guess),
-                curvature=F.sum(F.col("product") * guess),
-                worst=F.max(F.abs("residual")),
-            )
+            state, measured = materialize_measured(matrix.times(state, guess), **measures)
             if (measured["worst"] or 0) <= tolerance:
                 return state.select("node", "x")
 
@@ -50,40 +44,47 @@ def solve(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-8, max_steps
             momentum = norm / previous_norm
             step, previous_norm = norm / (measured["curvature"] - momentum * norm / step), norm
             direction = guess + momentum * F.col("direction")
-            change = F.col("product") + momentum * F.col("change")
-            state = state.select(
-                "node",
-                "diagonal",
-                *named(residual=F.col("residual") - step * change, x=F.col("x") + step * direction),
-                *named(direction=direction, change=change),
-            )
+            change = product + momentum * F.col("change")
+            moved = {"x": F.col("x") + step * direction, "residual": residual - step * change}
+            state = state.withColumns({**moved, "direction": direction, "change": change}).drop("product")
     raise ArithmeticError(f"No solution within {tolerance} after {max_steps} steps")
 
 
-@contextmanager
-def _pinned(links: DataFrame, key: str) -> Iterator:
-    """Yield a join against the links, salted and partitioned by `key` once so that no step shuffles them again."""
-    hot = HotKeys(links, [key])
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pinned = hot.split(links).repartition(partitions, *hot.join_key).persist()
-    try:
-        yield lambda values: pinned.join(hot.copy(values).hint("shuffle_hash"), hot.join_key)
-    finally:
-        pinned.unpersist()
-
-
-def _with_product(state: DataFrame, by_node, by_group) -> DataFrame:
-    """The state with `product`: the matrix times residual / diagonal."""
-    guess = F.col("residual") / F.col("diagonal")
-    at_groups = by_node(state.select("node", guess.alias("guess")))
-    group_sums = at_groups.groupBy("group").agg(F.sum(F.col("weight") * F.col("guess")).alias("group_sum"))
-
-    coupling = F.col("strength") * F.col("weight")
-    messages = by_group(group_sums).select(
-        "node", *named(received=coupling * F.col("group_sum"), own_share=coupling * F.col("weight"))
-    )
-    # Sending the state along with the messages saves a join.
-    together = state.unionByName(messages, allowMissingColumns=True)
-    merged = together.groupBy("node").agg(*(F.sum(name).alias(name) for name in together.columns[1:]))
-    from_others = F.coalesce(F.col("received") - F.col("own_share") * guess, F.lit(0.0))
-    return merged.select(*state.columns, (F.col("residual") - from_others).alias("product"))
+class _PinnedLinks:
+    """The links salted, partitioned by one of their ends and cached, so that no step shuffles them again."""
+
+    def __init__(self, links: DataFrame, end: str):
+        self._hot = HotKeys(links, [end])
+        # Adaptive execution has sized the links' partitions. A single one wouldn't count as hash partitioned.
+        self._partitions = max(links.rdd.getNumPartitions(), 2)
+        self.rows = self._place(self._hot.split(links)).persist()
+
+    def join(self, values: DataFrame) -> DataFrame:
+        return self.rows.join(self._place(self._hot.copy(values)).hint("shuffle_hash"), self._hot.join_key)
+
+    def _place(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._partitions, *self._hot.join_key)
+
+
+class _Matrix:
+    def __init__(self, links: DataFrame):
+        couplings = links.select("node", "group", "weight", (F.col("weight") * F.col("strength")).alias("coupling"))
+        self._by_node = _PinnedLinks(couplings.drop("coupling"), "node")
+        self._by_group = _PinnedLinks(couplings, "group")
+
+    def times(self, state: DataFrame, vector: Column) -> DataFrame:
+        """The state, which has one row of numbers per node, with the `product` of the matrix and the vector."""
+        sent = self._by_node.join(state.select("node", vector.alias("value")))
+        group_sums = sent.groupBy("group").agg(F.expr("sum(weight * value) AS value"))
+        messages = self._by_group.join(group_sums).selectExpr(
+            "node", "coupling * value AS received", "coupling * weight AS own_share"
+        )
+        # Summing the state along with the messages saves a join.
+        together = union_all(state, messages)
+        merged = together.groupBy("node").sum(*together.columns[1:]).toDF(*together.columns)
+        from_others = F.coalesce(F.col("received") - F.col("own_share") * vector, F.lit(0.0))
+        return merged.withColumn("product", F.col("diagonal") * vector - from_others).drop("received", "own_share")
+
+    def close(self) -> None:
+        self._by_node.rows.unpersist()
+        self._by_group.rows.unpersist()

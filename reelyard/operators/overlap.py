@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.frames import materialize, named, union_all
+from reelyard.operators.frames import both_ways, materialize, named, union_all
 from reelyard.operators.keyed import top_per_key
 from reelyard.operators.skew import HotKeys, salted_join
 
@@ -30,20 +30,23 @@ def find_hubs(memberships: DataFrame) -> list:
     return [row.member for row in crowded.orderBy(F.desc("sets"), F.desc("member")).take(MAX_HUBS)]
 
 
-def hub_bit(member: Column, hubs: Sequence) -> Column:
-    """The member's own bit if it is a hub, otherwise 0. The bits of a set's members together are its hub mask."""
-    none = F.lit(0).cast("bigint")
-    if not hubs:
-        return none
-    bits = F.map_from_arrays(F.lit(list(hubs)), F.lit([1 << place for place in range(len(hubs))]))
-    return F.when(member.isin(list(hubs)), bits[member]).otherwise(none)
+def hub_mask(hubs: Sequence) -> Column:
+    """An aggregate over a set's rows: a number with one bit for each of the `hubs` among its members."""
+    return F.bit_or(_hub_bit(F.col("member"), hubs)).alias("mask")
+
+
+def overlapping_masks(sets: DataFrame, min_shared: int) -> DataFrame:
+    """(left, right, shared), both ways, for the different values of `mask` with at least `min_shared` common hubs."""
+    places = F.filter(F.sequence(F.lit(0), F.lit(MAX_HUBS)), lambda place: F.getbit("mask", place) == 1)
+    hubs_of_masks = materialize(sets.select("mask").distinct().select("mask", F.explode(places)).toDF("set", "member"))
+    return both_ways(overlapping_pairs(hubs_of_masks, min_shared).drop("shared_hubs"), "left", "right")
 
 
 def overlapping_pairs(memberships: DataFrame, min_shared: int, hubs: Sequence = ()) -> DataFrame:
-    """(left, right, shared) once for each two sets with at least `min_shared` common members.
+    """(left, right, shared, shared_hubs) once for each two sets with at least `min_shared` common members.
 
     Members named in `hubs`, a result of `find_hubs`, count as shared but never propose a candidate. Pairs that
-    share nothing else are then left to the caller, who can treat all sets with one hub mask as one.
+    share nothing else are left out: `overlapping_masks` describes them without listing them.
     """
     if min_shared < 2:
         raise ValueError("The prefix filter needs an overlap of at least 2")
@@ -58,7 +61,15 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int, hubs: Sequence =
             .drop(name, "held")
             .where(F.col("shared") + len(aside) - checked >= min_shared)
         )
-    return pairs.select("left", "right", "shared")
+    return pairs.select("left", "right", "shared", "shared_hubs")
+
+
+def _hub_bit(member: Column, hubs: Sequence) -> Column:
+    none = F.lit(0).cast("bigint")
+    if not hubs:
+        return none
+    bits = F.map_from_arrays(F.lit(list(hubs)), F.lit([1 << place for place in range(len(hubs))]))
+    return F.when(member.isin(list(hubs)), bits[member]).otherwise(none)
 
 
 def _reach(memberships: DataFrame) -> DataFrame:
@@ -68,15 +79,15 @@ def _reach(memberships: DataFrame) -> DataFrame:
 def _prefixes(memberships: DataFrame, aside: list[str], hubs: Sequence) -> DataFrame:
     """The memberships that propose candidates, each with its set's hub mask and put-aside members, rarest first."""
     placed = materialize(salted_join(memberships, _reach(memberships).where(F.col("sets") > 1), ["member"]))
-    place, bit = F.struct("sets", "member"), hub_bit(F.col("member"), hubs)
+    place, bit = F.struct("sets", "member"), _hub_bit(F.col("member"), hubs)
 
     commonest = top_per_key(placed, ["set"], [F.desc("sets"), F.desc("member")], len(aside))
     marks = union_all(commonest.withColumn("place", place), placed.where(bit != 0))
-    tails = marks.groupBy("set").agg(*named(tail=F.sort_array(F.collect_list("place")), mask=F.bit_or(bit)))
+    tails = marks.groupBy("set").agg(F.sort_array(F.collect_list("place")).alias("tail"), hub_mask(hubs))
 
     cut = F.get("tail", 0)
     members = {name: F.get("tail", index)["member"] for index, name in enumerate(aside)}
-    to_look_up = [F.when(hub_bit(member, hubs) == 0, member).alias(name) for name, member in members.items()]
+    to_look_up = [F.when(_hub_bit(member, hubs) == 0, member).alias(name) for name, member in members.items()]
     prefixes = salted_join(placed.where(bit == 0), tails, ["set"]).where(place < cut)
     return materialize(prefixes.select("member", "set", "mask", cut.alias("cut"), *to_look_up))
 
@@ -89,4 +100,4 @@ def _candidates(prefixes: DataFrame, aside: list[str]) -> DataFrame:
     cut, right_cut = F.col("cut"), F.col("right_cut")
     once = met.where((cut < right_cut) | ((cut == right_cut) & (F.col("left") < F.col("right"))))
     shared_hubs = F.max(F.bit_count(F.col("mask").bitwiseAND(F.col("right_mask"))))
-    return once.groupBy("left", "right", *aside).agg((F.count("*") + shared_hubs).alias("shared"))
+    return once.groupBy("left", "right", *aside).agg(*named(shared=F.count("*") + shared_hubs, shared_hubs=shared_hubs))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelyard.crawl.cast import whole_cast
 from reelyard.functions.links import id_number, person_id, title_id
 from reelyard.functions.text import blank_to_null, strip
-from reelyard.operators.frames import materialize, named
+from reelyard.operators.frames import materialize, named, present
 from reelyard.operators.keyed import latest_per_key
 from reelyard.operators.skew import salted_join
 
@@ -25,7 +25,7 @@ def film_credits(records: DataFrame) -> DataFrame:
         person_id("director_info.director_link").alias("director_id"),
         actors.alias("actors"),
     )
-    return latest_per_key(films.dropna(subset=["film_id"]), ["film_id"], ["record_id"]).drop("record_id")
+    return latest_per_key(films.where(present("film_id")), ["film_id"], ["record_id"]).drop("record_id")
 
 
 def _with_stars(films: DataFrame, rated: DataFrame) -> DataFrame:
@@ -53,11 +53,12 @@ def ratings_by_actor(films: DataFrame, rated: DataFrame) -> DataFrame:
 
 def regular_partners(films: DataFrame, rated: DataFrame, min_films: int = 2) -> DataFrame:
     """Directors and other people they cast in at least `min_films` films, with the stars of those films."""
-    directed = materialize(_with_stars(films.dropna(subset=["director_id"]), rated))
+    directed = materialize(_with_stars(films.where(present("director_id")), rated))
     credits = directed.select("*", F.inline("actors")).where(F.col("person_id") != F.col("director_id"))
-    pairs = materialize(_record_of(credits, ["director_id", "person_id"]).where(F.col("films") >= min_films))
-    output = directed.groupBy("director_id").agg(F.count("*").alias("directed"))
-    return salted_join(pairs, output, ["director_id"]).select(
+    regulars = _record_of(credits, ["director_id", "person_id"]).where(F.col("films") >= min_films)
+    pairs = materialize(regulars.select("director_id", "person_id", "films", "mean_rating"))
+    careers = directed.groupBy("director_id").agg(F.count("*").alias("directed"))
+    return salted_join(pairs, careers, ["director_id"]).select(
         "director_id",
         F.col("person_id").alias("actor_id"),
         "films",

@@ -16,7 +16,7 @@ from reelyard.functions.ascii import simplify_latin
 from reelyard.functions.links import id_number, person_id, title_id
 from reelyard.functions.measures import like_count
 from reelyard.functions.text import strip, to_integer
-from reelyard.operators.frames import materialize, named, union_all
+from reelyard.operators.frames import materialize, named, present, union_all
 from reelyard.operators.skew import HotKeys
 
 ROLES = ["director", "actor_1", "actor_2", "actor_3"]
@@ -42,7 +42,7 @@ def resolve_credits(sources: Mapping[str, DataFrame], records: DataFrame) -> Dat
     crawled, asked = credits.where("source is null"), credits.where("source is not null").drop("site_id")
 
     by_film = (
-        crawled.dropna(subset=["film"])
+        crawled.where(present("film"))
         .groupBy("name_key", "film")
         .agg(F.when(F.min("site_id") == F.max("site_id"), F.min("site_id")).alias("film_person"))
     )
@@ -68,7 +68,7 @@ def _crawled_credits(records: DataFrame) -> DataFrame:
     people = F.concat(whole_cast().cast(entries), F.array("director_info").cast(entries))
     credits = records.select("movie_imdb_link", F.inline(people))
     known = credits.withColumns({"site_id": person_id("link"), "likes": like_count(F.col("likes"))})
-    return known.dropna(subset=["site_id"]).drop("link")
+    return known.where(present("site_id")).drop("link")
 
 
 def _comparable(credits: DataFrame) -> DataFrame:

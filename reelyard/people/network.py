@@ -1,12 +1,14 @@
-"""The network of people who share films. It is kept as (person, film) rows; no cast is expanded into pairs."""
+"""The network of people who share films. It is kept as (person, film) rows and never as a list of neighbours."""
+
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.components import connected_components
-from reelyard.operators.frames import materialize, materialize_measured, named
+from reelyard.operators.frames import materialize, materialize_measured, named, union_all
 from reelyard.operators.linear import solve
-from reelyard.operators.overlap import overlapping_pairs
+from reelyard.operators.overlap import find_hubs, hub_mask, overlapping_masks, overlapping_pairs
 from reelyard.operators.skew import salted_join
 
 DAMPING = 0.85
@@ -24,22 +26,17 @@ def centrality(films: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Each person's number of `neighbours` and PageRank `score`, scaled to average 1.
 
     In an undirected graph, score / neighbours solves a symmetric linear system, which takes far fewer steps
-    than power iteration. A film couples all its people. Two people who share several films would be coupled
-    several times, so each such pair is one more group, of negative strength, that takes the surplus back.
+    than power iteration. In it, a film is a group that couples all its people once.
     """
     memberships = _memberships(films)
     by_film = memberships.select(
-        *named(node=F.col("person_id"), group=F.col("film_id"), times=F.lit(1), others=F.col("people") - 1)
-    )
-    repeats = overlapping_pairs(memberships.select("person_id", "film_id").toDF("set", "member"), min_shared=2)
-    by_pair = repeats.select(
-        F.explode(F.array("left", "right")).alias("node"),
-        *named(group=F.concat("left", "right"), times=1 - F.col("shared"), others=F.lit(1)),
+        *named(node=F.col("person_id"), group=F.col("film_id"), times=F.lit(1), size=F.col("people"))
     )
-    links = materialize(by_film.union(by_pair).withColumns({"weight": F.lit(1), "strength": damping * F.col("times")}))
+    groups = union_all(by_film, *_surplus_groups(memberships.select("person_id", "film_id").toDF("set", "member")))
+    links = materialize(groups.withColumns({"weight": F.lit(1), "strength": damping * F.col("times")}))
 
     neighbours = F.col("neighbours")
-    degrees = links.groupBy("node").agg(F.sum(F.col("times") * F.col("others")).alias("neighbours"))
+    degrees = links.groupBy("node").agg(F.sum(F.col("times") * (F.col("size") - 1)).alias("neighbours"))
     equations = degrees.withColumns({"diagonal": F.greatest(neighbours, F.lit(1)), "target": F.lit(1)})
     people, measured = materialize_measured(equations, alone=F.avg((neighbours == 0).cast("int")))
 
@@ -50,6 +47,38 @@ def centrality(films: DataFrame, damping: float = DAMPING) -> DataFrame:
     return solved.select(F.col("node").alias("person_id"), neighbours, score.alias("score"))
 
 
+def _surplus_groups(filmographies: DataFrame) -> Iterator[DataFrame]:
+    """(node, group, times, size) for groups of negative `times`, so that sharing several films couples only once."""
+    huge_films = find_hubs(filmographies)
+    surplus = F.col("shared") - F.greatest("shared_hubs", F.lit(1))
+    yield overlapping_pairs(filmographies, 2, huge_films).select(
+        F.explode(F.array("left", "right")).alias("node"),
+        *named(group=F.concat("left", "right"), times=-surplus, size=F.lit(2)),
+    )
+    if len(huge_films) > 1:
+        masks = filmographies.groupBy(F.col("set").alias("node")).agg(hub_mask(huge_films))
+        yield _surplus_of_huge_films(materialize(masks.where(F.bit_count("mask") > 1)))
+
+
+def _surplus_of_huge_films(people: DataFrame) -> DataFrame:
+    """The surplus among people who share several huge films, taken back for whole crowds rather than pair by pair.
+
+    A crowd is everybody with one mask. Two crowds are corrected together as one group. That also touches the
+    pairs inside each of them, which the crowd's own group makes up for.
+    """
+    crowds = people.groupBy("mask").agg(F.count("*").alias("size"))
+    related = overlapping_masks(crowds, 2).join(crowds.toDF("left", "left_size"), "left")
+    joint = related.join(crowds.toDF("right", "right_size"), "right").select(
+        F.col("left").alias("mask"),
+        F.concat_ws("+", F.least("left", "right"), F.greatest("left", "right")).alias("group"),
+        *named(times=1 - F.col("shared"), size=F.col("left_size") + F.col("right_size")),
+    )
+    touched = joint.groupBy("mask").agg(F.sum("times").alias("touched"))
+    times = 1 - F.bit_count("mask") - F.coalesce("touched", F.lit(0))
+    own = crowds.join(touched, "mask", "left").withColumns({"group": F.col("mask").cast("string"), "times": times})
+    return salted_join(people, union_all(joint, own), ["mask"]).select("node", "group", "times", "size")
+
+
 def scenes(films: DataFrame) -> DataFrame:
     """Each person's group of people connected through shared films, named after its least person_id."""
     memberships = _memberships(films)

@@ -21,7 +21,7 @@ def extract_title_records(spark: SparkSession, inputs: Inputs, target: str | Non
     """Write one nested JSON record per stored page, with the likes from the stored widgets, and show them as text."""
     stored = Warehouse(spark, target).page_records
     pages, widgets = read_inputs(spark, inputs, "title_pages", "like_widgets")
-    stored.overwrite(likes.attach_likes(extract_records(pages), likes.like_history(widgets)))
+    stored.overwrite(likes.attach_likes(extract_records(pages), likes.current_likes(widgets)))
     return likes.records_as_text(stored.read(bookkeeping=True))
 
 
@@ -40,7 +40,7 @@ def pages_to_metadata(spark: SparkSession, inputs: Inputs, target: str | None =
     """Go from stored pages to the metadata table in one job. The latest good fetch of a title wins."""
     warehouse = Warehouse(spark, target)
     pages, widgets, rates = read_inputs(spark, inputs, "title_pages", "like_widgets", "currency_rates")
-    metadata, rejects = metadata_from_pages(pages, likes.like_history(widgets), ExchangeRates(rates))
+    metadata, rejects = metadata_from_pages(pages, likes.current_likes(widgets), ExchangeRates(rates))
     warehouse.rejected_pages.overwrite(rejects)
     warehouse.metadata.overwrite(metadata)
     return warehouse.metadata.read(bookkeeping=True).select(*METADATA.names, F.col("source_id").alias("page_id"))
@@ -68,7 +68,7 @@ def parse_crawl_feed(spark: SparkSession, inputs: Inputs, target: str | None = N
 def refresh_cast_likes(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Write the crawl records with current like counts in their casts, and show how totals and leads change."""
     records, widgets = read_inputs(spark, inputs, "crawl_records", "like_widgets")
-    refreshed = materialize(likes.refresh_casts(records, likes.like_history(widgets)))
+    refreshed = materialize(likes.refresh_casts(records, likes.current_likes(widgets)))
     Warehouse(spark, target).refreshed_records.overwrite(refreshed)
     return likes.refresh_effects(refreshed)
 

@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelyard.functions.lists import constant_list
 from reelyard.metadata.matching import label_movies
 from reelyard.models.evaluation import accuracy_table, run_contest
 from reelyard.models.features import complete_rows, with_split
 from reelyard.models.reading import read_scorable, read_split
-from reelyard.models.trees import StarModel, TrainingSet
+from reelyard.models.trees import TrainingSet, load_forest, save_forest
 from reelyard.operators.frames import named
 from reelyard.plans.metadata import load_metadata, load_upcoming
 from reelyard.plans.ratings import load_rated_movies
@@ -60,9 +61,10 @@ def score_with_saved_forest(spark: SparkSession, inputs: Inputs, target: str | N
 
 def star_probabilities(spark: SparkSession, inputs: Inputs, target: str) -> DataFrame:
     """Give each upcoming movie a probability per star rating from the saved forest. No training data is read."""
-    forest = StarModel.load(Warehouse(spark, target).forest)
+    forest = load_forest(Warehouse(spark, target).forest)
     scored = forest.predict(read_scorable(spark, inputs))
-    classes = F.arrays_zip(*named(rating=F.lit(forest.classes).cast("array<int>"), probability=F.col("probabilities")))
+    ratings = constant_list(forest.encoding.classes, "int")
+    classes = F.arrays_zip(*named(rating=ratings, probability=F.col("probabilities")))
     per_class = scored.select("movie_title", "prediction", F.inline(classes))
     return per_class.withColumn("chosen", F.col("rating") == F.col("prediction")).drop("prediction")
 
@@ -81,7 +83,7 @@ def store_predictions(warehouse: Warehouse) -> None:
     run_together(
         warehouse.spark,
         [
-            partial(contest.forest.save, warehouse.forest),
+            partial(save_forest, contest.forest, warehouse.forest),
             partial(warehouse.model_accuracy.overwrite, accuracy_table(contest.outcomes)),
         ],
     )
@@ -101,4 +103,4 @@ def preview(predictions: DataFrame) -> DataFrame:
 
 def ensure_forest(warehouse: Warehouse, inputs: Inputs) -> None:
     if not warehouse.forest.exists():
-        TrainingSet.of_split(read_split(warehouse.spark, inputs)).fit_forest().save(warehouse.forest)
+        save_forest(TrainingSet.of_split(read_split(warehouse.spark, inputs)).fit_forest(), warehouse.forest)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelyard.functions.dates import utc_date, utc_month
 from reelyard.functions.lists import split_tags
 from reelyard.functions.text import captured, strip
-from reelyard.operators.frames import named
+from reelyard.operators.frames import named, present
 from reelyard.operators.keyed import top_per_key
 from reelyard.ratings.stars import mean_rating, rating_totals, star_class, summed_totals, votes
 
@@ -88,7 +88,7 @@ def best_per_genre(movies: DataFrame, ratings: DataFrame, count: int = 10, min_r
 
 def monthly_history(ratings: DataFrame) -> DataFrame:
     """Each movie's stars at the end of every month in which it was rated. The window sees one row per month."""
-    months = rating_totals(ratings.dropna(subset=["rated_at"]), utc_month("rated_at").alias("month_start"))
+    months = rating_totals(ratings.where(present("rated_at")), utc_month("rated_at").alias("month_start"))
     so_far = Window.partitionBy("movieid").orderBy("month_start")
     total_count = F.sum("rating_count").over(so_far)
     history = months.select(
@@ -102,6 +102,6 @@ def monthly_history(ratings: DataFrame) -> DataFrame:
 
 def daily_genre_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """(genre, rating_date, rating_count, rating_sum) by UTC date. A rating counts under each genre of its movie."""
-    days = rating_totals(ratings.dropna(subset=["rated_at"]), utc_date("rated_at").alias("rating_date"))
+    days = rating_totals(ratings.where(present("rated_at")), utc_date("rated_at").alias("rating_date"))
     by_genre = days.join(movies, "movieid").withColumn("genre", F.explode(split_tags("genres")))
     return by_genre.groupBy("genre", "rating_date").agg(*summed_totals())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelyard.operators.frames import both_ways, materialize, named, union_all
 from reelyard.operators.keyed import top_per_key
-from reelyard.operators.overlap import MAX_HUBS, find_hubs, hub_bit, overlapping_pairs
+from reelyard.operators.overlap import find_hubs, hub_mask, overlapping_masks, overlapping_pairs
 from reelyard.operators.skew import HotKeys, salted_join
 from reelyard.ratings.stars import votes
 
@@ -21,9 +21,9 @@ def most_similar(ratings: DataFrame, count: int = 10, min_shared: int = 3) -> Da
     """
     audiences = materialize(votes(ratings).select("movieid", "userid").distinct().toDF("set", "member"))
     hubs = find_hubs(audiences)
-    movies = audiences.groupBy("set").agg(*named(size=F.count("*"), mask=F.bit_or(hub_bit(F.col("member"), hubs))))
+    movies = audiences.groupBy("set").agg(F.count("*").alias("size"), hub_mask(hubs))
 
-    pairs = both_ways(overlapping_pairs(audiences, min_shared, hubs), "left", "right")
+    pairs = both_ways(overlapping_pairs(audiences, min_shared, hubs).drop("shared_hubs"), "left", "right")
     if len(hubs) >= min_shared:
         proposed = union_all(pairs, _partners_through_hubs(movies, count, min_shared))
         pairs = proposed.groupBy("left", "right").agg(F.max("shared").alias("shared"))
@@ -46,13 +46,8 @@ def _partners_through_hubs(movies: DataFrame, count: int, min_shared: int) -> Da
     """
     smallest, enough = [F.asc("size"), F.asc("set")], count + 1
     in_hubs = materialize(movies.where(F.bit_count("mask") >= min_shared))
-    masks = in_hubs.select("mask").distinct()
-
-    places = F.filter(F.lit(list(range(MAX_HUBS))), lambda place: F.getbit("mask", place) == 1)
-    hubs_of_masks = materialize(masks.select("mask", F.explode(places)).toDF("set", "member"))
-    different = overlapping_pairs(hubs_of_masks, min_shared)
-    same = masks.select(*named(left=F.col("mask"), right=F.col("mask"), shared=F.bit_count("mask")))
-    related = union_all(both_ways(different, "left", "right"), same)
+    same = in_hubs.select(*named(left=F.col("mask"), right=F.col("mask"), shared=F.bit_count("mask"))).distinct()
+    related = union_all(overlapping_masks(in_hubs, min_shared), same)
 
     offers = related.join(top_per_key(in_hubs, ["mask"], smallest, enough).withColumnRenamed("mask", "right"), "right")
     best = top_per_key(offers, ["left", "shared"], smallest, enough).select("left", "set", "shared")

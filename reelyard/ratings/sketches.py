@@ -5,24 +5,19 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.dates import utc_date
 from reelyard.functions.lists import split_tags
-from reelyard.operators.frames import named
+from reelyard.functions.sketches import distinct_sketch, merge_group
+from reelyard.operators.frames import named, present
 from reelyard.ratings.stars import votes
 
-# 2^14 registers give a standard error of 0.8%.
-REGISTER_BITS = 14
-
-# Tasks' sketches are merged in this many groups first, so that no task merges those of a whole large scan.
-MERGE_GROUPS = 512
-
 
 def raters_by_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The estimated number of different users who rated each genre, per UTC year and under the period 'all'.
 
     Users are sketched once per movie and year. Genres and periods are unions of those sketches.
     """
-    dated = votes(ratings).dropna(subset=["rated_at"])
+    dated = votes(ratings).where(present("rated_at"))
     per_movie = dated.groupBy("movieid", F.year(utc_date("rated_at")).cast("string").alias("year")).agg(
-        *named(rating_count=F.count("*"), users=F.hll_sketch_agg("userid", REGISTER_BITS))
+        *named(rating_count=F.count("*"), users=distinct_sketch("userid"))
     )
     merged = named(rating_count=F.sum("rating_count"), users=F.hll_union_agg("users"))
     by_genre = per_movie.join(movies, "movieid").withColumn("genre", F.explode(split_tags("genres")))
@@ -38,7 +33,7 @@ def most_rated(ratings: DataFrame, share: float = 0.002) -> DataFrame:
     One pass with a frequent-items sketch, whose counts are off by less than share / 4 of all ratings.
     """
     tracked, reported = round(20 / share), round(2 / share)
-    groups = votes(ratings).withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group")
+    groups = votes(ratings).select("movieid", merge_group()).groupBy("merge_group")
     sketches = groups.agg(*named(rows=F.count("*"), sketch=F.expr(f"approx_top_k_accumulate(movieid, {tracked})")))
     # Spark can't combine zero sketches, which an aggregate without a key would ask of every empty partition.
     merged = sketches.groupBy(F.col("rows") > 0).agg(

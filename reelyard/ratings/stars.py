@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.links import SITE_ROOT, catalog_imdbid, title_url
-from reelyard.operators.frames import named
+from reelyard.operators.frames import named, present
 
 LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
 STAR_CLASSES = range(6)
@@ -78,4 +78,4 @@ def rating_changes(totals: DataFrame, movies: DataFrame, links: DataFrame) -> Da
 
 def url_list(movies: DataFrame, site_root: str = SITE_ROOT) -> DataFrame:
     """The crawler's start list: the page address of every row with an `imdbid`, in a field of that name."""
-    return movies.dropna(subset=["imdbid"]).select(title_url(F.col("imdbid"), site_root).alias("imdbid"))
+    return movies.where(present("imdbid")).select(title_url(F.col("imdbid"), site_root).alias("imdbid"))

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelyard.schemas import INPUTS
 from reelyard.sources.csv_files import conform, read_csv, read_rates
@@ -72,7 +71,8 @@ def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
         case "crawl_feed":
             return number_rows(spark.read.text(path), "line_no").toDF(*schema.names)
         case "crawl_records":
-            records = number_rows(read_json(spark, path, schema), "position")
-            return records.withColumn("record_id", F.coalesce("record_id", "position")).drop("position")
+            records = read_json(spark, path, schema)
+            has_ids = any(record.record_id is not None for record in records.select("record_id").take(1))
+            return records if has_ids else number_rows(records.drop("record_id"), "record_id")
         case _:
             return read_json(spark, path, schema)

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -29,11 +30,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Create one small file. It fails rather than replace an existing one."""
     files, location = _resolve(spark, path)
-    stream = files.create(location, False)
-    try:
+    with closing(files.create(location, False)) as stream:
         stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    files, location = _resolve(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -10,14 +10,13 @@ import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelyard.operators.frames import literal_table
+from reelyard.operators.frames import literal_table, present, union_all
 from reelyard.operators.keyed import latest_per_key
 from reelyard.schemas import struct
 from reelyard.sources import csv_files, paths
@@ -122,7 +121,7 @@ class Table(VersionedFolder):
         """The content now, or as it was before the given version."""
         rows = self._stored_rows(before)
         if self.deleted_without:
-            rows = rows.dropna(subset=[self.deleted_without])
+            rows = rows.where(present(self.deleted_without))
         return rows.select(*(self.stored_schema if bookkeeping else self.schema).names)
 
     def read_version(self, version: Version) -> DataFrame:
@@ -155,8 +154,13 @@ class Table(VersionedFolder):
             return literal_table(self.spark, [], self.stored_schema)
         if len(versions) == 1:
             return self.read_version(versions[0])
-        parts = [self.read_version(version).withColumn("_version", F.lit(version.number)) for version in versions]
-        return self._one_per_key(reduce(DataFrame.union, parts), "_version")
+        base, *later = (self.read_version(each).withColumn("_version", F.lit(each.number)) for each in versions)
+        changes = union_all(*later)
+        if not self.key:
+            return base.union(changes)
+        # While the changes are small enough for Spark to broadcast, the untouched rows are not shuffled.
+        untouched, contested = (base.join(changes, list(self.key), how) for how in ("left_anti", "left_semi"))
+        return union_all(untouched, self._one_per_key(union_all(contested, changes), "_version"))
 
     def _write(self, rows: DataFrame, version: Version) -> Version:
         typed = rows.select(*self.stored_schema.names).to(self.stored_schema)
@@ -168,7 +172,7 @@ class Table(VersionedFolder):
     def _one_per_key(self, rows: DataFrame, *tie_break: str) -> DataFrame:
         if not self.key:
             return rows
-        keyed = rows.dropna(subset=list(self.key))
+        keyed = rows.where(present(*self.key))
         if self.additive:
             amounts = [name for name in self.stored_schema.names if name not in self.key]
             return keyed.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in amounts))

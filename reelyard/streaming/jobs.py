@@ -8,13 +8,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.crawl.likes import like_history, readings
+from reelyard.crawl.likes import current_likes, like_history, readings
 from reelyard.crawl.normalize import ExchangeRates
 from reelyard.crawl.pages import fetched
 from reelyard.functions.links import entity_id, title_id
 from reelyard.metadata.cleaning import UPCOMING_DEFAULTS, clean
 from reelyard.models.features import complete_rows
-from reelyard.models.trees import StarModel
+from reelyard.models.trees import load_forest
 from reelyard.operators.frames import materialize, named, union_all
 from reelyard.plans.crawl import metadata_from_pages
 from reelyard.plans.metadata import delivered_records, ensure_metadata, merge_deliveries, untitled_lines
@@ -62,7 +62,7 @@ def stream_pages_to_metadata(
 ) -> DataFrame:
     """Extract, normalise and upsert pages while the crawl is still delivering them."""
     warehouse = Warehouse(spark, target)
-    known_likes = materialize(like_history(read_input(spark, inputs, "like_widgets")).select("entity_id", "likes_text"))
+    known_likes = materialize(current_likes(read_input(spark, inputs, "like_widgets")))
     rates = ExchangeRates(read_input(spark, inputs, "currency_rates"))
 
     def upsert(pages: DataFrame, _: int) -> None:
@@ -134,7 +134,7 @@ def stream_score_upcoming(
     """
     warehouse = Warehouse(spark, target)
     ensure_forest(warehouse, inputs)
-    forest = StarModel.load(warehouse.forest)
+    forest = load_forest(warehouse.forest)
 
     def score(lines: DataFrame, _: int) -> None:
         movies = clean(lines, UPCOMING_DEFAULTS)

@@ -15,6 +15,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

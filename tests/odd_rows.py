@@ -166,7 +166,9 @@ def _feed(records):
     broken += ["{'movie_title': 'x'}", "\xa0{}", '{"a": 1,}']
     mistyped = ['{"genres": "Drama"}', '{"cast_info": {}}', '{"director_info": []}', '{"genres": "[]"}']
     mistyped += [f'{{"num_voted_users": {value}}}' for value in ('"12"', "1.5", "12.0", "true", "[]")]
-    unusual = [" {} ,", '{"trace": {"movie_title": "x"}, "genres": null}', '{"genres": [1, null], "cast_info": [null]}']
+    unusual = [
+        " {} ,", '{"trace": {"movie_title": "x"}, "genres": null}', '{"genres": [1, null], "cast_info": [null, "a"]}'
+    ]
     return skipped + good + broken + mistyped + unusual
 
 

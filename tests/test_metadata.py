@@ -110,7 +110,7 @@ def test_vocabulary_size_estimates(spark, inputs):
     for feature in CATEGORY_FEATURES:
         cells = list(filter(None, ((line[feature] or "").strip() for line in lines)))
         expected.append((feature, len(cells), pytest.approx(len(set(cells)), rel=0.05, abs=1)))
-    assert queries.approx_vocabulary_sizes(spark, inputs).collect() == expected
+    assert sorted(queries.approx_vocabulary_sizes(spark, inputs).collect()) == sorted(expected)
 
 
 def assert_percentiles(found, values):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelyard.people import queries
 from reelyard.people.identity import ROLES
+from reelyard.people.network import centrality
 from tests.helpers import assert_same_rows, stored_rows, write_inputs
 from tests.plain import find_id, like_value
 
@@ -39,6 +40,18 @@ def test_centrality_is_the_fixed_point_of_pagerank(spark, inputs):
     assert_same_rows(queries.cast_centrality(spark, inputs), expected, tolerance=1e-7)
 
 
+def test_two_huge_films_with_one_cast_are_not_expanded_into_pairs(spark):
+    """The 30,000 people are 450 million pairs of neighbours, each pair sharing both films."""
+    cast = F.transform(
+        F.sequence(F.lit(1), F.lit(30_000)), lambda n: F.struct(F.concat(F.lit("nm"), n).alias("person_id"))
+    )
+    films = spark.range(2).select(F.concat(F.lit("tt"), "id"), F.lit("nm1"), cast).toDF(
+        "film_id", "director_id", "actors"
+    )
+    scores = centrality(films).groupBy("neighbours", F.round("score", 7)).count()
+    assert scores.collect() == [(29_999, 1.0, 30_000)]
+
+
 def test_collaboration_groups(spark, inputs):
     groups = []
     for crew in crews(inputs):
