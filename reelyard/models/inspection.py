@@ -104,14 +104,16 @@ def explain(model: StarModel, movies: DataFrame) -> DataFrame:
         return literal_table(spark, [], EXPLANATION)
 
     trees = _read_trees(spark, model)
-    base = sum(_mean_stars(tree[ROOT], classes) for tree in trees) / len(trees)
+    # With very few rows a tree may have drawn none, and then has no say.
+    voters = sum(any(tree[ROOT].impurityStats) for tree in trees) or 1
+    base = sum(_mean_stars(tree[ROOT], classes) for tree in trees) / voters
     moves = [list(_moves_to_leaves(tree, tree[ROOT], classes, [0.0] * len(FEATURES))) for tree in trees]
     by_tree_and_leaf = constant_list(moves, "array<array<double>>")
     reached = vector_to_array("leaves").cast("array<int>")
     summed = F.aggregate(
         F.zip_with(by_tree_and_leaf, reached, lambda leaves, leaf: F.get(leaves, leaf)),
         F.lit([0.0] * len(FEATURES)),
-        lambda totals, path: F.zip_with(totals, path, lambda total, move: total + move / len(trees)),
+        lambda totals, path: F.zip_with(totals, path, lambda total, move: total + move / voters),
     )
 
     scored = model.apply(movies).withColumn("contribution", summed)

@@ -117,7 +117,9 @@ class TrainingSet:
         commonest = _commonest_values(rows, [*CATEGORY_FEATURES, "rating"])
         self.class_rows = {int(rating): count for rating, count in commonest.pop("rating").items()}
         self.size = sum(self.class_rows.values())
-        self.encoding = Encoding({name: list(values) for name, values in commonest.items()}, sorted(self.class_rows))
+        # A value seen once teaches nothing, and Spark ML refuses a feature with more categories than there are rows.
+        repeated = {name: [value for value in counts if counts[value] > 1] for name, counts in commonest.items()}
+        self.encoding = Encoding(repeated, sorted(self.class_rows))
         self._examples = self._lay_out(rows) if self.size else None
 
     @classmethod
@@ -147,7 +149,8 @@ class TrainingSet:
             labelCol="mean_rating",
             maxDepth=MAX_DEPTH,
             numTrees=REGRESSION_TREES,
-            featureSubsetStrategy="0.7",
+            featureSubsetStrategy="0.5",
+            bootstrap=False,
             maxBins=MAX_BINS,
             seed=SEED,
         )

@@ -26,9 +26,21 @@ from reelyard.schemas import TEXTS, struct
 # The HTML elements that never have content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_SKIPPED = r"!--.*?(?:-->|\Z)|script\b.*?(?:</script\s*>|\Z)|style\b.*?(?:</style\s*>|\Z)|(?:[!?]|/(?![a-z]))[^>]*>?"
-_TOKEN = re.compile(rf"""<(?:{_SKIPPED}|(/?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+>?))""", re.I | re.S | re.A)
+# Splits a page at its markup. Only ordinary tags are captured; not comments, scripts, styles and declarations.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | script\b.*?(?:</script\s*>|\Z)
+           | style\b.*?(?:</style\s*>|\Z)
+           | (?:[!?]|/(?![a-z]))[^>]*>?
+           | (/?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+>?) )""",
+    re.IGNORECASE | re.DOTALL | re.ASCII | re.VERBOSE,
+)
+# Inside a tag: a name with its double-quoted, single-quoted or bare value, or else the closing '/>'.
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?|(/>\Z)""")
+# No character has so long a number, and Python raises an error on converting one.
+_ENDLESS_ENTITY = re.compile(r"&#[0-9]{600,};?")
+
+# In a selector: combinator, tag and conditions of one step, and then one condition: an id, or name, test and value.
 _STEP = re.compile(r"\s*(>?)\s*(?=[\w*#\[])([\w-]*|\*)((?:#[\w-]+|\[[\w-]+(?:[*^$]?=[^\]]*)?\])*)(?=[\s>]|\Z)")
 _CONDITION = re.compile(r"""#([\w-]+)|\[([\w-]+)(?:([*^$]?=)["']?(.*?)["']?)?\]""")
 _COMPARISONS = {"=": str.__eq__, "*=": str.__contains__, "^=": str.startswith, "$=": str.endswith, "": str.startswith}
@@ -118,13 +130,14 @@ class _Page:
     """A page as a sequence of tags, each followed by its text. An element is the position of its start tag.
 
     `owners[n]` is the element that holds text n, so the parent of element e is `owners[e - 1]`. The texts inside
-    e are those from e up to `ends[e]`. Position 0 is the page itself.
+    e are those from e up to `ends[e]`. Position 0 is the page itself. `passing` lists each step's elements.
     """
 
     def __init__(self, html: str, read_tag: Callable[[str | None], _Tag]):
-        pieces = _TOKEN.split(html)
+        pieces = _MARKUP.split(_ENDLESS_ENTITY.sub("\ufffd", html))
         self.tags = [_Tag("start"), *map(read_tag, pieces[1::2])]
-        self.texts, self.owners, self.ends, self.passing = texts, owners, ends, passing = pieces[::2], [], {}, {}
+        texts, owners, ends, passing = pieces[::2], [], {}, {}
+        self.texts, self.owners, self.ends, self.passing = texts, owners, ends, passing
 
         open_names, current, last_boundary = [], 0, 0
         for position, (role, name, _, passed) in enumerate(self.tags):

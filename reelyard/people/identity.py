@@ -84,7 +84,11 @@ def _comparable(credits: DataFrame) -> DataFrame:
 
 
 def _people_by_level(credits: DataFrame) -> DataFrame:
-    """(name_key, level, person, person_name) for every level at which a name occurs."""
+    """(name_key, level, person, person_name) for every level at which a name occurs.
+
+    Nearby levels form a band, which is one person unless the crawl knows better. A level takes the site id seen
+    at it, else one seen in its band, else, if the name has no second band, any seen with the name.
+    """
     seen = credits.groupBy("name_key", "level", "site_id", "name").agg(F.count("*").alias("credits"))
     levels = seen.groupBy("name_key", "level").agg(
         *named(site_id=_commonest("site_id"), name=_commonest("name"), credits=F.sum("credits"))
@@ -100,11 +104,8 @@ def _people_by_level(credits: DataFrame) -> DataFrame:
     counted = F.when(level != NO_LEVEL, F.col("band"))
     one_band = F.min(counted).over(whole_name).eqNullSafe(F.max(counted).over(whole_name))
     local_id = F.concat(F.lit("local-"), F.substring(F.md5(F.concat_ws(":", "name_key", "band")), 1, 20))
-    person = F.coalesce(
-        "site_id", _commonest("site_id").over(whole_band), F.when(
-            one_band, _commonest("site_id").over(whole_name)
-        ), local_id
-    )
+    id_of_name = F.when(one_band, _commonest("site_id").over(whole_name))
+    person = F.coalesce("site_id", _commonest("site_id").over(whole_band), id_of_name, local_id)
     people = banded.select(
         "name_key",
         level,

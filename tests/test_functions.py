@@ -102,6 +102,5 @@ def test_top_cast_keeps_list_order_on_ties(spark):
         {"actor_name": name, "actor_facebook_likes": likes} for name, likes in zip("ABCD", ["900", "2K", "8.5K", "900"])
     ]
     top = with_top_cast(spark.createDataFrame(arrow_table("crawl_records", [{"cast_info": cast}]))).first()
-    assert (
-        top.cast_total_facebook_likes, top.actor_1_name, top.actor_2_name, top.actor_3_name
-    ) == (3800, "B", "A", "D")
+    assert top.cast_total_facebook_likes == 3800
+    assert (top.actor_1_name, top.actor_2_name, top.actor_3_name) == ("B", "A", "D")

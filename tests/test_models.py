@@ -15,7 +15,7 @@ from reelyard.models.reading import read_split
 from reelyard.models.trees import TrainingSet
 from reelyard.plans import scoring
 from reelyard.schemas import CATEGORY_FEATURES, FEATURES
-from tests.helpers import assert_same_rows, picked, rows_of, run_sql
+from tests.helpers import assert_same_rows, picked, rows_of, run_sql, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -53,9 +53,8 @@ def test_trees_clearly_beat_guessing(predictions, large_inputs, model):
     assert_same_rows(picked(predictions[model], *columns), picked(run_sql(sql.TREE_FEATURES, large_inputs), *columns))
     guess = commonest(sides(predictions[model])[0])
     for rows in sides(predictions[model]):
-        assert fmean(
-            row["prediction"] == row["rating"] for row in rows
-        ) > fmean(row["rating"] == guess for row in rows) + 0.15
+        baseline = fmean(row["rating"] == guess for row in rows)
+        assert fmean(row["prediction"] == row["rating"] for row in rows) > baseline + 0.15
 
 
 def test_comparison_and_confusion_describe_the_same_predictions(spark, large_inputs, predictions):
@@ -88,13 +87,12 @@ def test_following_the_rules_gives_the_trees_predictions(spark, large_inputs, pr
     reached, followed = defaultdict(Counter), []
     for row in run_sql(sql.TREE_FEATURES, large_inputs):
         node = nodes[1]
-        reached[1][row["rating"]] += 1
+        reached[1][row["rating"]] += not row["holdout"]
         while node.feature:
             value = row[node.feature]
             left = value <= node.threshold if node.left_codes is None else str(value) in node.left_codes.split(",")
             node = nodes[2 * node.node_id + (not left)]
             reached[node.node_id][row["rating"]] += not row["holdout"]
-        reached[1][row["rating"]] -= row["holdout"]
         followed.append(row | {"prediction": node.prediction})
 
     assert_same_rows(picked(followed, *predictions["decision_tree"][0]), predictions["decision_tree"])
@@ -105,9 +103,8 @@ def test_following_the_rules_gives_the_trees_predictions(spark, large_inputs, pr
 
 
 def test_confident_predictions_are_right_more_often(spark, large_inputs, predictions):
-    bands, held = sorted(
-        queries.forest_calibration(spark, large_inputs).collect()
-    ), sides(predictions["random_forest"])[1]
+    bands = sorted(queries.forest_calibration(spark, large_inputs).collect())
+    _, held = sides(predictions["random_forest"])
     right = sum(row["prediction"] == row["rating"] for row in held)
     assert sum(band.row_count for band in bands) == len(held)
     assert sum(band.row_count * band.accuracy for band in bands) == pytest.approx(right)
@@ -147,11 +144,31 @@ def test_models_predict_only_ratings_they_were_shown(spark, odd_inputs, classes)
     assert {row.prediction for row in evaluation.run_contest(split).outcomes.collect()} == classes
 
 
+@pytest.mark.parametrize("size", [1, 3])
+def test_a_few_movies_that_share_no_category_are_enough_to_train(spark, tmp_path, size):
+    films = range(1, size + 1)
+    cells = [
+        dict.fromkeys([*FEATURES, "movie_title"], str(n)) | {"line_no": n, "movie_imdb_link": f"/tt{n}/x"}
+        for n in films
+    ]
+    inputs = write_inputs(
+        tmp_path,
+        movies=[(n,) for n in films],
+        links=[(n, str(n)) for n in films],
+        ratings=[(1, n, 4.0) for n in films],
+        movie_metadata=cells,
+        upcoming_movies=cells[:1],
+    )
+    assert scoring.score_with_saved_forest(spark, inputs).collect() == [("1", 4, 1.0, True)]
+    assert queries.decision_tree_nodes(spark, inputs).select("node_id", "prediction").collect() == [(1, 4)]
+    assert {row.expected_rating for row in queries.explain_predictions(spark, inputs).collect()} == {4.0}
+    assert {row.prediction for row in queries.mean_rating_regression(spark, inputs).collect()} == {4.0}
+
+
 def test_bayes_ties_go_to_the_lowest_class(spark):
     twins = spark.range(2).select((4 - F.col("id")).cast("int").alias("rating"), F.lit(False).alias("holdout"))
-    assert [
-        row.prediction for row in multinomial_predictions(twins.withColumns(dict.fromkeys(CODES, F.lit(3)))).collect()
-    ] == [3, 3]
+    predicted = multinomial_predictions(twins.withColumns(dict.fromkeys(CODES, F.lit(3))))
+    assert [row.prediction for row in predicted.collect()] == [3, 3]
 
 
 def test_cross_validation(spark, sample_inputs):
@@ -212,6 +229,5 @@ def test_contributions_add_up_to_the_forests_expected_rating(spark, sample_input
     assert all(weight["budget"] > weight[feature] for feature in CATEGORY_FEATURES[:3])
     for row in explanations:
         assert row.rating == stored_stars[row.movie_title]
-        assert [
-            row.base_rating + moved[row.movie_title], row.expected_rating
-        ] == pytest.approx([expected[row.movie_title]] * 2)
+        assert row.base_rating + moved[row.movie_title] == pytest.approx(row.expected_rating)
+        assert row.expected_rating == pytest.approx(expected[row.movie_title])

@@ -1,5 +1,7 @@
 """The queries on stored pages and widgets agree with a plain tree walk."""
 
+import random
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -18,6 +20,7 @@ from reelyard.schemas import CRAWL_RECORD
 from reelyard.sources.warehouse import Warehouse
 from tests import plain
 from tests.helpers import assert_same_rows, picked, rows_of, run_sql, stored_rows
+from tests.odd_rows import odd_tables
 from tests.plain import find_id, tag
 
 
@@ -224,6 +227,28 @@ def test_resumed_crawl_lists_only_missing_pages(spark, inputs, tmp_path):
     )
 
 
+def test_tag_soup_gives_the_records_of_a_plain_tree_walk(spark):
+    """Made-up pages whose tags are dropped, repeated and moved at random."""
+    rng = random.Random(6)
+    whole = [page for *_, page in odd_tables()["title_pages"] if page]
+    soups = []
+    for _ in range(400):
+        pieces = re.findall(r"""<script>.*?</script>|<!--.*?-->|<(?:"[^"]*"|[^>])*>|[^<]+""", rng.choice(whole))
+        for _ in range(15):
+            pieces[rng.randrange(len(pieces))] = rng.choice(["", rng.choice(pieces)])
+        soups.append("".join(pieces))
+    rows = [(str(number), soup) for number, soup in enumerate(soups)]
+    extracted = pages.extract_fields(literal_table(spark, rows, "movie_imdb_link string, html string"))
+    assert_same_rows(extracted, [plain.page_record(link, soup, {}) for link, soup in rows])
+
+
+def test_no_noise_fails_the_extraction(spark):
+    rng = random.Random(7)
+    fragments = [*"<<>>/=\"' \n!?-&#;\x00\xa0a1", "<a ", "</", "<h4>Budget:", "<!--", "<script", "&#x"]
+    noise = [("".join(rng.choices(fragments, k=40)),) for _ in range(5000)]
+    assert len(rows_of(pages.extract_fields(literal_table(spark, noise, "html string")))) == len(noise)
+
+
 def test_a_default_selector_can_be_replaced(spark):
     page = literal_table(spark, [('<span><a href="externalreviews">4 critic</a></span>',)], "html string")
     exact = {"num_user_for_reviews": Selector("span > a[href^=reviews]")}
@@ -243,8 +268,9 @@ def test_a_default_selector_can_be_replaced(spark):
         ("<p>a<![if x]>b</></p>", Selector("p"), ["ab"]),
         ("<b>" * 20_000 + "deep", Selector("b > b"), ["deep"]),
         ("<a " * 20_000, Selector("a"), []),
+        ("<p>&#" + "9" * 5000 + ";&#xD800;", Selector("p"), ["\ufffd\ufffd"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_selecting_from_damaged_markup(spark, html, selector, expected):
     page = literal_table(spark, [(html,), (None,)], "html string")
