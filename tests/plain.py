@@ -13,7 +13,7 @@ SITE = "http://films.example"
 
 
 class Page(HTMLParser):
-    """A lenient document tree, with its elements and its text nodes in document order."""
+    """A lenient document tree without scripts and comments, with its elements and text nodes in document order."""
 
     def __init__(self, html):
         super().__init__()
@@ -23,6 +23,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
+        if tag in ("script", "style"):
+            return
         self.elements.append(self.open[-1].appendChild(self.document.createElement(tag)))
         for name, value in reversed(attrs):
             self.elements[-1].setAttribute(name, value or "")
@@ -36,9 +38,11 @@ class Page(HTMLParser):
 
     def handle_data(self, data):
         parent = self.open[-1]
+        if self.cdata_elem:
+            return
         if self.texts and parent.lastChild is self.texts[-1]:
             self.texts[-1].data += data
-        elif parent.tagName not in ("script", "style"):
+        else:
             self.texts.append(parent.appendChild(self.document.createTextNode(data)))
 
     def text_in(self, *chain):
