@@ -40,7 +40,9 @@ def read_widgets(widgets: DataFrame) -> DataFrame:
 
 def readings(widgets: DataFrame) -> DataFrame:
     """The responses that give a count for a known film or person, each widget once."""
-    return read_widgets(widgets).where(present("entity_id", "likes_text")).distinct()
+    counted = read_widgets(widgets).where(present("entity_id", "likes_text"))
+    # Rows with one id are copies. A stream remembers just the ids; for a table, whole rows hash without a sort.
+    return counted.dropDuplicates(["widget_id"]) if counted.isStreaming else counted.distinct()
 
 
 def like_history(widgets: DataFrame) -> DataFrame:

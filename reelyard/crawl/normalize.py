@@ -9,7 +9,7 @@ from reelyard.functions.lists import first, join_tags, last
 from reelyard.functions.text import strip, to_double, to_integer
 from reelyard.operators.frames import named, present
 from reelyard.operators.keyed import latest_per_key
-from reelyard.operators.skew import lookup_join, row_bytes
+from reelyard.operators.skew import lookup_join, measure_bytes
 from reelyard.schemas import CRAWL_RECORD, METADATA
 
 MONEY_FIELDS = ["budget", "gross"]
@@ -20,7 +20,7 @@ class ExchangeRates:
 
     def __init__(self, currency_rates: DataFrame):
         self._rates = latest_per_key(currency_rates, ["code"], ["line_no"]).select("code", "rate")
-        self._bytes = currency_rates.select(F.sum(row_bytes("code", "rate"))).first()[0] or 0
+        self._bytes = measure_bytes(currency_rates, "code", "rate")
 
     def convert(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the `code`, `amount` and `usd` of a money text. Symbols and unknown codes are not converted."""

@@ -8,7 +8,7 @@ the length of its chains.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.frames import both_ways, materialize, materialize_measured, named
+from reelyard.operators.frames import both_ways, materialize, materialize_as_table, named
 from reelyard.operators.skew import HotKeys
 
 # Keeping one hash for a few steps lets a hub swallow its star; changing it keeps long chains shrinking.
@@ -20,15 +20,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes.
     """
-    graph, size = _simplify(both_ways(edges, "node", "other"))
+    graph = _simplify(both_ways(edges, "node", "other"))
 
     steps = []
-    while size:
+    while not graph.isEmpty():
         renames = _choose_names(graph, seed=len(steps) // STEPS_PER_HASH)
         hubs = HotKeys(graph, ["node"])
         steps.append((renames, hubs))
         one_end = hubs.join(graph, renames).toDF("old_name", "node", "other")
-        graph, size = _simplify(hubs.join(one_end, renames).select(F.col("name").alias("node"), "other"))
+        graph = _simplify(hubs.join(one_end, renames).select(F.col("name").alias("node"), "other"))
 
     labels = graph.toDF("node", "component")
     for renames, hubs in reversed(steps):
@@ -37,9 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _simplify(edges: DataFrame) -> tuple[DataFrame, int]:
-    graph, measured = materialize_measured(edges.where(F.col("node") != F.col("other")).distinct(), size=F.count("*"))
-    return graph, measured["size"]
+def _simplify(edges: DataFrame) -> DataFrame:
+    return materialize_as_table(edges.where(F.col("node") != F.col("other")).distinct())
 
 
 def _choose_names(graph: DataFrame, seed: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelyard.sources.paths import shared_folder
+from reelyard.sources.paths import scratch_folder, shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -27,6 +27,17 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(observed), observation.get
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Materialize the rows as Parquet, whose true size the optimiser sees.
+
+    A checkpoint keeps the size that was estimated for its plan. In a loop that joins a result with itself, that
+    estimate is raised to a power at every step, until merely computing it takes longer than the job.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def fill_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that has fewer partitions than the cluster has cores. A large input is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.frames import materialize_measured, union_all
-from reelyard.operators.skew import HotKeys
+from reelyard.operators.skew import HotKeys, fits_broadcast, measure_bytes
 
 
 def solve(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-8, max_steps: int = 1_000) -> DataFrame:
@@ -34,7 +34,7 @@ def solve(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-8, max_steps
     state = state.withColumns(dict.fromkeys(["x", "direction", "change"], F.lit(0.0)))
     previous_norm = step = math.inf
 
-    with closing(_Matrix(links)) as matrix:
+    with closing(_Matrix(links, measure_bytes(nodes, "node", "target"))) as matrix:
         for _ in range(max_steps):
             state, measured = materialize_measured(matrix.times(state, guess), **measures)
             if (measured["worst"] or 0) <= tolerance:
@@ -67,14 +67,17 @@ class _PinnedLinks:
 
 
 class _Matrix:
-    def __init__(self, links: DataFrame):
+    """A vector that is small enough is broadcast to the links. For a larger one they are also kept by node."""
+
+    def __init__(self, links: DataFrame, vector_bytes: int):
         couplings = links.select("node", "group", "weight", (F.col("weight") * F.col("strength")).alias("coupling"))
-        self._by_node = _PinnedLinks(couplings.drop("coupling"), "node")
         self._by_group = _PinnedLinks(couplings, "group")
+        self._by_node = None if fits_broadcast(vector_bytes) else _PinnedLinks(couplings.drop("coupling"), "node")
 
     def times(self, state: DataFrame, vector: Column) -> DataFrame:
         """The state, which has one row of numbers per node, with the `product` of the matrix and the vector."""
-        sent = self._by_node.join(state.select("node", vector.alias("value")))
+        values = state.select("node", vector.alias("value"))
+        sent = self._by_node.join(values) if self._by_node else self._by_group.rows.join(F.broadcast(values), "node")
         group_sums = sent.groupBy("group").agg(F.expr("sum(weight * value) AS value"))
         messages = self._by_group.join(group_sums).selectExpr(
             "node", "coupling * value AS received", "coupling * weight AS own_share"
@@ -86,5 +89,5 @@ class _Matrix:
         return merged.withColumn("product", F.col("diagonal") * vector - from_others).drop("received", "own_share")
 
     def close(self) -> None:
-        self._by_node.rows.unpersist()
-        self._by_group.rows.unpersist()
+        for pinned in filter(None, [self._by_node, self._by_group]):
+            pinned.rows.unpersist()

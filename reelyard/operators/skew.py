@@ -74,8 +74,16 @@ def row_bytes(*columns: Column | str) -> Column:
     return F.octet_length(F.struct(*columns).cast("string")) + 16 * (len(columns) + 2)
 
 
+def measure_bytes(rows: DataFrame, *columns: str) -> int:
+    return rows.select(F.sum(row_bytes(*columns))).first()[0] or 0
+
+
+def fits_broadcast(measured_bytes: int) -> bool:
+    return measured_bytes <= MAX_BROADCAST_BYTES
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], lookup_bytes: int) -> DataFrame:
     """Left join: by broadcast if the lookup's measured `row_bytes` allow it, otherwise by a salted shuffle."""
-    if lookup_bytes <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup_bytes):
         return rows.join(F.broadcast(lookup), list(key), "left")
     return salted_join(materialize(rows), lookup, key, "left")

@@ -43,7 +43,7 @@ def pages_to_metadata(spark: SparkSession, inputs: Inputs, target: str | None =
     metadata, rejects = metadata_from_pages(pages, likes.current_likes(widgets), ExchangeRates(rates))
     warehouse.rejected_pages.overwrite(rejects)
     warehouse.metadata.overwrite(metadata)
-    return warehouse.metadata.read(bookkeeping=True).select(*METADATA.names, F.col("source_id").alias("page_id"))
+    return warehouse.traced_metadata().select(*METADATA.names, "page_id")
 
 
 def parse_crawl_feed(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:

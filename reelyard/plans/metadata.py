@@ -54,12 +54,14 @@ def upsert_metadata(spark: SparkSession, inputs: Inputs, target: str | None = No
     )
     merge = merge_deliveries(warehouse, records)
 
-    earlier = warehouse.metadata.read(bookkeeping=True, before=merge)
-    origin = F.struct(*warehouse.metadata.order)
-    action = F.when(F.col("earlier").isNull(), "inserted").when(F.col("earlier") == origin, "kept").otherwise("updated")
-    merged = warehouse.metadata.read(bookkeeping=True)
-    compared = merged.join(earlier.select("movie_title", origin.alias("earlier")), "movie_title", "left")
-    return compared.select(*METADATA.names, action.alias("action"), F.col("source_id").alias("file_id"))
+    earlier = warehouse.traced_metadata(before=merge).select("movie_title", F.col("origin").alias("earlier"))
+    action = (
+        F.when(F.col("earlier").isNull(), "inserted")
+        .when(F.col("earlier") == F.col("origin"), "kept")
+        .otherwise("updated")
+    )
+    compared = warehouse.traced_metadata().join(earlier, "movie_title", "left")
+    return compared.select(*METADATA.names, action.alias("action"), "file_id")
 
 
 def ascii_fold_metadata(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:

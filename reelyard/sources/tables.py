@@ -65,9 +65,9 @@ class VersionedFolder:
         return next((version for version in self._started() if version.tag == tag and self._finished(version)), None)
 
     def superseded(self) -> list[Version]:
-        """The versions that no new reader needs, for whoever looks after retention. Tagged ones must stay."""
+        """The versions that no new reader needs. Removing one with a tag also forgets that its load was applied."""
         start = next((version.number for version in self.current()), 0)
-        return [version for version in self._started() if version.number < start and version.tag is None]
+        return [version for version in self._started() if version.number < start]
 
     def next_version(self, kind: str = "snapshot", tag: str | None = None) -> Version:
         """Where to write next. The number of a half-written version is not used again."""

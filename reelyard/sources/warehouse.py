@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StructType
 
-from reelyard.operators.frames import named
+from reelyard.operators.frames import named, present
 from reelyard.schemas import (
     BIGINT,
     CRAWL_RECORD,
@@ -20,7 +20,7 @@ from reelyard.schemas import (
     struct,
 )
 from reelyard.sources.paths import scratch_folder
-from reelyard.sources.tables import Table, VersionedFolder
+from reelyard.sources.tables import Table, Version, VersionedFolder
 
 RATED_MOVIE = struct(movieid=BIGINT, title=TEXT, rating=INT, genres=TEXT, imdbid=BIGINT)
 RATING_TOTALS = struct(rating_count=BIGINT, rating_sum=DOUBLE)
@@ -121,6 +121,13 @@ class Warehouse:
             if table.exists():
                 table.read().createOrReplaceTempView(table.name)
 
+    def traced_metadata(self, before: Version | None = None) -> DataFrame:
+        """The metadata with each row's `origin`, and the `file_id` or `page_id` of a delivered or extracted row."""
+        source, has_position = F.when(present("as_of"), F.col("source_id")), present("position")
+        traces = named(file_id=F.when(has_position, source), page_id=F.when(~has_position, source))
+        rows = self.metadata.read(bookkeeping=True, before=before)
+        return rows.select(*METADATA.names, F.struct(*ORIGIN.names).alias("origin"), *traces)
+
     def _declare(self, name: str, schema: StructType, **details) -> Table:
         self.tables.append(Table(self.spark, f"{self.location}/{name}", schema, **details))
         return self.tables[-1]

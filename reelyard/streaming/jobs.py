@@ -71,7 +71,7 @@ def stream_pages_to_metadata(
         warehouse.metadata.merge(metadata)
 
     run_stream(arriving(spark, inputs, "title_pages", pace), "pages", warehouse.metadata, upsert, pace)
-    return warehouse.metadata.read(bookkeeping=True).select(*METADATA.names, F.col("source_id").alias("page_id"))
+    return warehouse.traced_metadata().select(*METADATA.names, "page_id")
 
 
 def stream_metadata_upserts(
@@ -85,7 +85,7 @@ def stream_metadata_upserts(
         merge_deliveries(warehouse, delivered_records(files))
 
     run_stream(arriving(spark, inputs, "metadata_files", pace), "deliveries", warehouse.metadata, upsert, pace)
-    return warehouse.metadata.read(bookkeeping=True).select(*METADATA.names, F.col("source_id").alias("file_id"))
+    return warehouse.traced_metadata().select(*METADATA.names, "file_id")
 
 
 def stream_entity_likes(

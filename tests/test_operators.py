@@ -99,6 +99,11 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, as_if_large):
     assert sorted(nodes for _, nodes in groups) == [list(range(201)), list(range(1000, 1100)), [5000, 5001]]
 
 
+def test_a_chain_that_needs_dozens_of_steps_finishes(spark):
+    chain = spark.range(20_000).select(F.col("id").alias("node"), (F.col("id") + 1).alias("other"))
+    assert [row["count"] for row in connected_components(chain).groupBy("component").count().collect()] == [20_001]
+
+
 def test_solver_agrees_with_a_dense_solve_or_says_that_it_gave_up(spark, as_if_large):
     rng = np.random.default_rng(3)
     weights = rng.integers(0, 3, (12, 4)).astype(float)
