@@ -30,6 +30,9 @@ MAX_DEPTH = 8
 NUM_TREES = 6
 REGRESSION_TREES = 12
 
+# Multiples of this step add up exactly in any order, so the order in which tasks finish can't tip a tied split.
+MEAN_STEP = 1 / 64
+
 # Own categories per feature. Holdout accuracy gains nothing from more, while training slows down.
 MAX_CATEGORIES = 31
 MAX_BINS = MAX_CATEGORIES + 1
@@ -160,8 +163,10 @@ class TrainingSet:
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         partitions = max(MIN_PARTITIONS, math.ceil(self.size / ROWS_PER_PARTITION))
         ordered = rows.repartition(partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
-        means = ["mean_rating"] if "mean_rating" in rows.columns else []
-        return materialize(ordered.select(self.encoding.features(), self.encoding.label(), *means))
+        columns = [self.encoding.features(), self.encoding.label()]
+        if "mean_rating" in rows.columns:
+            columns.append((F.rint(F.col("mean_rating") / MEAN_STEP) * MEAN_STEP).alias("mean_rating"))
+        return materialize(ordered.select(*columns))
 
     def _fit(self, classifier: Estimator) -> StarModel:
         return StarModel(self.encoding, None if self._examples is None else classifier.fit(self._examples))

@@ -3,7 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelyard.functions.text import captured
 from reelyard.schemas import INPUTS
 from reelyard.sources.csv_files import conform, read_csv, read_rates
 from reelyard.sources.deliveries import as_deliveries
@@ -29,7 +31,13 @@ TEXT_FORMATS = {
     "crawl_feed": "json",
 }
 
-REQUIRED_COLUMNS = {"movies": ["movieid"], "links": ["movieid", "imdbid"], "ratings": ["movieid", "rating"]}
+REQUIRED_COLUMNS = {
+    "movies": ["movieid"],
+    "links": ["movieid", "imdbid"],
+    "ratings": ["movieid", "rating"],
+    "movie_metadata": ["movie_title"],
+    "upcoming_movies": ["movie_title"],
+}
 
 
 def locate(spark: SparkSession, inputs: Inputs, name: str) -> str:
@@ -59,10 +67,10 @@ def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
     match name:
         case "movies" | "links" | "ratings":
-            return conform(read_csv(spark, path, line_breaks=name == "movies"), schema, REQUIRED_COLUMNS[name])
+            return bind_cells(read_csv(spark, path, line_breaks=name == "movies"), name)
         case "movie_metadata" | "upcoming_movies":
             cells = read_csv(spark, path).withColumnRenamed("record_id", "line_no")
-            rows = conform(cells, schema, ["movie_title"])
+            rows = bind_cells(cells, name)
             return rows if "line_no" in cells.columns else number_rows(rows.drop("line_no"), "line_no")
         case "currency_rates":
             return read_rates(spark, path)
@@ -76,3 +84,12 @@ def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
             return records if has_ids else number_rows(records.drop("record_id"), "record_id")
         case _:
             return read_json(spark, path, schema)
+
+
+def bind_cells(cells: DataFrame, name: str, *also_required: str) -> DataFrame:
+    """The text cells of a CSV input in its declared schema. Ratings may have a `timestamp` in Unix seconds."""
+    header = {column.lower() for column in cells.columns}
+    if name == "ratings" and "timestamp" in header and "rated_at" not in header:
+        seconds = captured("timestamp", r"\A([0-9]{1,11})\z").cast("bigint")
+        cells = cells.withColumn("rated_at", F.timestamp_seconds(seconds))
+    return conform(cells, INPUTS[name], [*REQUIRED_COLUMNS[name], *also_required])

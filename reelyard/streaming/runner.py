@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.schemas import INPUTS
-from reelyard.sources.csv_files import READ_OPTIONS, conform, read_csv
+from reelyard.sources.csv_files import READ_OPTIONS, read_csv
 from reelyard.sources.deliveries import as_deliveries
-from reelyard.sources.inputs import REQUIRED_COLUMNS, TEXT_FORMATS, Inputs, locate
+from reelyard.sources.inputs import TEXT_FORMATS, Inputs, bind_cells, locate
 from reelyard.sources.tables import Table
 
 
@@ -51,7 +51,8 @@ def arriving(spark: SparkSession, inputs: Inputs, name: str, pace: Pace) -> Data
     line_breaks = name != "ratings"
     header = read_csv(spark, path, line_breaks).schema
     cells = reader.options(**READ_OPTIONS, multiLine=line_breaks).csv(pattern, header)
-    return conform(cells, INPUTS[name], REQUIRED_COLUMNS.get(name, ["line_no", "movie_title"]))
+    # Files arrive in any order, so lines that replace each other must bring their numbers with them.
+    return bind_cells(cells, name, "line_no") if "line_no" in INPUTS[name].names else bind_cells(cells, name)
 
 
 def run_stream(

@@ -137,6 +137,13 @@ def test_a_forest_depends_on_neither_row_order_nor_holdout_labels(spark, sample_
     assert_same_rows(first, second, tolerance=0)
 
 
+def test_a_regression_depends_on_neither_row_order_nor_holdout_means(spark, sample_inputs):
+    split = read_split(spark, sample_inputs)
+    tampered = split.repartition(3).withColumn("mean_rating", F.when(~F.col("holdout"), F.col("mean_rating")))
+    first, second = (TrainingSet.of_split(rows).estimate_means(complete_rows(split)) for rows in (split, tampered))
+    assert_same_rows(first, second, tolerance=0)
+
+
 @pytest.mark.parametrize("classes", [{2, 4}, {5}])
 def test_models_predict_only_ratings_they_were_shown(spark, odd_inputs, classes):
     rating = F.when(F.col("movieid") % 2 == 0, min(classes)).otherwise(max(classes))

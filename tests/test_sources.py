@@ -30,6 +30,12 @@ def test_csv_columns_are_bound_by_name(spark, tmp_path):
     assert read_input(spark, str(tmp_path), "movies").collect() == [(1, 'A "B", C\\', "Drama"), (None, "\xa0Ø", None)]
 
 
+def test_ratings_may_be_timed_in_unix_seconds(spark, tmp_path):
+    (tmp_path / "ratings.csv").write_text(f"userId,movieId,rating,Timestamp\n1,2,3.5,1451606400\n1,3,4,{'9' * 18}\n")
+    seconds = read_input(spark, str(tmp_path), "ratings").select("rating", F.unix_seconds("rated_at"))
+    assert seconds.collect() == [(3.5, 1451606400), (4.0, None)]
+
+
 def test_csv_types_are_inferred_on_request(spark, tmp_path):
     (tmp_path / "any.csv").write_text("a,b,c\n1,2.5,x\n")
     assert [kind for _, kind in read_csv(spark, str(tmp_path), infer_types=True).dtypes] == ["int", "double", "string"]

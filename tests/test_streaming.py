@@ -18,7 +18,7 @@ from reelyard.streaming import jobs
 from reelyard.streaming.runner import Pace
 from reelyard.streaming.sql import DAILY_GENRE_RATINGS
 from tests import plain
-from tests.helpers import arrow_table, assert_same_rows, picked, run_sql, stored_rows, write_csv
+from tests.helpers import arrow_table, assert_same_rows, picked, run_sql, stored_rows, write_csv, write_inputs
 
 
 @pytest.fixture
@@ -107,6 +107,19 @@ def test_scoring(spark, troubled_run, odd_inputs):
     assert_same_rows(troubled_run(jobs.stream_score_upcoming, "upcoming_movies"), expected)
 
 
+@pytest.mark.parametrize("catalogued", [[], [7]])
+def test_votes_for_movies_that_join_the_catalogue_later_are_remembered(spark, as_if_large, tmp_path, catalogued):
+    """Most partitions of the first batch have nothing to join with, and their state must be saved all the same."""
+    everything, target = range(20), str(tmp_path / "target")
+    (tmp_path / "ratings.parquet").mkdir()
+    for batch, known in enumerate([catalogued, everything]):
+        inputs = write_inputs(tmp_path, movies=[(n,) for n in known], links=[(n, "1") for n in known])
+        votes = arrow_table("ratings", [(batch, movie, 2.0 + batch) for movie in everything])
+        pq.write_table(votes, tmp_path / f"ratings.parquet/{batch}.parquet")
+        stored = jobs.stream_rated_movies(spark, inputs, target)
+    assert dict(stored.select("movieid", "mean_rating").collect()) == dict.fromkeys(everything, 2.5)
+
+
 def test_rating_files_may_be_csv_with_their_own_column_order(spark, odd_inputs, tmp_path):
     (tmp_path / "landing").mkdir()
     write_csv(tmp_path / "landing/monday.csv", ["rating", "source", "movieId"], stored_rows(odd_inputs, "ratings"))
