@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.functions.lists import first, last
-from reelyard.functions.text import blank_to_null, matches
+from reelyard.functions.lists import constant_list, first
+from reelyard.functions.text import matches
 from reelyard.operators.frames import named
 
 # Possessive throughout, so that matching is linear and needs no stack however long a cell is.
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _CELL = rf'(?:{_OPEN_QUOTE}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_CUT_OFF = rf"(?:{_CELL},)*+{_OPEN_QUOTE}"
 _RECORD = rf"\G(?:\A\x{{FEFF}})?+({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 
 
@@ -41,30 +42,30 @@ def split_deliveries(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     kept = [name for name in files.columns if name != "content"]
     lines = F.array_remove(F.regexp_extract_all("content", F.lit(_RECORD)), "")
-    headed = files.select(*kept, lines.alias("lines")).select(
-        *kept,
-        F.transform(_cells(first("lines")), lambda cell: F.lower(_unquote(cell))).alias("header"),
-        F.slice("lines", 2, F.size("lines")).alias("records"),
-    )
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
-    located = headed.select(*kept, "records", *named(places=places, width=F.size("header")))
-    records = located.select(*kept, "places", "width", F.posexplode("records").alias("index", "record"))
-
-    well_formed = (F.size("cells") == F.col("width")) & ~matches(last("cells"), _OPEN_QUOTE)
-    checked = records.withColumn("cells", _cells(F.col("record"))).withColumn("well_formed", well_formed)
-    values = F.transform("places", lambda place: blank_to_null(_unquote(F.get("cells", place))))
-    return checked.withColumn("values", F.when(F.col("well_formed"), values)).select(
-        *kept,
-        (F.col("index") + 1).alias("record_no"),
-        "record",
-        "well_formed",
-        *(F.get("values", place).alias(name) for place, name in enumerate(columns)),
+    header = F.transform(_cells(first("lines")), F.lower).alias("header")
+    headed = files.select(*kept, lines.alias("lines")).select("*", header)
+    places = F.transform(
+        constant_list(columns, "string"), lambda name: F.array_position("header", name).cast("int") - 1
     )
+    located = headed.select(*kept, "lines", *named(places=places, width=F.size("header")))
+    # A plain explode would make Spark add a filter for empty files, which splits every file again.
+    numbered = located.select(*kept, "places", "width", F.posexplode_outer("lines").alias("record_no", "record"))
+
+    # Finding the records is the cheap part. They are spread before the rest, as one file may hold most of them.
+    records = numbered.where(F.col("record_no") > 0).repartition("file_id", "record_no")
+    record = F.col("record")
+    well_formed = (F.size("cells") == F.col("width")) & ~(record.contains('"') & matches(record, _CUT_OFF))
+    checked = records.withColumn("cells", _cells(record)).withColumn("well_formed", well_formed)
+    sound = checked.withColumn("cells", F.when(F.col("well_formed"), F.col("cells")))
+    values = [F.get("cells", F.get("places", index)) for index in range(len(columns))]
+    filled = [F.when(value != "", value).alias(name) for name, value in zip(columns, values)]
+    return sound.select(*kept, "record_no", "record", "well_formed", *filled)
 
 
 def _cells(record: Column) -> Column:
+    """The record's cells without their quotes."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_CELL})"))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
 def _unquote(cell: Column) -> Column:
