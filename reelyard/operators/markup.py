@@ -29,8 +29,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 # Splits a page at its markup. Only ordinary tags are captured; not comments, scripts, styles and declarations.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | script\b.*?(?:</script\s*>|\Z)
-           | style\b.*?(?:</style\s*>|\Z)
+           | script(?=[\s/>]).*?(?:</script\s*>|\Z)
+           | style(?=[\s/>]).*?(?:</style\s*>|\Z)
            | (?:[!?]|/(?![a-z]))[^>]*>?
            | (/?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+>?) )""",
     re.IGNORECASE | re.DOTALL | re.ASCII | re.VERBOSE,
@@ -106,6 +106,18 @@ def select_from_html(pages: DataFrame, selectors: Mapping[str, Selector]) -> Dat
     return fill_cores(pages).mapInArrow(select, struct(kept, **dict.fromkeys(selectors, TEXTS)))
 
 
+def split_markup(html: str) -> list[str | None]:
+    """Texts, still encoded, and between them what follows each '<': None for a comment, script or style."""
+    return _MARKUP.split(_ENDLESS_ENTITY.sub("\ufffd", html))
+
+
+def tag_parts(source: str) -> tuple[str, dict[str, str], bool]:
+    """A tag's name and attributes, and whether its element is empty."""
+    (name, *_), *parts = _ATTRIBUTE.findall(source)
+    attributes = {part[0].lower(): unescape("".join(part[1:4])) for part in reversed(parts)}
+    return name.lower(), attributes, name.lower() in VOID_TAGS or bool(parts and parts[-1][4])
+
+
 class _Tag(NamedTuple):
     role: str
     name: str = ""
@@ -117,13 +129,11 @@ def _read_tag(steps: list[_Step], source: str | None) -> _Tag:
     """What the text between angle brackets does to the page's structure, and which selector steps it passes."""
     if not source or not source.endswith(">"):
         return _Tag("skipped")
-    (name, *_), *parts = _ATTRIBUTE.findall(source)
-    name = name.lower()
+    name, attributes, is_empty = tag_parts(source)
     if source.startswith("/"):
         return _Tag("end", name)
-    attributes = {part[0].lower(): unescape("".join(part[1:4])) for part in reversed(parts)}
     passed = [step.text for step in steps if step.tag in ("", name) and step.accepts(attributes)]
-    return _Tag("empty" if name in VOID_TAGS or (parts and parts[-1][4]) else "start", name, attributes, passed)
+    return _Tag("empty" if is_empty else "start", name, attributes, passed)
 
 
 class _Page:
@@ -134,31 +144,30 @@ class _Page:
     """
 
     def __init__(self, html: str, read_tag: Callable[[str | None], _Tag]):
-        pieces = _MARKUP.split(_ENDLESS_ENTITY.sub("\ufffd", html))
+        pieces = split_markup(html)
         self.tags = [_Tag("start"), *map(read_tag, pieces[1::2])]
         texts, owners, ends, passing = pieces[::2], [], {}, {}
         self.texts, self.owners, self.ends, self.passing = texts, owners, ends, passing
 
-        open_names, current, last_boundary = [], 0, 0
+        open_counts, text_ends, current, last_boundary = {}, {}, 0, 0
         for position, (role, name, _, passed) in enumerate(self.tags):
             if role == "start":
-                open_names.append(name)
+                open_counts[name], ends[position] = open_counts.get(name, 0) + 1, len(texts)
                 current = last_boundary = position
-            elif role == "end" and name in open_names:
+            elif role == "end" and open_counts.get(name):
                 closed, last_boundary = None, position
                 while closed != name:
-                    ends[current] = position
-                    closed, current = open_names.pop(), owners[current - 1]
+                    ends[current], closed, current = position, self.tags[current].name, owners[current - 1]
+                    open_counts[closed] -= 1
             elif role == "empty":
                 ends[position] = last_boundary = position
             else:
-                texts[last_boundary] += texts[position]
-                texts[position] = ""
+                text_ends[last_boundary] = position + 1
             owners.append(current)
             for step in passed:
                 passing.setdefault(step, []).append(position)
-        for _ in open_names:
-            ends[current], current = len(texts), owners[current - 1]
+        for start, end in text_ends.items():
+            texts[start:end] = ["".join(texts[start:end])] + [""] * (end - start - 1)
 
     def select(self, selector: Selector) -> list[str | None]:
         found = self._find(selector)
