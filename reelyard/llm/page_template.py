@@ -8,7 +8,7 @@ from reelyard.llm.page_outline import PROSE_TAGS, Block, Outline
 
 # Texts are fixed wording only if they come on this share of their element's pages. Copies of one article don't.
 WORDING_SHARE = 0.9
-# A slot is stale if its share of new text is this much below that of the whole page, as a menu's or an advert's is.
+# A slot is stale if its share of new text is this much below the richest slot's, as a menu's or an advert's is.
 STALE_RATIO = 0.25
 # How much more a slot weighs if it is marked as an article or lies with the headline.
 ARTICLE_BONUS = 4
@@ -64,10 +64,11 @@ def nest_classes(members: list[Member]) -> Template:
         new[text.parent] -= text.weight
 
     new_inside, all_inside = new.copy(), Counter({member.token: member.held_chars for member in nested})
+    richest = max(sorted(new), key=new.get)
+    usual = new[richest] / max(all_inside[richest], 1)
     for member in reversed(nested[1:]):
         new_inside[member.parent] += new_inside[member.token]
         all_inside[member.parent] += all_inside[member.token]
-    usual = new_inside[nested[0].token] / max(all_inside[nested[0].token], 1)
     return Template(
         new_text={token: amount / pages[token] for token, amount in new.items()},
         stale={token for token in new if new_inside[token] < STALE_RATIO * usual * all_inside[token]},
