@@ -15,6 +15,7 @@ text; overlapping spans are all listed and replaced as one; no rows give no rows
 `sanitise` untouched.
 """
 
+import heapq
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -147,7 +148,7 @@ def _terms_outside(text: str, identifiers: list[Span]) -> list[re.Match]:
 
 
 def _surroundings(text: str, window: int) -> list[tuple[bytes, bytes, list[str]]]:
-    """The family of a text is the smallest hash of its term triples, which its near copies mostly share."""
+    """The family of a text is the three smallest hashes of its term triples, which its near copies mostly share."""
     identifiers = find_identifiers(text)
     if not identifiers:
         return []
@@ -156,7 +157,8 @@ def _surroundings(text: str, window: int) -> list[tuple[bytes, bytes, list[str]]
     for span in identifiers:
         place = bisect_left(matches, span.start, key=re.Match.start)
         nearby.setdefault(canonical(text, span), set()).update(terms[max(place - window, 0) : place + window])
-    family = min(xxhash.xxh3_64_digest(" ".join(terms[n : n + 3]).encode()) for n in range(max(len(terms) - 2, 1)))
+    triples = {" ".join(terms[n : n + 3]).encode() for n in range(max(len(terms) - 2, 1))}
+    family = b"".join(heapq.nsmallest(3, map(xxhash.xxh3_64_digest, triples)))
     return [(xxhash.xxh3_128_digest(entity.encode()), family, sorted(found)) for entity, found in nearby.items()]
 
 
