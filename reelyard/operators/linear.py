@@ -15,7 +15,13 @@ from reelyard.operators.frames import materialize_measured, union_all
 from reelyard.operators.skew import HotKeys, fits_broadcast, measure_bytes
 
 
-def solve(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-8, max_steps: int = 1_000) -> DataFrame:
+def solve(
+    nodes: DataFrame,
+    links: DataFrame,
+    tolerance: float = 1e-8,
+    max_steps: int = 1_000,
+    bridges: DataFrame | None = None,
+) -> DataFrame:
     """(node, x) such that, for every node i,
 
         diagonal[i] * x[i] - sum of strength[g] * weight[i, g] * weight[j, g] * x[j] = target[i]
@@ -25,6 +31,9 @@ def solve(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-8, max_steps
     `nodes` holds (node, diagonal, target) and `links` holds (node, group, weight, strength); both should be
     materialized. The system must be positive definite. The method is conjugate gradients scaled by the
     diagonal, in the form of Chronopoulos and Gear that needs one pass, and one checkpoint, per step.
+
+    A row (group, other, factor) of `bridges` makes the members of `other` count as `factor` members of `group` in
+    the sums of that group's own members. It couples two groups without listing anybody twice.
     """
     residual, product = F.col("residual"), F.col("product")
     guess = residual / F.col("diagonal")
@@ -34,7 +43,7 @@ def solve(nodes: DataFrame, links: DataFrame, tolerance: float = 1e-8, max_steps
     state = state.withColumns(dict.fromkeys(["x", "direction", "change"], F.lit(0.0)))
     previous_norm = step = math.inf
 
-    with closing(_Matrix(links, measure_bytes(nodes, "node", "target"))) as matrix:
+    with closing(_Matrix(links, bridges, measure_bytes(nodes, "node", "target"))) as matrix:
         for _ in range(max_steps):
             state, measured = materialize_measured(matrix.times(state, guess), **measures)
             if (measured["worst"] or 0) <= tolerance:
@@ -69,7 +78,8 @@ class _PinnedLinks:
 class _Matrix:
     """A vector that is small enough is broadcast to the links. For a larger one they are also kept by node."""
 
-    def __init__(self, links: DataFrame, vector_bytes: int):
+    def __init__(self, links: DataFrame, bridges: DataFrame | None, vector_bytes: int):
+        self._bridges = None if bridges is None else _PinnedLinks(bridges, "other")
         couplings = links.select("node", "group", "weight", (F.col("weight") * F.col("strength")).alias("coupling"))
         self._by_group = _PinnedLinks(couplings, "group")
         self._by_node = None if fits_broadcast(vector_bytes) else _PinnedLinks(couplings.drop("coupling"), "node")
@@ -79,6 +89,9 @@ class _Matrix:
         values = state.select("node", vector.alias("value"))
         sent = self._by_node.join(values) if self._by_node else self._by_group.rows.join(F.broadcast(values), "node")
         group_sums = sent.groupBy("group").agg(F.expr("sum(weight * value) AS value"))
+        if self._bridges:
+            crossing = self._bridges.join(group_sums.toDF("other", "value")).selectExpr("group", "factor * value")
+            group_sums = group_sums.union(crossing).groupBy("group").agg(F.sum("value").alias("value"))
         messages = self._by_group.join(group_sums).selectExpr(
             "node", "coupling * value AS received", "coupling * weight AS own_share"
         )
@@ -89,5 +102,5 @@ class _Matrix:
         return merged.withColumn("product", F.col("diagonal") * vector - from_others).drop("received", "own_share")
 
     def close(self) -> None:
-        for pinned in filter(None, [self._by_node, self._by_group]):
+        for pinned in filter(None, [self._by_node, self._by_group, self._bridges]):
             pinned.rows.unpersist()

@@ -8,96 +8,122 @@ rarer members propose. The commonest member of all is put aside by every set, ho
 All functions take distinct (set, member) rows, which should be materialized.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.frames import both_ways, materialize, named, union_all
+from reelyard.operators.frames import materialize, materialize_measured, named, union_all
 from reelyard.operators.keyed import top_per_key
 from reelyard.operators.skew import HotKeys, salted_join
 
-# A member's candidates are produced in blocks of this many sets, each block in its own task.
+# A member's candidates are produced in blocks of this many sets. One that fills more than a block is a hub.
 SETS_PER_BLOCK = 1_000
 
-# As many as fit the bits of a positive bigint.
-MAX_HUBS = 63
+# Listing the subsets of a set's hubs doubles in cost with each one. Sets with more take a longer, equally exact way.
+MAX_SUBSET_HUBS = 7
+
+
+def hub_memberships(memberships: DataFrame) -> DataFrame | None:
+    """The rows of the hubs, each with its member's number of `sets` and its set's of `hubs`. None without hubs."""
+    hubs, found = materialize_measured(_reach(memberships).where(F.col("sets") > SETS_PER_BLOCK), hubs=F.count("*"))
+    if not found["hubs"]:
+        return None
+    rows = materialize(salted_join(memberships, hubs, ["member"]))
+    return materialize(salted_join(rows, rows.groupBy("set").agg(F.count("*").alias("hubs")), ["set"]))
 
 
-def find_hubs(memberships: DataFrame) -> list:
-    """The commonest members, as far as they are in more sets than one block holds."""
-    crowded = _reach(memberships).where(F.col("sets") > SETS_PER_BLOCK)
-    return [row.member for row in crowded.orderBy(F.desc("sets"), F.desc("member")).take(MAX_HUBS)]
+def is_busy() -> Column:
+    """Whether a row of `hub_memberships` belongs to a set with too many hubs for `hub_subsets`."""
+    return F.col("hubs") > MAX_SUBSET_HUBS
 
 
-def hub_mask(hubs: Sequence) -> Column:
-    """An aggregate over a set's rows: a number with one bit for each of the `hubs` among its members."""
-    return F.bit_or(_hub_bit(F.col("member"), hubs)).alias("mask")
+def hub_subsets(hubs: DataFrame, smallest: int) -> DataFrame:
+    """(set, subset) for every choice of `smallest` or more hubs of each set that isn't busy.
+
+    Sets that share these hubs meet under one key, where they can be counted or ranked without being paired.
+    """
+    lists = hubs.where(~is_busy()).groupBy("set").agg(F.sort_array(F.collect_list("member")).alias("members"))
+    patterns = F.sequence(F.lit(1), F.expr("shiftleft(1, size(members))") - 1)
+    choices = lists.withColumn("bits", F.explode(patterns)).where(F.bit_count("bits") >= smallest)
+    return choices.select("set", F.filter("members", lambda _, place: F.getbit("bits", place) == 1).alias("subset"))
 
 
-def overlapping_masks(sets: DataFrame, min_shared: int) -> DataFrame:
-    """(left, right, shared), both ways, for the different values of `mask` with at least `min_shared` common hubs."""
-    places = F.filter(F.sequence(F.lit(0), F.lit(MAX_HUBS)), lambda place: F.getbit("mask", place) == 1)
-    hubs_of_masks = materialize(sets.select("mask").distinct().select("mask", F.explode(places)).toDF("set", "member"))
-    return both_ways(overlapping_pairs(hubs_of_masks, min_shared).drop("shared_hubs"), "left", "right")
+def with_shared_hubs(pairs: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Add `shared_hubs` to materialized rows (left, right, left_hubs, right_hubs), reading the shorter list."""
+    left_has_fewer = F.col("left_hubs") <= F.col("right_hubs")
+    ends = F.when(left_has_fewer, F.array("left", "right")).otherwise(F.array("right", "left"))
+    lookups = salted_join(pairs.withColumns({"set": ends[0], "other": ends[1]}), hubs.select("set", "member"), ["set"])
+    held = hubs.select("member", *named(other=F.col("set"), held=F.lit(1)))
+    hot = HotKeys(pairs.withColumn("other", ends[1]), ["other"])
+    answered = hot.split(lookups).join(hot.copy(held), [*hot.join_key, "member"], "left")
+    return answered.groupBy(*pairs.columns).agg(F.count("held").alias("shared_hubs"))
 
 
-def overlapping_pairs(memberships: DataFrame, min_shared: int, hubs: Sequence = ()) -> DataFrame:
+def overlapping_pairs(memberships: DataFrame, min_shared: int, hubs: DataFrame | None = None) -> DataFrame:
     """(left, right, shared, shared_hubs) once for each two sets with at least `min_shared` common members.
 
-    Members named in `hubs`, a result of `find_hubs`, count as shared but never propose a candidate. Pairs that
-    share nothing else are left out: `overlapping_masks` describes them without listing them.
+    If `hub_memberships` are given, hubs count as shared but never propose a candidate, so a membership proposes
+    at most one block of them. Pairs that share nothing but hubs are then left to the caller.
     """
     if min_shared < 2:
         raise ValueError("The prefix filter needs an overlap of at least 2")
     aside = [f"aside_{place}" for place in range(min_shared - 1)]
-    pairs = _candidates(_prefixes(memberships, aside, hubs), aside)
+    pairs = _candidates(_prefixes(memberships, aside, spare_hubs=hubs is not None), aside)
 
     for checked, name in enumerate(aside, start=1):
-        held = memberships.select(F.col("set").alias("right"), F.col("member").alias(name), F.lit(1).alias("held"))
+        # Pairs with nothing to look up get a random key, so that they can't pile up on one set.
+        random_set = F.hash("left", "right").cast(pairs.schema["right"].dataType)
+        held = memberships.select("set", F.col("member").alias(name), F.lit(1).alias("held"))
         pairs = (
-            pairs.join(held, ["right", name], "left")
+            pairs.withColumn("set", F.when(F.isnull(name), random_set).otherwise(F.col("right")))
+            .join(held, ["set", name], "left")
             .withColumn("shared", F.col("shared") + F.coalesce("held", F.lit(0)))
-            .drop(name, "held")
-            .where(F.col("shared") + len(aside) - checked >= min_shared)
+            .drop("set", name, "held")
+            .where(F.col("shared") + F.col("possible_hubs") + len(aside) - checked >= min_shared)
         )
-    return pairs.select("left", "right", "shared", "shared_hubs")
-
+    if hubs is None:
+        return pairs.select("left", "right", "shared", F.lit(0).alias("shared_hubs"))
 
-def _hub_bit(member: Column, hubs: Sequence) -> Column:
-    none = F.lit(0).cast("bigint")
-    if not hubs:
-        return none
-    bits = F.map_from_arrays(F.lit(list(hubs)), F.lit([1 << place for place in range(len(hubs))]))
-    return F.when(member.isin(list(hubs)), bits[member]).otherwise(none)
+    pairs, undecided = materialize(pairs), F.col("possible_hubs") > 0
+    pairs = union_all(pairs.where(~undecided), with_shared_hubs(pairs.where(undecided), hubs)).fillna(0, "shared_hubs")
+    shared = F.col("shared") + F.col("shared_hubs")
+    return pairs.where(shared >= min_shared).select("left", "right", shared.alias("shared"), "shared_hubs")
 
 
 def _reach(memberships: DataFrame) -> DataFrame:
     return memberships.groupBy("member").agg(F.count("*").alias("sets"))
 
 
-def _prefixes(memberships: DataFrame, aside: list[str], hubs: Sequence) -> DataFrame:
-    """The memberships that propose candidates, each with its set's hub mask and put-aside members, rarest first."""
-    placed = materialize(salted_join(memberships, _reach(memberships).where(F.col("sets") > 1), ["member"]))
-    place, bit = F.struct("sets", "member"), _hub_bit(F.col("member"), hubs)
+def _prefixes(memberships: DataFrame, aside: list[str], spare_hubs: bool) -> DataFrame:
+    """The memberships that propose candidates, each with its set's put-aside members, rarest first.
+
+    They also carry the number of the set's `hubs`, and a `signature` in which each of those sets one hashed bit.
+    """
 
-    commonest = top_per_key(placed, ["set"], [F.desc("sets"), F.desc("member")], len(aside))
-    marks = union_all(commonest.withColumn("place", place), placed.where(bit != 0))
-    tails = marks.groupBy("set").agg(F.sort_array(F.collect_list("place")).alias("tail"), hub_mask(hubs))
+    def is_hub(sets: Column) -> Column:
+        return F.lit(spare_hubs) & (sets > SETS_PER_BLOCK)
+
+    placed = materialize(salted_join(memberships, _reach(memberships).where(F.col("sets") > 1), ["member"]))
+    place = F.struct("sets", "member")
+    commonest = top_per_key(placed, ["set"], [F.desc("sets"), F.desc("member")], len(aside)).withColumn("place", place)
+    bits = placed.where(is_hub(F.col("sets"))).withColumn("bit", F.expr("shiftleft(1L, hash(member))"))
+    tails = union_all(commonest, bits).groupBy("set").agg(
+        *named(tail=F.sort_array(F.collect_list("place")), hubs=F.count("bit"), signature=F.bit_or("bit"))
+    )
 
-    cut = F.get("tail", 0)
-    members = {name: F.get("tail", index)["member"] for index, name in enumerate(aside)}
-    to_look_up = [F.when(_hub_bit(member, hubs) == 0, member).alias(name) for name, member in members.items()]
-    prefixes = salted_join(placed.where(bit == 0), tails, ["set"]).where(place < cut)
-    return materialize(prefixes.select("member", "set", "mask", cut.alias("cut"), *to_look_up))
+    cut, put_aside = F.get("tail", 0), {name: F.get("tail", index) for index, name in enumerate(aside)}
+    to_look_up = [F.when(~is_hub(entry["sets"]), entry["member"]).alias(name) for name, entry in put_aside.items()]
+    prefixes = salted_join(placed.where(~is_hub(F.col("sets"))), tails, ["set"]).where(place < cut)
+    return materialize(prefixes.select("member", "set", "hubs", "signature", cut.alias("cut"), *to_look_up))
 
 
 def _candidates(prefixes: DataFrame, aside: list[str]) -> DataFrame:
     """Pairs whose prefixes meet. The left prefix ends first, so all uncounted common members are in its tail."""
-    left = prefixes.withColumnRenamed("set", "left")
-    right = prefixes.select("member", "set", "mask", "cut").toDF("member", "right", "right_mask", "right_cut")
+    left = prefixes.withColumnsRenamed({"set": "left", "hubs": "left_hubs"})
+    right = prefixes.drop(*aside).toDF("member", "right", "right_hubs", "right_signature", "right_cut")
     met = HotKeys(prefixes, ["member"], SETS_PER_BLOCK).join(left, right)
     cut, right_cut = F.col("cut"), F.col("right_cut")
     once = met.where((cut < right_cut) | ((cut == right_cut) & (F.col("left") < F.col("right"))))
-    shared_hubs = F.max(F.bit_count(F.col("mask").bitwiseAND(F.col("right_mask"))))
-    return once.groupBy("left", "right", *aside).agg(*named(shared=F.count("*") + shared_hubs, shared_hubs=shared_hubs))
+    may_share_hubs = F.col("signature").bitwiseAND(F.col("right_signature")) != 0
+    possible_hubs = F.when(may_share_hubs, F.least("left_hubs", "right_hubs")).otherwise(0).alias("possible_hubs")
+    pairs = once.groupBy("left", "right", "left_hubs", "right_hubs", possible_hubs, *aside)
+    return pairs.agg(F.count("*").alias("shared"))

@@ -4,6 +4,7 @@ Adaptive execution splits a skewed partition only if both sides of the join come
 A lookup table that was just aggregated by the join key doesn't, so such joins are salted here instead.
 """
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,13 +27,18 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], rows_per_task: int | None = None):
-        self.key = list(key)
-        self._key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
+        self.key, self._types = list(key), [rows.schema[name].dataType for name in key]
         salts = F.ceil(F.count("*") / (rows_per_task or ROWS_PER_TASK)).alias("_salts")
         crowded = rows.groupBy(self._key_hash.alias("_hot")).agg(salts).where(F.col("_salts") > 1)
         found = crowded.orderBy(F.desc("_salts"), "_hot").take(MAX_HOT_KEYS)
         self._salts = literal_table(rows.sparkSession, found, crowded.schema) if found else None
 
+    def on(self, *key: str) -> "HotKeys":
+        """The same hot values under other column names, so that one counting pass can serve several joins."""
+        renamed = copy.copy(self)
+        renamed.key = list(key)
+        return renamed
+
     @property
     def join_key(self) -> list[str]:
         """The columns on which the results of `split` and `copy` meet."""
@@ -57,6 +63,10 @@ class HotKeys:
             raise ValueError(f"A salted {how} join would repeat the lookup's unmatched rows")
         return self.split(rows).join(self.copy(lookup), self.join_key, how).drop("_salt")
 
+    @property
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in zip(self.key, self._types)))
+
     def _with_salt_count(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_hot", self._key_hash).join(F.broadcast(self._salts), "_hot", "left")
 

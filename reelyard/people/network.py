@@ -1,15 +1,13 @@
 """The network of people who share films. It is kept as (person, film) rows and never as a list of neighbours."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.components import connected_components
-from reelyard.operators.frames import materialize, materialize_measured, named, union_all
+from reelyard.operators.frames import both_ways, materialize, materialize_measured, named, union_all
 from reelyard.operators.linear import solve
-from reelyard.operators.overlap import find_hubs, hub_mask, overlapping_masks, overlapping_pairs
-from reelyard.operators.skew import salted_join
+from reelyard.operators.overlap import SETS_PER_BLOCK, hub_memberships, hub_subsets, is_busy, overlapping_pairs
+from reelyard.operators.skew import HotKeys, salted_join
 
 DAMPING = 0.85
 
@@ -32,7 +30,8 @@ def centrality(films: DataFrame, damping: float = DAMPING) -> DataFrame:
     by_film = memberships.select(
         *named(node=F.col("person_id"), group=F.col("film_id"), times=F.lit(1), size=F.col("people"))
     )
-    groups = union_all(by_film, *_surplus_groups(memberships.select("person_id", "film_id").toDF("set", "member")))
+    surplus, bridges = _surplus(memberships.select("person_id", "film_id").toDF("set", "member"))
+    groups = union_all(by_film, *surplus)
     links = materialize(groups.withColumns({"weight": F.lit(1), "strength": damping * F.col("times")}))
 
     neighbours = F.col("neighbours")
@@ -43,40 +42,62 @@ def centrality(films: DataFrame, damping: float = DAMPING) -> DataFrame:
     # People without neighbours hand their weight to everybody, which raises the restart that each receives.
     restart = (1 - damping) / (1 - damping * (measured["alone"] or 0))
     score = restart * F.col("diagonal") * F.col("x")
-    solved = people.join(solve(people, links), "node")
+    solved = people.join(solve(people, links, bridges=bridges), "node")
     return solved.select(F.col("node").alias("person_id"), neighbours, score.alias("score"))
 
 
-def _surplus_groups(filmographies: DataFrame) -> Iterator[DataFrame]:
-    """(node, group, times, size) for groups of negative `times`, so that sharing several films couples only once."""
-    huge_films = find_hubs(filmographies)
-    surplus = F.col("shared") - F.greatest("shared_hubs", F.lit(1))
-    yield overlapping_pairs(filmographies, 2, huge_films).select(
+def _surplus(filmographies: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
+    """Groups (node, group, times, size), and bridges between them, which make sharing several films couple once.
+
+    People who share a film of ordinary size are corrected pair by pair. Huge films are corrected by inclusion and
+    exclusion: all who share two of them form a group that counts -1 times, all who share three +1, and so on.
+    """
+    huge = hub_memberships(filmographies)
+    by_pairs = overlapping_pairs(filmographies, 2, huge).select(
         F.explode(F.array("left", "right")).alias("node"),
-        *named(group=F.concat("left", "right"), times=-surplus, size=F.lit(2)),
+        (F.greatest("shared_hubs", F.lit(1)) - F.col("shared")).alias("times"),
+        *named(group=F.concat("left", "right"), size=F.lit(2)),
     )
-    if len(huge_films) > 1:
-        masks = filmographies.groupBy(F.col("set").alias("node")).agg(hub_mask(huge_films))
-        yield _surplus_of_huge_films(materialize(masks.where(F.bit_count("mask") > 1)))
+    if huge is None:
+        return [by_pairs], None
+
+    sign = 2 * (F.size("subset") % 2) - 1
+    subsets = hub_subsets(huge, 2).select(*named(node=F.col("set"), group=F.array_join("subset", "+"), times=sign))
+    groups = [by_pairs, _with_sizes(materialize(subsets))]
+    if huge.where(is_busy()).isEmpty():
+        return groups, None
+    by_crowds, bridges = _surplus_of_busy_people(huge.where(F.col("hubs") > 1))
+    return [*groups, by_crowds], bridges
 
 
-def _surplus_of_huge_films(people: DataFrame) -> DataFrame:
-    """The surplus among people who share several huge films, taken back for whole crowds rather than pair by pair.
+def _with_sizes(members: DataFrame) -> DataFrame:
+    return salted_join(members, members.groupBy("group").agg(F.count("*").alias("size")), ["group"])
 
-    A crowd is everybody with one mask. Two crowds are corrected together as one group. That also touches the
-    pairs inside each of them, which the crowd's own group makes up for.
+
+def _surplus_of_busy_people(huge: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The corrections for pairs of whom one is in too many huge films for inclusion and exclusion.
+
+    People with the same huge films are merged into a crowd, and each busy crowd gets a bridge to every crowd with
+    which it shares several. A person joins just two groups: the crowd with its bridges, and the crowd alone.
     """
-    crowds = people.groupBy("mask").agg(F.count("*").alias("size"))
-    related = overlapping_masks(crowds, 2).join(crowds.toDF("left", "left_size"), "left")
-    joint = related.join(crowds.toDF("right", "right_size"), "right").select(
-        F.col("left").alias("mask"),
-        F.concat_ws("+", F.least("left", "right"), F.greatest("left", "right")).alias("group"),
-        *named(times=1 - F.col("shared"), size=F.col("left_size") + F.col("right_size")),
-    )
-    touched = joint.groupBy("mask").agg(F.sum("times").alias("touched"))
-    times = 1 - F.bit_count("mask") - F.coalesce("touched", F.lit(0))
-    own = crowds.join(touched, "mask", "left").withColumns({"group": F.col("mask").cast("string"), "times": times})
-    return salted_join(people, union_all(joint, own), ["mask"]).select("node", "group", "times", "size")
+    people = huge.groupBy(F.col("set").alias("node")).agg(F.sort_array(F.collect_list("member")).alias("films"))
+    people = materialize(people.withColumns({"group": F.md5(F.array_join("films", "+")), "hubs": F.size("films")}))
+    crowds = materialize(people.groupBy("group", "hubs", "films").agg(F.count("*").alias("size")))
+
+    parts = crowds.select("group", "hubs", F.explode("films").alias("film"))
+    busy_parts = parts.where(is_busy()).select("film", F.col("group").alias("other"))
+    met = HotKeys(parts, ["film"], SETS_PER_BLOCK).join(parts, busy_parts)
+    once = met.where(~is_busy() | (F.col("group") < F.col("other"))).groupBy("group", "other")
+    related = once.agg((1 - F.count("*")).alias("factor")).where(F.col("factor") < 0)
+    bridges = materialize(both_ways(related, "group", "other"))
+
+    beyond = salted_join(bridges, crowds.select(F.col("group").alias("other"), "size"), ["other"])
+    reach = union_all(crowds.withColumn("factor", F.lit(1)), beyond).groupBy("group")
+    bridged = reach.agg(*named(name=F.col("group"), times=F.lit(1), size=F.sum(F.col("factor") * F.col("size"))))
+    inner_times = F.when(is_busy(), -F.col("hubs")).otherwise(-1)
+    alone = crowds.select("group", "size", *named(name=F.concat("group", F.lit(" alone")), times=inner_times))
+    joined = salted_join(people.select("node", "group"), union_all(bridged, alone), ["group"])
+    return joined.select("node", F.col("name").alias("group"), "times", "size"), bridges
 
 
 def scenes(films: DataFrame) -> DataFrame:

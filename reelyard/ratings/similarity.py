@@ -1,18 +1,24 @@
 """Movies that were rated by the same people.
 
-A user who rated n movies links n² pairs of them, so the most active users are never expanded into pairs.
-They are counted through a bit mask per movie instead, and the result is still exact.
+A user who rated n movies links n² pairs of them, so the most active users, the hubs, never propose pairs. Partners
+that share only hubs are searched for from the smallest audience up, and only while they could still make a movie's
+list. The result is exact. The search stays quadratic only among movies that each have many hubs, audiences of
+like size, and no better partners through other users.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.frames import both_ways, materialize, named, union_all
+from reelyard.operators import overlap
+from reelyard.operators.frames import both_ways, materialize, materialize_as_table, named, union_all
 from reelyard.operators.keyed import top_per_key
-from reelyard.operators.overlap import find_hubs, hub_mask, overlapping_masks, overlapping_pairs
+from reelyard.operators.ordered import sum_before
 from reelyard.operators.skew import HotKeys, salted_join
 from reelyard.ratings.stars import votes
 
+# A hub's movies are read in pages, each this many times longer than the one before.
+PAGE_GROWTH = 32
+
 
 def most_similar(ratings: DataFrame, count: int = 10, min_shared: int = 3) -> DataFrame:
     """For each movie, the `count` others whose audience has the highest Jaccard similarity with its own.
@@ -20,36 +26,90 @@ def most_similar(ratings: DataFrame, count: int = 10, min_shared: int = 3) -> Da
     Only pairs with at least `min_shared` common users qualify.
     """
     audiences = materialize(votes(ratings).select("movieid", "userid").distinct().toDF("set", "member"))
-    hubs = find_hubs(audiences)
-    movies = audiences.groupBy("set").agg(F.count("*").alias("size"), hub_mask(hubs))
+    hubs = overlap.hub_memberships(audiences)
+    sizes = audiences.groupBy("set").agg(F.count("*").alias("size"))
+
+    pairs = both_ways(overlap.overlapping_pairs(audiences, min_shared, hubs).drop("shared_hubs"), "left", "right")
+    if hubs is None:
+        best = _best(pairs, sizes, count)
+    else:
+        hubs = materialize(salted_join(hubs.where(F.col("hubs") >= min_shared), sizes, ["set"]))
+        best = _best(union_all(pairs, _partners_by_subsets(hubs, sizes, count, min_shared)), sizes, count)
+        best = _widen_to_busy_movies(best, hubs, sizes, count, min_shared)
+    names = {"left": "movieid", "right": "similar_movieid", "shared": "shared_users"}
+    return best.select("left", "rank", "right", "shared", "merit.similarity").withColumnsRenamed(names)
+
 
-    pairs = both_ways(overlapping_pairs(audiences, min_shared, hubs).drop("shared_hubs"), "left", "right")
-    if len(hubs) >= min_shared:
-        proposed = union_all(pairs, _partners_through_hubs(movies, count, min_shared))
-        pairs = proposed.groupBy("left", "right").agg(F.max("shared").alias("shared"))
+def _merit(shared: Column, right_size: Column, right: Column) -> Column:
+    """What orders a movie's partners: the greater, the better."""
+    similarity = shared / (F.col("left_size") + right_size - shared)
+    return F.struct(*named(similarity=similarity, shared=shared.cast("bigint"), precedence=F.bitwise_not(right)))
 
-    sized = pairs = materialize(pairs)
+
+def _best(pairs: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
+    """Each movie's best partners, from rows (left, right, shared) of which a pair's highest is its true one."""
+    sized = pairs = materialize(pairs.groupBy("left", "right").agg(F.max("shared").alias("shared")))
+    hot = HotKeys(pairs.select(F.explode(F.array("left", "right")).alias("set")), ["set"])
     for end in ("left", "right"):
-        sized = HotKeys(pairs, [end]).join(sized, movies.select("set", "size").toDF(end, f"{end}_size"))
-    shared = F.col("shared")
-    scored = sized.withColumn("similarity", shared / (F.col("left_size") + F.col("right_size") - shared))
-    best = top_per_key(scored, ["left"], [F.desc("similarity"), F.desc("shared"), F.asc("right")], count)
-    names = {"left": "movieid", "right": "similar_movieid", "shared": "shared_users"}
-    return best.select("left", "rank", "right", "shared", "similarity").withColumnsRenamed(names)
+        sized = hot.on(end).join(sized, sizes.toDF(end, f"{end}_size"))
+    scored = sized.withColumn("merit", _merit(F.col("shared"), F.col("right_size"), F.col("right")))
+    return top_per_key(scored, ["left"], [F.desc("merit")], count)
 
 
-def _partners_through_hubs(movies: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """(left, right, shared) for the only partners that can reach a movie's top `count` by shared hubs alone.
+def _partners_by_subsets(hubs: DataFrame, sizes: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Among partners that share the same hubs the smallest audiences win, so each subset offers only those.
 
-    Among partners with equally many shared users the smallest audiences win. So hub masks are compared, not
-    movies, and each offers just its smallest movies: one more than `count`, as one may be the movie itself.
+    It offers one more than `count`, as one may be the movie itself.
     """
-    smallest, enough = [F.asc("size"), F.asc("set")], count + 1
-    in_hubs = materialize(movies.where(F.bit_count("mask") >= min_shared))
-    same = in_hubs.select(*named(left=F.col("mask"), right=F.col("mask"), shared=F.bit_count("mask"))).distinct()
-    related = union_all(overlapping_masks(in_hubs, min_shared), same)
-
-    offers = related.join(top_per_key(in_hubs, ["mask"], smallest, enough).withColumnRenamed("mask", "right"), "right")
-    best = top_per_key(offers, ["left", "shared"], smallest, enough).select("left", "set", "shared")
-    pairs = salted_join(in_hubs, best.toDF("mask", "right", "shared"), ["mask"]).withColumnRenamed("set", "left")
-    return pairs.where(F.col("left") != F.col("right")).select("left", "right", "shared")
+    subsets = materialize(overlap.hub_subsets(hubs, min_shared).join(sizes, "set"))
+    offers = top_per_key(subsets, ["subset"], [F.asc("size"), F.asc("set")], count + 1)
+    met = salted_join(subsets, offers.select("subset", F.col("set").alias("right")), ["subset"])
+    return met.where("set != right").select("right", *named(left=F.col("set"), shared=F.size("subset")))
+
+
+def _widen_to_busy_movies(best: DataFrame, hubs: DataFrame, sizes: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Add the pairs of which at least one movie has too many hubs for subsets, page by page of each hub's movies.
+
+    A pair is found at the rarest hub that it shares, so it shares at most the hubs `remaining` from that one on.
+    """
+    if hubs.where(overlap.is_busy()).isEmpty():
+        return best
+    entries = sum_before(hubs.withColumn("rarity", -F.col("sets")), ["set"], ["rarity", "member"], commoner=F.lit(1))
+    entries = entries.withColumns({"remaining": F.col("commoner") + 1, "busy": overlap.is_busy()})
+    entries = entries.where(F.col("remaining") >= min_shared)
+    entries = sum_before(entries, ["member", "busy"], ["size", "set"], smaller=F.lit(1))
+    entries = materialize(entries.withColumn("page", F.floor(F.log(float(PAGE_GROWTH), F.col("smaller") + 1))))
+
+    for page in range(entries.agg(F.max("page")).first()[0] + 1):
+        best = materialize_as_table(best)
+        candidates = materialize(_contenders(entries, entries.where(F.col("page") == page), best, count))
+        if not candidates.isEmpty():
+            found = overlap.with_shared_hubs(candidates, hubs).withColumnRenamed("shared_hubs", "shared")
+            best = _best(union_all(best, found.where(F.col("shared") >= min_shared)), sizes, count)
+    return best
+
+
+def _contenders(entries: DataFrame, page: DataFrame, best: DataFrame, count: int) -> DataFrame:
+    """The pairs whose right movie is on the page and could displace the last of the left movie's best partners."""
+    last = best.where(F.col("rank") == count).select(F.col("left").alias("set"), F.col("merit").alias("to_beat"))
+    seekers = salted_join(entries, last, ["set"], "left").select(
+        "member",
+        "to_beat",
+        F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("busy")))).alias("busy"),
+        *named(left=F.col("set"), left_size=F.col("size"), left_hubs=F.col("hubs"), left_remaining=F.col("remaining")),
+    )
+
+    # No movie on a page can beat one that combines the page's smallest audience with its most remaining hubs.
+    ideal = page.groupBy("member", "busy").agg(
+        *named(first=F.min(F.struct("size", "set")), remaining=F.max("remaining"))
+    )
+    shared = F.least("left_remaining", "remaining")
+    lowest_id = F.when(F.col("size") >= shared, F.col("set")).otherwise(-(2**63))
+    could_win = F.isnull("to_beat") | (_merit(shared, F.greatest("size", shared), lowest_id) > F.col("to_beat"))
+
+    hot = HotKeys(entries, ["member"], overlap.SETS_PER_BLOCK)
+    key = [*hot.join_key, "busy"]
+    seekers = hot.split(seekers)
+    unfinished = seekers.join(hot.copy(ideal.select("member", "busy", "first.*", "remaining")), key).where(could_win)
+    pairs = unfinished.select(seekers.columns).join(hot.copy(page), key).where(could_win).where("left != set")
+    return pairs.select("left", "left_hubs", *named(right=F.col("set"), right_hubs=F.col("hubs"))).distinct()

@@ -45,6 +45,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 5)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(overlap, "SETS_PER_BLOCK", 3)
+    monkeypatch.setattr(overlap, "MAX_SUBSET_HUBS", 4)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -1,13 +1,15 @@
 """The network of people against dense algebra and a plain search, and identities against hidden ids."""
 
 import os
+import random
 from collections import Counter, defaultdict
 from math import comb
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from reelyard.people import queries
+from reelyard.operators.frames import literal_table
+from reelyard.people import network, queries
 from reelyard.people.identity import ROLES
 from reelyard.people.network import centrality
 from tests.helpers import assert_same_rows, stored_rows, write_inputs
@@ -23,8 +25,7 @@ def crews(inputs):
     return [crew for film, crew in latest.items() if film and crew]
 
 
-def test_centrality_is_the_fixed_point_of_pagerank(spark, inputs):
-    films = crews(inputs)
+def dense_pagerank(films):
     index = {person: n for n, person in enumerate(set().union(*films))}
     adjacent = np.zeros((len(index), len(index)))
     for crew in films:
@@ -34,10 +35,37 @@ def test_centrality_is_the_fixed_point_of_pagerank(spark, inputs):
     moves = np.where(degrees > 0, adjacent / np.maximum(degrees, 1), 1 / len(index))
     scores = np.linalg.solve(np.eye(len(index)) - 0.85 * moves, np.full(len(index), 0.15))
 
-    expected = [
+    return [
         {"person_id": person, "neighbours": int(degrees[n]), "score": float(scores[n])} for person, n in index.items()
     ]
-    assert_same_rows(queries.cast_centrality(spark, inputs), expected, tolerance=1e-7)
+
+
+def huge_films(people, stars):
+    """70 films. Everybody is in 4 of them, except for the stars, who are in 30, two by two in the same ones."""
+    films = [set() for _ in range(70)]
+    for n in range(people):
+        for crew in random.Random(n // 2 if n < stars else n).sample(films, 30 if n < stars else 4):
+            crew.add(f"nm{n}")
+    return films
+
+
+def test_centrality_is_the_fixed_point_of_pagerank(spark, inputs):
+    assert_same_rows(queries.cast_centrality(spark, inputs), dense_pagerank(crews(inputs)), tolerance=1e-7)
+
+
+def test_many_huge_films_with_different_casts_stay_exact_and_linear(spark, monkeypatch):
+    monkeypatch.setattr("reelyard.operators.overlap.SETS_PER_BLOCK", 20)
+    sizes = []
+    for people in (800, 1_600):
+        credits = [(person, f"tt{n}") for n, crew in enumerate(huge_films(people, stars=5)) for person in crew]
+        groups, bridges = network._surplus(literal_table(spark, credits, "set string, member string"))
+        sizes.append(sum(rows.count() for rows in [*groups, bridges]))
+    assert sizes[1] < 2.2 * sizes[0]
+
+    films = [*huge_films(800, stars=5), {"nm0", "nm1", "nm2", "nm9"}]
+    rows = [(f"tt{n}", None, [{"person_id": person} for person in crew]) for n, crew in enumerate(films)]
+    table = literal_table(spark, rows, "film_id string, director_id string, actors array<struct<person_id: string>>")
+    assert_same_rows(centrality(table), dense_pagerank(films), tolerance=1e-7)
 
 
 def test_two_huge_films_with_one_cast_are_not_expanded_into_pairs(spark):
