@@ -70,20 +70,21 @@ def colliding_titles(lines: DataFrame) -> DataFrame:
     return per_title.where(F.col("films") > 1).withColumn("lost_films", lost_films)
 
 
-def repeated_films(labelled: DataFrame) -> DataFrame:
+def repeated_films(rated: DataFrame, metadata: DataFrame) -> DataFrame:
     """The films that are in the labelled table more than once, and whether their copies disagree on the stars.
 
     That happens when catalogue movies share a site id, or a renamed film is stored under several titles.
+    Each side is reduced to one row per site id, so the pairs are counted without being made.
     """
-    measures = named(
-        row_count=F.count("*"),
-        movies=F.count_distinct("movieid"),
-        titles=F.count_distinct("movie_title"),
-        lowest_rating=F.min("rating"),
-        highest_rating=F.max("rating"),
-        conflicting=F.min("rating") < F.max("rating"),
+    movies = rated.groupBy("imdbid").agg(
+        *named(movies=F.count("*"), lowest_rating=F.min("rating"), highest_rating=F.max("rating"))
+    )
+    titles = _identified(metadata).groupBy("imdbid").agg(F.count("*").alias("titles"))
+    films = movies.join(titles, "imdbid").withColumn("row_count", F.col("movies") * F.col("titles"))
+    conflicting = (F.col("lowest_rating") < F.col("highest_rating")).alias("conflicting")
+    return films.where(F.col("row_count") > 1).select(
+        "imdbid", "row_count", "movies", "titles", "lowest_rating", "highest_rating", conflicting
     )
-    return labelled.groupBy("imdbid").agg(*measures).where(F.col("row_count") > 1)
 
 
 def propose_links(movies: DataFrame, links: DataFrame, metadata: DataFrame) -> DataFrame:

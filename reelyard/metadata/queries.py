@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.metadata import matching, profiling, reports
 from reelyard.metadata.reading import read_labelled, read_metadata, read_upcoming
+from reelyard.ratings.queries import rated_movies
 from reelyard.ratings.stars import rating_totals
 from reelyard.schemas import CATEGORY_FEATURES, NUMBER_FEATURES
 from reelyard.sources.inputs import Inputs, read_flat_files, read_input, read_inputs
@@ -47,7 +48,7 @@ def title_collisions(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def repeated_labels(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Films that weigh more than once in training, possibly with different stars."""
-    return matching.repeated_films(read_labelled(spark, inputs))
+    return matching.repeated_films(rated_movies(spark, inputs), read_metadata(spark, inputs))
 
 
 def match_unlinked_movies(spark: SparkSession, inputs: Inputs) -> DataFrame:

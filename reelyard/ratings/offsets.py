@@ -6,7 +6,7 @@ user's follows by a formula, so the users are eliminated and the solver works on
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.sampling import is_held_out
@@ -57,11 +57,10 @@ def adjust_for_raters(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame
     return offsets.movies.select("movieid", "rating_count", "mean_rating", adjusted.alias("adjusted_rating"))
 
 
-def predict_held_out_votes(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
-    """Fit offsets to nine tenths of the votes and predict the other tenth.
+def fit_to_training_votes(ratings: DataFrame, penalty: float = PENALTY) -> tuple[DataFrame, Offsets]:
+    """All votes as (userid, movieid, rating, held_out), and the offsets of the nine tenths that aren't held out.
 
-    A vote is the mean of one user's ratings of one movie. It is `cold` if its user or its movie was not in
-    training; the missing offset is then 0.
+    A vote is the mean of one user's ratings of one movie.
     """
     all_votes = materialize(
         rating_totals(ratings, "userid").select(
@@ -71,12 +70,20 @@ def predict_held_out_votes(ratings: DataFrame, penalty: float = PENALTY) -> Data
     training = all_votes.where("not held_out").select(
         "movieid", "userid", *named(rating_count=F.lit(1), rating_sum=F.col("rating"))
     )
-    offsets = fit_offsets(training, penalty, PREDICTION_TOLERANCE)
+    return all_votes, fit_offsets(training, penalty, PREDICTION_TOLERANCE)
+
+
+def predicted_vote(offsets: Offsets) -> Column:
+    """The `prediction` for a row with a user_offset and a movie_offset. A missing offset counts as 0."""
+    terms = (F.coalesce(term, F.lit(0.0)) for term in ("user_offset", "movie_offset"))
+    return clip_to_scale(sum(terms, F.lit(offsets.overall_mean))).alias("prediction")
 
+
+def predict_held_out_votes(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
+    """The held-out votes with their predictions. One is `cold` if its user or its movie was not in training."""
+    all_votes, offsets = fit_to_training_votes(ratings, penalty)
     held_out = all_votes.where(F.col("held_out") & F.lit(offsets.overall_mean is not None))
     with_movie = HotKeys(held_out, ["movieid"]).join(held_out, offsets.movies, "left")
     with_both = HotKeys(held_out, ["userid"]).join(with_movie, offsets.users, "left")
-    terms = [F.col("user_offset"), F.col("movie_offset")]
-    estimate = sum((F.coalesce(term, F.lit(0.0)) for term in terms), F.lit(offsets.overall_mean))
-    cold = terms[0].isNull() | terms[1].isNull()
-    return with_both.select("userid", "movieid", "rating", *named(cold=cold, prediction=clip_to_scale(estimate)))
+    cold = F.isnull("user_offset") | F.isnull("movie_offset")
+    return with_both.select("userid", "movieid", "rating", cold.alias("cold"), predicted_vote(offsets))

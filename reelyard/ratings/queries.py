@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelyard.ratings import offsets, reports, similarity, sketches, stars
+from reelyard.ratings import offsets, recommendations, reports, similarity, sketches, stars
 from reelyard.sources.inputs import Inputs, read_input, read_inputs
 
 
@@ -57,6 +57,11 @@ def personal_rating_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return offsets.predict_held_out_votes(read_input(spark, inputs, "ratings"))
 
 
+def recommend_movies(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """For each user, the ten movies they haven't rated and are predicted to like most."""
+    return recommendations.recommend(read_input(spark, inputs, "ratings"))
+
+
 def similar_movies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each movie, the ten whose audience overlaps most with its own."""
     return similarity.most_similar(read_input(spark, inputs, "ratings"))

@@ -1,7 +1,9 @@
 """The rating models and sketches, against dense algebra and exact counts."""
 
 import hashlib
+import random
 from collections import Counter, defaultdict
+from itertools import islice
 from statistics import fmean
 
 import numpy as np
@@ -9,10 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelyard.functions.sql import tags
-from reelyard.ratings import queries, sketches
+from reelyard.operators import overlap
+from reelyard.ratings import queries, similarity, sketches
+from reelyard.ratings.offsets import fit_to_training_votes
 from reelyard.ratings.similarity import most_similar
 from reelyard.ratings.sql import SIMILAR_MOVIES
-from tests.helpers import assert_same_rows, picked, rows_of, run_sql, stored_rows
+from reelyard.sources.inputs import read_input
+from tests.helpers import arrow_table, assert_same_rows, picked, rows_of, run_sql, stored_rows
 
 
 def votes_in(inputs):
@@ -66,10 +71,59 @@ def test_personal_model_beats_the_mean_on_held_out_votes(spark, sample_inputs):
     assert error < 0.7**2 * fmean((guess - row["rating"]) ** 2 for row in predicted)
 
 
-@pytest.mark.parametrize("hubs", [0, 2, 5])
-def test_similar_movies_are_exact_whichever_users_count_as_hubs(spark, as_if_large, odd_inputs, monkeypatch, hubs):
-    monkeypatch.setattr("reelyard.operators.overlap.MAX_HUBS", hubs)
-    assert_same_rows(queries.similar_movies(spark, odd_inputs), run_sql(SIMILAR_MOVIES, odd_inputs))
+def test_recommendations_are_the_best_unrated_movies(spark, inputs):
+    ratings = read_input(spark, inputs, "ratings")
+    _, model = fit_to_training_votes(ratings)
+    movie_offsets = Counter(dict(model.movies.select("movieid", "movie_offset").collect()))
+    user_offsets = Counter(dict(model.users.collect()))
+    rated, lists = defaultdict(set), defaultdict(list)
+    for vote in votes_in(inputs):
+        rated[vote["userid"]].add(vote["movieid"])
+    chart = sorted(set().union(*rated.values()), key=lambda movie: -movie_offsets[movie])
+    for row in sorted(queries.recommend_movies(spark, inputs).collect()):
+        lists[row.userid].append(row)
+
+    def predicted(user, movies):
+        return [min(max(model.overall_mean + user_offsets[user] + movie_offsets[n], 0.5), 5) for n in movies]
+
+    assert lists.keys() <= rated.keys()
+    for user, own in rated.items():
+        best = predicted(user, islice((movie for movie in chart if movie not in own), 10))
+        movies = [row.movieid for row in lists[user]]
+        assert [row.rank for row in lists[user]] == list(range(1, len(set(movies) - own) + 1))
+        assert [row.prediction for row in lists[user]] == pytest.approx(best) == predicted(user, movies)
+
+
+@pytest.mark.parametrize("block, subset_hubs", [(3, 0), (12, 3), (25, 7)])
+def test_similar_movies_are_exact_whichever_users_count_as_hubs(spark, odd_inputs, monkeypatch, block, subset_hubs):
+    monkeypatch.setattr(overlap, "SETS_PER_BLOCK", block)
+    monkeypatch.setattr(overlap, "MAX_SUBSET_HUBS", subset_hubs)
+    chance = random.Random(block)
+    votes = [(user, movie, 3.0) for user in range(60) for movie in chance.sample(range(80), 3 + user**3 // 5_000)]
+    found = most_similar(spark.createDataFrame(arrow_table("ratings", votes)))
+    assert_same_rows(found, run_sql(SIMILAR_MOVIES, odd_inputs, ratings=votes))
+
+
+@pytest.mark.parametrize("circle, hubs_per_movie, fans_per_series", [(8, 5, 0), (70, 12, 20)])
+def test_candidates_do_not_grow_with_the_square(spark, monkeypatch, circle, hubs_per_movie, fans_per_series):
+    """70 heavy users rate different movies: each draws its own from a circle of them. Fans rate one series of 12."""
+    monkeypatch.setattr(overlap, "SETS_PER_BLOCK", 20)
+    stored, sizes = similarity.materialize, []
+
+    def counting(rows):
+        rows = stored(rows)
+        sizes[-1] += rows.count() if "right" in rows.columns else 0
+        return rows
+
+    monkeypatch.setattr(similarity, "materialize", counting)
+    for movies in (1_500, 3_000):
+        chance = random.Random(movies)
+        drawn = [chance.sample(range(n, n + circle), hubs_per_movie) for n in range(movies)]
+        votes = [(-1 - user % 70, n, 3.0) for n, users in enumerate(drawn) for user in users]
+        votes += [(n // 12 * 100 + fan, n, 3.0) for n in range(movies) for fan in range(fans_per_series)]
+        sizes.append(0)
+        most_similar(spark.createDataFrame(arrow_table("ratings", votes)))
+    assert sizes[1] < 3 * sizes[0]
 
 
 def test_users_who_rated_everything_are_not_expanded_into_pairs(spark):
