@@ -11,23 +11,16 @@ from reelyard.crawl import queries as crawl_reports
 from reelyard.metadata import queries as metadata_reports
 from reelyard.models import queries as model_reports
 from reelyard.people import queries as people_reports
-from reelyard.plans import all_stages, crawl, metadata, ratings, scoring
+from reelyard.plans import all_stages, crawl, metadata, ratings, scoring, statements
 from reelyard.ratings import queries as rating_reports
 from reelyard.session import build_session
-from reelyard.sources.warehouse import Warehouse
 from reelyard.streaming import jobs as streams
 from reelyard.streaming.runner import Pace
 
-JOBS = [ratings, crawl, metadata, scoring, all_stages, streams]
+JOBS = [ratings, crawl, metadata, scoring, all_stages, statements, streams]
 REPORTS = [rating_reports, crawl_reports, metadata_reports, people_reports, model_reports]
 
 
-def sql(spark: SparkSession, target: str, statement: str) -> DataFrame:
-    """Run a SQL statement over the stored tables of a target, which it can use by name."""
-    Warehouse(spark, target).register_views()
-    return spark.sql(statement)
-
-
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job and report modules whose first parameter is the session."""
     found = {}
@@ -36,7 +29,7 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
             is_own = inspect.isfunction(function) and function.__module__ == module.__name__
             if is_own and not name.startswith("_") and next(iter(inspect.signature(function).parameters)) == "spark":
                 found[name] = function
-    return {**found, "sql": sql}
+    return found
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -90,6 +83,8 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--files-per-batch", type=int)
     elif isinstance(parameter.default, bool):
         command.add_argument(option, action="store_true")
+    elif isinstance(parameter.default, int):
+        command.add_argument(option, type=int, default=parameter.default)
     elif isinstance(parameter.default, Mapping):
         command.add_argument(option, nargs="+", action=_Assignments, metavar="NAME=VALUE", default=parameter.default)
     else:

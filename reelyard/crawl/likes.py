@@ -158,12 +158,17 @@ def cast_likes_at_fetch(pages: DataFrame, widgets: DataFrame, lag: timedelta = W
     return known.where(present("page_id")).select("page_id", "position", "person_id", "known.*")
 
 
-def widget_request_list(records: DataFrame, widgets: DataFrame) -> DataFrame:
-    """One widget address per film and person in the records, and whether a response to it is `stored` already."""
+def appearances(records: DataFrame) -> DataFrame:
+    """(entity_id, appearances) for every film and person that the records link to."""
     mentions = records.select(F.explode(_entity_ids()).alias("entity_id")).dropna()
-    entities = mentions.groupBy("entity_id").agg(F.count("*").alias("appearances"))
+    return mentions.groupBy("entity_id").agg(F.count("*").alias("appearances"))
+
+
+def widget_request_list(records: DataFrame, widgets: DataFrame, site_root: str, widget_address: str) -> DataFrame:
+    """One widget address per film and person in the records, and whether a response to it is `stored` already."""
+    url = widget_url(F.col("entity_id"), site_root, widget_address)
     entity_type = F.when(F.col("entity_id").startswith("tt"), "movie_title_id").otherwise("person_name_id")
-    requests = entities.withColumns({"entity_type": entity_type, "url": widget_url(F.col("entity_id"))})
+    requests = appearances(records).withColumns({"entity_type": entity_type, "url": url})
     answered = fetched(widgets).select("url").distinct().withColumn("stored", F.lit(True))
     checked = requests.join(answered, "url", "left").fillna({"stored": False})
     return checked.select("entity_id", "entity_type", "appearances", "url", "stored")

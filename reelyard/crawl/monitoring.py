@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.crawl.cast import whole_cast
+from reelyard.crawl.likes import appearances, current_likes
 from reelyard.crawl.normalize import ExchangeRates, duration_text, money_texts
 from reelyard.crawl.pages import SCALAR_FIELDS, extract_fields, fetched
 from reelyard.functions.dates import utc_date
-from reelyard.functions.links import id_number, title_id, title_url
+from reelyard.functions.links import id_number, padded_title_id, title_id, title_url, widget_url
 from reelyard.functions.measures import duration_minutes, is_like_count
 from reelyard.functions.text import digit_shape, strip
 from reelyard.operators.frames import materialize, named, present, union_all
-from reelyard.operators.ordered import last_before
+from reelyard.operators.ordered import last_before, sum_before
 
 
 def daily_health(pages: DataFrame) -> DataFrame:
@@ -83,5 +84,24 @@ def remaining_titles(rated: DataFrame, pages: DataFrame, *finished: DataFrame) -
         *named(attempts=F.count("fetched_at"), last_attempt_at=F.max("fetched_at")),
         ((F.count("wanted") > 0) & (F.count_if("done") == 0)).alias("missing"),
     )
-    url = title_url(F.col("imdbid")).alias("url")
-    return per_id.where("missing").select("imdbid", url, "attempts", "last_attempt_at")
+    return per_id.where("missing").drop("missing")
+
+
+def page_requests(rated: DataFrame, remaining: DataFrame, site_root: str) -> DataFrame:
+    """(entity_id, url, demand, position) for the `remaining_titles`, the most rated first."""
+    demand = rated.groupBy("imdbid").agg(F.sum("rating_count").alias("demand"))
+    addresses = named(entity_id=padded_title_id(F.col("imdbid")), url=title_url(F.col("imdbid"), site_root))
+    return _queued(demand.join(remaining, "imdbid").select(*addresses, "demand"))
+
+
+def unanswered_widgets(records: DataFrame, widgets: DataFrame, site_root: str, widget_address: str) -> DataFrame:
+    """(entity_id, url, demand, position) for the films and people without a like count, the most linked first."""
+    unknown = appearances(records).join(current_likes(widgets), "entity_id", "left_anti")
+    url = widget_url(F.col("entity_id"), site_root, widget_address)
+    return _queued(unknown.select("entity_id", *named(url=url, demand=F.col("appearances"))))
+
+
+def _queued(requests: DataFrame) -> DataFrame:
+    waiting = materialize(requests.withColumn("urgency", -F.col("demand")))
+    queued = sum_before(waiting, [], ["urgency", "entity_id"], ahead=F.lit(1))
+    return queued.select(*requests.columns, (F.col("ahead") + 1).alias("position"))

@@ -5,14 +5,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.functions.links import absolute_link, person_id
+from reelyard.functions.links import SITE_ROOT, absolute_link, person_id
 from reelyard.functions.lists import first, first_non_blank, zip_shortest
 from reelyard.functions.text import first_word, grouped_count, strip
 from reelyard.operators.frames import materialize
 from reelyard.operators.markup import Selector, select_from_html
 from reelyard.schemas import CRAWL_RECORD, TEXTS
 
+# Replacements for entries of PAGE_SELECTORS, by name. CSS alone changes only which elements match. The names
+# odd_cast and even_cast stand for the links of those rows, and set the selectors of both their names and addresses.
+Selectors = Mapping[str, Selector | str]
+
 _CAST_LINK = "table[class=cast_list] > tr[class={}] > td[class=itemprop] > a"
+_CAST_NAME = " > span[class=itemprop]"
 
 # Where each value stands on a film page.
 PAGE_SELECTORS = {
@@ -32,9 +37,9 @@ PAGE_SELECTORS = {
     "content_rating": Selector("meta[itemprop=contentRating]", "following"),
     "num_user_for_reviews": Selector("span > a[href*=reviews]"),
     "num_critic_for_reviews": Selector("span > a[href*=externalreviews]"),
-    "odd_names": Selector(_CAST_LINK.format("odd") + " > span[class=itemprop]"),
+    "odd_names": Selector(_CAST_LINK.format("odd") + _CAST_NAME),
     "odd_links": Selector(_CAST_LINK.format("odd"), "@href"),
-    "even_names": Selector(_CAST_LINK.format("even") + " > span[class=itemprop]"),
+    "even_names": Selector(_CAST_LINK.format("even") + _CAST_NAME),
     "even_links": Selector(_CAST_LINK.format("even"), "@href"),
     "director_names": Selector("span[itemprop=director] > a > span"),
     "director_links": Selector("span[itemprop=director] > a", "@href"),
@@ -48,6 +53,15 @@ REPAIR_SELECTORS = {
     "billed_cast": "table[class=cast_list] td[class=itemprop] > a",
 }
 
+# The same repairs for whole records. Here the cast keeps its order, but is also found in a tbody or under more classes.
+RECORD_REPAIRS = {
+    "movie_title": "h1[itemprop=name]",
+    "num_user_for_reviews": "span > a[href^=reviews]",
+    "odd_cast": "table[class=cast_list] tr[class^=odd] > td[class=itemprop] > a",
+    "even_cast": "table[class=cast_list] tr[class^=even] > td[class=itemprop] > a",
+}
+NO_REPAIRS: Selectors = {}
+
 PAGE_FIELDS = [name for name in CRAWL_RECORD.names if name != "movie_imdb_link"]
 LIST_FIELDS = [field.name for field in CRAWL_RECORD if field.dataType == TEXTS]
 SCALAR_FIELDS = [
@@ -72,28 +86,40 @@ def fetched(pages: DataFrame) -> DataFrame:
 
 
 def extract_fields(
-    pages: DataFrame, fields: Sequence[str] = PAGE_FIELDS, selectors: Mapping[str, Selector] | None = None
+    pages: DataFrame, fields: Sequence[str] = PAGE_FIELDS, selectors: Selectors = NO_REPAIRS, site_root: str = SITE_ROOT
 ) -> DataFrame:
     """Replace `html` by the given record fields, running only the selectors they need.
 
-    Like counts are not on the page and stay null. `selectors` replaces entries of PAGE_SELECTORS.
+    Like counts are not on the page and stay null. Links to people are made absolute with `site_root`.
     """
-    chosen = {**PAGE_SELECTORS, **(selectors or {})}
+    chosen = _with_replacements(selectors)
     needed = {name: chosen[name] for field in fields for name in _SELECTORS_OF.get(field, [field])}
     kept = [name for name in pages.columns if name != "html"]
-    return select_from_html(pages, needed).select(*kept, *(_field(name).alias(name) for name in fields))
+    return select_from_html(pages, needed).select(*kept, *(_field(name, site_root).alias(name) for name in fields))
 
 
-def extract_records(pages: DataFrame) -> DataFrame:
+def extract_records(pages: DataFrame, selectors: Selectors = NO_REPAIRS, site_root: str = SITE_ROOT) -> DataFrame:
     """One crawl record per fetched page, with `fetched_at` and the page's id as `record_id`.
 
     The result is materialized: it is far smaller than the pages, and parsing them is the costly step.
     """
-    records = extract_fields(fetched(pages)).withColumnsRenamed({"page_id": "record_id", "url": "movie_imdb_link"})
-    return materialize(records)
+    records = extract_fields(fetched(pages), PAGE_FIELDS, selectors, site_root)
+    return materialize(records.withColumnsRenamed({"page_id": "record_id", "url": "movie_imdb_link"}))
+
+
+def _with_replacements(selectors: Selectors) -> dict[str, Selector]:
+    chosen, replacements = dict(PAGE_SELECTORS), dict(selectors)
+    for parity in ("odd", "even"):
+        if links := replacements.pop(f"{parity}_cast", None):
+            replacements = {f"{parity}_names": links + _CAST_NAME, f"{parity}_links": links} | replacements
+    for name, given in replacements.items():
+        if name not in chosen:
+            raise ValueError(f"There is no selector {name!r}, only odd_cast, even_cast and {', '.join(chosen)}")
+        chosen[name] = Selector(given, chosen[name].take, chosen[name].labelled) if isinstance(given, str) else given
+    return chosen
 
 
-def _field(name: str) -> Column:
+def _field(name: str, site_root: str) -> Column:
     """A record field, from the lists that its selectors found."""
     match name:
         case "movie_title" | "title_year":
@@ -105,25 +131,25 @@ def _field(name: str) -> Column:
         case "aspect_ratio":
             return first_non_blank(name)
         case "cast_info":
-            return F.concat(_cast_rows("odd"), _cast_rows("even"))
+            return F.concat(_cast_rows("odd", site_root), _cast_rows("even", site_root))
         case "director_info":
             director, href = first("director_names"), first("director_links")
-            return F.when(director.isNotNull() & href.isNotNull(), _credit("director", director, href))
+            return F.when(director.isNotNull() & href.isNotNull(), _credit("director", director, href, site_root))
         case "num_facebook_like":
             return F.lit(None).cast("string")
         case _:
             return F.col(name)
 
 
-def _cast_rows(parity: str) -> Column:
+def _cast_rows(parity: str, site_root: str) -> Column:
     """Names and links are paired by position, so a link without a name shifts the later pairs."""
     pairs = zip_shortest(F.col(f"{parity}_names"), F.col(f"{parity}_links"), ("name", "href"))
-    return F.transform(pairs, lambda pair: _credit("actor", pair["name"], pair["href"]))
+    return F.transform(pairs, lambda pair: _credit("actor", pair["name"], pair["href"], site_root))
 
 
-def _credit(role: str, name: Column, href: Column) -> Column:
+def _credit(role: str, name: Column, href: Column, site_root: str) -> Column:
     likes = F.lit(None).cast("string").alias(f"{role}_facebook_likes")
-    return F.struct(name.alias(f"{role}_name"), absolute_link(href).alias(f"{role}_link"), likes)
+    return F.struct(name.alias(f"{role}_name"), absolute_link(href, site_root).alias(f"{role}_link"), likes)
 
 
 def list_values(pages: DataFrame) -> DataFrame:
@@ -145,9 +171,9 @@ def _one_row_per_value(lists: DataFrame, fields: Sequence[str]) -> DataFrame:
     return values.withColumn("position", F.col("position") + 1)
 
 
-def cast_members(pages: DataFrame) -> DataFrame:
+def cast_members(pages: DataFrame, site_root: str = SITE_ROOT) -> DataFrame:
     """(page_id, fetched_at, position, actor_name, actor_link, person_id) for every cast entry."""
-    casts = extract_fields(fetched(pages), ["cast_info"])
+    casts = extract_fields(fetched(pages), ["cast_info"], site_root=site_root)
     return casts.select("page_id", "fetched_at", F.posexplode("cast_info").alias("index", "actor")).select(
         "page_id",
         "fetched_at",
@@ -158,7 +184,8 @@ def cast_members(pages: DataFrame) -> DataFrame:
     )
 
 
-def first_directors(pages: DataFrame) -> DataFrame:
+def first_directors(pages: DataFrame, site_root: str = SITE_ROOT) -> DataFrame:
     """(page_id, director_name, director_link, person_id); all three are null if the name or the link is missing."""
-    directors = extract_fields(fetched(pages), ["director_info"]).select("page_id", "director_info.*")
+    found = extract_fields(fetched(pages), ["director_info"], site_root=site_root)
+    directors = found.select("page_id", "director_info.*")
     return directors.select("page_id", "director_name", "director_link", person_id("director_link").alias("person_id"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.crawl import cast, likes, monitoring, normalize, pages
+from reelyard.functions.links import SITE_ROOT, WIDGET_ADDRESS
 from reelyard.sources.inputs import Inputs, read_input, read_inputs
 
 
@@ -20,14 +21,14 @@ def page_list_fields(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return pages.list_values(read_input(spark, inputs, "title_pages"))
 
 
-def page_cast(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def page_cast(spark: SparkSession, inputs: Inputs, site_root: str = SITE_ROOT) -> DataFrame:
     """The cast of each stored page, with absolute links and person ids."""
-    return pages.cast_members(read_input(spark, inputs, "title_pages")).drop("fetched_at")
+    return pages.cast_members(read_input(spark, inputs, "title_pages"), site_root).drop("fetched_at")
 
 
-def page_director(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def page_director(spark: SparkSession, inputs: Inputs, site_root: str = SITE_ROOT) -> DataFrame:
     """The first director of each stored page."""
-    return pages.first_directors(read_input(spark, inputs, "title_pages"))
+    return pages.first_directors(read_input(spark, inputs, "title_pages"), site_root)
 
 
 def reextract_with_selectors(
@@ -53,9 +54,12 @@ def cast_likes_as_of_fetch(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return likes.cast_likes_at_fetch(*read_inputs(spark, inputs, "title_pages", "like_widgets"))
 
 
-def widget_requests(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def widget_requests(
+    spark: SparkSession, inputs: Inputs, site_root: str = SITE_ROOT, widget_address: str = WIDGET_ADDRESS
+) -> DataFrame:
     """One like-widget address per film and person, instead of one per appearance."""
-    return likes.widget_request_list(*read_inputs(spark, inputs, "crawl_records", "like_widgets"))
+    records, widgets = read_inputs(spark, inputs, "crawl_records", "like_widgets")
+    return likes.widget_request_list(records, widgets, site_root, widget_address)
 
 
 def money_in_usd(spark: SparkSession, inputs: Inputs) -> DataFrame:

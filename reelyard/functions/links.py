@@ -1,7 +1,5 @@
 """Addresses on the film site, and the ids of films ('tt…') and people ('nm…') inside them."""
 
-from urllib.parse import quote
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +7,8 @@ from reelyard.functions.text import captured, to_integer
 
 SITE_ROOT = "http://films.example"
 TITLE_QUERY = "?ref_=fn_tt_tt_1"
-WIDGET_SERVICE = "https://likes.example/widget?href="
+# The braces stand for the percent-encoded address of a film or person.
+WIDGET_ADDRESS = "https://likes.example/widget?href={}"
 ID_DIGITS = 7
 
 
@@ -47,19 +46,24 @@ def metadata_imdbid(link: Column | str) -> Column:
     return captured(link, r"/tt([0-9]++)/[^/]++\z").try_cast("bigint")
 
 
-def title_url(imdbid: Column, site_root: str = SITE_ROOT) -> Column:
-    """The address of a film's page. The number is padded with zeros but never cut."""
+def padded_title_id(imdbid: Column) -> Column:
+    """42 gives 'tt0000042'. The number is padded with zeros but never cut."""
     digits = imdbid.cast("string")
-    padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(ID_DIGITS)), "0")
-    return F.concat(F.lit(f"{site_root}/title/tt"), padded, F.lit(f"/{TITLE_QUERY}"))
+    return F.concat(F.lit("tt"), F.lpad(digits, F.greatest(F.length(digits), F.lit(ID_DIGITS)), "0"))
+
+
+def title_url(imdbid: Column, site_root: str = SITE_ROOT) -> Column:
+    """The address of a film's page."""
+    return F.concat(F.lit(f"{site_root}/title/"), padded_title_id(imdbid), F.lit(f"/{TITLE_QUERY}"))
 
 
 def absolute_link(href: Column, site_root: str = SITE_ROOT) -> Column:
     return F.concat(F.lit(site_root), href)
 
 
-def widget_url(entity: Column, site_root: str = SITE_ROOT, service: str = WIDGET_SERVICE) -> Column:
+def widget_url(entity: Column, site_root: str = SITE_ROOT, widget_address: str = WIDGET_ADDRESS) -> Column:
     """The address of the like counter of a film or person; null for any other id."""
-    section = F.when(entity.startswith("tt"), "title").when(entity.startswith("nm"), "name")
-    slash = F.lit(quote("/", safe=""))
-    return F.concat(F.lit(service + quote(site_root, safe="")), slash, section, slash, entity, slash)
+    section = F.when(entity.startswith("tt"), "/title/").when(entity.startswith("nm"), "/name/")
+    page = F.concat(F.lit(site_root), section, entity, F.lit("/"))
+    encoded = F.replace(F.replace(page, F.lit(":"), F.lit("%3A")), F.lit("/"), F.lit("%2F"))
+    return F.replace(F.lit(widget_address), F.lit("{}"), encoded)

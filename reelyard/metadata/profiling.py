@@ -153,3 +153,19 @@ def non_ascii_cells(lines: DataFrame) -> DataFrame:
 def fold_all_cells(lines: DataFrame) -> DataFrame:
     """The whole table with every cell transliterated to ASCII."""
     return lines.withColumns({name: fold_to_ascii(F.col(name)) for name in _cell_columns(lines)})
+
+
+def compare_tables(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Each key of either table with its new row, its `action`, and the `changed_columns` of an update, by name."""
+    columns = sorted(new.drop(key).columns)
+    sides = [rows.select(key, F.struct(*columns).alias(side)) for side, rows in (("old", old), ("new", new))]
+    before, after = F.col("old"), F.col("new")
+    differing = F.concat_ws(",", *(F.when(~before[name].eqNullSafe(after[name]), name) for name in columns))
+    changed = F.when(before.isNotNull() & after.isNotNull(), differing).otherwise("")
+    action = (
+        F.when(before.isNull(), "inserted")
+        .when(after.isNull(), "deleted")
+        .when(changed != "", "updated")
+        .otherwise("unchanged")
+    )
+    return sides[0].join(sides[1], key, "full").select(key, "new.*", *named(action=action, changed_columns=changed))

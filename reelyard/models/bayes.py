@@ -57,10 +57,7 @@ def categorical_predictions(encoded: DataFrame, vocabulary_sizes: list[int]) ->
     codes = training.unpivot("rating", CODES, "feature", "value")
     counts = FeatureLookup(codes.groupBy("feature", "value").agg(per_class.alias("rows")), CODES, "rows")
 
-    rows = encoded
-    for code in CODES:
-        rows = counts.attach(rows, code, f"{code}_rows")
-
+    rows = counts.attach(encoded, [f"{code}_rows" for code in CODES])
     scores = {}
     for place, (rating, log_prior) in enumerate(_log_priors(class_rows).items()):
         shared = log_prior - sum(math.log(class_rows[rating] + size + 1) for size in vocabulary_sizes)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.models.bayes import multinomial_predictions
-from reelyard.models.features import Encoder, build_vocabulary, complete_rows, training_rows
+from reelyard.models.features import MIN_CATEGORY_ROWS, Encoder, build_vocabulary, complete_rows, training_rows
 from reelyard.models.trees import StarModel, TrainingSet
 from reelyard.operators.frames import literal_table, named, present, union_all, with_every
 from reelyard.ratings.stars import STAR_CLASSES
@@ -37,12 +37,12 @@ class Score(NamedTuple):
         return (self.correct / self.rows, self.guessed / self.rows) if self.rows else (None, None)
 
 
-def run_contest(split: DataFrame) -> Contest:
+def run_contest(split: DataFrame, min_rows: int = MIN_CATEGORY_ROWS) -> Contest:
     """Fit the three models side by side. The trees use the complete rows, naive Bayes all of them."""
     spark, complete = split.sparkSession, complete_rows(split)
 
     def fit_trees() -> list[StarModel]:
-        examples = TrainingSet(training_rows(complete))
+        examples = TrainingSet(training_rows(complete), min_rows)
         return run_together(spark, [examples.fit_tree, examples.fit_forest])
 
     def predict_by_bayes() -> DataFrame:
@@ -100,12 +100,16 @@ def _score_forest(examples: TrainingSet, test: DataFrame, *settings: int) -> Sco
 
 
 def cross_validate(
-    split: DataFrame, depths: tuple[int, ...] = (4, 8, 12), sizes: tuple[int, ...] = (6, 18), folds: int = 3
+    split: DataFrame,
+    min_rows: int = MIN_CATEGORY_ROWS,
+    depths: tuple[int, ...] = (4, 8, 12),
+    sizes: tuple[int, ...] = (6, 18),
+    folds: int = 3,
 ) -> DataFrame:
     """The cross-validated accuracy of a forest of each depth and size. Holdout rows play no part."""
     spark, rows = split.sparkSession, training_rows(complete_rows(split))
     in_fold = [F.col("bucket") % folds == fold for fold in range(folds)]
-    training = run_together(spark, [partial(TrainingSet, rows.where(~chosen)) for chosen in in_fold])
+    training = run_together(spark, [partial(TrainingSet, rows.where(~chosen), min_rows) for chosen in in_fold])
 
     settings = sorted(product(depths, sizes))
     trials = [
@@ -122,13 +126,13 @@ def cross_validate(
     return literal_table(spark, report, schema)
 
 
-def backtest(labelled: DataFrame, years: int = 3) -> DataFrame:
+def backtest(labelled: DataFrame, min_rows: int = MIN_CATEGORY_ROWS, years: int = 3) -> DataFrame:
     """For each of the latest release years, the accuracy of a forest that knows only the movies before it."""
     spark, rows, year = labelled.sparkSession, complete_rows(labelled), F.col("title_year")
     latest = [row.title_year for row in rows.select(year).distinct().orderBy(year.desc()).take(years + 1)]
 
     def test_year(tested: int) -> tuple:
-        examples = TrainingSet(rows.where(year < tested))
+        examples = TrainingSet(rows.where(year < tested), min_rows)
         score = _score_forest(examples, rows.where(year == tested))
         return tested, examples.size, score.rows, *score.shares
 

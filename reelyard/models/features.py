@@ -3,18 +3,26 @@
 Directors and actors grow in number with the data, so a vocabulary is a table here and never a local list.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple, Self
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.sampling import HOLDOUT_BUCKET, hash_bucket
-from reelyard.operators.frames import materialize_measured, present
+from reelyard.operators.frames import materialize, materialize_measured, named, present
 from reelyard.operators.ordered import sum_before
-from reelyard.operators.skew import lookup_join, row_bytes
+from reelyard.operators.skew import HotKeys, fits_broadcast, row_bytes
 from reelyard.schemas import CATEGORY_FEATURES, NUMBER_FEATURES
 
 ROW_KEY = ["movieid", "movie_title"]
 CODES = ["director_code", "actor_code", "language_code", "content_rating_code", "genres_code"]
 
+# A category's mean counts as if this many average rows had been added to its own.
+PRIOR_ROWS = 5
+# Categories with fewer training rows are pooled: their mean would mostly give each row's own label away.
+MIN_CATEGORY_ROWS = 5
+
 
 def with_split(labelled: DataFrame) -> DataFrame:
     """Add `bucket` and `holdout`. They depend on the site id alone, so copies of a film stay on one side."""
@@ -46,20 +54,28 @@ def build_vocabulary(labelled: DataFrame) -> DataFrame:
 class FeatureLookup:
     """A table with one entry per (feature, value), measured once so that each feature gets the join its size allows."""
 
-    def __init__(self, table: DataFrame, features: list[str], entry: str):
+    def __init__(self, table: DataFrame, features: Sequence[str], entry: str):
         of = [F.col("feature") == feature for feature in features]
-        self._table, measured = materialize_measured(
+        self.table, measured = materialize_measured(
             table.select("feature", "value", entry),
             sizes=F.struct(*(F.count_if(chosen) for chosen in of)),
             bytes=F.struct(*(F.sum(F.when(chosen, row_bytes("value", entry))) for chosen in of)),
         )
         self.sizes = dict(zip(features, measured["sizes"]))
-        self._bytes = dict(zip(features, measured["bytes"]))
-
-    def attach(self, rows: DataFrame, feature: str, name: str) -> DataFrame:
-        """Add, as `name`, the entry for the value in the column `feature`; null if there is none."""
-        entries = self._table.where(F.col("feature") == feature).drop("feature").toDF(feature, name)
-        return lookup_join(rows, entries, [feature], self._bytes[feature] or 0)
+        self._large = [name for name, size in zip(features, measured["bytes"]) if not fits_broadcast(size or 0)]
+
+    def attach(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add, under these names, each feature's entry for the value in the column of that feature; null if none."""
+        if self._large:
+            rows = materialize(rows)
+            hot = HotKeys(rows.select(F.explode(F.array(*self._large)).alias("value")), ["value"])
+        for feature, name in zip(self.sizes, names, strict=True):
+            entries = self.table.where(F.col("feature") == feature).drop("feature").toDF(feature, name)
+            if feature in self._large:
+                rows = hot.on(feature).join(rows, entries, "left")
+            else:
+                rows = rows.join(F.broadcast(entries), feature, "left")
+        return rows
 
 
 class Encoder(FeatureLookup):
@@ -69,6 +85,26 @@ class Encoder(FeatureLookup):
         super().__init__(vocabulary, CATEGORY_FEATURES, "code")
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        for feature, code in zip(CATEGORY_FEATURES, CODES):
-            rows = self.attach(rows, feature, code).fillna({code: self.sizes[feature]}).drop(feature)
-        return rows
+        return self.attach(rows, CODES).fillna(dict(zip(CODES, self.sizes.values()))).drop(*CATEGORY_FEATURES)
+
+
+class CategoryMeans(NamedTuple):
+    """Represents each category by the mean rating of its training rows, drawn towards the `overall` mean.
+
+    There may be any number of categories. Those with fewer than `min_rows` rows, and unseen ones, get `overall`.
+    """
+
+    lookup: FeatureLookup
+    overall: float
+    min_rows: int
+
+    @classmethod
+    def fit(cls, rows: DataFrame, overall: float, min_rows: int) -> Self:
+        mean = (F.sum("rating") + PRIOR_ROWS * overall) / (F.count("*") + PRIOR_ROWS)
+        means = feature_values(rows, "rating").groupBy("feature", "value").agg(*named(rows=F.count("*"), mean=mean))
+        return cls(FeatureLookup(means.where(F.col("rows") >= min_rows), CATEGORY_FEATURES, "mean"), overall, min_rows)
+
+    def attach(self, rows: DataFrame) -> tuple[DataFrame, list[Column]]:
+        """The rows joined to the means, and each feature's number in them."""
+        names = [f"{feature}_mean" for feature in self.lookup.sizes]
+        return self.lookup.attach(rows, names), [F.coalesce(name, F.lit(self.overall)) for name in names]

@@ -6,12 +6,12 @@ A tree of depth 8 has at most 511 nodes whatever it was trained on, so its nodes
 from collections.abc import Iterator
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.functions.lists import constant_list
-from reelyard.models.features import CODES
-from reelyard.models.trees import POOL, StarModel
+from reelyard.models.features import CODES, complete_rows, feature_values
+from reelyard.models.trees import StarModel
 from reelyard.operators.frames import literal_table, named
 from reelyard.schemas import CATEGORY_FEATURES, DOUBLE, FEATURES, INT, TEXT, struct
 from reelyard.sources.paths import scratch_folder
@@ -52,10 +52,10 @@ def tree_rules(model: StarModel, vocabulary: DataFrame) -> DataFrame:
     """One row per node of a decision tree. Node n has the children 2n (left) and 2n + 1.
 
     A split sends left the numbers up to its `threshold`, or the vocabulary codes in its `left_codes`. The
-    side with the pooled categories is always shown on the right, which keeps the lists short.
+    side with the pooled categories and the unseen ones is always shown on the right.
     """
-    spark, classes, categories = vocabulary.sparkSession, model.encoding.classes, model.encoding.categories
-    nodes, left_values = [], []
+    spark, classes, means = vocabulary.sparkSession, model.encoding.classes, model.encoding.means
+    nodes, category_splits = [], []
     for tree in _read_trees(spark, model):
         pending = [(1, tree[ROOT])]
         while pending:
@@ -65,25 +65,45 @@ def tree_rules(model: StarModel, vocabulary: DataFrame) -> DataFrame:
                 feature, rule = FEATURES[node.split.featureIndex], node.split.leftCategoriesOrThreshold
                 left, right = tree[node.leftChild], tree[node.rightChild]
                 if feature in CATEGORY_FEATURES:
-                    pool_is_left = POOL in rule
-                    own = enumerate(categories[feature], start=1)
-                    left_values += [(node_id, feature, value) for n, value in own if (n in rule) != pool_is_left]
-                    left, right = (right, left) if pool_is_left else (left, right)
+                    category_splits.append((node_id, feature, rule[0]))
+                    left, right = (right, left) if means.overall <= rule[0] else (left, right)
                 else:
                     threshold = rule[0]
                 pending += [(2 * node_id, left), (2 * node_id + 1, right)]
             depth = node_id.bit_length() - 1
             nodes.append((node_id, depth, feature, threshold, node.rawCount, classes[int(node.prediction)]))
 
-    listed = F.broadcast(literal_table(spark, left_values, "node_id int, feature string, value string"))
+    splits = F.broadcast(literal_table(spark, category_splits, "node_id int, feature string, cut double"))
+    tested = vocabulary.join(means.lookup.table, ["feature", "value"]).join(splits, "feature")
     left_codes = F.array_join(F.sort_array(F.collect_list("code")).cast("array<string>"), ",").alias("left_codes")
-    codes = vocabulary.join(listed, ["feature", "value"]).groupBy("node_id").agg(left_codes)
+    codes = tested.where(_parts_from_pool(F.col("cut"), means.overall)).groupBy("node_id").agg(left_codes)
     schema = "node_id int, depth int, feature string, threshold double, training_rows bigint, prediction int"
     rules = literal_table(spark, nodes, schema).join(codes, "node_id", "left")
     rules = rules.replace(dict(zip(CATEGORY_FEATURES, CODES)), subset=["feature"])
     return rules.select("node_id", "depth", "feature", "threshold", "left_codes", "training_rows", "prediction")
 
 
+def category_usage(model: StarModel, split: DataFrame) -> DataFrame:
+    """For each category of the complete rows: whether the model pools it, and how many `splits` tell it apart."""
+    means, cuts = model.encoding.means, [[] for _ in FEATURES]
+    for tree in _read_trees(split.sparkSession, model):
+        for node in tree.values():
+            if not _is_leaf(node):
+                cuts[node.split.featureIndex] += node.split.leftCategoriesOrThreshold
+    cuts_by_feature = F.map_from_arrays(F.lit(FEATURES), constant_list(cuts, "array<double>"))
+    telling = F.filter(cuts_by_feature[F.col("feature")], lambda cut: _parts_from_pool(cut, means.overall))
+
+    values = feature_values(complete_rows(split), "holdout").where(F.lit(model.classifier is not None))
+    counts = values.groupBy("feature", "value").agg(F.count_if(~F.col("holdout")).alias("training_rows"))
+    return counts.join(means.lookup.table, ["feature", "value"], "left").select(
+        *counts.columns, *named(min_rows=F.lit(means.min_rows), pooled=F.isnull("mean"), splits=F.size(telling))
+    )
+
+
+def _parts_from_pool(cut: Column, pooled_mean: float) -> Column:
+    return (F.col("mean") <= cut) != (F.lit(pooled_mean) <= cut)
+
+
 def feature_importance(spark: SparkSession, model: StarModel) -> DataFrame:
     """Each feature's mean share of its trees' decrease in Gini impurity, and its rank."""
     shares = model.classifier.featureImportances.toArray().tolist() if model.classifier else [0.0] * len(FEATURES)

@@ -1,15 +1,26 @@
-"""Features, models and evaluations computed from an input folder, without storing anything."""
+"""Features, models and evaluations computed from an input folder, without storing anything.
+
+Wherever trees are fitted, they pool the categories that have fewer than `min_rows` training rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.metadata.reading import read_labelled, read_upcoming
-from reelyard.models import bayes, diagnostics, evaluation, inspection
-from reelyard.models.features import CODES, ROW_KEY, Encoder, build_vocabulary, complete_rows, with_split
+from reelyard.models import bayes, budgets, diagnostics, evaluation, inspection
+from reelyard.models.features import (
+    CODES,
+    MIN_CATEGORY_ROWS,
+    ROW_KEY,
+    Encoder,
+    build_vocabulary,
+    complete_rows,
+    with_split,
+)
 from reelyard.models.reading import read_scorable, read_split
 from reelyard.models.trees import TrainingSet
 from reelyard.operators.frames import materialize, present
 from reelyard.schemas import CATEGORY_FEATURES, FEATURES, NUMBER_FEATURES
-from reelyard.sources.inputs import Inputs
+from reelyard.sources.inputs import Inputs, read_inputs
 
 
 def _beside_label(predicted: DataFrame, *columns: str) -> DataFrame:
@@ -55,22 +66,25 @@ def upcoming_category_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return diagnostics.category_drift(read_labelled(spark, inputs, *FEATURES), read_upcoming(spark, inputs, *FEATURES))
 
 
-def decision_tree_predictions(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def decision_tree_predictions(spark: SparkSession, inputs: Inputs, min_rows: int = MIN_CATEGORY_ROWS) -> DataFrame:
     """Every complete labelled movie's stars beside the decision tree's prediction."""
     split = read_split(spark, inputs)
-    return _beside_label(TrainingSet.of_split(split).fit_tree().predict(complete_rows(split)), "rating", "prediction")
+    tree = TrainingSet.of_split(split, min_rows).fit_tree()
+    return _beside_label(tree.predict(complete_rows(split)), "rating", "prediction")
 
 
-def random_forest_predictions(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def random_forest_predictions(spark: SparkSession, inputs: Inputs, min_rows: int = MIN_CATEGORY_ROWS) -> DataFrame:
     """Every complete labelled movie's stars beside the random forest's prediction."""
     split = read_split(spark, inputs)
-    return _beside_label(TrainingSet.of_split(split).fit_forest().predict(complete_rows(split)), "rating", "prediction")
+    forest = TrainingSet.of_split(split, min_rows).fit_forest()
+    return _beside_label(forest.predict(complete_rows(split)), "rating", "prediction")
 
 
-def mean_rating_regression(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def mean_rating_regression(spark: SparkSession, inputs: Inputs, min_rows: int = MIN_CATEGORY_ROWS) -> DataFrame:
     """Every complete labelled movie's unrounded mean rating beside a regression forest's estimate."""
     split = read_split(spark, inputs)
-    return _beside_label(TrainingSet.of_split(split).estimate_means(complete_rows(split)), "mean_rating", "prediction")
+    estimated = TrainingSet.of_split(split, min_rows).estimate_means(complete_rows(split))
+    return _beside_label(estimated, "mean_rating", "prediction")
 
 
 def naive_bayes_parameters(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -92,45 +106,56 @@ def categorical_bayes_predictions(spark: SparkSession, inputs: Inputs) -> DataFr
     return _beside_label(predicted, "rating", "prediction", "probability")
 
 
-def compare_models(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def compare_models(spark: SparkSession, inputs: Inputs, min_rows: int = MIN_CATEGORY_ROWS) -> DataFrame:
     """The holdout accuracy of the decision tree, the random forest and naive Bayes."""
-    return evaluation.accuracy_table(evaluation.run_contest(read_split(spark, inputs)).outcomes)
+    return evaluation.accuracy_table(evaluation.run_contest(read_split(spark, inputs), min_rows).outcomes)
 
 
-def confusion_matrices(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def confusion_matrices(spark: SparkSession, inputs: Inputs, min_rows: int = MIN_CATEGORY_ROWS) -> DataFrame:
     """Which holdout ratings each of the three models mistakes for which."""
-    return evaluation.confusion_table(evaluation.run_contest(read_split(spark, inputs)).outcomes)
+    return evaluation.confusion_table(evaluation.run_contest(read_split(spark, inputs), min_rows).outcomes)
 
 
-def forest_calibration(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def forest_calibration(spark: SparkSession, inputs: Inputs, min_rows: int = MIN_CATEGORY_ROWS) -> DataFrame:
     """Whether the forest's probabilities can be trusted: its holdout accuracy at each level of confidence."""
     split = read_split(spark, inputs)
-    forest = TrainingSet.of_split(split).fit_forest()
+    forest = TrainingSet.of_split(split, min_rows).fit_forest()
     return evaluation.calibration_table(forest.predict(complete_rows(split).where("holdout")))
 
 
-def tune_forest(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def tune_forest(spark: SparkSession, inputs: Inputs, min_rows: int = MIN_CATEGORY_ROWS) -> DataFrame:
     """The forest's best depth and size, by cross-validation on the training rows."""
-    return evaluation.cross_validate(read_split(spark, inputs))
+    return evaluation.cross_validate(read_split(spark, inputs), min_rows)
 
 
-def backtest_by_year(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def backtest_by_year(spark: SparkSession, inputs: Inputs, min_rows: int = MIN_CATEGORY_ROWS) -> DataFrame:
     """The forest's accuracy when it is trained on earlier movies and predicts a later year's."""
-    return evaluation.backtest(read_split(spark, inputs, "title_year"))
+    return evaluation.backtest(read_split(spark, inputs, "title_year"), min_rows)
 
 
-def decision_tree_nodes(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def decision_tree_nodes(spark: SparkSession, inputs: Inputs, min_rows: int = MIN_CATEGORY_ROWS) -> DataFrame:
     """The fitted decision tree as a table of rules."""
     split = read_split(spark, inputs)
-    return inspection.tree_rules(TrainingSet.of_split(split).fit_tree(), build_vocabulary(split))
+    return inspection.tree_rules(TrainingSet.of_split(split, min_rows).fit_tree(), build_vocabulary(split))
 
 
-def forest_feature_importance(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def forest_feature_importance(spark: SparkSession, inputs: Inputs, min_rows: int = MIN_CATEGORY_ROWS) -> DataFrame:
     """The seven features ranked by how much the random forest relies on them."""
-    return inspection.feature_importance(spark, TrainingSet.of_split(read_split(spark, inputs)).fit_forest())
+    return inspection.feature_importance(spark, TrainingSet.of_split(read_split(spark, inputs), min_rows).fit_forest())
+
+
+def forest_category_usage(spark: SparkSession, inputs: Inputs, min_rows: int = MIN_CATEGORY_ROWS) -> DataFrame:
+    """Which directors, actors and other categories the forest tells apart, and which it pools as too rare."""
+    split = read_split(spark, inputs)
+    return inspection.category_usage(TrainingSet.of_split(split, min_rows).fit_forest(), split)
+
+
+def estimate_missing_budgets(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """A budget for every released and upcoming film: the known one, or else an estimate from its other metadata."""
+    return budgets.estimate_budgets(*read_inputs(spark, inputs, "movie_metadata", "upcoming_movies"))
 
 
-def explain_predictions(spark: SparkSession, inputs: Inputs) -> DataFrame:
+def explain_predictions(spark: SparkSession, inputs: Inputs, min_rows: int = MIN_CATEGORY_ROWS) -> DataFrame:
     """How many stars each feature added to or took from each upcoming movie's prediction."""
-    forest = TrainingSet.of_split(read_split(spark, inputs)).fit_forest()
+    forest = TrainingSet.of_split(read_split(spark, inputs), min_rows).fit_forest()
     return inspection.explain(forest, read_scorable(spark, inputs))

@@ -1,13 +1,13 @@
 """The decision tree and the random forests, fitted by Spark ML.
 
-A tree's cost grows with the number of categories of its widest feature. So each feature keeps its commonest
-training values as categories of their own and pools the rest, together with values never seen. That bounds a
-model's size whatever the data's, and lets it score a table or a stream without any join.
+Spark ML's own categorical splits need one bin per category, and directors and actors grow with the data. So a
+category reaches the trees as its mean training rating. A threshold on that mean is a split of the categories into
+two sets, as Spark ML would choose them, and a tree costs the same for any number of categories.
 """
 
 import json
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassificationModel, RandomForestClassifier
@@ -18,47 +18,45 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.lists import constant_list
 from reelyard.functions.sampling import SEED
-from reelyard.models.features import ROW_KEY, complete_rows, training_rows
+from reelyard.models.features import (
+    MIN_CATEGORY_ROWS,
+    ROW_KEY,
+    CategoryMeans,
+    FeatureLookup,
+    complete_rows,
+    training_rows,
+)
 from reelyard.operators.frames import materialize
-from reelyard.operators.keyed import top_per_key
 from reelyard.ratings.stars import STAR_CLASSES, clip_to_scale
 from reelyard.schemas import CATEGORY_FEATURES, FEATURES, NUMBER_FEATURES
 from reelyard.sources import paths
-from reelyard.sources.tables import SUCCESS_MARKER, VersionedFolder
+from reelyard.sources.versions import SUCCESS_MARKER, VersionedFolder
 
 MAX_DEPTH = 8
+MAX_BINS = 32
 NUM_TREES = 6
 REGRESSION_TREES = 12
 
 # Multiples of this step add up exactly in any order, so the order in which tasks finish can't tip a tied split.
 MEAN_STEP = 1 / 64
 
-# Own categories per feature. Holdout accuracy gains nothing from more, while training slows down.
-MAX_CATEGORIES = 31
-MAX_BINS = MAX_CATEGORIES + 1
-POOL = 0
-
 ROWS_PER_PARTITION = 500_000
 MIN_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """How a model numbers things: each feature's own categories from 1, after the pool, and the classes from 0."""
+    """How a model numbers things: categories by their means, and the classes from 0."""
 
-    categories: dict[str, list[str]]
+    means: CategoryMeans
     classes: list[int]
 
-    def features(self) -> Column:
-        """The feature vector, with the metadata that tells Spark ML which entries are categories."""
-        indexes, nominal = [], []
-        for place, name in enumerate(CATEGORY_FEATURES):
-            indexes.append(F.array_position(constant_list(self.categories[name], "string"), F.col(name)))
-            nominal.append({"idx": place, "name": name, "num_vals": len(self.categories[name]) + 1})
-        numeric = [{"idx": FEATURES.index(name), "name": name} for name in NUMBER_FEATURES]
-        described = {"ml_attr": {"num_attrs": len(FEATURES), "attrs": {"nominal": nominal, "numeric": numeric}}}
-        vector = array_to_vector(F.array(*indexes, *NUMBER_FEATURES).cast("array<double>"))
-        return vector.alias("features", metadata=described)
+    def with_features(self, movies: DataFrame) -> DataFrame:
+        """Add the vector `features`. Declaring its length saves Spark ML a job to find out."""
+        joined, means = self.means.attach(movies)
+        vector = array_to_vector(F.array(*means, *NUMBER_FEATURES).cast("array<double>"))
+        described = {"ml_attr": {"num_attrs": len(FEATURES)}}
+        return joined.select(*movies.columns, vector.alias("features", metadata=described))
 
     def label(self) -> Column:
         """The number of the row's class. Declaring how many there can be saves Spark ML a pass to find out."""
@@ -79,7 +77,7 @@ class StarModel:
 
     def apply(self, movies: DataFrame) -> DataFrame:
         """The complete rows with all of the classifier's output columns, `prediction` being in stars."""
-        scored = self.classifier.transform(movies.select("*", self.encoding.features()))
+        scored = self.classifier.transform(self.encoding.with_features(movies))
         return scored.withColumn("prediction", self.encoding.stars(F.col("prediction")))
 
     def predict(self, movies: DataFrame) -> DataFrame:
@@ -96,7 +94,10 @@ def save_forest(forest: StarModel, folder: VersionedFolder) -> None:
     spark, path = folder.spark, folder.next_version().path
     if forest.classifier is not None:
         forest.classifier.write().session(spark).save(f"{path}/classifier")
-    paths.write_note(spark, f"{path}/encoding.json", json.dumps(asdict(forest.encoding)))
+    lookup, overall, min_rows = forest.encoding.means
+    lookup.table.write.parquet(f"{path}/category_means")
+    described = {"classes": forest.encoding.classes, "overall": overall, "min_rows": min_rows}
+    paths.write_note(spark, f"{path}/encoding.json", json.dumps(described))
     paths.write_note(spark, f"{path}/{SUCCESS_MARKER}")
 
 
@@ -104,7 +105,9 @@ def load_forest(folder: VersionedFolder) -> StarModel:
     if not folder.exists():
         raise FileNotFoundError(f"No model has been saved in {folder.path}")
     spark, path = folder.spark, folder.current()[-1].path
-    encoding = Encoding(**json.loads(paths.read_note(spark, f"{path}/encoding.json")))
+    described = json.loads(paths.read_note(spark, f"{path}/encoding.json"))
+    lookup = FeatureLookup(spark.read.parquet(f"{path}/category_means"), CATEGORY_FEATURES, "mean")
+    encoding = Encoding(CategoryMeans(lookup, described["overall"], described["min_rows"]), described["classes"])
     reader = RandomForestClassificationModel.read().session(spark)
     return StarModel(encoding, reader.load(f"{path}/classifier") if encoding.classes else None)
 
@@ -116,19 +119,17 @@ class TrainingSet:
     alone, which makes a fit repeatable on any cluster and for any input order.
     """
 
-    def __init__(self, rows: DataFrame):
-        commonest = _commonest_values(rows, [*CATEGORY_FEATURES, "rating"])
-        self.class_rows = {int(rating): count for rating, count in commonest.pop("rating").items()}
+    def __init__(self, rows: DataFrame, min_rows: int = MIN_CATEGORY_ROWS):
+        self.class_rows = dict(rows.groupBy("rating").count().collect())
         self.size = sum(self.class_rows.values())
-        # A value seen once teaches nothing, and Spark ML refuses a feature with more categories than there are rows.
-        repeated = {name: [value for value in counts if counts[value] > 1] for name, counts in commonest.items()}
-        self.encoding = Encoding(repeated, sorted(self.class_rows))
+        overall = sum(rating * count for rating, count in self.class_rows.items()) / (self.size or 1)
+        self.encoding = Encoding(CategoryMeans.fit(rows, overall, min_rows), sorted(self.class_rows))
         self._examples = self._lay_out(rows) if self.size else None
 
     @classmethod
-    def of_split(cls, split: DataFrame) -> "TrainingSet":
+    def of_split(cls, split: DataFrame, min_rows: int = MIN_CATEGORY_ROWS) -> "TrainingSet":
         """The complete rows that aren't held out."""
-        return cls(training_rows(complete_rows(split)))
+        return cls(training_rows(complete_rows(split)), min_rows)
 
     @property
     def commonest_class(self) -> int | None:
@@ -157,24 +158,16 @@ class TrainingSet:
             maxBins=MAX_BINS,
             seed=SEED,
         )
-        estimated = forest.fit(self._examples).transform(movies.select("*", self.encoding.features()))
+        estimated = forest.fit(self._examples).transform(self.encoding.with_features(movies))
         return estimated.select(*movies.columns, clip_to_scale(F.col("prediction")).alias("prediction"))
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         partitions = max(MIN_PARTITIONS, math.ceil(self.size / ROWS_PER_PARTITION))
-        ordered = rows.repartition(partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
-        columns = [self.encoding.features(), self.encoding.label()]
+        ordered = self.encoding.with_features(rows).repartition(partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
+        columns = ["features", self.encoding.label()]
         if "mean_rating" in rows.columns:
             columns.append((F.rint(F.col("mean_rating") / MEAN_STEP) * MEAN_STEP).alias("mean_rating"))
         return materialize(ordered.select(*columns))
 
     def _fit(self, classifier: Estimator) -> StarModel:
         return StarModel(self.encoding, None if self._examples is None else classifier.fit(self._examples))
-
-
-def _commonest_values(rows: DataFrame, columns: list[str]) -> dict[str, dict[str, int]]:
-    """The row counts of each column's MAX_CATEGORIES commonest values, in order of the values' text."""
-    values = rows.unpivot([], [F.col(name).cast("string").alias(name) for name in columns], "name", "value")
-    counts = values.groupBy("name", "value").agg(F.count("*").alias("rows"))
-    found = sorted(top_per_key(counts, ["name"], [F.desc("rows"), F.asc("value")], MAX_CATEGORIES).collect())
-    return {name: {row.value: row.rows for row in found if row.name == name} for name in columns}

@@ -2,19 +2,23 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.crawl.normalize import ExchangeRates, flatten_records
+from reelyard.crawl.pages import NO_REPAIRS, Selectors
+from reelyard.functions.links import SITE_ROOT
 from reelyard.operators.frames import union_all, with_every
-from reelyard.plans.crawl import extract_title_records
+from reelyard.plans.crawl import extract_title_records, read_crawl
 from reelyard.plans.metadata import load_upcoming, store_metadata
 from reelyard.plans.ratings import load_rated_movies
-from reelyard.plans.scoring import label_stored_movies, store_predictions
+from reelyard.plans.scoring import store_labelled, store_predictions
 from reelyard.ratings.stars import url_list
 from reelyard.session import run_together
-from reelyard.sources.inputs import Inputs, read_input, read_inputs
+from reelyard.sources import paths
+from reelyard.sources.inputs import Inputs, read_input
 from reelyard.sources.tables import Table
 from reelyard.sources.warehouse import Warehouse, with_origin
 
@@ -26,9 +30,14 @@ log = logging.getLogger(__name__)
 
 
 def run_all_stages(
-    spark: SparkSession, inputs: Inputs, target: str | None = None, skip_crawl: bool = False
+    spark: SparkSession,
+    inputs: Inputs,
+    target: str | None = None,
+    skip_crawl: bool = False,
+    selectors: Selectors = NO_REPAIRS,
+    site_root: str = SITE_ROOT,
 ) -> DataFrame:
-    """Run every stage whose output the target doesn't hold yet, and report the rows that each has stored.
+    """Run every stage whose output is missing or out of date, and report the rows that each has stored.
 
     Each stage reads the stored outputs before it; those that don't depend on each other run side by side.
     With `skip_crawl` no pages or records are read: the metadata comes from the flat file, and from the flat
@@ -40,38 +49,45 @@ def run_all_stages(
         table.create()
 
     def audience() -> None:
-        _once(stored.rated_movies, lambda: load_rated_movies(spark, inputs, stored.location))
-        _once(stored.crawl_urls, lambda: stored.crawl_urls.overwrite(url_list(stored.rated_movies.read())))
+        _once(stored.rated_movies, lambda: load_rated_movies(spark, inputs, stored.location, site_root))
+        _once(stored.crawl_urls, lambda: stored.crawl_urls.overwrite(url_list(stored.rated_movies.read(), site_root)))
 
     def released() -> None:
         if not skip_crawl:
-            _once(stored.page_records, lambda: extract_title_records(spark, inputs, stored.location))
-            _once(stored.flat_records, lambda: stored.flat_records.overwrite(_flat_records(stored, inputs)))
-        _once(stored.metadata, lambda: _store_all_metadata(stored, inputs))
+            extract = partial(extract_title_records, spark, inputs, stored.location, selectors, site_root)
+            _once(stored.page_records, extract)
+            _once(stored.flat_records, lambda: _store_flat_records(stored, inputs), stored.page_records)
+        _once(stored.metadata, lambda: _store_all_metadata(stored, inputs), stored.flat_records)
 
     def upcoming() -> None:
         _once(stored.upcoming, lambda: load_upcoming(spark, inputs, stored.location))
 
     run_together(spark, [released, audience, upcoming])
-    _once(stored.labelled, lambda: stored.labelled.overwrite(label_stored_movies(stored)))
-    _once(stored.predictions, lambda: store_predictions(stored))
+    _once(stored.labelled, lambda: store_labelled(stored), stored.rated_movies, stored.metadata)
+    _once(stored.predictions, lambda: store_predictions(stored), stored.labelled, stored.upcoming)
 
     rows = union_all(*(table.read().select(F.lit(table.name).alias("stage")) for table in outputs))
     return with_every(rows.groupBy("stage").agg(F.count("*").alias("row_count")), "stage", STAGES, zeros=["row_count"])
 
 
-def _once(output: Table, stage: Callable[[], object]) -> None:
-    if output.exists():
+def _once(output: Table, stage: Callable[[], object], *sources: Table) -> None:
+    """Run a stage unless its output exists and was built from the present versions of the tables that it reads."""
+    versions = [max((version.number for version in source.current()), default=0) for source in sources]
+    receipt = f"{output.path}/_built_from/{'-'.join(map(str, versions))}"
+    has_receipt = not sources or paths.exists(output.spark, receipt)
+    if has_receipt and output.exists():
         log.info("%s is finished already", output.name)
-    else:
-        log.info("Building %s", output.name)
-        stage()
+        return
+    log.info("Building %s", output.name)
+    stage()
+    if not has_receipt:
+        paths.write_note(output.spark, receipt)
 
 
-def _flat_records(stored: Warehouse, inputs: Inputs) -> DataFrame:
-    crawled, rates = read_inputs(stored.spark, inputs, "crawl_records", "currency_rates")
-    records = union_all(stored.page_records.read(bookkeeping=True), crawled)
-    return with_origin(flatten_records(records, ExchangeRates(rates)), as_of="fetched_at", source_id="record_id")
+def _store_flat_records(stored: Warehouse, inputs: Inputs) -> None:
+    crawled, rates = read_crawl(stored, inputs, "crawl_records", "currency_rates")
+    flat = flatten_records(union_all(stored.page_records.read(bookkeeping=True), crawled), ExchangeRates(rates))
+    stored.flat_records.overwrite(with_origin(flat, as_of="fetched_at", source_id="record_id"))
 
 
 def _store_all_metadata(stored: Warehouse, inputs: Inputs) -> None:

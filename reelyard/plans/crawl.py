@@ -3,26 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.crawl import likes
-from reelyard.crawl.monitoring import remaining_titles
+from reelyard.crawl import likes, monitoring
 from reelyard.crawl.normalize import ExchangeRates, flatten_records
-from reelyard.crawl.pages import extract_records
+from reelyard.crawl.pages import NO_REPAIRS, RECORD_REPAIRS, Selectors, extract_records
+from reelyard.functions.links import SITE_ROOT, title_url
 from reelyard.metadata.cleaning import clean, has_title
-from reelyard.operators.frames import fill_cores, materialize, named
+from reelyard.metadata.profiling import compare_tables
+from reelyard.operators.frames import fill_cores, materialize, named, union_all
 from reelyard.ratings.queries import rated_movies
 from reelyard.ratings.stars import url_list
 from reelyard.schemas import METADATA
+from reelyard.session import run_together
 from reelyard.sources.inputs import Inputs, read_input, read_inputs
 from reelyard.sources.json_files import classify_feed
 from reelyard.sources.warehouse import Warehouse, as_rejects, with_origin
 
 
-def extract_title_records(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
+def extract_title_records(
+    spark: SparkSession,
+    inputs: Inputs,
+    target: str | None = None,
+    selectors: Selectors = NO_REPAIRS,
+    site_root: str = SITE_ROOT,
+) -> DataFrame:
     """Write one nested JSON record per stored page, with the likes from the stored widgets, and show them as text."""
-    stored = Warehouse(spark, target).page_records
-    pages, widgets = read_inputs(spark, inputs, "title_pages", "like_widgets")
-    stored.overwrite(likes.attach_likes(extract_records(pages), likes.current_likes(widgets)))
-    return likes.records_as_text(stored.read(bookkeeping=True))
+    warehouse = Warehouse(spark, target)
+    pages, widgets = read_crawl(warehouse, inputs, "title_pages", "like_widgets")
+    records = extract_records(pages, selectors, site_root)
+    warehouse.page_records.overwrite(likes.attach_likes(records, likes.current_likes(widgets)))
+    return likes.records_as_text(warehouse.page_records.read(bookkeeping=True))
 
 
 def flatten_crawl_records(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
@@ -30,20 +39,42 @@ def flatten_crawl_records(spark: SparkSession, inputs: Inputs, target: str | Non
 
     A last column keeps each record's id, from which the metadata load takes the order of the lines.
     """
-    export = Warehouse(spark, target).flat_export
-    records, rates = read_inputs(spark, inputs, "crawl_records", "currency_rates")
-    export.overwrite(flatten_records(records, ExchangeRates(rates)))
-    return export.read(bookkeeping=True).select("record_id", *METADATA.names)
-
-
-def pages_to_metadata(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
+    warehouse = Warehouse(spark, target)
+    records, rates = read_crawl(warehouse, inputs, "crawl_records", "currency_rates")
+    warehouse.flat_export.overwrite(flatten_records(records, ExchangeRates(rates)))
+    return warehouse.flat_export.read(bookkeeping=True).select("record_id", *METADATA.names)
+
+
+def pages_to_metadata(
+    spark: SparkSession,
+    inputs: Inputs,
+    target: str | None = None,
+    selectors: Selectors = NO_REPAIRS,
+    site_root: str = SITE_ROOT,
+) -> DataFrame:
     """Go from stored pages to the metadata table in one job. The latest good fetch of a title wins."""
     warehouse = Warehouse(spark, target)
-    pages, widgets, rates = read_inputs(spark, inputs, "title_pages", "like_widgets", "currency_rates")
-    metadata, rejects = metadata_from_pages(pages, likes.current_likes(widgets), ExchangeRates(rates))
-    warehouse.rejected_pages.overwrite(rejects)
-    warehouse.metadata.overwrite(metadata)
-    return warehouse.traced_metadata().select(*METADATA.names, "page_id")
+    pages, widgets, rates = read_crawl(warehouse, inputs, "title_pages", "like_widgets", "currency_rates")
+    records = extract_records(pages, selectors, site_root)
+    return _store_page_metadata(warehouse, records, likes.current_likes(widgets), ExchangeRates(rates))
+
+
+def repair_page_metadata(
+    spark: SparkSession,
+    inputs: Inputs,
+    target: str | None = None,
+    selectors: Selectors = RECORD_REPAIRS,
+    site_root: str = SITE_ROOT,
+) -> DataFrame:
+    """Store the pages' metadata by the usual selectors, replace it using repaired ones, and list the changes."""
+    warehouse = Warehouse(spark, target)
+    pages, widgets, rates = read_crawl(warehouse, inputs, "title_pages", "like_widgets", "currency_rates")
+    # The repair is extracted first, so that a faulty selector stops the job before anything is replaced.
+    repaired, usual = (extract_records(pages, chosen, site_root) for chosen in (selectors, NO_REPAIRS))
+    known_likes, rates = materialize(likes.current_likes(widgets)), ExchangeRates(rates)
+    old, new = (_store_page_metadata(warehouse, records, known_likes, rates) for records in (usual, repaired))
+    shown = ["page_id", "actor_1_name", "cast_total_facebook_likes", "num_user_for_reviews"]
+    return compare_tables(old, new, "movie_title").select("movie_title", "action", "changed_columns", *shown)
 
 
 def parse_crawl_feed(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
@@ -67,23 +98,70 @@ def parse_crawl_feed(spark: SparkSession, inputs: Inputs, target: str | None = N
 
 def refresh_cast_likes(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Write the crawl records with current like counts in their casts, and show how totals and leads change."""
-    records, widgets = read_inputs(spark, inputs, "crawl_records", "like_widgets")
+    warehouse = Warehouse(spark, target)
+    records, widgets = read_crawl(warehouse, inputs, "crawl_records", "like_widgets")
     refreshed = materialize(likes.refresh_casts(records, likes.current_likes(widgets)))
-    Warehouse(spark, target).refreshed_records.overwrite(refreshed)
+    warehouse.refreshed_records.overwrite(refreshed)
     return likes.refresh_effects(refreshed)
 
 
-def resume_crawl(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
+def resume_crawl(
+    spark: SparkSession, inputs: Inputs, target: str | None = None, site_root: str = SITE_ROOT
+) -> DataFrame:
     """Replace the list of pages still to fetch, so that a stopped crawl goes on without repeating finished ones."""
-    crawled = read_inputs(spark, inputs, "title_pages", "movie_metadata", "crawl_records")
-    remaining = materialize(remaining_titles(rated_movies(spark, inputs), *crawled))
-    Warehouse(spark, target).remaining_urls.overwrite(url_list(remaining))
-    return remaining
+    warehouse = Warehouse(spark, target)
+    crawled = read_crawl(warehouse, inputs, "title_pages", "movie_metadata", "crawl_records")
+    remaining = materialize(monitoring.remaining_titles(rated_movies(spark, inputs), *crawled))
+    warehouse.remaining_urls.overwrite(url_list(remaining, site_root))
+    return remaining.select("imdbid", title_url(F.col("imdbid"), site_root).alias("url"), "attempts", "last_attempt_at")
+
+
+def plan_site_crawl(
+    spark: SparkSession,
+    inputs: Inputs,
+    target: str | None = None,
+    site_root: str = "https://cinema.example/db",
+    widget_address: str = "https://fans.example/like?href={}&layout=plain",
+) -> DataFrame:
+    """Replace the crawler's lists of outstanding pages and like widgets for a site, the most needed first.
+
+    What is stored already counts by its id, whichever site it came from.
+    """
+    warehouse = Warehouse(spark, target)
+    names = ["title_pages", "movie_metadata", "crawl_records", "like_widgets"]
+    pages, lines, records, widgets = read_crawl(warehouse, inputs, *names)
+
+    def plan_pages() -> None:
+        rated = materialize(rated_movies(spark, inputs).select("imdbid", "rating_count"))
+        remaining = monitoring.remaining_titles(rated, pages, lines, records)
+        warehouse.planned_pages.overwrite(monitoring.page_requests(rated, remaining, site_root))
+
+    def plan_widgets() -> None:
+        warehouse.planned_widgets.overwrite(monitoring.unanswered_widgets(records, widgets, site_root, widget_address))
+
+    run_together(spark, [plan_pages, plan_widgets])
+    lists = {"page": warehouse.planned_pages, "widget": warehouse.planned_widgets}
+    return union_all(*(table.read().select(F.lit(kind).alias("kind"), "*") for kind, table in lists.items()))
+
+
+def read_crawl(warehouse: Warehouse, inputs: Inputs, *names: str) -> list[DataFrame]:
+    """Read inputs, keeping whatever is unreadable in JSON files in the warehouse."""
+    return read_inputs(warehouse.spark, inputs, *names, quarantine=warehouse.quarantine_json)
+
+
+def _store_page_metadata(
+    warehouse: Warehouse, records: DataFrame, known_likes: DataFrame, rates: ExchangeRates
+) -> DataFrame:
+    metadata, rejects = metadata_from_records(records, known_likes, rates)
+    warehouse.rejected_pages.overwrite(rejects)
+    warehouse.metadata.overwrite(metadata)
+    return warehouse.traced_metadata().select(*METADATA.names, "page_id")
 
 
-def metadata_from_pages(pages: DataFrame, known_likes: DataFrame, rates: ExchangeRates) -> tuple[DataFrame, DataFrame]:
-    """The cleaned metadata rows of the pages, with their origin, and the rejects for pages that yield no title."""
-    records = extract_records(pages)
+def metadata_from_records(
+    records: DataFrame, known_likes: DataFrame, rates: ExchangeRates
+) -> tuple[DataFrame, DataFrame]:
+    """The cleaned metadata rows of page records, with their origin, and the rejects for pages without a title."""
     untitled = records.where(~has_title())
     rejects = as_rejects(untitled, reason=F.lit("no_title"), source="movie_imdb_link", source_id="record_id")
     flat = flatten_records(likes.attach_likes(records, known_likes), rates)

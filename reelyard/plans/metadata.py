@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from reelyard.metadata import profiling
 from reelyard.metadata.cleaning import UPCOMING_DEFAULTS, clean, has_title
-from reelyard.operators.frames import materialize, union_all
+from reelyard.operators.frames import materialize, named, union_all
 from reelyard.schemas import METADATA
 from reelyard.session import run_together
 from reelyard.sources.deliveries import split_deliveries
 from reelyard.sources.inputs import Inputs, read_input
-from reelyard.sources.tables import Version
+from reelyard.sources.versions import Version
 from reelyard.sources.warehouse import Warehouse, as_rejects, with_origin
 
 
@@ -43,6 +43,7 @@ def upsert_metadata(spark: SparkSession, inputs: Inputs, target: str | None = No
     """Merge delivered CSV files into the stored metadata by title, and show each title's row and what happened to it.
 
     A target without metadata gets the flat file first. The order of merges doesn't matter, nor does a repeat.
+    A title that these deliveries don't hold is 'kept'; any other has the `file_id` of its winning record.
     """
     warehouse = Warehouse(spark, target)
     _, records = run_together(
@@ -54,14 +55,11 @@ def upsert_metadata(spark: SparkSession, inputs: Inputs, target: str | None = No
     )
     merge = merge_deliveries(warehouse, records)
 
-    earlier = warehouse.traced_metadata(before=merge).select("movie_title", F.col("origin").alias("earlier"))
-    action = (
-        F.when(F.col("earlier").isNull(), "inserted")
-        .when(F.col("earlier") == F.col("origin"), "kept")
-        .otherwise("updated")
-    )
-    compared = warehouse.traced_metadata().join(earlier, "movie_title", "left")
-    return compared.select(*METADATA.names, action.alias("action"), "file_id")
+    earlier = warehouse.metadata.read(before=merge).select("movie_title", F.lit(True).alias("stored"))
+    delivered = clean(records.select("movie_title")).distinct().withColumn("delivered", F.lit(True))
+    action = F.when(F.isnull("delivered"), "kept").when(F.isnull("stored"), "inserted").otherwise("updated")
+    compared = warehouse.traced_metadata().join(earlier, "movie_title", "left").join(delivered, "movie_title", "left")
+    return compared.select(*METADATA.names, *named(action=action, file_id=F.when(F.col("delivered"), F.col("file_id"))))
 
 
 def ascii_fold_metadata(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
@@ -73,7 +71,8 @@ def ascii_fold_metadata(spark: SparkSession, inputs: Inputs, target: str | None
 
 def store_metadata(warehouse: Warehouse, lines: DataFrame, *flat_records: DataFrame) -> None:
     """Replace the stored metadata by the lines of the flat file and any flattened records that carry their origin."""
-    warehouse.rejected_metadata.overwrite(untitled_lines(lines))
+    untitled_records = [_untitled(records, source="movie_imdb_link", source_id="source_id") for records in flat_records]
+    warehouse.rejected_metadata.overwrite(union_all(untitled_lines(lines), *untitled_records))
     warehouse.metadata.overwrite(union_all(*map(clean, [with_origin(lines, position="line_no"), *flat_records])))
 
 
@@ -83,8 +82,11 @@ def ensure_metadata(warehouse: Warehouse, inputs: Inputs) -> None:
 
 
 def untitled_lines(lines: DataFrame) -> DataFrame:
-    content = F.to_json(F.struct("*"))
-    return as_rejects(lines.where(~has_title()), reason=F.lit("no_title"), position="line_no", content=content)
+    return _untitled(lines, position="line_no")
+
+
+def _untitled(rows: DataFrame, **place: str) -> DataFrame:
+    return as_rejects(rows.where(~has_title()), reason=F.lit("no_title"), content=F.to_json(F.struct("*")), **place)
 
 
 def delivered_records(files: DataFrame) -> DataFrame:

@@ -3,31 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelyard.functions.links import SITE_ROOT
 from reelyard.ratings import stars
 from reelyard.ratings.queries import rated_movies
 from reelyard.sources.inputs import Inputs, read_inputs
 from reelyard.sources.warehouse import Warehouse
 
 
-def load_rated_movies(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
+def load_rated_movies(
+    spark: SparkSession, inputs: Inputs, target: str | None = None, site_root: str = SITE_ROOT
+) -> DataFrame:
     """Store whole-star ratings per movie from the catalogue, ratings and links, and export the pages to crawl."""
     warehouse = Warehouse(spark, target)
     ratings, movies, links = read_inputs(spark, inputs, "ratings", "movies", "links")
-    warehouse.rating_totals.overwrite(stars.rating_totals(ratings))
-    warehouse.rated_movies.overwrite(stars.rate_movies(warehouse.rating_totals.read(), movies, links))
-    warehouse.crawl_urls.overwrite(stars.url_list(warehouse.rated_movies.read()))
+    _start_anew(warehouse, None, ratings, movies, links)
+    warehouse.crawl_urls.overwrite(stars.url_list(warehouse.rated_movies.read(), site_root))
     return warehouse.rated_movies.read()
 
 
 def export_crawl_urls(
-    spark: SparkSession, inputs: Inputs, target: str | None = None, single_file: bool = False
+    spark: SparkSession,
+    inputs: Inputs,
+    target: str | None = None,
+    single_file: bool = False,
+    site_root: str = SITE_ROOT,
 ) -> DataFrame:
     """Replace the crawler's start list by the page address of every rated movie, and read it back.
 
     `single_file` is for a crawler that takes one file; one task then writes the whole list.
     """
     start_list = Warehouse(spark, target).crawl_urls
-    urls = stars.url_list(rated_movies(spark, inputs))
+    urls = stars.url_list(rated_movies(spark, inputs), site_root)
     start_list.overwrite(urls.repartition(1) if single_file else urls)
     return start_list.read().toDF("url")
 
@@ -43,19 +49,30 @@ def apply_ratings_load(spark: SparkSession, inputs: Inputs, target: str, load_id
 def refresh_rated_movies(
     spark: SparkSession, inputs: Inputs, target: str | None = None, since: str = "2016-01-01"
 ) -> DataFrame:
-    """Store the ratings before the UTC date `since` as one load, fold in all others, and show which stars changed."""
+    """Store the ratings before the UTC date `since` as one load, fold in all others, and show which stars changed.
+
+    The two loads are all ratings, so the first replaces whatever the target held.
+    """
     warehouse = Warehouse(spark, target)
     ratings, movies, links = read_inputs(spark, inputs, "ratings", "movies", "links")
     early = F.coalesce(F.col("rated_at") < F.lit(f"{since}T00:00:00Z").cast("timestamp"), F.lit(False))
-    _apply_load(warehouse, f"before-{since}", ratings.where(early), movies, links)
+    _start_anew(warehouse, f"before-{since}", ratings.where(early), movies, links)
     return _apply_load(warehouse, f"since-{since}", ratings.where(~early), movies, links)
 
 
+def _start_anew(
+    warehouse: Warehouse, load_id: str | None, ratings: DataFrame, movies: DataFrame, links: DataFrame
+) -> None:
+    stored = warehouse.rating_totals
+    totals = stored.read_version(stored.overwrite(stars.rating_totals(ratings), load_id, unique=True))
+    warehouse.rated_movies.overwrite(stars.rate_movies(totals, movies, links), load_id, unique=True)
+
+
 def _apply_load(
     warehouse: Warehouse, load_id: str, ratings: DataFrame, movies: DataFrame, links: DataFrame
 ) -> DataFrame:
     stored = warehouse.rating_totals
-    load = stored.merge(stars.rating_totals(ratings), tag=load_id)
+    load = stored.merge(stars.rating_totals(ratings), load_id, unique=True)
     touched = stored.read().join(stored.read_version(load), "movieid", "left_semi")
-    warehouse.rated_movies.merge(stars.rate_movies(touched, movies, links), tag=load_id)
+    warehouse.rated_movies.merge(stars.rate_movies(touched, movies, links), load_id, unique=True)
     return stars.rating_changes(stars.add_load(stored.read(before=load), stored.read_version(load)), movies, links)

@@ -1,6 +1,5 @@
 """Jobs that train on the stored tables and rate the upcoming movies."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from reelyard.functions.lists import constant_list
 from reelyard.metadata.matching import label_movies
 from reelyard.models.evaluation import accuracy_table, run_contest
-from reelyard.models.features import complete_rows, with_split
+from reelyard.models.features import MIN_CATEGORY_ROWS, complete_rows, with_split
 from reelyard.models.reading import read_scorable, read_split
 from reelyard.models.trees import TrainingSet, load_forest, save_forest
 from reelyard.operators.frames import named
@@ -21,8 +20,6 @@ from reelyard.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 20
 
-log = logging.getLogger(__name__)
-
 
 def labelled_movies(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Load the ratings and the metadata, name the stored tables for SQL, and match them through the site id."""
@@ -33,22 +30,27 @@ def labelled_movies(spark: SparkSession, inputs: Inputs, target: str | None = No
     return label_stored_movies(warehouse)
 
 
-def train_and_score(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
+def train_and_score(
+    spark: SparkSession, inputs: Inputs, target: str | None = None, min_rows: int = MIN_CATEGORY_ROWS
+) -> DataFrame:
     """Load ratings, metadata and upcoming movies, then train, compare and predict as `score_stored_tables` does."""
     location = Warehouse(spark, target).location
     loads = (load_rated_movies, load_metadata, load_upcoming)
     run_together(spark, [partial(load, spark, inputs, location) for load in loads])
-    return score_stored_tables(spark, location)
+    return score_stored_tables(spark, location, min_rows)
+
 
+def score_stored_tables(spark: SparkSession, target: str, min_rows: int = MIN_CATEGORY_ROWS) -> DataFrame:
+    """Compare three models on the stored tables, and store the forest's stars for every upcoming movie.
 
-def score_stored_tables(spark: SparkSession, target: str) -> DataFrame:
-    """Compare three models on the stored tables, and store the forest's stars for every upcoming movie."""
+    The accuracies and the first predictions are printed. The trees pool categories with under `min_rows` rows.
+    """
     warehouse = Warehouse(spark, target)
     for table in (warehouse.rated_movies, warehouse.metadata, warehouse.upcoming):
         if not table.exists():
             raise FileNotFoundError(f"Nothing has been loaded into {table.path}")
-    warehouse.labelled.overwrite(label_stored_movies(warehouse))
-    store_predictions(warehouse)
+    store_labelled(warehouse)
+    store_predictions(warehouse, min_rows)
     return warehouse.predictions.read()
 
 
@@ -74,12 +76,16 @@ def label_stored_movies(warehouse: Warehouse) -> DataFrame:
     return labelled.select(*warehouse.labelled.schema.names)
 
 
-def store_predictions(warehouse: Warehouse) -> None:
+def store_labelled(warehouse: Warehouse) -> None:
+    warehouse.labelled.overwrite(label_stored_movies(warehouse), unique=True)
+
+
+def store_predictions(warehouse: Warehouse, min_rows: int = MIN_CATEGORY_ROWS) -> None:
     """From the stored labelled and upcoming movies, store the forest, the accuracies and, last, the predictions.
 
     The forest always does the scoring, even when another model was more accurate.
     """
-    contest = run_contest(with_split(warehouse.labelled.read()))
+    contest = run_contest(with_split(warehouse.labelled.read()), min_rows)
     run_together(
         warehouse.spark,
         [
@@ -88,13 +94,10 @@ def store_predictions(warehouse: Warehouse) -> None:
         ],
     )
     scored = contest.forest.predict(complete_rows(warehouse.upcoming.read(bookkeeping=True)))
-    warehouse.predictions.overwrite(scored.withColumnRenamed("prediction", "rating"))
+    warehouse.predictions.overwrite(scored.withColumnRenamed("prediction", "rating"), unique=True)
 
-    if log.isEnabledFor(logging.INFO):
-        for result in warehouse.model_accuracy.read().orderBy("model").collect():
-            log.info("%s: holdout accuracy %s, baseline %s", result.model, result.accuracy, result.baseline)
-        for movie in preview(warehouse.predictions.read()).collect():
-            log.info("%d stars: %s", movie.rating, movie.movie_title)
+    warehouse.model_accuracy.read().orderBy("model").show()
+    preview(warehouse.predictions.read()).show(PREVIEW_ROWS, truncate=60)
 
 
 def preview(predictions: DataFrame) -> DataFrame:

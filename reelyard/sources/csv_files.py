@@ -4,6 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelyard.sources.numbering import number_rows
@@ -17,13 +18,18 @@ WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False
 # With the line end known rather than detected, line breaks inside cells come back exactly as they were written.
 READ_BACK_OPTIONS = {**READ_OPTIONS, "multiLine": True, "lineSep": "\n"}
 
+_QUOTED_CELL = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
+
 
-def read_csv(spark: SparkSession, path: str, line_breaks: bool = True, infer_types: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, line_breaks: bool | None = None, infer_types: bool = False) -> DataFrame:
     """A file, or a folder of files with one header, as text columns. Files whose headers differ are an error.
 
-    Without `line_breaks` inside cells, a file of any size is split over many tasks; with them, one task
-    reads each file.
+    Without `line_breaks` inside cells, a file of any size is split over many tasks; with them, one task reads each
+    file. Unless the caller says which it is, all lines are first checked for an open quote, by many tasks.
     """
+    if line_breaks is None:
+        unquoted = F.regexp_replace("value", _QUOTED_CELL, "")
+        line_breaks = spark.read.text(path).agg(F.count_if(unquoted.rlike('(?:^|,)"'))).first()[0] > 0
     return spark.read.options(**READ_OPTIONS, multiLine=line_breaks, inferSchema=infer_types).csv(path)
 
 

@@ -1,11 +1,14 @@
 """Finding and reading the inputs. Whatever its file format, an input arrives with its declared schema."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.functions.text import captured
+from reelyard.operators.frames import materialize_measured
+from reelyard.operators.keyed import latest_per_key
+from reelyard.operators.ordered import sum_before
 from reelyard.schemas import INPUTS
 from reelyard.sources.csv_files import conform, read_csv, read_rates
 from reelyard.sources.deliveries import as_deliveries
@@ -16,6 +19,9 @@ from reelyard.sources.paths import exists
 # Either a folder that holds the inputs under their names, or a path for each name.
 Inputs = str | Mapping[str, str]
 
+# What receives the rows (file_path, content) of JSON text that gave no usable record.
+Quarantine = Callable[[DataFrame], object] | None
+
 # The format of each input when it doesn't come as Parquet.
 TEXT_FORMATS = {
     "movies": "csv",
@@ -51,8 +57,8 @@ def locate(spark: SparkSession, inputs: Inputs, name: str) -> str:
     raise FileNotFoundError(f"Found neither {' nor '.join(candidates)}")
 
 
-def read_inputs(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFrame]:
-    return [read_input(spark, inputs, name) for name in names]
+def read_inputs(spark: SparkSession, inputs: Inputs, *names: str, quarantine: Quarantine = None) -> list[DataFrame]:
+    return [read_input(spark, inputs, name, quarantine) for name in names]
 
 
 def read_flat_files(spark: SparkSession, inputs: Inputs) -> dict[str, DataFrame]:
@@ -60,14 +66,17 @@ def read_flat_files(spark: SparkSession, inputs: Inputs) -> dict[str, DataFrame]
     return {name: read_input(spark, inputs, name) for name in ("movie_metadata", "upcoming_movies")}
 
 
-def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+def read_input(spark: SparkSession, inputs: Inputs, name: str, quarantine: Quarantine = None) -> DataFrame:
     """Read one input: as Parquet if its path ends in .parquet, otherwise in its text format."""
     path, schema = locate(spark, inputs, name), INPUTS[name]
     if path.endswith(".parquet"):
         return spark.read.schema(schema).parquet(path)
     match name:
-        case "movies" | "links" | "ratings":
-            return bind_cells(read_csv(spark, path, line_breaks=name == "movies"), name)
+        case "ratings":
+            return bind_cells(read_csv(spark, path, line_breaks=False), name)
+        case "movies" | "links":
+            # Jobs rely on one row per movie, which a hand-edited file may not have.
+            return latest_per_key(bind_cells(read_csv(spark, path), name), ["movieid"], [])
         case "movie_metadata" | "upcoming_movies":
             cells = read_csv(spark, path).withColumnRenamed("record_id", "line_no")
             rows = bind_cells(cells, name)
@@ -79,11 +88,32 @@ def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
         case "crawl_feed":
             return number_rows(spark.read.text(path), "line_no").toDF(*schema.names)
         case "crawl_records":
-            records = read_json(spark, path, schema)
-            has_ids = any(record.record_id is not None for record in records.select("record_id").take(1))
-            return records if has_ids else number_rows(records.drop("record_id"), "record_id")
+            found, measured = materialize_measured(
+                read_json(spark, path, schema),
+                last_id=F.max("record.record_id"),
+                without_id=F.count("record") - F.count("record.record_id"),
+            )
+            records = _readable(found, F.isnotnull("record"), quarantine)
+            if measured["without_id"]:
+                records = _with_record_ids(records, measured["last_id"] or 0)
+            return records.drop("place")
         case _:
-            return read_json(spark, path, schema)
+            has_id = F.isnotnull(F.col("record")[schema.names[0]])
+            return _readable(read_json(spark, path, schema), has_id, quarantine).drop("place")
+
+
+def _readable(found: DataFrame, is_usable: Column, quarantine: Quarantine) -> DataFrame:
+    if quarantine:
+        content = F.coalesce("unreadable", F.to_json("record")).alias("content")
+        quarantine(found.where(~is_usable).select("place.file_path", content))
+    return found.where(is_usable).select("place", "record.*")
+
+
+def _with_record_ids(records: DataFrame, last_id: int) -> DataFrame:
+    """Records keep their ids. Those without one are numbered on from the last, in file order."""
+    numbered = sum_before(records.where(F.isnull("record_id")), [], ["place"], earlier=F.lit(1))
+    numbered = numbered.withColumn("record_id", F.col("earlier") + last_id + 1).drop("earlier")
+    return records.where(F.isnotnull("record_id")).unionByName(numbered)
 
 
 def bind_cells(cells: DataFrame, name: str, *also_required: str) -> DataFrame:

@@ -1,34 +1,97 @@
-"""Nested crawl records in JSON: clean files, and the feed of a crawler that was stopped and restarted."""
+"""Records in JSON: files of any layout, and the feed of a crawler that was stopped and restarted."""
 
+import json
+import sys
+from bisect import bisect_right
+from collections.abc import Iterator
+from functools import partial
+from itertools import accumulate, chain, groupby, pairwise
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType, VariantType
 
 from reelyard.functions.lists import first, last
+from reelyard.operators.frames import named, union_all
 from reelyard.schemas import CRAWL_RECORD, INT, TEXT, struct
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 ARRAY_PUNCTUATION = "[]," + ASCII_SPACE
+BYTE_ORDER_MARK = "\ufeff"
+END_MARKER = "_end_of_line"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Records from JSON lines, or from one JSON array per file. What can't be read becomes null.
+    """Records from JSON lines or arrays in any mix, as rows (place, record, unreadable). `place` sorts in file order.
 
-    An array with whole records on its lines, as the crawler writes it, is split over many tasks just as JSON
-    lines are. Only an array whose records span several lines is read by one task per file.
+    No layout is guessed. A line that holds whole records is parsed where it is read, by any number of tasks. The
+    other lines of a file, which are indented or damaged, stream in order through one task that salvages the records
+    in them. Text that is part of no record comes as `unreadable`. A field of the wrong type is null.
     """
-    opening = spark.read.text(path, lineSep="{").select(F.col("value").contains("[")).first()
-    if not (opening and opening[0]):
-        return spark.read.json(path, schema)
+    line = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    body = F.btrim("value", F.lit(ARRAY_PUNCTUATION + BYTE_ORDER_MARK))
+    # Spark's parser stops after the first value. Only if that is the whole line does it reach the marker.
+    values = F.from_json(_with_end_marker(body), ArrayType(struct(schema, **{END_MARKER: BooleanType()})))
+    lines = spark.read.text(path).select("value", *named(line=line, values=values))
+
+    nothing = F.struct(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    records = F.transform(F.slice("values", 1, F.size("values") - 1), lambda value: value.dropFields(END_MARKER))
+    all_filled = F.forall(records, lambda record: record != nothing)
+    is_whole = F.coalesce(F.when(last("values")[END_MARKER], all_filled), F.lit(False))
+    whole = lines.where(is_whole).select("line", F.posexplode(records).alias("index", "record"))
+
+    loose = lines.where(~is_whole).select("line", "value").repartition("line.file_path").sortWithinPartitions("line")
+    piece = struct(line=lines.schema["line"].dataType, index=INT, json=TEXT, unreadable=TEXT)
+    salvaged = loose.mapInArrow(partial(_salvage, frozenset(schema.names)), piece)
+    rows = union_all(whole, salvaged.withColumn("record", F.from_json("json", schema)))
+    return rows.select(F.struct("line.*", "index").alias("place"), "record", "unreadable")
+
+
+def _salvage(fields: frozenset[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A record that is still open at the end of a batch is carried into the next."""
+    carried = []
+    for batch, following in pairwise(chain(batches, [None])):
+        pieces, lines = [], carried + batch.to_pylist()
+        for _, of_file in groupby(lines, key=lambda row: row["line"]["file_path"]):
+            rows = list(of_file)
+            carried, starts = [], list(accumulate((len(row["value"]) + 1 for row in rows), initial=0))
+            text = "".join(row["value"] + "\n" for row in rows)
+            for start, end, kind in _cut(text, fields, may_go_on=following is not None and rows[-1] is lines[-1]):
+                row = bisect_right(starts, start) - 1
+                column = start - starts[row]
+                if kind == "open":
+                    carried = [rows[row] | {"value": " " * column + rows[row]["value"][column:]}, *rows[row + 1 :]]
+                elif content := text[start:end].strip(ARRAY_PUNCTUATION + BYTE_ORDER_MARK):
+                    pieces.append({"line": rows[row]["line"], "index": column, kind: content})
+        types = {"line": batch["line"].type, "index": pa.int32(), "json": pa.string(), "unreadable": pa.string()}
+        yield pa.RecordBatch.from_pylist(pieces, pa.schema(types))
 
-    body = F.btrim("value", F.lit(ARRAY_PUNCTUATION))
-    records = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(schema))
-    lines = spark.read.text(path).where(body != "")
-    first_line = lines.select(records.isNotNull()).first()
-    if first_line and not first_line[0]:
-        return spark.read.json(path, schema, multiLine=True)
-    return lines.select(F.inline_outer(records))
+
+def _cut(text: str, fields: frozenset[str], may_go_on: bool) -> Iterator[tuple[int, int, str]]:
+    """Stretches of the text: 'json' for an object with a known field, 'unreadable' between those, 'open' at the end."""
+    decoder, done, start = json.JSONDecoder(parse_int=str), 0, text.find("{")
+    while start >= 0:
+        try:
+            value, end = decoder.raw_decode(text, start)
+        except (json.JSONDecodeError, RecursionError) as error:
+            if may_go_on and getattr(error, "pos", 0) >= len(text):
+                yield from [(done, start, "unreadable"), (start, len(text), "open")]
+                return
+            value, end = {}, start + 1
+        if fields.isdisjoint(value):
+            end = start + 1
+        else:
+            yield from [(done, start, "unreadable"), (start, end, "json")]
+            done = end
+        start = text.find("{", end)
+    yield done, len(text), "unreadable"
+
+
+def _with_end_marker(values: Column) -> Column:
+    return F.concat(F.lit("["), values, F.lit(f',{{"{END_MARKER}":true}}]'))
 
 
 def classify_feed(feed: DataFrame) -> DataFrame:
@@ -39,15 +102,13 @@ def classify_feed(feed: DataFrame) -> DataFrame:
     `record` is the typed record of an 'ok' line.
     """
     text = F.regexp_replace(F.btrim("line", F.lit(ASCII_SPACE)), r",\z", "")
-    # Spark's parser stops after the first value. Only if that is the whole line does it reach the marker.
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"end of line":true}]'))
-    untyped = struct(**dict.fromkeys(CRAWL_RECORD.names, VariantType()), **{"end of line": BooleanType()})
+    untyped = struct(**dict.fromkeys(CRAWL_RECORD.names, VariantType()), **{END_MARKER: BooleanType()})
     parsed = feed.where(F.btrim("line", F.lit(ARRAY_PUNCTUATION)) != "").withColumn(
-        "values", F.from_json(wrapped, ArrayType(untyped), STRICT_JSON)
+        "values", F.from_json(_with_end_marker(text), ArrayType(untyped), STRICT_JSON)
     )
 
     fields = first("values")
-    complete = (F.size("values") == 2) & last("values")["end of line"] & text.rlike(r"\}\s*+\z")
+    complete = (F.size("values") == 2) & last("values")[END_MARKER] & text.rlike(r"\}\s*+\z")
     kinds = [_has_declared_kind(fields[field.name], field) for field in CRAWL_RECORD if field.dataType != TEXT]
     status = F.when(complete, F.when(F.least(*kinds), "ok").otherwise("mistyped")).otherwise("broken")
     record = F.struct(*(fields[field.name].try_cast(field.dataType).alias(field.name) for field in CRAWL_RECORD))
@@ -62,3 +123,7 @@ def _has_declared_kind(value: Column, field: StructField) -> Column:
         container = "array<variant>" if isinstance(field.dataType, ArrayType) else "map<string, variant>"
         declared = value.try_cast(container).isNotNull()
     return value.isNull() | F.is_variant_null(value) | declared
+
+
+# Tasks receive this module's code with the closure, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -27,6 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in a folder."""
+    files, location = _resolve(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Create one small file. It fails rather than replace an existing one."""
     files, location = _resolve(spark, path)

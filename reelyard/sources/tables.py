@@ -1,18 +1,11 @@
-"""Stored tables on plain files.
-
-Every write goes to a new numbered folder and counts only once Spark has put its _SUCCESS marker there. So a
-stopped job leaves the earlier content readable, and nothing is ever changed in place or deleted. A table's
-content is its newest snapshot together with the changes written since. A table has one writer at a time.
-"""
+"""Stored tables on plain files: the newest snapshot of a versioned folder, with the changes written since."""
 
 import json
 import logging
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,12 +13,13 @@ from reelyard.operators.frames import literal_table, present, union_all
 from reelyard.operators.keyed import latest_per_key
 from reelyard.schemas import struct
 from reelyard.sources import csv_files, paths
+from reelyard.sources.versions import Version, VersionedFolder
 
-SUCCESS_MARKER = "_SUCCESS"
 DECLARATION = "_table.json"
 MAX_CHANGES = 32
+# A version is rewritten only together with later ones of at least this share of its bytes.
+FOLD_SHARE = 0.25
 
-_VERSION = re.compile(r"(\d+)-(snapshot|changes)(?:-([\w.-]+))?")
 _JSON_OPTIONS = {"ignoreNullFields": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _WRITE_OPTIONS = {"parquet": {}, "json": _JSON_OPTIONS, "csv": csv_files.WRITE_OPTIONS}
 _READ_OPTIONS = {"parquet": {}, "json": _JSON_OPTIONS, "csv": csv_files.READ_BACK_OPTIONS}
@@ -33,58 +27,6 @@ _READ_OPTIONS = {"parquet": {}, "json": _JSON_OPTIONS, "csv": csv_files.READ_BAC
 log = logging.getLogger(__name__)
 
 
-class Version(NamedTuple):
-    number: int
-    kind: str
-    tag: str | None
-    path: str
-
-
-@dataclass(frozen=True)
-class VersionedFolder:
-    """The numbered folders of one stored output."""
-
-    spark: SparkSession
-    path: str
-
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self.current())
-
-    def current(self, before: Version | None = None) -> list[Version]:
-        """The finished versions that make up the content, oldest first."""
-        found = []
-        for version in reversed(self._started()):
-            if (before is None or version.number < before.number) and self._finished(version):
-                found.insert(0, version)
-                if version.kind == "snapshot":
-                    break
-        return found
-
-    def tagged(self, tag: str) -> Version | None:
-        return next((version for version in self._started() if version.tag == tag and self._finished(version)), None)
-
-    def superseded(self) -> list[Version]:
-        """The versions that no new reader needs. Removing one with a tag also forgets that its load was applied."""
-        start = next((version.number for version in self.current()), 0)
-        return [version for version in self._started() if version.number < start]
-
-    def next_version(self, kind: str = "snapshot", tag: str | None = None) -> Version:
-        """Where to write next. The number of a half-written version is not used again."""
-        number = max((version.number for version in self._started()), default=0) + 1
-        name = f"{number:08d}-{kind}" + ("" if tag is None else f"-{tag}")
-        if not _VERSION.fullmatch(name):
-            raise ValueError(f"A tag may hold only letters, digits, '_', '.' and '-', not {tag!r}")
-        return Version(number, kind, tag, f"{self.path}/{name}")
-
-    def _started(self) -> list[Version]:
-        names = filter(None, map(_VERSION.fullmatch, paths.list_names(self.spark, self.path)))
-        return [Version(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names]
-
-    def _finished(self, version: Version) -> bool:
-        return paths.exists(self.spark, f"{version.path}/{SUCCESS_MARKER}")
-
-
 @dataclass(frozen=True)
 class Table(VersionedFolder):
     """A table with a declared schema and, if it has a `key`, one row per key.
@@ -119,7 +61,7 @@ class Table(VersionedFolder):
 
     def read(self, bookkeeping: bool = False, before: Version | None = None) -> DataFrame:
         """The content now, or as it was before the given version."""
-        rows = self._stored_rows(before)
+        rows = self._combined(self.current(before))
         if self.deleted_without:
             rows = rows.where(present(self.deleted_without))
         return rows.select(*(self.stored_schema if bookkeeping else self.schema).names)
@@ -129,27 +71,35 @@ class Table(VersionedFolder):
         reader = self.spark.read.format(self.file_format).options(**_READ_OPTIONS[self.file_format])
         return reader.schema(self.stored_schema).load(version.path)
 
-    def overwrite(self, rows: DataFrame) -> Version:
-        """Replace the content. Readers see the old rows until all new ones are written."""
-        return self._write(rows, self.next_version())
-
-    def merge(self, rows: DataFrame, tag: str | None = None) -> Version:
-        """Upsert the rows, or append them to a table without a key, at the cost of writing only them.
+    def overwrite(self, rows: DataFrame, tag: str | None = None, unique: bool = False) -> Version:
+        """Replace the content. Readers see the old rows until all new ones are written.
 
-        A merge whose `tag` was applied before is skipped, so that a repeated load counts once.
+        A write whose `tag` was applied before is skipped, so that a repeated load counts once. With `unique`, the
+        caller vouches that no key comes twice, which saves a sort and a shuffle.
         """
-        if tag is not None and (applied := self.tagged(tag)):
+        return self.tagged(tag) or self._write(rows, self.next_version(tag=tag), unique)
+
+    def merge(self, rows: DataFrame, tag: str | None = None, unique: bool = False) -> Version:
+        """Upsert the rows, or append them to a table without a key, at the cost of writing only them."""
+        if applied := self.tagged(tag):
             return applied
-        if len(self.current()) > MAX_CHANGES:
-            self.compact()
-        return self._write(rows, self.next_version("changes", tag))
+        if len(versions := self.current()) > MAX_CHANGES:
+            self._fold(versions)
+        return self._write(rows, self.next_version("changes", tag), unique)
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, which readers then scan without a shuffle."""
-        self.overwrite(self._stored_rows())
+        self.overwrite(self._combined(self.current()), unique=True)
+
+    def _fold(self, versions: list[Version]) -> None:
+        """Rewrite the latest versions as one. Small changes fold into each other and leave a large snapshot alone."""
+        sizes, first = [paths.size_of(self.spark, version.path) for version in versions], len(versions) - 2
+        while first and FOLD_SHARE * sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        folded = self.next_version("changes", after=versions[first - 1]) if first else self.next_version()
+        self._write(self._combined(versions[first:]).hint("rebalance"), folded, unique=True)
 
-    def _stored_rows(self, before: Version | None = None) -> DataFrame:
-        versions = self.current(before)
+    def _combined(self, versions: list[Version]) -> DataFrame:
         if not versions:
             return literal_table(self.spark, [], self.stored_schema)
         if len(versions) == 1:
@@ -160,11 +110,13 @@ class Table(VersionedFolder):
             return base.union(changes)
         # While the changes are small enough for Spark to broadcast, the untouched rows are not shuffled.
         untouched, contested = (base.join(changes, list(self.key), how) for how in ("left_anti", "left_semi"))
-        return union_all(untouched, self._one_per_key(union_all(contested, changes), "_version"))
+        rivals = union_all(contested, changes) if self.order or self.additive else changes
+        return union_all(untouched, self._one_per_key(rivals, "_version"))
 
-    def _write(self, rows: DataFrame, version: Version) -> Version:
+    def _write(self, rows: DataFrame, version: Version, unique: bool) -> Version:
         typed = rows.select(*self.stored_schema.names).to(self.stored_schema)
-        writer = self._one_per_key(typed).write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
+        stored = typed if unique else self._one_per_key(typed)
+        writer = stored.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(version.path)
         log.info("Wrote %s", version.path)
         return version

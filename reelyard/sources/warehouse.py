@@ -20,13 +20,15 @@ from reelyard.schemas import (
     struct,
 )
 from reelyard.sources.paths import scratch_folder
-from reelyard.sources.tables import Table, Version, VersionedFolder
+from reelyard.sources.tables import Table
+from reelyard.sources.versions import VersionedFolder
 
 RATED_MOVIE = struct(movieid=BIGINT, title=TEXT, rating=INT, genres=TEXT, imdbid=BIGINT)
 RATING_TOTALS = struct(rating_count=BIGINT, rating_sum=DOUBLE)
 
 # The crawler expects a start list whose only field is called imdbid, although it holds a whole address.
 URL_LIST = struct(imdbid=TEXT)
+PLANNED_REQUEST = struct(entity_id=TEXT, url=TEXT, demand=BIGINT, position=BIGINT)
 
 # Like counts are summed before anything checks that they fit the metadata table's int columns.
 FLAT_RECORD = struct(**{f.name: BIGINT if f.name.endswith("_likes") else f.dataType for f in METADATA})
@@ -87,6 +89,8 @@ class Warehouse:
 
         self.crawl_urls = table("crawl_urls", URL_LIST, file_format="json")
         self.remaining_urls = table("remaining_urls", URL_LIST, file_format="json")
+        self.planned_pages = table("planned_pages", PLANNED_REQUEST, file_format="json")
+        self.planned_widgets = table("planned_widgets", PLANNED_REQUEST, file_format="json")
         self.page_records = table(
             "page_records", CRAWL_RECORD, bookkeeping=struct(record_id=BIGINT, fetched_at=TIMESTAMP), file_format="json"
         )
@@ -114,6 +118,11 @@ class Warehouse:
         self.rejected_pages = table("rejected_pages", REJECT, key=["source_id"])
         self.rejected_deliveries = table("rejected_deliveries", REJECT, key=["source_id", "position"])
         self.rejected_feed_lines = table("rejected_feed_lines", REJECT)
+        self.rejected_json = table("rejected_json", REJECT, key=["source", "content"])
+
+    def quarantine_json(self, texts: DataFrame) -> None:
+        """Keep the rows (file_path, content) of JSON text that gave no record. Reading a file again adds nothing."""
+        self.rejected_json.merge(as_rejects(texts, reason=F.lit("unreadable"), source="file_path", content="content"))
 
     def register_views(self) -> None:
         """Make the current content of every stored table queryable in SQL under the table's name."""
@@ -121,11 +130,11 @@ class Warehouse:
             if table.exists():
                 table.read().createOrReplaceTempView(table.name)
 
-    def traced_metadata(self, before: Version | None = None) -> DataFrame:
+    def traced_metadata(self) -> DataFrame:
         """The metadata with each row's `origin`, and the `file_id` or `page_id` of a delivered or extracted row."""
         source, has_position = F.when(present("as_of"), F.col("source_id")), present("position")
         traces = named(file_id=F.when(has_position, source), page_id=F.when(~has_position, source))
-        rows = self.metadata.read(bookkeeping=True, before=before)
+        rows = self.metadata.read(bookkeeping=True)
         return rows.select(*METADATA.names, F.struct(*ORIGIN.names).alias("origin"), *traces)
 
     def _declare(self, name: str, schema: StructType, **details) -> Table:

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from reelyard.crawl.likes import current_likes, like_history, readings
 from reelyard.crawl.normalize import ExchangeRates
-from reelyard.crawl.pages import fetched
-from reelyard.functions.links import entity_id, title_id
+from reelyard.crawl.pages import NO_REPAIRS, Selectors, extract_records, fetched
+from reelyard.functions.links import SITE_ROOT, entity_id, title_id
 from reelyard.metadata.cleaning import UPCOMING_DEFAULTS, clean
 from reelyard.models.features import complete_rows
 from reelyard.models.trees import load_forest
 from reelyard.operators.frames import materialize, named, union_all
-from reelyard.plans.crawl import metadata_from_pages
+from reelyard.plans.crawl import metadata_from_records
 from reelyard.plans.metadata import delivered_records, ensure_metadata, merge_deliveries, untitled_lines
 from reelyard.plans.scoring import ensure_forest
 from reelyard.ratings.reports import daily_genre_totals
@@ -58,7 +58,12 @@ def stream_daily_genre_ratings(
 
 
 def stream_pages_to_metadata(
-    spark: SparkSession, inputs: Inputs, target: str | None = None, pace: Pace = DRAIN
+    spark: SparkSession,
+    inputs: Inputs,
+    target: str | None = None,
+    pace: Pace = DRAIN,
+    selectors: Selectors = NO_REPAIRS,
+    site_root: str = SITE_ROOT,
 ) -> DataFrame:
     """Extract, normalise and upsert pages while the crawl is still delivering them."""
     warehouse = Warehouse(spark, target)
@@ -66,7 +71,7 @@ def stream_pages_to_metadata(
     rates = ExchangeRates(read_input(spark, inputs, "currency_rates"))
 
     def upsert(pages: DataFrame, _: int) -> None:
-        metadata, rejects = metadata_from_pages(pages, known_likes, rates)
+        metadata, rejects = metadata_from_records(extract_records(pages, selectors, site_root), known_likes, rates)
         warehouse.rejected_pages.merge(rejects)
         warehouse.metadata.merge(metadata)
 
@@ -94,7 +99,7 @@ def stream_entity_likes(
     """Keep the first, current and peak likes of every film and person as widget responses arrive."""
     table = Warehouse(spark, target).entity_likes
     history = like_history(arriving(spark, inputs, "like_widgets", pace))
-    run_stream(history, "widgets", table, lambda changed, _: table.merge(changed), pace, "update")
+    run_stream(history, "widgets", table, lambda changed, _: table.merge(changed, unique=True), pace, "update")
     return table.read()
 
 

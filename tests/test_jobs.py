@@ -1,19 +1,21 @@
 """The batch jobs from text files to stored tables, stopped and repeated, and from the command line."""
 
 import json
-import logging
+from collections import defaultdict
 from pathlib import Path
+from statistics import fmean
 
 import pytest
 
 from reelyard import cli
 from reelyard.metadata.sql import CLEAN_METADATA, CLEAN_UPCOMING
 from reelyard.models.sql import SCORING_FEATURES
-from reelyard.plans import all_stages, crawl, metadata, ratings, sql
+from reelyard.plans import all_stages, crawl, metadata, ratings, sql, statements
 from reelyard.schemas import CRAWL_RECORD, METADATA, UPCOMING
 from reelyard.sources.warehouse import Warehouse
 from tests import plain
 from tests.helpers import assert_same_rows, picked, run_sql, stored_rows, write_csv, write_inputs
+from tests.odd_rows import START
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +49,7 @@ def flat_lines(inputs, records):
 
 
 def test_all_stages_from_text_files_with_a_stop_in_between(
-    spark, odd_inputs, text_inputs, tmp_path, monkeypatch, caplog
+    spark, odd_inputs, text_inputs, tmp_path, monkeypatch, capsys
 ):
     def stop(*_):
         raise InterruptedError
@@ -58,11 +60,11 @@ def test_all_stages_from_text_files_with_a_stop_in_between(
     (tmp_path / "metadata/00000001-snapshot").mkdir()
     (tmp_path / "metadata/00000001-snapshot/part-0.parquet").write_text("half written")
 
-    with caplog.at_level(logging.INFO, "reelyard"):
-        counts = dict(all_stages.run_all_stages(spark, text_inputs, str(tmp_path)).collect())
+    counts = dict(all_stages.run_all_stages(spark, text_inputs, str(tmp_path)).collect())
     assert all(len(list(tmp_path.glob(f"{stage}/*/_SUCCESS"))) == 1 for stage in all_stages.STAGES)
     assert json.loads((tmp_path / "metadata/_table.json").read_text())["key"] == ["movie_title"]
-    assert (caplog.text.count("holdout accuracy"), caplog.text.count(" stars: ")) == (3, 20)
+    accuracies, shown, _ = capsys.readouterr().out.split("+\n\n")
+    assert (accuracies.count("\n|"), shown.count("\n|")) == (1 + 3, 1 + 20) and "accuracy" in accuracies
 
     pages = plain.page_records(odd_inputs)
     flat = flat_lines(odd_inputs, stored_rows(odd_inputs, "crawl_records") + pages)
@@ -82,15 +84,25 @@ def test_all_stages_from_text_files_with_a_stop_in_between(
         assert_same_rows(getattr(Warehouse(spark, str(tmp_path)), stage).read(), expected[stage])
 
 
-def test_the_crawl_can_be_skipped(spark, odd_inputs, text_inputs):
+def test_the_crawl_can_be_skipped_and_made_up_for(spark, odd_inputs, text_inputs, tmp_path):
     flat_only = {
         name: f"{text_inputs}/{name}.csv"
         for name in ("movies", "ratings", "links", "movie_metadata", "upcoming_movies")
     }
-    counts = dict(all_stages.run_all_stages(spark, flat_only, skip_crawl=True).collect())
+    counts = dict(all_stages.run_all_stages(spark, flat_only, str(tmp_path), skip_crawl=True).collect())
     assert (counts["page_records"], counts["flat_records"]) == (0, 0)
     assert counts["labelled"] == len(run_sql(sql.LABELLED_MOVIES, odd_inputs))
 
+    resumed, unbroken = Warehouse(spark, str(tmp_path)), Warehouse(spark)
+    for stored in (resumed, unbroken):
+        all_stages.run_all_stages(spark, odd_inputs, stored.location)
+    for stage in ("metadata", "labelled", "predictions"):
+        assert_same_rows(getattr(resumed, stage).read(), getattr(unbroken, stage).read())
+
+    untitled = [row.source_id for row in resumed.flat_records.read(True).collect() if not (row[0] or "").strip()]
+    set_aside = resumed.rejected_metadata.read().where("position IS NULL").collect()
+    assert untitled and sorted(row.source_id for row in set_aside) == sorted(untitled)
+
 
 def test_the_flat_export_can_be_loaded(spark, odd_inputs, text_inputs, tmp_path):
     crawl.flatten_crawl_records(spark, text_inputs, str(tmp_path))
@@ -135,6 +147,51 @@ def test_a_repeated_ratings_load_counts_once(spark, odd_inputs, tmp_path):
     assert_same_rows(Warehouse(spark, target).rated_movies.read(), run_sql(sql.STORED_RATED_MOVIES, odd_inputs))
 
 
+def test_a_refresh_after_a_full_load_counts_no_rating_twice(spark, odd_inputs, tmp_path):
+    ratings.load_rated_movies(spark, odd_inputs, str(tmp_path))
+    for _ in range(2):
+        refreshed = ratings.refresh_rated_movies(spark, odd_inputs, str(tmp_path))
+        assert_same_rows(refreshed, run_sql(sql.RATING_CHANGES, odd_inputs))
+
+
+def test_unreadable_json_is_kept_once(spark, odd_inputs, tmp_path):
+    (tmp_path / "records.json").write_text('{"movie_title": "Cu\n{"record_id": 7, "movie_title": "Whole"}')
+    inputs = {"crawl_records": f"{tmp_path}/records.json", "currency_rates": f"{odd_inputs}/currency_rates.parquet"}
+    for _ in range(2):
+        flat = crawl.flatten_crawl_records(spark, inputs, str(tmp_path))
+    assert flat.select("record_id", "movie_title").collect() == [(7, "Whole")]
+    (reject,) = Warehouse(spark, str(tmp_path)).rejected_json.read().collect()
+    assert (Path(reject.source).name, reject.content) == ("records.json", '{"movie_title": "Cu')
+
+
+def test_the_outlook_joins_the_stored_tables_in_sql(spark, odd_inputs, tmp_path, capsys):
+    outlook = statements.sql_rating_outlook(spark, odd_inputs, str(tmp_path))
+    assert "mean_prediction" in capsys.readouterr().out
+    predicted = dict(Warehouse(spark, str(tmp_path)).predictions.read().collect())
+    upcoming = [row | {"rating": predicted.get(row["movie_title"])} for row in run_sql(CLEAN_UPCOMING, odd_inputs)]
+    stars = defaultdict(lambda: ([], []))
+    for side, rows in enumerate([run_sql(sql.LABELLED_MOVIES, odd_inputs), upcoming]):
+        for row in (row for row in rows if row["rating"] is not None):
+            for genre in set(row["genres"].split("|")) - {""}:
+                stars[genre][side].append(row["rating"])
+    assert {row.genre: [row[1:3], row[3:]] for row in outlook.collect()} == {
+        genre: [(len(side), fmean(side) if side else None) for side in sides] for genre, sides in stars.items()
+    }
+
+
+def test_command_line_takes_a_site_and_selectors(spark, odd_inputs, tmp_path):
+    stored, page = Warehouse(spark, str(tmp_path / "target")), "<h2>Moved title</h2><span itemprop=director><a href=/d>"
+    pages = [(1, "/title/tt0000001/", START, page + "<span>Someone")]
+    moved = write_inputs(tmp_path / "moved", title_pages=pages, like_widgets=[], currency_rates=[])
+    options = ["--target", stored.location, "--site-root", "https://other.example"]
+    cli.main(["export_crawl_urls", "--inputs", odd_inputs, *options])
+    cli.main(["extract_title_records", "--inputs", moved, *options])
+    cli.main(["pages_to_metadata", "--inputs", moved, *options, "--selectors", "movie_title=h2"])
+    assert {row.imdbid.split("/title/")[0] for row in stored.crawl_urls.read().collect()} == {"https://other.example"}
+    assert stored.page_records.read().first().director_info.director_link == "https://other.example/d"
+    assert [row.movie_title for row in stored.metadata.read().collect()] == ["Moved title"]
+
+
 def test_command_line_loads_and_queries_by_name(spark, odd_inputs, text_inputs, tmp_path, capsys):
     target, output = str(tmp_path / "target"), str(tmp_path / "output")
     cli.main(["load_upcoming", "--input", f"upcoming_movies={text_inputs}/upcoming_movies.csv", "--target", target])

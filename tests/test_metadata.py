@@ -59,7 +59,10 @@ def test_merging_in_parts_out_of_order_and_twice_gives_the_same_table(spark, odd
     jobs.load_metadata(spark, odd_inputs, target)
     for number, part in enumerate([files[9:], files[:9], files[5:]]):
         merged = jobs.upsert_metadata(spark, write_inputs(tmp_path / str(number), metadata_files=part), target)
-    assert_same_rows(merged, jobs.upsert_metadata(spark, odd_inputs).withColumn("action", F.lit("kept")))
+    assert merged.where((F.col("action") == "kept") != F.isnull("file_id")).isEmpty()
+    at_once = jobs.upsert_metadata(spark, odd_inputs)
+    assert_same_rows(Warehouse(spark, target).traced_metadata().drop("origin", "page_id"), at_once.drop("action"))
+    assert_same_rows(jobs.upsert_metadata(spark, odd_inputs, target), at_once.replace("inserted", "updated", "action"))
 
 
 def test_feed_lines_are_read_alone(spark, inputs, tmp_path):

@@ -1,5 +1,6 @@
 """The tree models learn, repeat, keep the holdout out, and agree with everything that is reported about them."""
 
+import math
 import os
 from collections import Counter, defaultdict
 from statistics import fmean
@@ -7,14 +8,14 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from reelyard.metadata.sql import LABELLED
+from reelyard.metadata.sql import CLEAN_METADATA, CLEAN_UPCOMING, LABELLED
 from reelyard.models import evaluation, queries, sql
 from reelyard.models.bayes import multinomial_predictions
-from reelyard.models.features import CODES, complete_rows
+from reelyard.models.features import CODES, complete_rows, with_split
 from reelyard.models.reading import read_split
 from reelyard.models.trees import TrainingSet
 from reelyard.plans import scoring
-from reelyard.schemas import CATEGORY_FEATURES, FEATURES
+from reelyard.schemas import CATEGORY_FEATURES, FEATURES, NUMBER_FEATURES
 from tests.helpers import assert_same_rows, picked, rows_of, run_sql, write_inputs
 
 
@@ -102,6 +103,49 @@ def test_following_the_rules_gives_the_trees_predictions(spark, large_inputs, pr
         assert 2**node.depth <= node.node_id < 2 ** (node.depth + 1) <= 512
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_any_number_of_directors_is_told_apart(spark, request, large):
+    """200 equally frequent directors alone decide the rating."""
+    if large:
+        request.getfixturevalue("as_if_large")
+    columns = dict.fromkeys(CATEGORY_FEATURES, F.lit("")) | dict.fromkeys(NUMBER_FEATURES, F.hash("id"))
+    columns |= dict.fromkeys(["movieid", "imdbid", "movie_title"], F.col("id"))
+    columns |= {"director_name": (F.col("id") % 200).cast("string"), "rating": F.pmod(F.hash(F.col("id") % 200), 5) + 1}
+    split = with_split(spark.range(4_000).withColumns(columns))
+    examples = TrainingSet.of_split(split)
+    for model in (examples.fit_tree(), examples.fit_forest()):
+        assert fmean(row.prediction == row.rating for row in model.predict(split.where("holdout")).collect()) > 0.95
+
+
+def test_only_rare_categories_are_pooled(spark, large_inputs):
+    training = Counter()
+    for row in run_sql(f"FROM ({LABELLED}) JOIN ({sql.TREE_FEATURES}) USING (movieid, movie_title)", large_inputs):
+        training.update({(feature, row[feature]): int(not row["holdout"]) for feature in CATEGORY_FEATURES})
+    usage = queries.forest_category_usage(spark, large_inputs, min_rows=3).collect()
+    assert {row[:2]: row[2:5] for row in usage} == {key: (rows, 3, rows < 3) for key, rows in training.items()}
+    assert not any(row.splits for row in usage if row.pooled)
+    assert fmean(row.splits > 0 for row in usage if row.feature == "director_name" and not row.pooled) > 0.8
+
+
+def test_estimated_budgets_beat_the_fill_value(spark, large_inputs):
+    films = queries.estimate_missing_budgets(spark, large_inputs).collect()
+    loaded = {"metadata": run_sql(CLEAN_METADATA, large_inputs), "upcoming": run_sql(CLEAN_UPCOMING, large_inputs)}
+    titles = [(source, row["movie_title"]) for source, rows in loaded.items() for row in rows]
+    assert sorted(film[:2] for film in films) == sorted(titles)
+    assert all(film.budget == (film.known_budget or math.floor(film.estimate + 0.5)) > 0 for film in films)
+    assert fmean(film.known_budget is None for film in films if film.source == "upcoming") > 0.5
+    held = [film for film in films if film.source == "metadata" and film.holdout and film.known_budget]
+    error = fmean(math.log(film.estimate / film.known_budget) ** 2 for film in held)
+    assert error < 0.85**2 * fmean(math.log(4_500_000 / film.known_budget) ** 2 for film in held)
+
+
+def test_one_known_budget_is_everybodys_estimate(spark, tmp_path):
+    released = [{"line_no": n, "movie_title": f"Film {n}", "budget": cell} for n, cell in enumerate(["700", "0", None])]
+    inputs = write_inputs(tmp_path, movie_metadata=released, upcoming_movies=[released[0] | {"budget": "9"}])
+    films = sorted(queries.estimate_missing_budgets(spark, inputs).collect())
+    assert [film.budget for film in films] == [700, 700, 700, 9]
+
+
 def test_confident_predictions_are_right_more_often(spark, large_inputs, predictions):
     bands = sorted(queries.forest_calibration(spark, large_inputs).collect())
     _, held = sides(predictions["random_forest"])

@@ -2,8 +2,10 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import cache, partial
 
 import pytest
 
@@ -11,6 +13,7 @@ from reelyard.crawl import pages, queries
 from reelyard.crawl.pages import LIST_FIELDS, SCALAR_FIELDS
 from reelyard.crawl.sql import TOP_CAST
 from reelyard.metadata.sql import CLEAN_METADATA
+from reelyard.operators import markup
 from reelyard.operators.frames import literal_table
 from reelyard.operators.markup import Selector, select_from_html
 from reelyard.plans import crawl as jobs
@@ -249,6 +252,12 @@ def test_no_noise_fails_the_extraction(spark):
     assert len(rows_of(pages.extract_fields(literal_table(spark, noise, "html string")))) == len(noise)
 
 
+def test_stray_end_tags_take_linear_time():
+    started = time.process_time()
+    markup._Page("<p>x" * 40_000 + "</b>y" * 40_000, cache(partial(markup._read_tag, [])))
+    assert time.process_time() - started < 1
+
+
 def test_a_default_selector_can_be_replaced(spark):
     page = literal_table(spark, [('<span><a href="externalreviews">4 critic</a></span>',)], "html string")
     exact = {"num_user_for_reviews": Selector("span > a[href^=reviews]")}
@@ -267,6 +276,7 @@ def test_a_default_selector_can_be_replaced(spark):
         ("<p>open <!-- comment <b>", Selector("p", "content"), ["open "]),
         ("<p>a<![if x]>b</></p>", Selector("p"), ["ab"]),
         ("<b>" * 20_000 + "deep", Selector("b > b"), ["deep"]),
+        ("<script-loader></script-loader><style-box>a</style-box><p>b", Selector("p"), ["b"]),
         ("<a " * 20_000, Selector("a"), []),
         ("<p>&#" + "9" * 5000 + ";&#xD800;", Selector("p"), ["\ufffd\ufffd"]),
     ],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelyard.operators.frames import literal_table
 from reelyard.schemas import BIGINT, CRAWL_RECORD, METADATA, TEXT, struct
-from reelyard.sources import paths, tables
+from reelyard.sources import paths, tables, versions
 from reelyard.sources.csv_files import read_csv
 from reelyard.sources.inputs import read_input
 from reelyard.sources.tables import Table
@@ -27,7 +27,8 @@ def test_csv_columns_are_bound_by_name(spark, tmp_path):
     (tmp_path / "movies.csv").write_bytes(
         '\ufeffGenres,extra,movieId,TITLE\r\nDrama,x,1,"A ""B"", C\\"\r\n,y,two,\xa0Ø\r\n'.encode()
     )
-    assert read_input(spark, str(tmp_path), "movies").collect() == [(1, 'A "B", C\\', "Drama"), (None, "\xa0Ø", None)]
+    movies = read_input(spark, str(tmp_path), "movies").orderBy("title")
+    assert movies.collect() == [(1, 'A "B", C\\', "Drama"), (None, "\xa0Ø", None)]
 
 
 def test_ratings_may_be_timed_in_unix_seconds(spark, tmp_path):
@@ -93,6 +94,55 @@ def test_records_are_read_from_json_lines_or_an_array(spark, odd_inputs, tmp_pat
     assert_same_rows(read_input(spark, str(tmp_path), "crawl_records"), expected)
 
 
+def numbered_records(first, count):
+    cast = [{"actor_name": "{An} \"actor\""}]
+    return [{"movie_title": f"Film {n}", "cast_info": cast, "record_id": n} for n in range(first, first + count)]
+
+
+def ids_and_rejects(spark, folder):
+    rejects = []
+    records = read_input(spark, str(folder), "crawl_records", lambda rows: rejects.extend(rows.collect()))
+    return dict(records.select("movie_title", "record_id").collect()), " ".join(row.content for row in rejects)
+
+
+@pytest.mark.parametrize("layout", JSON_LAYOUTS)
+def test_a_cut_first_record_costs_only_itself(spark, tmp_path, layout):
+    text = JSON_LAYOUTS[layout](numbered_records(961, 40))
+    cut_from, cut_to = text.index("961"), text.index("}", text.index("record_id")) + 1
+    (tmp_path / "crawl_records.json").write_text(text[:cut_from] + text[cut_to:])
+    ids, rejected = ids_and_rejects(spark, tmp_path)
+    assert ids == {f"Film {n}": n for n in range(962, 1001)}
+    assert "".join(rejected.split()) == '{"movie_title":"Film'
+
+
+def test_layouts_mix_in_a_folder_and_records_without_an_id_get_a_later_one(spark, tmp_path):
+    folder = tmp_path / "crawl_records.json"
+    folder.mkdir()
+    for n, write in enumerate(JSON_LAYOUTS.values()):
+        (folder / f"part {n}.json").write_text("not JSON\n" * (n == 0) + write(numbered_records(10 * n, 10)))
+    (folder / "restarted.json").write_text('\ufeff[{"movie_title": "Film 40"}][{"movie_title": "Film 41"}, 7]')
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        ids, rejected = ids_and_rejects(spark, tmp_path)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert ids == {f"Film {n}": n for n in range(42)}
+    assert sorted(rejected.split()) == ["7", "JSON", "not"]
+
+
+@pytest.mark.parametrize("cell, is_split", [('a "quoted", cell', True), ('two",\nlines', False)])
+def test_a_csv_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path, cell, is_split):
+    rows = [{"movie_title": str(n), "genres": cell if n == 900 else '",'} for n in range(1, 1001)]
+    write_csv(tmp_path / "movie_metadata.csv", ["movie_title", "genres"], rows)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        assert (read_csv(spark, str(tmp_path)).rdd.getNumPartitions() > 1) == is_split
+        lines = read_input(spark, str(tmp_path), "movie_metadata").select("line_no", "movie_title", "genres")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_rows(lines, [row | {"line_no": int(row["movie_title"])} for row in rows])
+
+
 def test_delivered_files_are_dated_by_their_modification_time(spark, tmp_path):
     (tmp_path / "monday.csv").write_bytes(b"movie_title\r\nA\r\n")
     os.utime(tmp_path / "monday.csv", (1_000_000, 1_000_000))
@@ -123,7 +173,7 @@ def test_a_failed_write_leaves_the_earlier_content(spark, tmp_path):
             spark.range(1).select(F.raise_error("stopped").cast("string").alias("key"), F.col("id").alias("amount"))
         )
     unmarked = table.overwrite(notes(spark, ("half", 0)))
-    Path(unmarked.path, tables.SUCCESS_MARKER).unlink()
+    Path(unmarked.path, versions.SUCCESS_MARKER).unlink()
     assert table.read().collect() == [("a", 1)]
 
     table.merge(notes(spark, ("a", 0), ("b", 2), (None, 3)))
@@ -141,6 +191,27 @@ def test_tagged_loads_count_once_even_after_compaction(spark, tmp_path, monkeypa
         table.merge(notes(spark), tag="../elsewhere")
 
 
+def test_small_merges_leave_a_large_snapshot_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGES", 3)
+    table = Table(spark, str(tmp_path), NOTE, key=["key"], additive=True)
+    snapshot = table.overwrite(spark.range(20_000).selectExpr("string(id) AS key", "xxhash64(id) AS amount"))
+    for _ in range(12):
+        table.merge(notes(spark, ("total", 1)), unique=True)
+    assert table.current()[0] == snapshot and len(table.current()) <= 4
+    assert (table.read().count(), table.read().where("key = 'total'").first().amount) == (20_001, 12)
+
+
+def test_the_latest_versions_are_found_without_reading_the_history(spark, tmp_path, monkeypatch):
+    folder = versions.VersionedFolder(spark, str(tmp_path))
+    for _ in range(100):
+        latest = folder.next_version()
+    paths.write_note(spark, f"{latest.path}/{versions.SUCCESS_MARKER}")
+    probed, exists = [], paths.exists
+    monkeypatch.setattr(paths, "exists", lambda *arguments: probed.append(arguments) or exists(*arguments))
+    monkeypatch.delattr(paths, "list_names")
+    assert folder.current() == [latest] and latest.number == 100 and len(probed) < 20
+
+
 def test_a_deletion_outlives_compaction(spark, tmp_path):
     table = Table(spark, str(tmp_path), NOTE, ["key"], ["line"], struct(line=BIGINT), deleted_without="amount")
     table.merge(notes(spark, ("a", None)).withColumn("line", F.lit(2)))
