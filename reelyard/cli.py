@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +22,10 @@ JOBS = [ratings, crawl, metadata, scoring, all_stages, statements, streams]
 REPORTS = [rating_reports, crawl_reports, metadata_reports, people_reports, model_reports]
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(modules: Sequence[ModuleType] = (*JOBS, *REPORTS)) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job and report modules whose first parameter is the session."""
     found = {}
-    for module in JOBS + REPORTS:
+    for module in modules:
         for name, function in vars(module).items():
             is_own = inspect.isfunction(function) and function.__module__ == module.__name__
             if is_own and not name.startswith("_") and next(iter(inspect.signature(function).parameters)) == "spark":
@@ -32,8 +33,8 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, functions: Mapping[str, Callable] | None = None) -> None:
+    options = vars(_parser(functions or commands()).parse_args(arguments))
     function, master, settings, output, shown = map(options.pop, ("function", "master", "conf", "output", "show"))
     if "input" in options and (named_inputs := options.pop("input")):
         options["inputs"] = named_inputs
@@ -56,10 +57,10 @@ class _Assignments(argparse.Action):
         setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("reelyard", description="Film ratings and crawled film pages on Spark.")
+def _parser(functions: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("reelyard", description="Run one job, stream or report on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in functions.items():
         purpose = inspect.getdoc(function)
         command = subcommands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(function=function)

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.frames import literal_table, materialize
+from reelyard.functions.lists import constant_list
+from reelyard.operators.frames import materialize
 
 ROWS_PER_TASK = 250_000
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -31,7 +32,10 @@ class HotKeys:
         salts = F.ceil(F.count("*") / (rows_per_task or ROWS_PER_TASK)).alias("_salts")
         crowded = rows.groupBy(self._key_hash.alias("_hot")).agg(salts).where(F.col("_salts") > 1)
         found = crowded.orderBy(F.desc("_salts"), "_hot").take(MAX_HOT_KEYS)
-        self._salts = literal_table(rows.sparkSession, found, crowded.schema) if found else None
+        self._salts = None
+        if found:
+            listed = constant_list((row.asDict() for row in found), crowded.schema.simpleString())
+            self._salts = rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
 
     def on(self, *key: str) -> "HotKeys":
         """The same hot values under other column names, so that one counting pass can serve several joins."""
