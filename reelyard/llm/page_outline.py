@@ -16,8 +16,9 @@ INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label link mark meta nobr"
     " picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The elements that an article is written in, as opposed to those that divide a page into regions.
-PROSE_TAGS = frozenset("address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+PROSE_TAGS = HEADING_TAGS | frozenset("address blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
 # Elements that are never part of an article: those that sit inside a run of text, and those that stand apart.
 CONTROL_TAGS = frozenset("audio button canvas iframe noscript object select svg template textarea video".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav title".split())
@@ -59,6 +60,7 @@ class Element:
     token: int
     parent: int
     is_furniture: bool = False
+    is_labelled: bool = False
     end: int = 0
 
 
@@ -85,7 +87,8 @@ def read_tag(source: str | None) -> Tag | None:
     names = _INCIDENTAL_NAME.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role")))
     words = [word.lower() for word in _NAME_WORD.findall(names)]
     hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    is_furniture = hidden or name in FURNITURE_TAGS or name in CONTROL_TAGS or not FURNITURE_WORDS.isdisjoint(words)
+    named_so = name not in HEADING_TAGS and not FURNITURE_WORDS.isdisjoint(words)
+    is_furniture = hidden or named_so or name in FURNITURE_TAGS or name in CONTROL_TAGS
     return Tag(name, "start", " ".join([name, *words]).encode(), is_furniture)
 
 
@@ -128,7 +131,7 @@ class Outline:
             while (name := self.elements[self._current].name) == "p" or tag.name in _ENDED_BY.get(name, ()):
                 self._close()
             token = _token(tag.label, self.elements[self._current].token)
-            self.elements.append(Element(tag.name, token, self._current, tag.is_furniture))
+            self.elements.append(Element(tag.name, token, self._current, tag.is_furniture, b" " in tag.label))
             self._current = len(self.elements) - 1
             self._open[tag.name] += 1
         elif tag.role == "end" and self._open[tag.name]:

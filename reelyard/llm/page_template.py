@@ -1,10 +1,10 @@
 """Nesting a host's equivalence classes into a template, and reading the article out of one page's slots."""
 
-import math
 from collections import Counter
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from reelyard.llm.page_outline import PROSE_TAGS, Block, Outline
+from reelyard.llm.page_outline import HEADING_TAGS, PROSE_TAGS, Block, Outline
 
 # Texts are fixed wording only if they come on this share of their element's pages. Copies of one article don't.
 WORDING_SHARE = 0.9
@@ -65,13 +65,13 @@ def nest_classes(members: list[Member]) -> Template:
 
     new_inside, all_inside = new.copy(), Counter({member.token: member.held_chars for member in nested})
     richest = max(sorted(new), key=new.get)
-    usual = new[richest] / max(all_inside[richest], 1)
+    usual = new[richest] / max(all_inside[richest] - sum(text.chars for text in wording if text.parent == richest), 1)
     for member in reversed(nested[1:]):
         new_inside[member.parent] += new_inside[member.token]
         all_inside[member.parent] += all_inside[member.token]
     return Template(
         new_text={token: amount / pages[token] for token, amount in new.items()},
-        stale={token for token in new if new_inside[token] < STALE_RATIO * usual * all_inside[token]},
+        stale={each for each in new if new_inside[each] < STALE_RATIO * min(usual * all_inside[each], new[richest])},
         wording={text.token for text in wording},
     )
 
@@ -82,13 +82,13 @@ def article_blocks(page: Outline, template: Template) -> list[Block]:
     if not any(template.new_text.get(each.token) for each, skipped in zip(elements, declared) if not skipped):
         # Nothing varies, so the host's pages are copies of one and tell nothing about its template.
         template = NO_TEMPLATE
-    dropped = _inherited(page, [each.name in _BOX_TAGS and each.token in template.stale for each in elements])
+    dropped = _stale_boxes(page, template)
     filled_in = [block for block in page.blocks if block.token not in template.wording and not dropped[block.element]]
     blocks = [block for block in filled_in if not declared[block.element]]
     if not blocks:
         return []
 
-    headline = next((block for block in blocks if elements[block.element].name == "h1"), None)
+    headline = _headline(page, blocks)
     usable = [position for position in range(len(elements)) if not dropped[position] and not declared[position]]
     root = _heaviest_slot(page, template, usable, blocks, headline)
     # The header of a marked article is furniture, but its headline is not.
@@ -118,52 +118,80 @@ def _inherited(page: Outline, marks: list[bool]) -> list[bool]:
     return marks
 
 
+def _summed(page: Outline, amounts: Iterable[tuple[int, int]]) -> list[int]:
+    """For each element, the total of the (element, amount) pairs at or below it."""
+    totals = [0] * len(page.elements)
+    for position, amount in amounts:
+        totals[position] += amount
+    for position in range(len(totals) - 1, 0, -1):
+        totals[page.elements[position].parent] += totals[position]
+    return totals
+
+
+def _stale_boxes(page: Outline, template: Template) -> list[bool]:
+    """Which elements lie in a stale slot, or in a box other than a paragraph that holds little but links."""
+    weights = _summed(page, ((block.element, block.weight) for block in page.blocks))
+    chars = _summed(page, ((block.element, len(block.text)) for block in page.blocks))
+    marks = [
+        element.name in _BOX_TAGS
+        and (element.token in template.stale or element.name != "p" and weight < STALE_RATIO * min(size, weights[0]))
+        for element, weight, size in zip(page.elements, weights, chars)
+    ]
+    return _inherited(page, marks)
+
+
 def _declared_furniture(page: Outline) -> list[bool]:
     """Which elements lie in furniture. A box around the headline and most of the text is none, whatever its name."""
-    weights, has_headline = [0] * len(page.elements), [each.name in ("h1", "main") for each in page.elements]
-    for block in page.blocks:
-        weights[block.element] += block.weight * (page.elements[block.element].name != "h1")
-    for position in range(len(weights) - 1, 0, -1):
-        parent = page.elements[position].parent
-        weights[parent] += weights[position]
-        has_headline[parent] |= has_headline[position]
+    elements = page.elements
+    body = (block for block in page.blocks if elements[block.element].name != "h1")
+    weights = _summed(page, ((block.element, block.weight) for block in body))
+    headlines = _summed(page, ((position, 1) for position, each in enumerate(elements) if each.name in ("h1", "main")))
     marks = [
         element.is_furniture and not (headed and 2 * weight > weights[0] and element.name != "header")
-        for element, headed, weight in zip(page.elements, has_headline, weights)
+        for element, headed, weight in zip(elements, headlines, weights)
     ]
     return _inherited(page, marks)
 
 
+def _headline(page: Outline, blocks: list[Block]) -> Block | None:
+    """The longest heading that the page's title starts or ends with, or else the first h1."""
+    title = next((block.text for block in page.blocks if page.elements[block.element].name == "title"), "")
+    headings = [block for block in blocks if page.elements[block.element].name in HEADING_TAGS]
+    first = next((block for block in headings if page.elements[block.element].name == "h1"), None)
+    titled = (block for block in headings if title.startswith(block.text) or title.endswith(block.text))
+    return max(titled, key=lambda block: len(block.text), default=first)
+
+
 def _heaviest_slot(
     page: Outline, template: Template, usable: list[int], blocks: list[Block], headline: Block | None
 ) -> int:
     """The position of the element that holds the article.
 
-    Prose counts for the region around it. A region that repeats on the page, as comments do, is discounted.
+    Prose counts for the region around it, and so do repeated boxes of one block each, which serve as paragraphs.
     """
-    elements = page.elements
-    regions, articles = [0], [0]
+    elements, repeats = page.elements, Counter((element.parent, element.token) for element in page.elements)
+    is_repeated = [repeats[element.parent, element.token] > 1 for element in elements]
+    sizes, regions, articles = _summed(page, ((block.element, 1) for block in blocks)), [0], [0]
     for position, element in enumerate(elements[1:], start=1):
-        regions.append(regions[element.parent] if element.name in PROSE_TAGS else position)
+        is_prose = element.name in PROSE_TAGS or is_repeated[position] and sizes[position] == 1
+        regions.append(regions[element.parent] if is_prose else position)
         articles.append(articles[element.parent] or (position if element.name == "article" else 0))
-    headed = regions[headline.element] if headline else 0
-    with_headline = range(headed, elements[headed].end) if headed else ()
 
-    own_text, weights, first_of = Counter(), Counter(), {}
+    # A slot's weight in the template is shared among its blocks on this page. It counts even if it is empty here.
+    own_text, weights = Counter(), Counter()
     for block in blocks:
         own_text[elements[block.element].token] += block.weight + 1
-    for position in usable:
-        token = elements[position].token
-        if first_of.setdefault(token, position) == position:
-            weights[first_of[elements[regions[position]].token]] += template.new_text.get(token, own_text[token])
-
-    repeats = Counter(element.token for element in elements)
-
-    def weigh(region: int) -> float:
-        bonus = ARTICLE_BONUS if articles[region] or region in with_headline else 1
-        return weights[region] * bonus / math.sqrt(repeats[elements[region].token])
+    for block in blocks:
+        token = elements[block.element].token
+        share = (block.weight + 1) / own_text[token]
+        weights[regions[block.element]] += share * template.new_text.get(token, own_text[token])
+    for token, position in {elements[position].token: position for position in usable}.items():
+        weights[regions[position]] += 0 if own_text[token] else template.new_text.get(token, 0)
 
-    root = max(weights, key=weigh)
-    while repeats[elements[root].token] > 1:
-        root = elements[root].parent
-    return articles[root] or (headed if root in with_headline else root)
+    headed = regions[headline.element] if headline else 0
+    with_headline = range(headed, elements[headed].end) if headed else ()
+    root = max(weights, key=lambda n: weights[n] * (ARTICLE_BONUS if articles[n] or n in with_headline else 1))
+    if articles[root] or root in with_headline:
+        return articles[root] or headed
+    is_one_part = is_repeated[root] and (elements[root].is_labelled or elements[root].name == "section")
+    return elements[root].parent if is_one_part else root
