@@ -31,8 +31,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the columns `text` and `lang`.
 
-    The sample holds one passage of `example_chars`, from a random place, of at most `max_examples` documents. It
-    is shared equally among the languages as far as their documents go, so that a rare language is learned too.
+    The sample holds one passage of `example_chars`, from a random place, of at most `max_examples` distinct texts.
+    It is shared equally among the languages as far as their documents go, so that a rare language is learned too.
     """
     labelled = docs.where(F.isnotnull("lang")).select("text", "lang")
     counted = attach(labelled.where(_has_letter()), materialize(labelled.groupBy("lang").count()), ["lang"])
@@ -40,7 +40,9 @@ def train_language_model(
     examples = counted.select(
         "lang", *named(ticket=uniform(seed, "text") * F.col("count"), passage=F.substring("text", start, example_chars))
     )
-    sample = examples.orderBy("ticket", "lang").limit(max_examples).toArrow()
+    # Tickets lie about 1 apart within a language, so few rows reach the shuffle however large the corpus is.
+    drawn = examples.where(F.col("ticket") < max_examples).distinct()
+    sample = drawn.orderBy("ticket", "lang").limit(max_examples).toArrow()
     if not sample.num_rows:
         return LanguageModel([], None)
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)

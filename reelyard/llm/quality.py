@@ -65,7 +65,8 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, plan: Resampling = R
 def _fit(docs: DataFrame, labels: DataFrame, plan: Resampling) -> tuple[Column, DataFrame, float]:
     """The expression for a log weight, the scores of all documents, and the k-th highest sampling key."""
     verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
-    sample = materialize(verdicts.orderBy(uniform(plan.seed, "doc_id"), "doc_id").limit(plan.max_labels))
+    ticket = uniform(plan.seed, "doc_id") * verdicts.count()
+    sample = materialize(verdicts.where(ticket < plan.max_labels).orderBy(ticket, "doc_id").limit(plan.max_labels))
     marked = attach(fill_cores(docs.select("doc_id", "text")), sample, ["doc_id"], "left")
 
     log_weight = _log_weight(_log_ratios(marked, plan), plan)

@@ -33,6 +33,12 @@ def test_a_rare_language_is_learned_and_the_whole_text_counts(spark):
     assert found[0].score == pytest.approx(0.6, abs=0.05)
 
 
+def test_copies_cannot_crowd_the_sample(spark):
+    rows = [(n, prose(n, 9, letters), lang) for n in range(4) for lang, letters in ALPHABETS.items()]
+    once, often = (train_language_model(documents(spark, rows * times), 40, steps=5) for times in (1, 10))
+    assert all(map(np.array_equal, once.network, often.network))
+
+
 def test_gradients_agree_with_finite_differences():
     trained = byte_network.train_network([b"ab", b"cd", b"ef"], np.arange(3), steps=1, seed=1)
     network = byte_network.ByteNetwork(*(weights.astype(float) for weights in trained))
