@@ -1,7 +1,9 @@
 """Byte-level BPE encoding and decoding of a corpus, with the ids that tiktoken gives for the same rank file.
 
 A task splits several megabytes of text into words, replays the merges once over the distinct ones, and assembles
-each document from its words' ids. Nothing is shuffled. There are no special tokens.
+each document from its words' ids. Nothing is shuffled. There are no special tokens. What counts as a letter is up
+to the installed `regex` package, so characters of a Unicode version that tiktoken doesn't know yet may be split
+differently; they still decode to themselves.
 
 Odd input: a null text counts as empty and has no ids; null ids decode to no bytes, as does an id that is null or not
 in the vocabulary; every row gives one row, whatever its doc_id; no rows give no rows; extra columns are ignored.

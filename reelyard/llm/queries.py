@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.llm import bpe, vector_search
+from reelyard.llm.fingerprints import fingerprint
 from reelyard.llm.identifiers import KINDS
 from reelyard.llm.language import identify_languages, train_language_model
 from reelyard.llm.main_text import extract_main_text
@@ -82,6 +83,11 @@ def nearest_embeddings(spark: SparkSession, inputs: str) -> DataFrame:
     return vector_search.search(vector_search.build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def document_fingerprints(spark: SparkSession, inputs: str) -> DataFrame:
+    """Each document's fingerprint, to be stored and later compared with that of a new version."""
+    return read_table(spark, inputs, "documents").select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def token_digests(spark: SparkSession, inputs: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes that they decode to."""
     encoded = bpe.encode(read_table(spark, inputs, "documents"), default_tokenizer(tokenizer_folder), decoded=True)

@@ -13,10 +13,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a stored lookup table: by broadcast if its measured size allows it, otherwise with hot keys salted."""
+    """Join a stored lookup table: by broadcast if its measured size allows it, otherwise with hot keys salted.
+
+    Rows that share a `row_key` are copies that no salt could part, so that key spares the texts a counting pass.
+    """
     if fits_broadcast(measure_bytes(lookup, *lookup.columns)):
         return rows.join(F.broadcast(lookup), list(key), how)
-    return salted_join(rows, lookup, key, how)
+    return rows.join(lookup, list(key), how) if "row_key" in key else salted_join(rows, lookup, key, how)
 
 
 def row_key() -> Column:
