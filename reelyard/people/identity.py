@@ -37,8 +37,8 @@ def resolve_credits(sources: Mapping[str, DataFrame], records: DataFrame) -> Dat
       likes  the like count
       name   only the name, as the credit has no like count; it goes to the most credited bearer
     """
-    flat = [_flat_credits(lines).withColumn("source", F.lit(name)) for name, lines in sources.items()]
-    credits = _comparable(union_all(*flat, _crawled_credits(records)))
+    flat = [flat_credits(lines).withColumn("source", F.lit(name)) for name, lines in sources.items()]
+    credits = comparable(union_all(*flat, crawled_credits(records)))
     crawled, asked = credits.where("source is null"), credits.where("source is not null").drop("site_id")
 
     by_film = (
@@ -55,7 +55,9 @@ def resolve_credits(sources: Mapping[str, DataFrame], records: DataFrame) -> Dat
     return decided.select("source", "line_no", "role", "name", person, "person_name", evidence.alias("evidence"))
 
 
-def _flat_credits(lines: DataFrame) -> DataFrame:
+def flat_credits(lines: DataFrame) -> DataFrame:
+    """(line_no, movie_imdb_link, role, name, likes) for the four name cells of each line."""
+
     def credit(role: str) -> Column:
         likes = to_integer(f"{role}_facebook_likes")
         return F.struct(*named(role=F.lit(role), name=F.col(f"{role}_name"), likes=likes))
@@ -63,7 +65,8 @@ def _flat_credits(lines: DataFrame) -> DataFrame:
     return lines.select("line_no", "movie_imdb_link", F.inline(F.array(*map(credit, ROLES))))
 
 
-def _crawled_credits(records: DataFrame) -> DataFrame:
+def crawled_credits(records: DataFrame) -> DataFrame:
+    """(movie_imdb_link, name, likes, site_id) for each linked actor and director."""
     entries = "array<struct<name: string, link: string, likes: string>>"
     people = F.concat(whole_cast().cast(entries), F.array("director_info").cast(entries))
     credits = records.select("movie_imdb_link", F.inline(people))
@@ -71,7 +74,8 @@ def _crawled_credits(records: DataFrame) -> DataFrame:
     return known.where(present("site_id")).drop("link")
 
 
-def _comparable(credits: DataFrame) -> DataFrame:
+def comparable(credits: DataFrame) -> DataFrame:
+    """The credits that name somebody, materialized, with their `name_key`, `film` and `level` of likes."""
     level = F.when(F.col("likes") > 0, F.floor(F.log(LEVEL_RATIO, "likes"))).otherwise(NO_LEVEL)
     described = credits.withColumn("name", strip("name")).withColumns(
         {

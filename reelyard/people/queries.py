@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelyard.people import credits, identity, network
+from reelyard.people import credits, identity, network, spelling
 from reelyard.ratings.queries import rated_movies
-from reelyard.sources.inputs import Inputs, read_flat_files, read_input
+from reelyard.sources.inputs import Inputs, read_flat_files, read_input, read_inputs
 
 
 def _films(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -34,3 +34,8 @@ def collaboration_groups(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def resolve_people(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A person id for every name in the flat files, with spelling variants merged and namesakes apart."""
     return identity.resolve_credits(read_flat_files(spark, inputs), read_input(spark, inputs, "crawl_records"))
+
+
+def correct_manual_names(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """For each director and actor that was entered by hand, the spelling under which the crawl knows them."""
+    return spelling.correct_names(*read_inputs(spark, inputs, "manual_metadata", "movie_metadata", "crawl_records"))

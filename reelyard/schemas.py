@@ -97,6 +97,7 @@ INPUTS = {
     "crawl_feed": struct(line_no=BIGINT, line=TEXT),
     "currency_rates": struct(line_no=BIGINT, code=TEXT, rate=DOUBLE),
     "movie_metadata": struct(struct(line_no=BIGINT), METADATA_CELLS),
+    "manual_metadata": struct(struct(line_no=BIGINT), METADATA_CELLS),
     "upcoming_movies": struct(struct(line_no=BIGINT), UPCOMING_CELLS),
     "metadata_files": struct(file_id=BIGINT, exported_at=TIMESTAMP, content=TEXT),
 }

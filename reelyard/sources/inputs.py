@@ -29,6 +29,7 @@ TEXT_FORMATS = {
     "ratings": "csv",
     "currency_rates": "csv",
     "movie_metadata": "csv",
+    "manual_metadata": "csv",
     "upcoming_movies": "csv",
     "metadata_files": "csv",
     "title_pages": "json",
@@ -42,6 +43,7 @@ REQUIRED_COLUMNS = {
     "links": ["movieid", "imdbid"],
     "ratings": ["movieid", "rating"],
     "movie_metadata": ["movie_title"],
+    "manual_metadata": ["movie_title"],
     "upcoming_movies": ["movie_title"],
 }
 
@@ -77,7 +79,7 @@ def read_input(spark: SparkSession, inputs: Inputs, name: str, quarantine: Quara
         case "movies" | "links":
             # Jobs rely on one row per movie, which a hand-edited file may not have.
             return latest_per_key(bind_cells(read_csv(spark, path), name), ["movieid"], [])
-        case "movie_metadata" | "upcoming_movies":
+        case "movie_metadata" | "manual_metadata" | "upcoming_movies":
             cells = read_csv(spark, path).withColumnRenamed("record_id", "line_no")
             rows = bind_cells(cells, name)
             return rows if "line_no" in cells.columns else number_rows(rows.drop("line_no"), "line_no")

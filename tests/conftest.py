@@ -3,6 +3,7 @@ import os
 import pytest
 
 from reelyard.operators import overlap, skew
+from reelyard.schemas import INPUTS
 from reelyard.session import build_session
 from tests.helpers import write_inputs
 from tests.odd_rows import odd_tables
@@ -36,7 +37,7 @@ def odd_inputs(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_inputs(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"), **dict.fromkeys(odd_tables(), []))
+    return write_inputs(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUTS, []))
 
 
 @pytest.fixture

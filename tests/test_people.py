@@ -127,6 +127,31 @@ def test_spellings_merge_and_namesakes_part(spark, as_if_large, tmp_path):
     assert [found[n].evidence for n in (0, 2, 5)] == ["likes", "name", "film"]
 
 
+def test_hand_entered_names_get_their_known_spelling(spark, as_if_large, tmp_path):
+    # All people here are made up.
+    known = [("Søren Vékul", "500")] * 2 + [("Sima Vekul", "9000"), ("Sima Vekal", "40"), ("x" * 9_000, None)]
+    entered = {
+        ("soren \xa0VE\u0301KUL", "520"): ("Søren Vékul", ""),
+        ("Vékul, Søren", None): ("Søren Vékul", "order"),
+        ("Vekull Soren", "500"): ("Søren Vékul", "order,letter"),
+        ("Sroen Vekul", "7"): ("Søren Vékul", "letter,likes"),
+        ("S. Vekul", "9100"): ("Sima Vekul", "initial"),
+        ("S. Vekul", "0"): ("Søren Vékul", "initial"),
+        ("Sima Vekl", "41"): ("Sima Vekal", "letter"),
+        ("Somebody New", "500"): (None, None),
+        ("X" * 9_000, None): ("x" * 9_000, ""),
+    }
+
+    def lines(people):
+        return [dict(zip(["actor_2_name", "actor_2_facebook_likes"], who), line_no=n) for n, who in enumerate(people)]
+
+    inputs = write_inputs(
+        tmp_path, manual_metadata=lines([*entered, ("None", "1")]), movie_metadata=lines(known), crawl_records=[]
+    )
+    found = sorted(queries.correct_manual_names(spark, inputs).collect())
+    assert [(row.known_name, row.differences) for row in found] == list(entered.values())
+
+
 def test_hidden_ids_are_recovered_better_than_by_name_alone(spark, tmp_path):
     """Half of the crawl records become flat lines without ids; the other half stay as evidence."""
     records = stored_rows(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), "crawl_records")
