@@ -18,6 +18,8 @@ from reelyard.operators.components import connected_components
 from reelyard.operators.frames import materialize_as_table, named
 from reelyard.operators.skew import HotKeys, salted_join
 
+SHINGLES_PER_BLOCK = 1_000_000
+
 Counts = np.ndarray | Column
 
 
@@ -63,8 +65,7 @@ def components_in_memory(sets: ShingleSets, rule: LinkRule) -> np.ndarray:
         others = holders[ranges(holder_starts[prefix], holder_counts[prefix])]
         others = np.flatnonzero(np.bincount(others[unreached[others]]))
         marked_by[shingles[own]] = item
-        is_shared = marked_by[shingles[ranges(sets.offsets[others], sizes[others])]] == item
-        shared = np.add.reduceat(is_shared, offsets_of(sizes[others])[:-1])
+        shared = _count_marked(marked_by, item, shingles, sets.offsets[others], sizes[others])
         return others[rule.holds(shared, sizes[item], sizes[others])]
 
     return grow_components(len(sizes), linked)
@@ -111,7 +112,10 @@ def _prefixes(sets: DataFrame, rule: LinkRule) -> DataFrame:
 
 
 def _across_components(prefixes: DataFrame, labels: DataFrame, rule: LinkRule) -> DataFrame:
-    """Pair the holders of each prefix shingle, except that those in its pivot's component never meet each other."""
+    """Pair the holders of each prefix shingle, except that those in its pivot's component never meet each other.
+
+    Nor does a set meet partners too large for the shingles it has left, so copies that just miss a group are cheap.
+    """
     rows = prefixes.withColumn("pivot", F.col("other.node")).drop("other")
     rows = salted_join(rows, labels.toDF("pivot", "home"), ["pivot"], "left").join(labels, "node", "left")
     rows = rows.withColumn("component", F.coalesce("component", "node"))
@@ -120,20 +124,63 @@ def _across_components(prefixes: DataFrame, labels: DataFrame, rule: LinkRule) -
     # The smaller set of a pair would also pass against a partner of its own size.
     smaller = rows.where(rule.holds(F.col("remaining"), F.col("size"), F.col("size"))).select(
         "shingle",
+        _size_class(F.col("size")).alias("size_class"),
         F.struct("node", "size", "remaining", "component").alias("other"),
         F.explode(F.when(F.col("at_home"), F.lit([False])).otherwise(F.lit([False, True]))).alias("at_home"),
     )
-    pairs = salted_join(rows, smaller, ["shingle", "at_home"])
+    smallest = F.col("size") * rule.percent / 100
+    largest = F.least("size", F.col("remaining") * (100 + rule.percent) / rule.percent - F.col("size"))
+    seeking = rows.withColumn("size_class", F.explode(F.sequence(_size_class(smallest), _size_class(largest))))
+    pairs = salted_join(seeking, smaller, ["shingle", "size_class", "at_home"])
     return pairs.where((F.col("component") != F.col("other.component")) & (F.col("size") >= F.col("other.size")))
 
 
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log(1.02, size))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, rule: LinkRule) -> DataFrame:
-    """(node, other) for the pairs of prefix rows whose full sets are similar."""
+    """Enough edges (node, other) to connect those pairs of prefix rows whose full sets are similar.
+
+    The sets are dealt into blocks, and a set travels once to each block in which it has partners, not once per pair.
+    """
+    count, shingles = sets.agg(F.count("*"), F.sum(F.size("shingles"))).first()
+    blocks = shingles // SHINGLES_PER_BLOCK + 1
+
+    def block_of(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), blocks).alias("block")
+
     possible = rule.holds(F.least("remaining", "other.remaining"), F.col("size"), F.col("other.size"))
-    pairs = pairs.where(possible).select(*named(node=F.col("node"), other=F.col("other.node")))
-    pairs = materialize_as_table(pairs.where(F.col("node") != F.col("other")).distinct())
-    one_side = HotKeys(pairs, ["node"]).join(pairs, sets)
-    both = HotKeys(pairs, ["other"]).join(one_side, sets.toDF("other", "other_shingles"))
-    shared = F.array_intersect("shingles", "other_shingles")
-    sizes = [F.size(shingles).cast("long") for shingles in (shared, "shingles", "other_shingles")]
-    return materialize_as_table(both.where(rule.holds(*sizes)).select("node", "other"))
+    pairs = pairs.where(possible).select(*named(node=F.col("node"), other=F.col("other.node"))).where("node != other")
+    visits = pairs.distinct().groupBy("node", block_of("other")).agg(F.collect_list("other").alias("others"))
+    visits = materialize_as_table(visits)
+    hot = HotKeys(visits, ["block"], count // blocks + 1)
+    visitors = hot.split(visits.join(sets, "node")).groupBy(*hot.join_key)
+    hosts = hot.copy(sets.select("*", block_of("node")).toDF("other", "held", "block")).groupBy(*hot.join_key)
+
+    def confirm(visiting: pa.Table, hosting: pa.Table) -> pa.Table:
+        return pa.table(list(_links_in_block(visiting, hosting.sort_by("other"), rule).T), ["node", "other"])
+
+    return materialize_as_table(visitors.cogroup(hosts).applyInArrow(confirm, "node long, other long"))
+
+
+def _links_in_block(visitors: pa.Table, hosts: pa.Table, rule: LinkRule) -> np.ndarray:
+    """A visitor gets one link to each group of hosts that it is similar to, which makes those groups one."""
+    ids, held = hosts["other"].to_numpy(), hosts["held"].combine_chunks()
+    sizes, (known, shingles) = held.value_lengths().to_numpy(), np.unique(held.flatten(), return_inverse=True)
+    starts, marked_by, groups, links = offsets_of(sizes), np.full(len(known), -1), np.arange(len(ids)), []
+    for visit, (node, others, own) in enumerate(zip(visitors["node"], visitors["others"], visitors["shingles"])):
+        others, own = ids.searchsorted(others.values.to_numpy()), own.values.to_numpy()
+        places = known.searchsorted(own) % len(known)
+        marked_by[places[known[places] == own]] = visit
+        shared = _count_marked(marked_by, visit, shingles, starts[others], sizes[others])
+        reached = np.unique(groups[others[rule.holds(shared, len(own), sizes[others])]])
+        links += [(node.as_py(), other) for other in ids[reached]]
+        if len(reached) > 1:
+            groups[np.isin(groups, reached)] = reached[0]
+    return np.array(links, np.int64).reshape(-1, 2)
+
+
+def _count_marked(marks: np.ndarray, mark: int, shingles: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Counts:
+    """How many shingles of each of some sets bear the mark."""
+    return np.add.reduceat(marks[shingles[ranges(starts, sizes)]] == mark, offsets_of(sizes)[:-1])

@@ -63,6 +63,7 @@ def test_five_word_shingles_agree_with_brute_force(spark):
 def test_groups_too_large_for_a_task_give_the_same_result(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SKETCHES_PER_TASK", 3)
     monkeypatch.setattr(near_duplicates, "SHINGLES_PER_TASK", 500)
+    monkeypatch.setattr(set_links, "SHINGLES_PER_BLOCK", 2_000)
     found = find_near_duplicates(documents(spark, tangled_texts()), LinkRule(words=2))
     assert sorted(found.collect()) == brute_force(tangled_texts(), 2)
 
