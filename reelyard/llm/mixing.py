@@ -60,23 +60,24 @@ def _draw(rows: DataFrame, recipe: Recipe) -> DataFrame:
     A cell is a range of tickets among the documents of one source and size. Finer cells don't change the order.
     """
     ticket = F.xxhash64(F.lit(recipe.seed), "doc_id")
-    ticket_range = F.shiftright(ticket, 62 - shuffle_partitions(rows).bit_length()).alias("tickets")
-    placed = rows.withColumn("cell", F.struct("source", "size", ticket_range))
-    cells = materialize_as_table(placed.groupBy("cell").count()).select("cell", "cell.*", "count")
+    tickets = F.shiftright(ticket, 62 - shuffle_partitions(rows).bit_length())
+    # Plain keys that are never null let the join and the window below share one shuffle.
+    origin, cell = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")), ["origin", "size", "tickets"]
+    placed = rows.withColumn("tickets", tickets)
+    cells = materialize_as_table(placed.groupBy("source", "size", "tickets").count())
 
     sizes = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
-    origin = F.struct("source").alias("origin")
-    targets = _targets(sizes, recipe).select(origin, "source_size", "target")
+    targets = _targets(sizes, recipe).select(origin.alias("origin"), "source_size", "target")
     cells = sum_before(cells, ["source"], ["size", "tickets"], earlier=F.col("count"))
-    cells = attach(cells.select(origin, "cell", "earlier"), targets, ["origin"])
+    cells = attach(cells.withColumn("origin", origin).select(*cell, "earlier"), targets, ["origin"])
 
-    position = F.col("earlier") + F.row_number().over(Window.partitionBy("cell").orderBy(ticket, "doc_id"))
+    position = F.col("earlier") + F.row_number().over(Window.partitionBy(*cell).orderBy(ticket, "doc_id"))
     expected = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(recipe.max_epochs))
     # Whole copies are counted apart from the fractions, so that rounding in a long sum can't add one.
     fraction, offset = expected - F.floor(expected), uniform(recipe.seed, "source")
     crossed = F.floor(F.col("position") * fraction + offset) - F.floor((F.col("position") - 1) * fraction + offset)
     copies = (F.floor(expected) + crossed).cast("int").alias("copies")
-    lined_up = placed.join(cells, "cell").withColumn("position", position)
+    lined_up = placed.withColumn("origin", origin).join(cells, cell).withColumn("position", position)
     return lined_up.select(*rows.columns, "source_size", "target", copies)
 
 
