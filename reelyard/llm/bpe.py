@@ -24,12 +24,10 @@ from pyspark.sql import functions as F
 
 from reelyard.llm.batches import ranges, slices, small_batches
 from reelyard.llm.merge_replay import Vocabulary, encode_words
-from reelyard.operators.frames import fill_cores
+from reelyard.llm.tables import ARROW_BATCH_BYTES, for_python
 
 # GPT-2's rule for cutting a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# How much text shares one replay. More saves work on repeated words and takes more memory.
-REPLAY_BYTES = 6 * 2**20
 
 
 class Tokenizer:
@@ -40,12 +38,9 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
         """The ids of the texts, a few rows at a time."""
-        numbers, sequence, ends = defaultdict(itertools.count().__next__), array("i"), [0]
-        for text in texts:
-            sequence.extend(map(numbers.__getitem__, self._pattern.findall(text.as_py() or "", concurrent=False)))
-            ends.append(len(sequence))
-        ids, offsets = encode_words([word.encode() for word in numbers], self._vocabulary)
-        sequence, ends, lengths = np.asarray(sequence), np.array(ends), np.diff(offsets)
+        distinct, sequence, ends = self._split(texts)
+        ids, offsets = encode_words(distinct, self._vocabulary)
+        lengths = np.diff(offsets)
         for rows in slices(texts):
             bounds = ends[rows.start : rows.stop + 1]
             words = sequence[bounds[0] : bounds[-1]]
@@ -57,6 +52,14 @@ class Tokenizer:
         starts = np.append(0, ids.value_lengths().fill_null(0).to_numpy().cumsum())
         return pc.binary_join(pa.ListArray.from_arrays(starts, self._spellings.take(known)), b"")
 
+    def _split(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The distinct words, all words in order as positions among those, and where each text's words end."""
+        numbers, sequence, ends = defaultdict(itertools.count().__next__), array("i"), [0]
+        for text in texts:
+            sequence.extend(map(numbers.__getitem__, self._pattern.findall(text.as_py() or "", concurrent=False)))
+            ends.append(len(sequence))
+        return [word.encode() for word in numbers], np.asarray(sequence), np.array(ends)
+
 
 def load_tokenizer(rank_file: str, pattern: str = SPLIT_PATTERN) -> Tokenizer:
     """From a file on the submitting machine whose lines hold a Base64 token and its rank."""
@@ -69,12 +72,12 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, decoded: bool = False) -> Data
     """One row per document: doc_id and ids. With `decoded`, the same pass also decodes the ids into that column."""
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, REPLAY_BYTES):
+        for batch in small_batches(batches, ARROW_BATCH_BYTES):
             for rows, ids in tokenizer.encode(batch["text"]):
                 columns = {"doc_id": batch["doc_id"][rows], "ids": ids}
                 yield pa.record_batch(columns | {"decoded": tokenizer.decode(ids)} if decoded else columns)
 
-    texts = fill_cores(docs.select(F.col("doc_id").cast("long"), "text"))
+    texts = for_python(docs.select(F.col("doc_id").cast("long"), "text"))
     return texts.mapInArrow(encode_all, "doc_id long, ids array<int>" + (", decoded binary" if decoded else ""))
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from reelyard.llm.batches import small_batches, utf8
 from reelyard.llm.byte_network import ByteNetwork, train_network
-from reelyard.llm.tables import attach, uniform
-from reelyard.operators.frames import fill_cores, materialize, named
+from reelyard.llm.tables import attach, for_python, uniform
+from reelyard.operators.frames import materialize, named
 
 UNDETERMINED = "und"
 
@@ -64,7 +64,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             score = probabilities.max(axis=1) * known
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names.take(best), "score": score})
 
-    texts = fill_cores(docs.select(doc_id, F.when(_has_letter(), F.col("text")).alias("text")))
+    texts = for_python(docs.select(doc_id, F.when(_has_letter(), F.col("text")).alias("text")))
     return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 

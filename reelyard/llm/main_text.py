@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from reelyard.llm.batches import slices
 from reelyard.llm.page_outline import Outline, read_tag
 from reelyard.llm.page_template import Member, article_blocks, nest_classes
-from reelyard.llm.tables import attach
-from reelyard.operators.frames import fill_cores, materialize, materialize_as_table, named
+from reelyard.llm.tables import attach, for_python
+from reelyard.operators.frames import materialize, materialize_as_table, named
 
 # A class is frequent if it is on this many pages, and on this share of its host's. The share also bounds a
 # template's size: 20 times the tokens of an average page.
@@ -77,7 +77,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 def _pages(pages: DataFrame) -> DataFrame:
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST, 1)
     columns = named(page_id=F.col("page_id").cast("long"), host=host, html=F.coalesce("html", F.lit("")))
-    return fill_cores(pages.select("url", *columns))
+    return for_python(pages.select("url", *columns))
 
 
 def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,8 @@ import numpy as np
 from reelyard.llm.batches import offsets_of, run_starts
 
 _NONE = -1
+# The first pairs are filed in portions, whose working arrays stay small.
+_FILED_AT_ONCE = 2**17
 
 
 class Vocabulary:
@@ -85,8 +87,10 @@ def _replay(tokens: np.ndarray, gaps: np.ndarray, vocabulary: Vocabulary) -> Non
     everywhere = np.arange(len(tokens), dtype=np.int32)
     before, after, index = everywhere - 1, everywhere + 1, _PairIndex()
     # The rank of the pair that starts at each position. An index entry that disagrees with it is out of date.
-    due = vocabulary.merged(tokens, np.roll(tokens, -1))
-    index.file(everywhere, due)
+    due = np.full(len(tokens), _NONE, np.int32)
+    for some in np.array_split(everywhere[:-1], len(tokens) // _FILED_AT_ONCE + 1):
+        due[some] = vocabulary.merged(tokens[some], tokens[some + 1])
+        index.file(some, due[some])
 
     def new_pairs(heads: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that merging from left to right forms: first those to the right, then those to the left."""

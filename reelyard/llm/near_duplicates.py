@@ -35,9 +35,9 @@ from reelyard.llm.hyperminhash import (
     sketch,
 )
 from reelyard.llm.set_links import LinkRule, components_by_joins, components_in_memory, grow_components
-from reelyard.llm.tables import attach, row_key
+from reelyard.llm.tables import attach, for_python, row_key
 from reelyard.operators.components import connected_components
-from reelyard.operators.frames import fill_cores, materialize, materialize_as_table, materialize_measured, named
+from reelyard.operators.frames import materialize, materialize_as_table, materialize_measured, named
 
 # What one task may hold of a bucket or a cluster. Larger ones take the distributed way, with the same result.
 SKETCHES_PER_TASK = 512
@@ -102,7 +102,7 @@ def _sketched(texts: DataFrame, rule: LinkRule) -> DataFrame:
 
     key_type = texts.schema["row_key"].dataType.simpleString()
     schema = f"row_key {key_type}, n_shingles long, digest binary, sketch binary"
-    return fill_cores(texts).mapInArrow(sketch_all, schema)
+    return for_python(texts).mapInArrow(sketch_all, schema)
 
 
 def _suspected_links(nodes: DataFrame, rule: LinkRule) -> DataFrame:

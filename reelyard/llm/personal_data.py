@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from reelyard.llm.batches import small_batches
 from reelyard.llm.identifiers import TELLTALE, Span, canonical, find_identifiers
-from reelyard.llm.tables import attach, row_key
-from reelyard.operators.frames import fill_cores, materialize, materialize_as_table, named
+from reelyard.llm.tables import attach, for_python, row_key
+from reelyard.operators.frames import materialize, materialize_as_table, named
 from reelyard.operators.skew import fits_broadcast, measure_bytes
 
 GENERALISED, REMOVED = "generalised", "removed"
@@ -86,7 +86,7 @@ def _examine(docs: DataFrame, policy: Policy) -> DataFrame:
         found = [_findings(text.as_py() or "", dict(pairs.as_py() or ())) for text, pairs in zip(texts, term_actions)]
         return pa.array(found, pa.struct({"spans": pa.list_(_SPAN_TYPE), "sanitised": pa.string()}))
 
-    rows = fill_cores(docs).select(row_key(), F.struct("*").alias("document"))
+    rows = for_python(docs).select(row_key(), F.struct("*").alias("document"))
     text = F.col("document.text")
     rows = attach(rows, materialize(actions), ["row_key"], "left")
     rows = rows.select("document", findings(F.when(text.rlike(TELLTALE), text), "actions").alias("findings"))
@@ -101,7 +101,7 @@ def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
     def surroundings(texts: pa.Array) -> pa.Array:
         return pa.array([_surroundings(text.as_py(), policy.window) for text in texts], pa.list_(pa.struct(fields)))
 
-    suspects = fill_cores(docs.select("doc_id", "text").where(F.col("text").rlike(TELLTALE)))
+    suspects = for_python(docs.select("doc_id", "text").where(F.col("text").rlike(TELLTALE)))
     return materialize_as_table(suspects.select(row_key(), F.inline(surroundings("text"))))
 
 
@@ -135,7 +135,7 @@ def _document_frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
         if counts:
             yield pa.record_batch({"term": list(counts), "documents": list(counts.values())})
 
-    partial = fill_cores(docs.select("text")).mapInArrow(count, "term string, documents long")
+    partial = for_python(docs.select("text")).mapInArrow(count, "term string, documents long")
     return partial.groupBy("term").agg(*named(with_term=F.sum("documents")))
 
 

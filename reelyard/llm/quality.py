@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.llm.batches import chain, offsets_of, slices, small_batches, token_hashes, utf8
-from reelyard.llm.tables import attach, uniform
-from reelyard.operators.frames import fill_cores, materialize, materialize_as_table, named
+from reelyard.llm.tables import attach, for_python, uniform
+from reelyard.operators.frames import materialize, materialize_as_table, named
 from reelyard.operators.ordered import sum_before
 
 # White space (0), word bytes (1) and punctuation (2). Letter case is kept, since it tells shouting from prose.
@@ -59,7 +59,7 @@ def select_by_importance(docs: DataFrame, labels: DataFrame, plan: Resampling =
 def keep_good_documents(docs: DataFrame, labels: DataFrame, plan: Resampling = Resampling()) -> DataFrame:
     """The rows that `select_by_importance` keeps. They are weighed again, which is cheaper than shuffling texts."""
     log_weight, _, cutoff = _fit(docs, labels, plan)
-    return fill_cores(docs).where(log_weight + _gumbel_noise(plan.seed) >= cutoff)
+    return for_python(docs).where(log_weight + _gumbel_noise(plan.seed) >= cutoff)
 
 
 def _fit(docs: DataFrame, labels: DataFrame, plan: Resampling) -> tuple[Column, DataFrame, float]:
@@ -67,7 +67,7 @@ def _fit(docs: DataFrame, labels: DataFrame, plan: Resampling) -> tuple[Column,
     verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
     ticket = uniform(plan.seed, "doc_id") * verdicts.count()
     sample = materialize(verdicts.where(ticket < plan.max_labels).orderBy(ticket, "doc_id").limit(plan.max_labels))
-    marked = attach(fill_cores(docs.select("doc_id", "text")), sample, ["doc_id"], "left")
+    marked = attach(for_python(docs.select("doc_id", "text")), sample, ["doc_id"], "left")
 
     log_weight = _log_weight(_log_ratios(marked, plan), plan)
     weighed = marked.select("doc_id", "good", *named(log_weight=log_weight, noise=_gumbel_noise(plan.seed)))

@@ -16,7 +16,7 @@ from reelyard.llm.personal_data import find_personal_data
 from reelyard.llm.quality import select_by_importance
 from reelyard.llm.set_links import LinkRule
 from reelyard.llm.sharding import assign_shards, equal_text_links
-from reelyard.llm.tables import read_table
+from reelyard.llm.tables import for_python, read_table
 from reelyard.operators.frames import named
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -85,7 +85,8 @@ def nearest_embeddings(spark: SparkSession, inputs: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, inputs: str) -> DataFrame:
     """Each document's fingerprint, to be stored and later compared with that of a new version."""
-    return read_table(spark, inputs, "documents").select("doc_id", fingerprint("text").alias("fingerprint"))
+    docs = for_python(read_table(spark, inputs, "documents"))
+    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
 
 
 def token_digests(spark: SparkSession, inputs: str, tokenizer_folder: str | None = None) -> DataFrame:
