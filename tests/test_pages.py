@@ -280,7 +280,7 @@ def test_a_default_selector_can_be_replaced(spark):
         ("<a " * 20_000, Selector("a"), []),
         ("<p>&#" + "9" * 5000 + ";&#xD800;", Selector("p"), ["\ufffd\ufffd"]),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_selecting_from_damaged_markup(spark, html, selector, expected):
     page = literal_table(spark, [(html,), (None,)], "html string")
