@@ -14,12 +14,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.llm.tables import attach
+from reelyard.llm.tables import attach, shuffle_partitions
 from reelyard.operators.frames import both_ways, materialize, materialize_as_table, materialize_measured, named
 from reelyard.operators.ordered import sum_before
 from reelyard.operators.skew import HotKeys
 
 SEED = 17
+# The links of a document are split if it has more than an average task gets, and more than this many.
+MIN_HUB_LINKS = 100
 
 
 def equal_text_links(docs: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def _propagate(
     rows: DataFrame, edges: DataFrame, shards: int, capacity: float, max_rounds: int
 ) -> tuple[DataFrame, list[int]]:
     """(doc_id, size, shard) of the linked documents, and the bytes that they put into each shard."""
-    hubs = HotKeys(edges, ["doc_id"])
+    hubs = HotKeys(edges, ["doc_id"], max(edges.count() // shuffle_partitions(edges), MIN_HUB_LINKS))
     sizes = rows.groupBy("doc_id").agg(F.sum("size").alias("size"))
     linked = sizes.join(edges.select("doc_id").distinct(), "doc_id")
     nodes = materialize_as_table(linked.withColumn("shard", F.pmod(_ticket("doc_id"), shards).cast("int")))
