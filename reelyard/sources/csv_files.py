@@ -4,7 +4,6 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelyard.sources.numbering import number_rows
