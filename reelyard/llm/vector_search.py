@@ -1,10 +1,12 @@
 """Exact top-k search by inner product over vector-approximation files (Weber, Schek and Blott, VLDB 1998).
 
 The index is a table of blocks. A block cuts every dimension into equally full slices and holds, beside its vectors,
-the cell that each lies in: one byte per component. A search scans only the cells, which bound every score from both
-sides. It then reads exact vectors, best bound first, until no unread one can reach the k-th result.
+the cell that each lies in: one byte per component.
 
-Queries are packed into blocks too, and each task meets one block of queries with one block of the index.
+1. Each block of queries scans the cells of each block of the index, which bound every score from both sides. No
+   exact vector takes part. A query's floor is the k-th highest of its lower bounds in the whole index.
+2. A query visits only the blocks in which an upper bound reaches its floor, which are few however large the index
+   is. There it reads exact vectors, best bound first, until no unread one can reach the k-th result.
 
 Odd input: rows with a null id, a null vector or a null component take no part; of rows that repeat an id, the
 greatest vector stands for it; a shorter vector counts as padded with zeros; a score beyond 64 bits saturates; ties
@@ -13,13 +15,16 @@ go to the smaller id; no rows on either side give no rows; extra columns are ign
 
 from collections.abc import Iterator
 from functools import partial
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.frames import materialize, materialize_measured
+from reelyard.llm.tables import attach
+from reelyard.operators.frames import materialize, materialize_as_table, materialize_measured
+from reelyard.operators.keyed import top_per_key
 
 SLICES = 64
 COMPONENTS_PER_BLOCK = 2**18
@@ -28,6 +33,7 @@ COMPONENTS_PER_BLOCK = 2**18
 _BOUNDS_PER_SCAN = 2**19
 _FIRST_READ = 16
 _LONG_LIMIT = 2**63 - 1
+_BLOCK = "block long, ids binary, vectors binary, marks binary, cells binary"
 
 
 def quantise(vector: Column | str, scale: int = 256) -> Column:
@@ -37,20 +43,40 @@ def quantise(vector: Column | str, scale: int = 256) -> Column:
 
 def build_index(vectors: DataFrame) -> DataFrame:
     """The approximation file of rows (vec_id, vector of integers). It can be stored and searched many times."""
-    blocks = _pack(vectors)
-    return materialize(blocks.mapInArrow(_approximate, f"{blocks.schema.toDDL()}, marks binary, cells binary"))
+    return _pack(_dealt_into_blocks(vectors))
 
 
 def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """(query_id, rank, vec_id, score): the k best of the index for each row (vec_id, vector), its own id apart."""
-    queries = _pack(queries).toDF("query_block", "queries")
-    index_blocks, query_blocks = _block_numbers(index, "block"), _block_numbers(queries, "query_block")
-    meetings = index.withColumn("query_block", F.explode(query_blocks)).join(
-        queries.withColumn("block", F.explode(index_blocks)).hint("merge"), ["block", "query_block"]
-    )
-    found = meetings.mapInArrow(partial(_search_blocks, k), "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
-    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    """(query_id, rank, vec_id, score): the k best of the index for each row (vec_id, vector), its own id apart.
+
+    One long vector can draw all queries to its block, so a block's visitors come in parties of bounded size.
+    """
+    visits = plan_visits(index, queries, k)
+    loads = materialize(visits.groupBy("block").agg(F.ceil(_components() / COMPONENTS_PER_BLOCK).alias("parties")))
+    parties = attach(visits, loads, ["block"]).groupBy("block", F.pmod(F.xxhash64("vec_id"), "parties").alias("party"))
+    visitors = parties.agg(F.collect_list(F.struct("vec_id", "vector", "floor")).alias("visitors"))
+    hosts = attach(index, loads, ["block"]).withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)))
+
+    meetings = hosts.join(visitors.hint("merge"), ["block", "party"])
+    found = meetings.mapInArrow(partial(_read_vectors, k), "query_id long, vec_id long, score long")
+    best = top_per_key(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def plan_visits(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """(vec_id, vector, floor, block): for each query, the blocks that their cells can't rule out."""
+    queries = _dealt_into_blocks(queries)
+    packed = _pack(queries).select("block", "ids", "vectors").toDF("query_block", "query_ids", "queries")
+    cells = index.drop("vectors").withColumn("query_block", F.explode(_block_numbers(packed, "query_block")))
+    asking = packed.withColumn("block", F.explode(_block_numbers(index, "block")))
+    meetings = cells.join(asking.hint("merge"), ["block", "query_block"])
+    schema = "vec_id long, block long, upper double, lowers array<double>"
+    bounds = materialize_as_table(meetings.mapInArrow(partial(_scan_cells, k), schema))
+
+    assured = top_per_key(bounds.select("vec_id", F.explode("lowers").alias("floor")), ["vec_id"], [F.desc("floor")], k)
+    floors = assured.where(F.col("rank") == k).join(queries.drop("block"), "vec_id")
+    reaching = bounds.join(floors, "vec_id").where(F.col("upper") >= F.col("floor"))
+    return materialize_as_table(reaching.select("vec_id", "vector", "floor", "block"))
 
 
 def approximate(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,11 +99,10 @@ def score_bounds(marks: np.ndarray, cells: np.ndarray, queries: np.ndarray) -> I
 
 
 def refine(
-    query: np.ndarray, vectors: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int
+    query: np.ndarray, vectors: np.ndarray, upper: np.ndarray, floor: float, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows that had to be read, with their exact scores, from best to worst. Rows bounded by -inf are left out."""
-    assured = np.partition(lower, -k)[-k] if k <= len(lower) else -np.inf
-    rows = np.flatnonzero((upper >= assured) & (upper > -np.inf))
+    rows = np.flatnonzero((upper >= floor) & (upper > -np.inf))
     rows = rows[np.argsort(-upper[rows])]
     scores = np.empty(0, np.int64)
     while len(scores) < len(rows) and (len(scores) < k or upper[rows[len(scores)]] >= np.partition(scores, -k)[-k]):
@@ -92,47 +117,93 @@ def _exact_scores(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (vectors.astype(object) @ query.astype(object)).clip(-_LONG_LIMIT, _LONG_LIMIT).astype(np.int64)
 
 
-def _pack(vectors: DataFrame) -> DataFrame:
-    """(block, members): the usable rows, dealt by the hash of their id into blocks of even size and sorted by id."""
+def _dealt_into_blocks(vectors: DataFrame) -> DataFrame:
+    """(vec_id, vector, block): the usable rows, dealt by the hash of their id into blocks of even size."""
     usable = vectors.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
-    rows, found = materialize_measured(
-        usable.groupBy(F.col("vec_id").cast("long")).agg(F.max("vector").cast("array<long>").alias("vector")),
-        components=F.sum(F.size("vector") + 1),
-    )
-    block = F.pmod(F.xxhash64("vec_id"), (found["components"] or 0) // COMPONENTS_PER_BLOCK + 1).alias("block")
-    return rows.groupBy(block).agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("members"))
+    distinct = usable.groupBy(F.col("vec_id").cast("long")).agg(F.max("vector").cast("array<long>").alias("vector"))
+    rows, found = materialize_measured(distinct, components=_components())
+    blocks = (found["components"] or 0) // COMPONENTS_PER_BLOCK + 1
+    return rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
+
+
+def _components() -> Column:
+    return F.sum(F.size("vector") + 1)
+
+
+def _pack(rows: DataFrame) -> DataFrame:
+    """One row per block, its members in order of their ids."""
+
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _each_row(batches):
+            ids, vectors = _unpack(row["members"])
+            arrays = zip(("ids", "vectors", "marks", "cells"), (ids, vectors, *approximate(vectors)))
+            yield pa.record_batch({"block": [row["block"].as_py()]} | {name: [_saved(each)] for name, each in arrays})
+
+    blocks = rows.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("members"))
+    return materialize(blocks.mapInArrow(pack_all, _BLOCK))
 
 
 def _block_numbers(blocks: DataFrame, column: str) -> Column:
     return F.sequence(F.lit(0), F.lit(blocks.agg(F.max(column)).first()[0] or 0).cast("long"))
 
 
-def _unpack(members: pa.ListScalar, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """A block's ids, and its vectors as a matrix that is padded or cut to `width`."""
+def _scan_cells(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each query's highest upper bound in a block, and its k highest lower bounds, -inf for those that are lacking."""
+    lacking = np.full(k, -np.inf)
+    for row in _each_row(batches):
+        query_ids, queries = _loaded(row, "query_ids", "queries")
+        uppers, lowers = [], []
+        for _, lower, upper in _bounds_of_others(row, query_ids, queries):
+            uppers.append(upper.max())
+            lowers.append(np.partition(np.append(lacking, lower), -k)[-k:].tolist())
+        block = np.full(len(query_ids), row["block"].as_py())
+        yield pa.record_batch({"vec_id": query_ids, "block": block, "upper": uppers, "lowers": lowers})
+
+
+def _read_vectors(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _each_row(batches):
+        ids, vectors = _loaded(row, "ids", "vectors")
+        query_ids, queries = _unpack(row["visitors"])
+        floors, bounds = row["visitors"].values.field("floor").to_numpy(), _bounds_of_others(row, query_ids, queries)
+        results = []
+        for query_id, floor, (query, _, upper) in zip(query_ids, floors, bounds):
+            rows, scores = refine(query, vectors, upper, floor, k)
+            results.append(np.stack([np.full(len(rows[:k]), query_id), ids[rows[:k]], scores[:k]]))
+        yield pa.record_batch(list(np.hstack(results)), ["query_id", "vec_id", "score"])
+
+
+def _bounds_of_others(
+    block: pa.StructScalar, query_ids: np.ndarray, queries: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each query, cut or padded to the block's width, and its bounds there. Those of its own id are -inf."""
+    ids, marks, cells = _loaded(block, "ids", "marks", "cells")
+    width = cells.shape[1]
+    queries = np.pad(queries[:, :width], [(0, 0), (0, max(width - queries.shape[1], 0))])
+    for query_id, query, (lower, upper) in zip(query_ids, queries, score_bounds(marks, cells, queries)):
+        own = ids == query_id
+        lower[own] = upper[own] = -np.inf
+        yield query, lower, upper
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())
+
+
+def _unpack(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a list of rows, and their vectors as a matrix."""
     lists = members.values.field("vector")
     lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), max(lengths.max(), width or 0)), np.int64)
+    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
-    return members.values.field("vec_id").to_numpy(), matrix[:, :width]
-
-
-def _approximate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        marks, cells = approximate(_unpack(block["members"][0])[1])
-        yield block.append_column("marks", [marks.tobytes()]).append_column("cells", [cells.tobytes()])
-
-
-def _search_blocks(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for members, marks, cells, asked in zip(*batch.select(["members", "marks", "cells", "queries"]).columns):
-            ids, vectors = _unpack(members)
-            query_ids, queries = _unpack(asked, vectors.shape[1])
-            marks = np.frombuffer(marks.as_py(), np.int64).reshape(SLICES + 1, vectors.shape[1])
-            cells = np.frombuffer(cells.as_py(), np.uint8).reshape(vectors.shape)
-            results = []
-            for query_id, query, (lower, upper) in zip(query_ids, queries, score_bounds(marks, cells, queries)):
-                own = ids == query_id
-                lower[own] = upper[own] = -np.inf
-                rows, scores = refine(query, vectors, lower, upper, k)
-                results.append(np.stack([np.full(len(rows), query_id), ids[rows], scores])[:, :k])
-            yield pa.record_batch(list(np.hstack(results)), ["query_id", "vec_id", "score"])
+    return members.values.field("vec_id").to_numpy(), matrix
+
+
+def _saved(integers: np.ndarray) -> bytes:
+    """The array in the narrowest signed type that holds it."""
+    narrowest = np.min_scalar_type(min(int(integers.min(initial=0)), -int(integers.max(initial=0)) - 1))
+    np.save(saved := BytesIO(), integers.astype(narrowest))
+    return saved.getvalue()
+
+
+def _loaded(row: pa.StructScalar, *names: str) -> list[np.ndarray]:
+    return [np.load(BytesIO(row[name].as_py())).astype(np.int64) for name in names]

@@ -7,7 +7,7 @@ import pytest
 from reelyard.llm import vector_search
 from reelyard.llm.queries import nearest_embeddings
 from reelyard.llm.sql import TOP_INNER_PRODUCTS
-from reelyard.llm.vector_search import approximate, build_index, quantise, refine, score_bounds, search
+from reelyard.llm.vector_search import approximate, build_index, plan_visits, quantise, refine, score_bounds, search
 from reelyard.operators.frames import literal_table
 from tests.llm.corpus import duckdb_rows, with_clashing_columns
 
@@ -42,12 +42,31 @@ def test_bounds_hold_and_spare_most_exact_vectors():
     vectors = np.random.default_rng(1).normal(0, 1_000, (4_000, 32)).astype(np.int64)
     for query, (lower, upper) in zip(vectors[:20], score_bounds(*approximate(vectors), vectors[:20])):
         exact = vectors @ query
-        rows, scores = refine(query, vectors, lower, upper, 5)
+        rows, scores = refine(query, vectors, upper, np.sort(lower)[-5], 5)
         assert np.all((lower <= exact) & (exact <= upper))
         assert scores[:5].tolist() == sorted(exact, reverse=True)[:5]
         assert len(rows) < 0.03 * len(vectors)
 
 
+def test_a_stored_index_rules_out_most_blocks_by_their_cells_alone(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(vector_search, "COMPONENTS_PER_BLOCK", 1_000)
+    vectors = dict(enumerate(np.random.default_rng(1).integers(-40_000, 40_000, (8_000, 9)).tolist()))
+    rows = literal_table(spark, vectors.items(), VECTOR)
+    build_index(rows).write.parquet(f"{tmp_path}/index")
+    index, queries = spark.read.parquet(f"{tmp_path}/index"), rows.where("vec_id < 20")
+
+    assert index.count() > 80
+    assert plan_visits(index.drop("vectors"), queries, k=3).count() < 20 * 10
+    assert sorted(search(index, queries, k=3).collect()) == brute_force(vectors, range(20), 3)
+
+
+def test_one_long_vector_that_draws_every_query(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(vector_search, "COMPONENTS_PER_BLOCK", 60)
+    vectors = {n: [1 + n % 7, 1 + n % 11] for n in range(150)} | {150: [500, 500]}
+    rows = literal_table(spark, vectors.items(), VECTOR)
+    assert sorted(search(build_index(rows), rows, k=2).collect()) == brute_force(vectors, vectors, 2)
+
+
 def test_odd_rows(spark):
     usable = [(1, [0.5, -0.001]), (1, [0.5, -0.001]), (2, []), (3, [1.0]), (4, [0.25, 1.0, 9.0]), (5, [2.0**52, 0.0])]
     unusable = [(None, [1.0]), (1, [0.0]), (6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf, 1.0])]
