@@ -37,8 +37,8 @@ def troubled_run(spark, odd_inputs, tmp_path, monkeypatch):
                 (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
                 pq.write_table(arrow_table(name, rows[part::3]), f"{inputs[name]}/{part}.parquet")
 
-        def merge_and_crash(table, rows, tag=None):
-            merge(table, rows, tag)
+        def merge_and_crash(table, *arguments, **options):
+            merge(table, *arguments, **options)
             if not table.name.startswith("rejected"):
                 raise InterruptedError("made-up crash")
 
