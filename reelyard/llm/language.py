@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelyard.llm.batches import small_batches, utf8
 from reelyard.llm.byte_network import ByteNetwork, train_network
 from reelyard.llm.tables import attach, for_python, uniform
-from reelyard.operators.frames import materialize, named
+from reelyard.operators.frames import materialize, materialize_as_table, named
 
 UNDETERMINED = "und"
 
@@ -41,10 +41,12 @@ def train_language_model(
         "lang", *named(ticket=uniform(seed, "text") * F.col("count"), passage=F.substring("text", start, example_chars))
     )
     # Tickets lie about 1 apart within a language, so few rows reach the shuffle however large the corpus is.
-    drawn = examples.where(F.col("ticket") < max_examples).distinct()
-    sample = drawn.orderBy("ticket", "lang").limit(max_examples).toArrow()
-    if not sample.num_rows:
+    drawn = materialize_as_table(examples.where(F.col("ticket") < max_examples).distinct())
+    # The cut is found from the tickets alone, or one task would receive a full sample of every language.
+    last_ticket = drawn.select("ticket").orderBy("ticket").limit(max_examples).agg(F.max("ticket")).first()[0]
+    if last_ticket is None:
         return LanguageModel([], None)
+    sample = drawn.where(F.col("ticket") <= last_ticket).orderBy("ticket", "lang").limit(max_examples).toArrow()
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     return LanguageModel(list(languages), train_network(utf8(sample["passage"].combine_chunks()), classes, steps, seed))
 
