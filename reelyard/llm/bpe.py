@@ -1,65 +1,79 @@
 """Byte-level BPE encoding and decoding of a corpus, with the ids that tiktoken gives for the same rank file.
 
-A task splits several megabytes of text into words, replays the merges once over the distinct ones, and assembles
-each document from its words' ids. Nothing is shuffled. There are no special tokens. What counts as a letter is up
-to the installed `regex` package, so characters of a Unicode version that tiktoken doesn't know yet may be split
-differently; they still decode to themselves.
+A task splits its part of the corpus into words, several megabytes at a time, replays the merges over the distinct
+words that it hasn't met yet, and assembles each document from its words' ids. Nothing is shuffled. There are no
+special tokens. What counts as a letter is up to the installed `regex` package, so characters of a Unicode version
+that tiktoken doesn't know yet may be split differently; they still decode to themselves.
 
 Odd input: a null text counts as empty and has no ids; null ids decode to no bytes, as does an id that is null or not
 in the vocabulary; every row gives one row, whatever its doc_id; no rows give no rows; extra columns are ignored.
 """
 
-import itertools
-from array import array
 from base64 import b64decode
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.llm.batches import ranges, slices, small_batches
+from reelyard.llm.batches import offsets_of, ranges, slices, small_batches, utf8
 from reelyard.llm.merge_replay import Vocabulary, encode_words
 from reelyard.llm.tables import ARROW_BATCH_BYTES, for_python
+from reelyard.llm.word_split import SPLIT_PATTERN, WordSplitter
 
-# GPT-2's rule for cutting a text into the words that are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A task starts a new lexicon when the words in it take more than this. The ids are the same either way.
+LEXICON_BYTES = 8 * 2**20
+
+
+class Lexicon:
+    """The distinct words that a task has met, numbered in that order, and their ids."""
+
+    def __init__(self):
+        self._forget()
+
+    def learn(self, parts: list[pa.BinaryArray], vocabulary: Vocabulary) -> list[np.ndarray]:
+        """The number of every word in each part. The merges are replayed over the new words, all at once."""
+        if self._words.nbytes > LEXICON_BYTES:
+            self._forget()
+        numbered = pa.concat_arrays([self._words, *parts]).dictionary_encode()
+        ids, offsets = encode_words(utf8(numbered.dictionary[len(self._words) :]), vocabulary)
+        ends = np.cumsum([len(self._words), *map(len, parts)])
+        self._offsets = np.append(self._offsets, len(self._ids) + offsets[1:])
+        self._words, self._ids = numbered.dictionary, np.append(self._ids, ids)
+        return np.split(numbered.indices.to_numpy(), ends)[1:-1]
+
+    def ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these words, and the offsets at which each word's start."""
+        starts = self._offsets[numbers]
+        lengths = self._offsets[numbers + 1] - starts
+        return self._ids[ranges(starts, lengths)], offsets_of(lengths)
+
+    def _forget(self) -> None:
+        self._words, self._ids, self._offsets = pa.array([], pa.binary()), np.zeros(0, np.int32), np.zeros(1, np.int64)
 
 
 class Tokenizer:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._vocabulary, self._pattern = Vocabulary(ranks), regex.compile(pattern)
+        self._vocabulary, self._split = Vocabulary(ranks), WordSplitter(pattern)
         by_id = {rank: token for token, rank in ranks.items()}
         self._spellings = pa.array([by_id.get(rank, b"") for rank in range(self._vocabulary.size + 1)], pa.binary())
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
-        """The ids of the texts, a few rows at a time."""
-        distinct, sequence, ends = self._split(texts)
-        ids, offsets = encode_words(distinct, self._vocabulary)
-        lengths = np.diff(offsets)
-        for rows in slices(texts):
-            bounds = ends[rows.start : rows.stop + 1]
-            words = sequence[bounds[0] : bounds[-1]]
-            starts = np.append(0, lengths[words].cumsum())[bounds - bounds[0]]
-            yield rows, pa.ListArray.from_arrays(starts, ids[ranges(offsets[words], lengths[words])])
+    def encode(self, texts: pa.Array, lexicon: Lexicon | None = None) -> Iterator[tuple[slice, pa.ListArray]]:
+        """The ids of the texts, a few rows at a time. A `lexicon` carries words from one call to the next."""
+        lexicon, pieces = lexicon or Lexicon(), list(slices(texts))
+        split = [self._split(texts[rows]) for rows in pieces]
+        numbered = lexicon.learn([words.flatten() for words in split], self._vocabulary)
+        for rows, words, numbers in zip(pieces, split, numbered):
+            ids, offsets = lexicon.ids_of(numbers)
+            yield rows, pa.ListArray.from_arrays(offsets[words.offsets.to_numpy()], ids)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         known = np.minimum(ids.flatten().fill_null(-1).to_numpy().view(np.uint32), self._vocabulary.size)
         starts = np.append(0, ids.value_lengths().fill_null(0).to_numpy().cumsum())
         return pc.binary_join(pa.ListArray.from_arrays(starts, self._spellings.take(known)), b"")
 
-    def _split(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """The distinct words, all words in order as positions among those, and where each text's words end."""
-        numbers, sequence, ends = defaultdict(itertools.count().__next__), array("i"), [0]
-        for text in texts:
-            sequence.extend(map(numbers.__getitem__, self._pattern.findall(text.as_py() or "", concurrent=False)))
-            ends.append(len(sequence))
-        return [word.encode() for word in numbers], np.asarray(sequence), np.array(ends)
-
 
 def load_tokenizer(rank_file: str, pattern: str = SPLIT_PATTERN) -> Tokenizer:
     """From a file on the submitting machine whose lines hold a Base64 token and its rank."""
@@ -72,8 +86,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, decoded: bool = False) -> Data
     """One row per document: doc_id and ids. With `decoded`, the same pass also decodes the ids into that column."""
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon()
         for batch in small_batches(batches, ARROW_BATCH_BYTES):
-            for rows, ids in tokenizer.encode(batch["text"]):
+            for rows, ids in tokenizer.encode(batch["text"], lexicon):
                 columns = {"doc_id": batch["doc_id"][rows], "ids": ids}
                 yield pa.record_batch(columns | {"decoded": tokenizer.decode(ids)} if decoded else columns)
 

@@ -12,9 +12,10 @@ import tiktoken
 
 from reelyard.llm import bpe
 from reelyard.llm.queries import RANK_FILE, default_tokenizer, token_digests
+from reelyard.llm.word_split import WordSplitter
 from reelyard.operators.frames import literal_table
 from tests.helpers import stored_rows
-from tests.llm.corpus import ODD_ROWS, documents, odd_documents
+from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 
 
 def library_encoder(ranks):
@@ -54,6 +55,22 @@ def test_awkward_texts(tokenizer, expected_ids):
     assert encode_locally(tokenizer, texts) == list(map(expected_ids, texts))
 
 
+def test_splitting_by_classes_finds_the_patterns_matches_in_every_short_text():
+    texts = ["".join(text) for size in range(6) for text in itertools.product("' \nsle²!", repeat=size)]
+    texts = pa.array([None, *texts, "we're I've I'm he'd can't", "they'l", "l", "it'"])
+    assert WordSplitter()(texts) == WordSplitter(f"(?:{bpe.SPLIT_PATTERN})")(texts)
+
+
+@pytest.mark.parametrize("limit", [0, 3_000, bpe.LEXICON_BYTES])
+def test_a_lexicon_of_any_size_gives_the_same_ids(tokenizer, expected_ids, monkeypatch, limit):
+    monkeypatch.setattr(bpe, "LEXICON_BYTES", limit)
+    lexicon = bpe.Lexicon()
+    for seed in [1, 2, 1, 1, 3, 4, 5, 2]:
+        texts = [prose(seed, 200), "", prose(0)]
+        [(_, ids)] = tokenizer.encode(pa.array(texts), lexicon)
+        assert ids.to_pylist() == list(map(expected_ids, texts))
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_ranks_in_an_order_that_no_training_gives(seed):
     chance = random.Random(seed)
