@@ -35,7 +35,7 @@ from reelyard.llm.hyperminhash import (
     sketch,
 )
 from reelyard.llm.set_links import LinkRule, components_by_joins, components_in_memory, grow_components
-from reelyard.llm.tables import attach, for_python, row_key
+from reelyard.llm.tables import attach, attach_to_texts, for_python, row_key
 from reelyard.operators.components import connected_components
 from reelyard.operators.frames import materialize, materialize_as_table, materialize_measured, named
 
@@ -63,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, rule: LinkRule = LinkRule()) -> DataFr
     # A document is listed if it must go (no keepers), or if it stays but is repeated (several).
     listed, found = materialize_measured(verdicts.where(F.col("keepers") != 1), most=F.max("keepers"))
 
-    judged = attach(docs.select(row_key(), F.struct("*").alias("document")), listed, ["row_key"], "left")
+    judged = attach_to_texts(docs.select(row_key(), F.struct("*").alias("document")), listed, "left")
     kept = judged.where(F.isnull("keepers"))
     if found["most"]:
         kept = kept.union(judged.where(F.col("keepers") > 1).dropDuplicates(["row_key"]))
@@ -132,7 +132,7 @@ def _verified_components(clusters: DataFrame, nodes: DataFrame, texts: DataFrame
     suspects = materialize(attach(suspects, large, ["group"], "left"))
 
     def texts_of(chosen: DataFrame) -> DataFrame:
-        return attach(texts, chosen.select("row_key", "group", "node"), ["row_key"]).drop("row_key").distinct()
+        return attach_to_texts(texts, chosen.select("row_key", "group", "node")).drop("row_key").distinct()
 
     labels = _label_groups(texts_of(suspects.where(F.isnull("weight"))), partial(_label_exactly, rule))
     if found["large"]:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from reelyard.llm.batches import small_batches
 from reelyard.llm.identifiers import TELLTALE, Span, canonical, find_identifiers
-from reelyard.llm.tables import attach, for_python, row_key
+from reelyard.llm.tables import attach, attach_to_texts, for_python, row_key
 from reelyard.operators.frames import materialize, materialize_as_table, named
 from reelyard.operators.skew import fits_broadcast, measure_bytes
 
@@ -88,7 +88,7 @@ def _examine(docs: DataFrame, policy: Policy) -> DataFrame:
 
     rows = for_python(docs).select(row_key(), F.struct("*").alias("document"))
     text = F.col("document.text")
-    rows = attach(rows, materialize(actions), ["row_key"], "left")
+    rows = attach_to_texts(rows, materialize(actions), "left")
     rows = rows.select("document", findings(F.when(text.rlike(TELLTALE), text), "actions").alias("findings"))
     return rows.withColumn("text", F.coalesce("findings.sanitised", text))
 

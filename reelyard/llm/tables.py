@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelyard.llm.sieve import sieved_join
 from reelyard.operators.frames import fill_cores
 from reelyard.operators.skew import fits_broadcast, measure_bytes, salted_join
 
@@ -27,13 +28,24 @@ def for_python(texts: DataFrame) -> DataFrame:
 
 
 def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a stored lookup table: by broadcast if its measured size allows it, otherwise with hot keys salted.
+    """Join a stored lookup table: by broadcast if its measured size allows it, otherwise with hot keys salted."""
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, how)
+
+
+def attach_to_texts(texts: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join stored notes on some documents to all texts by `row_key`, shuffling as few texts as their size allows.
 
-    Rows that share a `row_key` are copies that no salt could part, so that key spares the texts a counting pass.
+    Rows that share a `row_key` are copies that no salt could part, so hot keys aren't looked for.
     """
-    if fits_broadcast(measure_bytes(lookup, *lookup.columns)):
-        return rows.join(F.broadcast(lookup), list(key), how)
-    return rows.join(lookup, list(key), how) if "row_key" in key else salted_join(rows, lookup, key, how)
+    if _is_small(notes):
+        return texts.join(F.broadcast(notes), "row_key", how)
+    return sieved_join(texts, notes, "row_key", how)
+
+
+def _is_small(lookup: DataFrame) -> bool:
+    return fits_broadcast(measure_bytes(lookup, *lookup.columns))
 
 
 def row_key() -> Column:
