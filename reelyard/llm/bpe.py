@@ -11,6 +11,7 @@ in the vocabulary; every row gives one row, whatever its doc_id; no rows give no
 
 from base64 import b64decode
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,16 +34,20 @@ class Lexicon:
     def __init__(self):
         self._forget()
 
-    def learn(self, parts: list[pa.BinaryArray], vocabulary: Vocabulary) -> list[np.ndarray]:
-        """The number of every word in each part. The merges are replayed over the new words, all at once."""
+    def learn(self, distinct: pa.BinaryArray, vocabulary: Vocabulary) -> np.ndarray:
+        """The number of each of some distinct words. The merges are replayed over the new ones, all at once."""
         if self._words.nbytes > LEXICON_BYTES:
             self._forget()
-        numbered = pa.concat_arrays([self._words, *parts]).dictionary_encode()
-        ids, offsets = encode_words(utf8(numbered.dictionary[len(self._words) :]), vocabulary)
-        ends = np.cumsum([len(self._words), *map(len, parts)])
+        places = pc.index_in(self._words, distinct, memory_pool=pa.system_memory_pool()).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct), -1, np.int32)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
+
+        ids, offsets = encode_words(utf8(new), vocabulary)
         self._offsets = np.append(self._offsets, len(self._ids) + offsets[1:])
-        self._words, self._ids = numbered.dictionary, np.append(self._ids, ids)
-        return np.split(numbered.indices.to_numpy(), ends)[1:-1]
+        self._words, self._ids = pa.concat_arrays([self._words, new]), np.append(self._ids, ids)
+        return numbers
 
     def ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of these words, and the offsets at which each word's start."""
@@ -63,17 +68,29 @@ class Tokenizer:
     def encode(self, texts: pa.Array, lexicon: Lexicon | None = None) -> Iterator[tuple[slice, pa.ListArray]]:
         """The ids of the texts, a few rows at a time. A `lexicon` carries words from one call to the next."""
         lexicon, pieces = lexicon or Lexicon(), list(slices(texts))
-        split = [self._split(texts[rows]) for rows in pieces]
-        numbered = lexicon.learn([words.flatten() for words in split], self._vocabulary)
-        for rows, words, numbers in zip(pieces, split, numbered):
-            ids, offsets = lexicon.ids_of(numbers)
-            yield rows, pa.ListArray.from_arrays(offsets[words.offsets.to_numpy()], ids)
+        distinct, sequences = self._distinct_words(texts[rows] for rows in pieces)
+        numbers = lexicon.learn(distinct, self._vocabulary)
+        for rows, (words, word_offsets) in zip(pieces, sequences):
+            ids, offsets = lexicon.ids_of(numbers[words])
+            yield rows, pa.ListArray.from_arrays(offsets[word_offsets], ids)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         known = np.minimum(ids.flatten().fill_null(-1).to_numpy().view(np.uint32), self._vocabulary.size)
         starts = np.append(0, ids.value_lengths().fill_null(0).to_numpy().cumsum())
         return pc.binary_join(pa.ListArray.from_arrays(starts, self._spellings.take(known)), b"")
 
+    def _distinct_words(self, pieces: Iterator[pa.Array]) -> tuple[pa.BinaryArray, list[tuple[np.ndarray, np.ndarray]]]:
+        """The distinct words; and for each piece, its words as positions among those and where each text's start.
+
+        The hash tables come from the system's allocator, because Arrow's own keeps their memory for later.
+        """
+        numbered = partial(pc.dictionary_encode, memory_pool=pa.system_memory_pool())
+        parts = [(numbered(words.flatten()), words.offsets.to_numpy()) for words in map(self._split, pieces)]
+        own_words = [part.dictionary for part, _ in parts]
+        merged = numbered(pa.chunked_array(own_words, pa.binary()).combine_chunks())
+        positions = np.split(merged.indices.to_numpy(), np.cumsum(list(map(len, own_words)), dtype=int))
+        return merged.dictionary, [(own[part.indices], offsets) for own, (part, offsets) in zip(positions, parts)]
+
 
 def load_tokenizer(rank_file: str, pattern: str = SPLIT_PATTERN) -> Tokenizer:
     """From a file on the submitting machine whose lines hold a Base64 token and its rank."""
