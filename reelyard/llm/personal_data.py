@@ -7,8 +7,9 @@ pointwise mutual information as a share of the entity's information content:
     log(P(entity | term) / P(entity)) / log(1 / P(entity))
 
 It is 1 for a term that only ever comes with the entity, and 0 for one that says nothing about it. All counts are of
-documents, over the whole corpus. Where a disclosing term stands near its entity, it is generalised to its initial
-or removed throughout that document. Documents without an entity are never changed.
+documents, by their whole text, over the whole corpus and with every copy. Where a disclosing term shares a document
+with its entity, it is generalised to its initial or removed throughout that document. Documents without an entity are
+never changed. The letters inside an identifier are no terms.
 
 Odd input: a null text has no spans and stays null; rows with a null or repeated doc_id are each judged by their own
 text; overlapping spans are all listed and replaced as one; no rows give no rows. Extra columns pass through
@@ -17,7 +18,6 @@ text; overlapping spans are all listed and replaced as one; no rows give no rows
 
 import heapq
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -31,7 +31,7 @@ from reelyard.llm.batches import small_batches
 from reelyard.llm.identifiers import TELLTALE, Span, canonical, find_identifiers
 from reelyard.llm.tables import attach, attach_to_texts, for_python, row_key
 from reelyard.operators.frames import materialize, materialize_as_table, named
-from reelyard.operators.skew import fits_broadcast, measure_bytes
+from reelyard.operators.skew import fits_broadcast, measure_bytes, salted_join
 
 GENERALISED, REMOVED = "generalised", "removed"
 
@@ -46,13 +46,12 @@ _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int6
 class Policy:
     """From which disclosure on a term is generalised, and removed.
 
-    A term occurs with an entity if it is among the `window` terms before or after it. Copies and near copies of a
-    document count as one such occurrence, and fewer than `min_evidence` occurrences are taken for chance.
+    A term occurs with an entity if one document holds both. Fewer than `min_evidence` such documents are taken for
+    chance; for this alone, copies and near copies of a document count as one.
     """
 
     generalise_from: float = 0.9
     remove_from: float = 0.98
-    window: int = 8
     min_evidence: int = 3
 
 
@@ -70,13 +69,14 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def disclosure_risks(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """(entity, term, disclosure) for all pairs with enough evidence. An entity is given only by its hash."""
-    return _risks(docs, _contexts(docs, policy), policy)
+    contexts, circles = _contexts(docs, policy)
+    return salted_join(_risks(docs, contexts, policy), circles, ["circle"]).select("entity", "term", "disclosure")
 
 
 def _examine(docs: DataFrame, policy: Policy) -> DataFrame:
-    contexts = _contexts(docs, policy)
+    contexts, _ = _contexts(docs, policy)
     risky = materialize(_risks(docs, contexts, policy).where(F.col("disclosure") >= policy.generalise_from))
-    exposed = attach(contexts.withColumn("term", F.explode("terms")), risky, ["entity", "term"])
+    exposed = attach(_pairs(contexts), risky, ["circle", "term"])
     worst = exposed.groupBy("row_key", "term").agg(F.max("disclosure").alias("disclosure"))
     action = F.when(F.col("disclosure") >= policy.remove_from, REMOVED).otherwise(GENERALISED)
     actions = worst.groupBy("row_key").agg(F.collect_list(F.array("term", action)).alias("actions"))
@@ -93,29 +93,47 @@ def _examine(docs: DataFrame, policy: Policy) -> DataFrame:
     return rows.withColumn("text", F.coalesce("findings.sanitised", text))
 
 
-def _contexts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """(row_key, entity, family, terms): the terms around each entity of each document."""
-    fields = {"entity": pa.binary(), "family": pa.binary(), "terms": pa.list_(pa.string())}
+def _contexts(docs: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """(row_key, family, terms, circles) for each document with a recurring entity, and (entity, circle) for those.
 
-    @F.arrow_udf("array<struct<entity: binary, family: binary, terms: array<string>>>")
-    def surroundings(texts: pa.Array) -> pa.Array:
-        return pa.array([_surroundings(text.as_py(), policy.window) for text in texts], pa.list_(pa.struct(fields)))
+    An entity in too few families gives no term enough evidence. Entities in just the same documents are disclosed
+    alike, so they form one circle, and a directory's terms are not paired with each of its addresses.
+    """
+    fields = {"family": pa.int64(), "entities": pa.list_(pa.binary()), "terms": pa.list_(pa.string())}
+
+    @F.arrow_udf("array<struct<family: long, entities: array<binary>, terms: array<string>>>")
+    def contents(texts: pa.Array) -> pa.Array:
+        return pa.array([_contents(text.as_py()) for text in texts], pa.list_(pa.struct(fields)))
 
     suspects = for_python(docs.select("doc_id", "text").where(F.col("text").rlike(TELLTALE)))
-    return materialize_as_table(suspects.select(row_key(), F.inline(surroundings("text"))))
+    holders = materialize_as_table(suspects.select(row_key(), F.inline(contents("text"))))
+    mentions = holders.select("row_key", "family", F.explode("entities").alias("entity"))
+    circle = F.xxhash64(F.sum(F.xxhash64("row_key").cast("decimal(20, 0)")))
+    entities = mentions.groupBy("entity").agg(
+        *named(circle=circle, with_entity=F.count("*"), evidence=F.count_distinct("family"))
+    )
+    recurring = materialize(entities.where(F.col("evidence") >= policy.min_evidence).drop("evidence"))
+    circles = F.collect_set(F.struct("circle", "with_entity")).alias("circles")
+    held = materialize(attach(mentions, recurring, ["entity"]).groupBy("row_key").agg(circles))
+    return attach_to_texts(holders.drop("entities"), held), recurring.select("entity", "circle")
+
+
+def _pairs(contexts: DataFrame) -> DataFrame:
+    """Each circle of each document with each of its terms."""
+    by_circle = contexts.select("row_key", "family", "terms", F.inline("circles"))
+    return by_circle.withColumn("term", F.explode("terms")).drop("terms")
 
 
 def _risks(docs: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    pairs = contexts.select("entity", "family", F.explode("terms").alias("term")).distinct()
-    pairs = pairs.groupBy("entity", "term").agg(F.count("*").alias("with_both"))
-    pairs = materialize(pairs.where(F.col("with_both") >= policy.min_evidence))
+    counts = named(with_both=F.count("*"), evidence=F.count_distinct("family"))
+    pairs = _pairs(contexts).groupBy("circle", "with_entity", "term").agg(*counts)
+    pairs = materialize(pairs.where(F.col("evidence") >= policy.min_evidence).drop("evidence"))
     pairs = attach(pairs, materialize(_document_frequencies(docs, pairs.select("term").distinct())), ["term"])
-    pairs = attach(pairs, materialize(contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))), ["entity"])
 
     # One document more than there are keeps the information content of an omnipresent entity above zero.
     information = F.log((docs.count() + 1) / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
-    return pairs.select("entity", "term", (mutual_information / information).alias("disclosure"))
+    return pairs.select("circle", "term", (mutual_information / information).alias("disclosure"))
 
 
 def _document_frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -131,7 +149,7 @@ def _document_frequencies(docs: DataFrame, terms: DataFrame) -> DataFrame:
                 yield pa.record_batch({"term": list(counts), "documents": list(counts.values())})
                 counts.clear()
             for text in batch["text"].drop_null().to_pylist():
-                counts.update(distinct(map(str.casefold, _TERM.findall(text))))
+                counts.update(distinct(_terms(text)))
         if counts:
             yield pa.record_batch({"term": list(counts), "documents": list(counts.values())})
 
@@ -147,19 +165,25 @@ def _terms_outside(text: str, identifiers: list[Span]) -> list[re.Match]:
     return terms + list(_TERM.finditer(text, free_from))
 
 
-def _surroundings(text: str, window: int) -> list[tuple[bytes, bytes, list[str]]]:
-    """The family of a text is the three smallest hashes of its term triples, which its near copies mostly share."""
-    identifiers = find_identifiers(text)
-    if not identifiers:
+def _terms(text: str) -> Iterator[str]:
+    """The caseless terms of a whole text, in order. Of all identifiers, only e-mail addresses hold letters."""
+    if "@" not in text:
+        return map(str.casefold, _TERM.findall(text))
+    return (match[0].casefold() for match in _terms_outside(text, find_identifiers(text)))
+
+
+def _contents(text: str) -> list[tuple[int, list[bytes], list[str]]]:
+    """A text's family, entities and distinct terms, if it has an entity.
+
+    The family stands for the three smallest hashes of its term triples, which its near copies mostly share.
+    """
+    entities = {xxhash.xxh3_128_digest(canonical(text, span).encode()) for span in find_identifiers(text)}
+    if not entities:
         return []
-    matches = _terms_outside(text, identifiers)
-    terms, nearby = [match[0].casefold() for match in matches], {}
-    for span in identifiers:
-        place = bisect_left(matches, span.start, key=re.Match.start)
-        nearby.setdefault(canonical(text, span), set()).update(terms[max(place - window, 0) : place + window])
+    terms = list(_terms(text))
     triples = {" ".join(terms[n : n + 3]).encode() for n in range(max(len(terms) - 2, 1))}
     family = b"".join(heapq.nsmallest(3, map(xxhash.xxh3_64_digest, triples)))
-    return [(xxhash.xxh3_128_digest(entity.encode()), family, sorted(found)) for entity, found in nearby.items()]
+    return [(xxhash.xxh3_64_intdigest(family) >> 1, sorted(entities), sorted(set(terms)))]
 
 
 def _findings(text: str, actions: Mapping[str, str]) -> tuple[list[Span], str | None]:

@@ -90,6 +90,37 @@ def test_disclosing_terms_are_generalised_or_removed(spark, request, large):
     assert [row.text for row in found[4:]] == [text.replace("192.0.2.7", "[IP]") for text in letters()[4:]]
 
 
+def disclosures(spark, texts):
+    return {row.term: row.disclosure for row in disclosure_risks(documents(spark, texts)).collect()}
+
+
+def test_copies_of_a_letter_do_not_lower_its_disclosures(spark):
+    texts = letters() + [letters()[0], (0, letters()[0])]
+    risks, prior = disclosures(spark, texts), 6 / (len(texts) + 1)
+    assert risks["quenby"] == pytest.approx(1)
+    assert risks["zorvath"] == pytest.approx(math.log(6 / 7 / prior) / math.log(1 / prior))
+    assert "ulbrecht" not in risks
+
+
+def test_a_name_far_from_its_address_is_removed(spark):
+    texts = [f"Quenby {prose(n)} zq@example.org" for n in range(4)] + [prose(n) for n in range(200)]
+    found = sorted(sanitise(documents(spark, texts)).collect())
+    assert [row.text for row in found] == [f"[REMOVED] {prose(n)} [EMAIL]" for n in range(4)] + texts[4:]
+
+
+def test_a_name_inside_an_address_is_in_no_count(spark):
+    texts = [f"{prose(n)} {'Quenby' * (n < 3)} quenby@example.org" for n in range(9)] + [prose(n) for n in range(50)]
+    risks = disclosures(spark, texts)
+    assert risks["quenby"] == pytest.approx(1) and "example" not in risks
+
+
+def test_every_name_of_a_recurring_directory_is_removed(spark):
+    names, addresses = prose(1, 5_000, "qrstuvwxyz").split(), [f"user{n}@example.org" for n in range(5_000)]
+    texts = [" ".join(random.Random(n).sample(names, len(names)) + addresses) for n in range(3)]
+    found = sorted(sanitise(documents(spark, texts + [prose(n) for n in range(20)])).collect())
+    assert [Counter(row.text.split()) for row in found[:3]] == [{"[REMOVED]": 5_000, "[EMAIL]": 5_000}] * 3
+
+
 def test_odd_rows(spark):
     directory = " ".join(f"user{n}@example.org" for n in range(20_000))
     private = [(None, "😀 +10.20.30.40.555 x"), (7, directory), (7, directory)]
