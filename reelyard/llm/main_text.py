@@ -4,7 +4,8 @@
 2. A token's occurrence vector says how often it comes on each page of its host. Tokens with the same vector form an
    equivalence class. Vectors are compared by a sum of hashes, which tasks add up before the shuffle.
 3. A class is valid if it is frequent, holds markup, and nests inside valid classes. These are the template: their
-   texts are the host's fixed wording, and their elements frame the slots that pages fill.
+   texts are the host's fixed wording, and their elements frame the slots that pages fill. The class of an
+   article with many copies is no wording, and its texts count once.
 4. The slot that carries the most text found on no other page is the article. Its blocks are the result, less fixed
    wording, inner slots that only link or repeat themselves, and what the markup itself declares to be furniture.
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reelyard.llm.batches import slices
 from reelyard.llm.page_outline import Outline, read_tag
-from reelyard.llm.page_template import Member, article_blocks, nest_classes
+from reelyard.llm.page_template import Member, article_blocks, nest_classes, own_headline
 from reelyard.llm.tables import attach, for_python
 from reelyard.operators.frames import materialize, materialize_as_table, named
 
@@ -35,7 +36,7 @@ MIN_PAGES = 3
 MIN_SHARE = 0.05
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
-_TOKEN_COLUMNS = ("token", "parent", "occurrences", "chars", "weight")
+_TOKEN_COLUMNS = ("token", "parent", "occurrences", "chars", "weight", "headlines")
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
@@ -44,10 +45,11 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     tokens = tokens.mapInArrow(_tokenise, f"host string, page long, {', '.join(f'{c} long' for c in _TOKEN_COLUMNS)}")
     vector = F.sum(F.xxhash64("page", "occurrences").cast("decimal(20, 0)"))
     counted = tokens.groupBy("host", "token", "parent", "chars").agg(
-        *named(vector=vector, pages=F.count("*"), occurrences=F.sum("occurrences"), weight=F.max("weight"))
+        *named(vector=vector, pages=F.count("*"), occurrences=F.sum("occurrences"), weight=F.max("weight")),
+        F.sum("headlines").alias("headlines"),
     )
     # Most texts are rare. They matter only as the content of their slot, so they are summed up under a null token.
-    frequent = F.when(F.col("pages") >= MIN_PAGES, F.struct("token", "vector", "pages", "occurrences"))
+    frequent = F.when(F.col("pages") >= MIN_PAGES, F.struct("token", "vector", "pages", "occurrences", "headlines"))
     summary = counted.groupBy("host", "parent", frequent.alias("frequent")).agg(
         *named(chars=F.sum(F.col("chars") * F.col("occurrences")), weight=F.sum("weight"))
     )
@@ -86,9 +88,11 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, owners = [], []
         for row, (host, html) in enumerate(zip(batch["host"].to_pylist(), batch["html"].to_pylist())):
             page = Outline(host, html, read)
-            found = {each.token: (page.elements[each.parent].token, 0, 0) for each in page.elements}
+            found = {each.token: (page.elements[each.parent].token, 0, 0, 0) for each in page.elements}
+            headline = own_headline(page)
             for element, token, text, weight in page.blocks:
-                found[token] = page.elements[element].token, len(text), weight
+                is_headline = headline is not None and token == headline.token
+                found[token] = page.elements[element].token, len(text), weight, int(is_headline)
             counts = Counter(each.token for each in page.elements + page.blocks)
             tokens += [(token, parent, counts[token], *sizes) for token, (parent, *sizes) in found.items()]
             owners += [row] * len(found)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from reelyard.llm.page_outline import HEADING_TAGS, PROSE_TAGS, Block, Outline
 
-# Texts are fixed wording only if they come on this share of their element's pages. Copies of one article don't.
+# Texts are fixed wording only if they come on this share of their element's pages, and are no copied article.
 WORDING_SHARE = 0.9
 # A slot is stale if its share of new text is this much below the richest slot's, as a menu's or an advert's is.
 STALE_RATIO = 0.25
@@ -21,7 +21,7 @@ class Member(NamedTuple):
     """A token of the class with this occurrence `vector`. An element has no `chars` or `weight`, but holds texts.
 
     `held_chars` counts all characters directly inside it on all pages; `held_weight` counts those outside links,
-    and each distinct text once.
+    and each distinct text once. `headlines` is the number of pages that a text is the headline of.
     """
 
     token: int
@@ -32,21 +32,29 @@ class Member(NamedTuple):
     weight: int
     held_chars: int
     held_weight: int
+    headlines: int = 0
 
 
 class Template(NamedTuple):
-    """By token: the new text directly in each element on an average page, the stale elements, the fixed texts."""
+    """By token: the new text directly in each element on an average page, the stale elements, the fixed texts.
+
+    `fallback` serves the pages of which this template leaves nothing: it takes doubtful classes for copied articles.
+    """
 
     new_text: dict[int, float]
     stale: set[int]
     wording: set[int]
+    fallback: "Template | None" = None
 
 
 NO_TEMPLATE = Template({}, set(), set())
 
 
 def nest_classes(members: list[Member]) -> Template:
-    """The template of one host. A class is dropped whole if one of its tokens hangs outside the valid classes."""
+    """The template of one host. A class is dropped whole if one of its tokens hangs outside the valid classes.
+
+    A class whose headline stands where other pages have another is a copied article, however many pages it is on.
+    """
     nested = _from_the_root(members)
     while len(nested) < len(members):
         invalid = {member.vector for member in set(members).difference(nested)}
@@ -57,13 +65,30 @@ def nest_classes(members: list[Member]) -> Template:
 
     pages = {member.token: member.pages for member in nested}
     texts = [member for member in nested if member.chars]
-    varying = {text.vector for text in texts if text.pages < WORDING_SHARE * pages[text.parent]}
+    replaced = [text for text in texts if text.pages < pages[text.parent]]
+    copied = {text.vector for text in replaced if text.headlines}
+    doubtful = {text.vector for text in replaced if text.pages >= WORDING_SHARE * pages[text.parent]}
+    doubtful |= {text.vector for text in texts if text.headlines and text.pages < nested[0].pages}
+    fallback = _weigh_slots(nested, copied | doubtful) if doubtful - copied else None
+    return _weigh_slots(nested, copied)._replace(fallback=fallback)
+
+
+def _weigh_slots(nested: list[Member], copied: set[int]) -> Template:
+    """The template in which the texts of the `copied` classes are no wording, and count as if on one page."""
+    pages = {member.token: member.pages for member in nested}
+    texts = [member for member in nested if member.chars]
+    varying = copied | {text.vector for text in texts if text.pages < WORDING_SHARE * pages[text.parent]}
     wording = [text for text in texts if text.vector not in varying]
     new = Counter({member.token: member.held_weight for member in nested if not member.chars})
     for text in wording:
         new[text.parent] -= text.weight
 
     new_inside, all_inside = new.copy(), Counter({member.token: member.held_chars for member in nested})
+    copies = [text for text in texts if text.vector in copied]
+    for text in copies:
+        all_inside[text.parent] -= text.chars - text.chars // text.pages
+    for parent, _, count in {(text.parent, text.vector, text.pages) for text in copies}:
+        pages[parent] = max(pages[parent] - count + 1, 1)
     richest = max(sorted(new), key=new.get)
     usual = new[richest] / max(all_inside[richest] - sum(text.chars for text in wording if text.parent == richest), 1)
     for member in reversed(nested[1:]):
@@ -78,6 +103,19 @@ def nest_classes(members: list[Member]) -> Template:
 
 def article_blocks(page: Outline, template: Template) -> list[Block]:
     """The blocks of the heaviest slot and the headline, in page order."""
+    blocks = _slot_blocks(page, template)
+    return _slot_blocks(page, template.fallback) if template.fallback and not blocks else blocks
+
+
+def own_headline(page: Outline) -> Block | None:
+    """The headline as the page alone shows it. That of a marked article counts even inside its header."""
+    elements, declared = page.elements, _declared_furniture(page)
+    marked = _inherited(page, [element.name in ("article", "main") for element in elements])
+    usable = [not skipped or inside and each.name == "h1" for each, skipped, inside in zip(elements, declared, marked)]
+    return _headline(page, [block for block in page.blocks if usable[block.element]])
+
+
+def _slot_blocks(page: Outline, template: Template) -> list[Block]:
     elements, declared = page.elements, _declared_furniture(page)
     if not any(template.new_text.get(each.token) for each, skipped in zip(elements, declared) if not skipped):
         # Nothing varies, so the host's pages are copies of one and tell nothing about its template.
