@@ -16,7 +16,7 @@ from reelyard.llm.batches import offsets_of, ranges, small_batches, utf8
 from reelyard.llm.hyperminhash import ShingleSets, shingle_sets
 from reelyard.operators.components import connected_components
 from reelyard.operators.frames import materialize_as_table, named
-from reelyard.operators.skew import HotKeys, salted_join
+from reelyard.operators.skew import HotKeys, shuffled_join
 
 SHINGLES_PER_BLOCK = 1_000_000
 
@@ -88,7 +88,7 @@ def components_by_joins(texts: DataFrame, rule: LinkRule) -> DataFrame:
     prefixes = materialize_as_table(_prefixes(sets, rule))
     common = HotKeys(prefixes, ["shingle"])
     pivots = prefixes.groupBy("shingle").agg(F.max(F.struct("typicality", "node", "size", "remaining")).alias("other"))
-    prefixes = materialize_as_table(common.join(prefixes, pivots))
+    prefixes = materialize_as_table(common.join(prefixes, pivots, shuffle=True))
     links = _confirmed(prefixes, sets, rule)
 
     labels = materialize_as_table(connected_components(links))
@@ -103,7 +103,7 @@ def _prefixes(sets: DataFrame, rule: LinkRule) -> DataFrame:
     members = sets.select("node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
     repeated = members.groupBy("shingle").count().where(F.col("count") > 1)
     own = Window.partitionBy("node")
-    ranked = salted_join(members, repeated, ["shingle"]).select(
+    ranked = shuffled_join(members, repeated, ["shingle"]).select(
         *members.columns,
         F.row_number().over(own.orderBy(F.desc("count"), "shingle")).cast("long").alias("remaining"),
         (F.count("*").over(own) / F.col("size")).alias("typicality"),
@@ -117,7 +117,8 @@ def _across_components(prefixes: DataFrame, labels: DataFrame, rule: LinkRule) -
     Nor does a set meet partners too large for the shingles it has left, so copies that just miss a group are cheap.
     """
     rows = prefixes.withColumn("pivot", F.col("other.node")).drop("other")
-    rows = salted_join(rows, labels.toDF("pivot", "home"), ["pivot"], "left").join(labels, "node", "left")
+    rows = shuffled_join(rows, labels.toDF("pivot", "home"), ["pivot"], "left")
+    rows = rows.join(labels.hint("merge"), "node", "left")
     rows = rows.withColumn("component", F.coalesce("component", "node"))
     rows = materialize_as_table(rows.withColumn("at_home", F.col("component") == F.coalesce("home", "pivot")))
 
@@ -131,7 +132,7 @@ def _across_components(prefixes: DataFrame, labels: DataFrame, rule: LinkRule) -
     smallest = F.col("size") * rule.percent / 100
     largest = F.least("size", F.col("remaining") * (100 + rule.percent) / rule.percent - F.col("size"))
     seeking = rows.withColumn("size_class", F.explode(F.sequence(_size_class(smallest), _size_class(largest))))
-    pairs = salted_join(seeking, smaller, ["shingle", "size_class", "at_home"])
+    pairs = shuffled_join(seeking, smaller, ["shingle", "size_class", "at_home"])
     return pairs.where((F.col("component") != F.col("other.component")) & (F.col("size") >= F.col("other.size")))
 
 
@@ -155,7 +156,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, rule: LinkRule) -> DataFrame:
     visits = pairs.distinct().groupBy("node", block_of("other")).agg(F.collect_list("other").alias("others"))
     visits = materialize_as_table(visits)
     hot = HotKeys(visits, ["block"], count // blocks + 1)
-    visitors = hot.split(visits.join(sets, "node")).groupBy(*hot.join_key)
+    visitors = hot.split(visits.join(sets.hint("merge"), "node")).groupBy(*hot.join_key)
     hosts = hot.copy(sets.select("*", block_of("node")).toDF("other", "held", "block")).groupBy(*hot.join_key)
 
     def confirm(visiting: pa.Table, hosting: pa.Table) -> pa.Table:

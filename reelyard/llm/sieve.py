@@ -32,9 +32,9 @@ def sieved_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
         raise ValueError(f"A sieved join is inner or left, not {how}")
     keys = lookup.count()
     if keys > MAX_KEYS_PER_BLOCK * MAX_BLOCKS:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup.hint("merge"), key, how)
     possible, unmatched = sift(rows, lookup, key, blocks=min(math.ceil(keys / KEYS_PER_BLOCK) or 1, MAX_BLOCKS))
-    joined = possible.join(lookup, key, how)
+    joined = possible.join(lookup.hint("merge"), key, how)
     return joined if how == "inner" else union_all(joined, unmatched)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelyard.llm.sieve import sieved_join
 from reelyard.operators.frames import fill_cores
-from reelyard.operators.skew import fits_broadcast, measure_bytes, salted_join
+from reelyard.operators.skew import fits_broadcast, measure_bytes, shuffled_join
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 6 * 2**20
@@ -31,7 +31,7 @@ def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "i
     """Join a stored lookup table: by broadcast if its measured size allows it, otherwise with hot keys salted."""
     if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
-    return salted_join(rows, lookup, key, how)
+    return shuffled_join(rows, lookup, key, how)
 
 
 def attach_to_texts(texts: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:

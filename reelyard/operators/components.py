@@ -27,12 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         renames = _choose_names(graph, seed=len(steps) // STEPS_PER_HASH)
         hubs = HotKeys(graph, ["node"])
         steps.append((renames, hubs))
-        one_end = hubs.join(graph, renames).toDF("old_name", "node", "other")
-        graph = _simplify(hubs.join(one_end, renames).select(F.col("name").alias("node"), "other"))
+        one_end = hubs.join(graph, renames, shuffle=True).toDF("old_name", "node", "other")
+        graph = _simplify(hubs.join(one_end, renames, shuffle=True).select(F.col("name").alias("node"), "other"))
 
     labels = graph.toDF("node", "component")
     for renames, hubs in reversed(steps):
-        followed = hubs.join(renames.toDF("origin", "node"), labels, "left")
+        followed = hubs.join(renames.toDF("origin", "node"), labels, "left", shuffle=True)
         labels = followed.select(*named(node=F.col("origin"), component=F.coalesce("component", "node")))
     return labels
 

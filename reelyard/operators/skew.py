@@ -62,10 +62,12 @@ class HotKeys:
         salts = F.sequence(F.lit(0), F.coalesce(F.col("_salts") - 1, F.lit(0)))
         return self._with_salt_count(lookup).select(*lookup.columns, F.explode(salts).alias("_salt"))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner", shuffle: bool = False) -> DataFrame:
+        """The salted join. With `shuffle`, neither side is broadcast, however small Spark estimates it to be."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A salted {how} join would repeat the lookup's unmatched rows")
-        return self.split(rows).join(self.copy(lookup), self.join_key, how).drop("_salt")
+        copies = self.copy(lookup)
+        return self.split(rows).join(copies.hint("merge") if shuffle else copies, self.join_key, how).drop("_salt")
 
     @property
     def _key_hash(self) -> Column:
@@ -83,6 +85,15 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return HotKeys(rows, key).join(rows, lookup, how)
 
 
+def shuffled_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """A `salted_join` that sends neither side through the driver.
+
+    Spark chooses broadcasts by the size of compressed files, and takes exploding to add no rows. Such estimates can
+    be a hundred times too low.
+    """
+    return HotKeys(rows, key).join(rows, lookup, how, shuffle=True)
+
+
 def row_bytes(*columns: Column | str) -> Column:
     """A generous estimate of the memory that these columns of one row take in a broadcast."""
     return F.octet_length(F.struct(*columns).cast("string")) + 16 * (len(columns) + 2)

@@ -4,7 +4,10 @@ import pytest
 
 from reelyard.llm import sieve
 from reelyard.llm.near_duplicates import drop_near_duplicates
-from reelyard.operators.frames import literal_table
+from reelyard.llm.tables import attach, attach_to_texts
+from reelyard.operators import skew
+from reelyard.operators.frames import literal_table, materialize_as_table
+from tests.helpers import plan_of
 from tests.llm.corpus import assert_carries_extra_columns, odd_documents
 
 
@@ -31,3 +34,14 @@ def test_copies_are_dropped_when_their_list_is_too_large_to_broadcast(spark, as_
     rows = kept.collect()
     assert Counter(row.doc_id for row in rows) == Counter([1, 2, 3, 4, 5, 5, None, -8, 9, 2**62])
     assert_carries_extra_columns(kept, rows)
+
+
+@pytest.mark.parametrize("rows_per_task", [5, 1_000])
+def test_a_lookup_measured_as_large_is_not_broadcast_for_its_small_file(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", rows_per_task)
+    rows = spark.range(100).selectExpr("id % 10 AS row_key", "id")
+    lookup = materialize_as_table(spark.range(50).selectExpr("id AS row_key", "1 AS note"))
+    for joined in (attach(rows, lookup, ["row_key"]), attach_to_texts(rows, lookup)):
+        assert "SortMergeJoin [row_key" in plan_of(joined)
+        assert joined.count() == 100
