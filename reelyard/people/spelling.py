@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.ascii import simplify_latin
 from reelyard.operators.frames import materialize, named, union_all
-from reelyard.operators.skew import salted_join
+from reelyard.operators.skew import shuffled_join
 from reelyard.people.identity import MAX_DRIFT, NO_LEVEL, comparable, crawled_credits, flat_credits
 
 # What each kind of difference counts against a match.
@@ -28,10 +28,11 @@ def correct_names(manual: DataFrame, lines: DataFrame, records: DataFrame) -> Da
     entered = comparable(flat_credits(manual))
     typed = _with_words(entered.select("name", "level").distinct())
     turned = F.concat(F.slice("words", 2, F.size("words")), F.slice("words", 1, 1))
-    asked = _forms(typed, "order", turned).withColumn("wanted", F.explode(F.array("level", F.lit(NO_LEVEL))))
+    forms = materialize(_forms(typed, "order", turned))
+    asked = forms.withColumn("wanted", F.explode(F.array("level", F.lit(NO_LEVEL))))
 
     credits = comparable(union_all(flat_credits(lines), crawled_credits(records)))
-    met = salted_join(materialize(asked), _offers(credits), ["form", "wanted"])
+    met = shuffled_join(asked, _offers(credits, forms), ["form", "wanted"])
     differs = {
         "order": F.col("order"),
         "initial": F.col("offer.initial"),
@@ -45,17 +46,19 @@ def correct_names(manual: DataFrame, lines: DataFrame, records: DataFrame) -> Da
         differences=F.concat_ws(",", *(F.when(differs[kind], kind) for kind in COSTS)),
     )
     best = met.groupBy("name", "level").agg(F.min(F.struct(*match)).alias("best"))
-    corrected = salted_join(entered, best, ["name", "level"], "left")
+    corrected = shuffled_join(entered, best, ["name", "level"], "left")
     return corrected.select("line_no", "role", "name", "best.known_name", "best.differences")
 
 
-def _offers(credits: DataFrame) -> DataFrame:
-    """(form, wanted, offer): the best known name of each form, near each level of likes and at any (NO_LEVEL)."""
+def _offers(credits: DataFrame, asked: DataFrame) -> DataFrame:
+    """(form, wanted, offer): the best known name of each asked form, near each level of likes and at any (NO_LEVEL)."""
     known = _with_words(credits.groupBy("name", "level").agg((-F.count("*")).alias("obscurity")))
     abbreviated = F.transform("words", lambda word, place: F.when(place == 0, F.left(word, F.lit(1))).otherwise(word))
     drift = F.when(F.col("level") == NO_LEVEL, 0).otherwise(MAX_DRIFT)
     levels = F.array_union(F.sequence(F.col("level") - drift, F.col("level") + drift), F.array(F.lit(NO_LEVEL)))
-    offered = _forms(known, "initial", abbreviated).withColumn("wanted", F.explode(levels))
+    sought = asked.select("form").distinct().hint("merge")
+    offered = _forms(known, "initial", abbreviated).join(sought, "form", "left_semi")
+    offered = offered.withColumn("wanted", F.explode(levels))
     offer = F.min(F.struct("shortened", "initial", "obscurity", "name")).alias("offer")
     return offered.groupBy("form", "wanted").agg(offer)
 

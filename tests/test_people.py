@@ -12,7 +12,7 @@ from reelyard.operators.frames import literal_table
 from reelyard.people import network, queries
 from reelyard.people.identity import ROLES
 from reelyard.people.network import centrality
-from tests.helpers import assert_same_rows, stored_rows, write_inputs
+from tests.helpers import assert_same_rows, plan_of, stored_rows, write_inputs
 from tests.plain import find_id, like_value
 
 
@@ -175,3 +175,12 @@ def test_hidden_ids_are_recovered_better_than_by_name_alone(spark, tmp_path):
     wrong_by_name = pairs(lambda _, row: row.name) - pairs(lambda person, row: (person, row.name))
     assert right >= 0.98 * pairs(lambda person, _: person)
     assert wrong < wrong_by_name / 2
+
+
+def test_the_forms_of_names_are_not_broadcast_for_their_small_source_file(spark, tmp_path):
+    # This person is made up.
+    typed, known = ([{"line_no": 1, "actor_1_name": name}] for name in ("Sima Vekl", "Sima Vekul"))
+    inputs = write_inputs(tmp_path, manual_metadata=typed, movie_metadata=known, crawl_records=[])
+    corrected = queries.correct_manual_names(spark, inputs)
+    assert [row.known_name for row in corrected.collect()] == ["Sima Vekul"]
+    assert "Broadcast" not in plan_of(corrected)
