@@ -3,16 +3,51 @@
 Movies are coupled through the users who rated them, and people through the films they share. Written pair
 by pair, such a matrix grows with the square of a group's size. Here it is never formed: multiplying by it
 is a sum per group followed by a sum per node, so one step costs as much as there are memberships.
+
+As in Spark's own ALS, nodes and groups are hashed into blocks of bounded size that stay where they are. Blocks agree
+once on which numbers they exchange, and in which order. A step then shuffles no ids, only plain arrays: one number
+each way for a node and a block of groups that holds it.
 """
 
 import math
+import pickle
+import sys
+from collections.abc import Callable, Iterator
 from contextlib import closing
+from functools import partial
+from types import SimpleNamespace
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.operators.frames import materialize_measured, union_all
-from reelyard.operators.skew import HotKeys, fits_broadcast, measure_bytes
+from reelyard.operators.frames import materialize, named, present, union_all
+from reelyard.operators.skew import HotKeys, shuffled_join
+from reelyard.sources.paths import shared_folder
+
+# A small system is spread over the cores only as far as each block gets the lower number of rows.
+MIN_ROWS_PER_BLOCK, MAX_ROWS_PER_BLOCK = 50_000, 2_000_000
+STEPS_PER_CHECKPOINT = 12
+
+# What a block sends: (receiving block, (sending block, content)). What it gets is the content by sending block.
+Messages = Iterator[tuple[int, tuple[int, Any]]]
+Inbox = dict[int, Any]
+
+# Blocks are of built-in types, which workers can pass on without importing this module.
+# A block of nodes has the arrays diagonal, residual, x, direction and product. Its `routes` are the positions of the
+# nodes that each block of groups holds.
+_Nodes = SimpleNamespace
+# A block of groups has their strength, and the node, group and weight of each link. Its `routes` are the positions of
+# the members from each block of nodes; its `bridges` are (sources, targets, factors) for each block that needs sums.
+_Groups = SimpleNamespace
+# A block of `groups` with the `node_ids` and `group_ids` that its positions stand for.
+_NamedGroups = SimpleNamespace
+# A block of groups, the values of its members, and each group's weighted sum of them.
+_Sums = tuple[_Groups, np.ndarray, np.ndarray]
 
 
 def solve(
@@ -30,77 +65,302 @@ def solve(
 
     `nodes` holds (node, diagonal, target) and `links` holds (node, group, weight, strength); both should be
     materialized. The system must be positive definite. The method is conjugate gradients scaled by the
-    diagonal, in the form of Chronopoulos and Gear that needs one pass, and one checkpoint, per step.
+    diagonal.
 
     A row (group, other, factor) of `bridges` makes the members of `other` count as `factor` members of `group` in
     the sums of that group's own members. It couples two groups without listing anybody twice.
     """
-    residual, product = F.col("residual"), F.col("product")
-    guess = residual / F.col("diagonal")
-    measures = {"norm": F.sum(residual * guess), "curvature": F.sum(product * guess), "worst": F.max(F.abs(residual))}
-
-    state = nodes.select("node", F.col("diagonal").cast("double"), F.col("target").cast("double").alias("residual"))
-    state = state.withColumns(dict.fromkeys(["x", "direction", "change"], F.lit(0.0)))
-    previous_norm = step = math.inf
-
-    with closing(_Matrix(links, bridges, measure_bytes(nodes, "node", "target"))) as matrix:
-        for _ in range(max_steps):
-            state, measured = materialize_measured(matrix.times(state, guess), **measures)
-            if (measured["worst"] or 0) <= tolerance:
-                return state.select("node", "x")
-
-            norm = measured["norm"]
-            momentum = norm / previous_norm
-            step, previous_norm = norm / (measured["curvature"] - momentum * norm / step), norm
-            direction = guess + momentum * F.col("direction")
-            change = product + momentum * F.col("change")
-            moved = {"x": F.col("x") + step * direction, "residual": residual - step * change}
-            state = state.withColumns({**moved, "direction": direction, "change": change}).drop("product")
+    rows = links.count() + nodes.count() + (0 if bridges is None else bridges.count())
+    with closing(_Blocks(nodes.sparkSession, rows)) as blocks:
+        matrix = _Matrix(blocks, nodes, links, HotKeys(links, ["group"]), bridges=bridges)
+        return matrix.solution(_iterate(blocks, matrix, matrix.start(), tolerance, max_steps))
+
+
+def solve_two_sided(
+    nodes: DataFrame, groups: DataFrame, links: DataFrame, tolerance: float = 1e-8, max_steps: int = 1_000
+) -> tuple[DataFrame, DataFrame]:
+    """(node, x) and (group, total) of a system in which each group g has an unknown too:
+
+        diagonal[i] * x[i] + sum of weight[i, g] * y[g] = target[i]
+        diagonal[g] * y[g] + total[g] = target[g], where total[g] is the sum of weight[i, g] * x[i]
+
+    The groups are eliminated, which leaves a system as in `solve`. `groups` holds (group, diagonal, target, size),
+    the size being its number of `links`, which hold (node, group, weight). All should be materialized.
+    """
+    hot = HotKeys(groups, ["group"], counted="size")
+    groups = groups.selectExpr("group", "1D / diagonal AS strength", "double(target) / diagonal AS leaning")
+    with closing(_Blocks(nodes.sparkSession, links.count() + nodes.count())) as blocks:
+        matrix = _Matrix(blocks, nodes, links, hot, groups=groups)
+        state = _iterate(blocks, matrix, matrix.eliminate_groups(matrix.start()), tolerance, max_steps)
+        return matrix.solution(state), matrix.totals(state)
+
+
+def _iterate(blocks: "_Blocks", matrix: "_Matrix", state: RDD, tolerance: float, max_steps: int) -> RDD:
+    stored, previous_norm = blocks.keep(state), math.inf
+    for steps in range(1, max_steps + 1):
+        progress = state.values().map(_progress).collect()
+        if all(error <= tolerance for _, error in progress):
+            return state
+
+        norm = math.fsum(part for part, _ in progress)
+        turned = state.mapValues(partial(_turn, norm / previous_norm))
+        previous, stored = stored, blocks.keep(matrix.times(turned))
+        if steps % STEPS_PER_CHECKPOINT == 0:
+            stored.checkpoint()
+        curvature = math.fsum(stored.values().map(lambda own: (own.direction * own.product).sum()).collect())
+        previous.unpersist()
+        state, previous_norm = stored.mapValues(partial(_move, norm / curvature)), norm
     raise ArithmeticError(f"No solution within {tolerance} after {max_steps} steps")
 
 
-class _PinnedLinks:
-    """The links salted, partitioned by one of their ends and cached, so that no step shuffles them again."""
+class _Blocks:
+    """RDDs of (block, content), all partitioned alike, so that only the messages between them are shuffled."""
 
-    def __init__(self, links: DataFrame, end: str):
-        self._hot = HotKeys(links, [end])
-        # Adaptive execution has sized the links' partitions. A single one wouldn't count as hash partitioned.
-        self._partitions = max(links.rdd.getNumPartitions(), 2)
-        self.rows = self._place(self._hot.split(links)).persist()
+    def __init__(self, spark: SparkSession, rows: int):
+        spread = min(rows // MIN_ROWS_PER_BLOCK, spark.sparkContext.defaultParallelism)
+        self.count, self._kept = max(math.ceil(rows / MAX_ROWS_PER_BLOCK), spread, 2), []
+        shared_folder(spark)
 
-    def join(self, values: DataFrame) -> DataFrame:
-        return self.rows.join(self._place(self._hot.copy(values)).hint("shuffle_hash"), self._hot.join_key)
+    def of(self, *key: str) -> Column:
+        return F.pmod(F.xxhash64(*key), self.count).cast("int")
 
-    def _place(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self._partitions, *self._hot.join_key)
+    def pack(self, rows: DataFrame, build: Callable[[pa.Table], Any], **derived: Column) -> RDD:
+        """What `build` makes of the rows of each `block`. The `derived` columns are added after the shuffle."""
 
+        def packed(table: pa.Table) -> pa.Table:
+            content = pickle.dumps(build(table))
+            pa.default_memory_pool().release_unused()
+            return pa.table({"block": table["block"][:1], "content": [content]})
 
-class _Matrix:
-    """A vector that is small enough is broadcast to the links. For a larger one they are also kept by node."""
-
-    def __init__(self, links: DataFrame, bridges: DataFrame | None, vector_bytes: int):
-        self._bridges = None if bridges is None else _PinnedLinks(bridges, "other")
-        couplings = links.select("node", "group", "weight", (F.col("weight") * F.col("strength")).alias("coupling"))
-        self._by_group = _PinnedLinks(couplings, "group")
-        self._by_node = None if fits_broadcast(vector_bytes) else _PinnedLinks(couplings.drop("coupling"), "node")
-
-    def times(self, state: DataFrame, vector: Column) -> DataFrame:
-        """The state, which has one row of numbers per node, with the `product` of the matrix and the vector."""
-        values = state.select("node", vector.alias("value"))
-        sent = self._by_node.join(values) if self._by_node else self._by_group.rows.join(F.broadcast(values), "node")
-        group_sums = sent.groupBy("group").agg(F.expr("sum(weight * value) AS value"))
-        if self._bridges:
-            crossing = self._bridges.join(group_sums.toDF("other", "value")).selectExpr("group", "factor * value")
-            group_sums = group_sums.union(crossing).groupBy("group").agg(F.sum("value").alias("value"))
-        messages = self._by_group.join(group_sums).selectExpr(
-            "node", "coupling * value AS received", "coupling * weight AS own_share"
-        )
-        # Summing the state along with the messages saves a join.
-        together = union_all(state, messages)
-        merged = together.groupBy("node").sum(*together.columns[1:]).toDF(*together.columns)
-        from_others = F.coalesce(F.col("received") - F.col("own_share") * vector, F.lit(0.0))
-        return merged.withColumn("product", F.col("diagonal") * vector - from_others).drop("received", "own_share")
+        dealt = rows.repartitionById(self.count, "block").select("*", *named(**derived))
+        built = dealt.groupBy("block").applyInArrow(packed, "block int, content binary")
+        return built.rdd.map(lambda row: (row.block, pickle.loads(row.content))).partitionBy(self.count)
+
+    def deliver(self, blocks: RDD, messages: RDD, read: Callable[[Any, Inbox], Any]) -> RDD:
+        """What each block makes of its messages. They are read in a fixed order, so that sums are repeatable."""
+
+        def opened(received: Iterator[tuple[int | None, Any]]) -> Any:
+            inbox = dict(received)
+            return read(inbox.pop(None), dict(sorted(inbox.items())))
+
+        together = blocks.mapValues(lambda own: (None, own)).union(messages.partitionBy(self.count))
+        return together.groupByKey(self.count).mapValues(opened)
+
+    def keep(self, blocks: RDD) -> RDD:
+        self._kept.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        return blocks
 
     def close(self) -> None:
-        for pinned in filter(None, [self._by_node, self._by_group, self._bridges]):
-            pinned.rows.unpersist()
+        for blocks in self._kept:
+            blocks.unpersist()
+
+
+class _Matrix:
+    """The links in blocks of groups. A hot group is cut into pieces, which bridges make one again."""
+
+    def __init__(
+        self,
+        blocks: _Blocks,
+        nodes: DataFrame,
+        links: DataFrame,
+        hot: HotKeys,
+        bridges: DataFrame | None = None,
+        groups: DataFrame | None = None,
+    ):
+        self._blocks, self._links = blocks, links
+        equations = nodes.where(present("node")).selectExpr("node", "double(diagonal)", "double(target)")
+        equations = equations.withColumn("block", blocks.of("node"))
+        self._equations = blocks.keep(blocks.pack(equations, lambda table: table.sort_by("node")))
+
+        numbers = ["double(weight)", "double(strength)"] if groups is None else ["double(weight)"]
+        placed = hot.split(links.where(present("node", "group")).selectExpr("node", "group", *numbers))
+        if groups is not None:
+            placed = union_all(placed, hot.copy(groups.where(present("group"))))
+        placed = placed.withColumn("block", blocks.of(*hot.join_key))
+        self._named = blocks.keep(blocks.pack(placed, _number_links, home=blocks.of("node")))
+
+        self._bridged = bridges is not None or hot.join_key != hot.key
+        if self._bridged:
+            crossings = blocks.pack(_crossings(placed, bridges), lambda table: table)
+            asked = self._named.join(crossings, blocks.count).flatMap(_ask_for_sums)
+            self._groups = blocks.keep(blocks.deliver(self._named, asked, _with_bridges))
+        else:
+            self._groups = blocks.keep(self._named.mapValues(lambda own: own.groups))
+
+    def start(self) -> RDD:
+        """The state at x = 0. Blocks of groups tell the blocks of nodes which ids they hold, this one time."""
+        members = self._named.flatMap(lambda block: _send(block[0], block[1].groups.routes, block[1].node_ids))
+        return self._blocks.deliver(self._equations, members, _start)
+
+    def eliminate_groups(self, state: RDD) -> RDD:
+        return self._blocks.deliver(state, self._groups.flatMap(_send_eliminated), _without_groups)
+
+    def times(self, state: RDD) -> RDD:
+        """The state with the `product` of the matrix and its `direction`."""
+        return self._blocks.deliver(state, self._sums(state, "direction").flatMap(_send_shares), _with_product)
+
+    def solution(self, state: RDD) -> DataFrame:
+        return self._stored(self._equations.join(state, self._blocks.count).values().flatMap(_solution), "node", "x")
+
+    def totals(self, state: RDD) -> DataFrame:
+        ids = self._named.mapValues(lambda own: own.group_ids)
+        pieces = ids.join(self._sums(state, "x").mapValues(lambda own: own[2]), self._blocks.count).values()
+        pieces = self._stored(pieces.flatMap(lambda own: zip(own[0].to_pylist(), own[1].tolist())), "group", "total")
+        return pieces.groupBy("group").agg(F.max("total").alias("total"))
+
+    def _sums(self, state: RDD, vector: str) -> RDD:
+        values = state.flatMap(lambda block: _send(block[0], block[1].routes, getattr(block[1], vector)))
+        summed = self._blocks.deliver(self._groups, values, _sum_groups)
+        return self._blocks.deliver(summed, summed.flatMap(_send_sums), _add_sums) if self._bridged else summed
+
+    def _stored(self, rows: RDD, key: str, value: str) -> DataFrame:
+        schema = self._links.select(key, F.lit(0.0).alias(value)).schema
+        return materialize(self._links.sparkSession.createDataFrame(rows, schema, verifySchema=False))
+
+
+def _crossings(placed: DataFrame, bridges: DataFrame | None) -> DataFrame:
+    """(group, block, other, source, factor): the pieces of groups, in `source` blocks, that add to each piece's sum."""
+    pieces = materialize(placed.select("group", "block").distinct())
+    cut = pieces.groupBy("group").count().where(F.col("count") > 1)
+    ties = cut.selectExpr("group", "group AS other", "1D AS factor", "true AS within")
+    if bridges is not None:
+        ties = union_all(ties, bridges.selectExpr("group", "other", "double(factor)", "false AS within"))
+    targets = materialize(shuffled_join(ties, pieces, ["group"]))
+    crossings = shuffled_join(targets, pieces.toDF("other", "source"), ["other"])
+    return crossings.where("not within or block != source").drop("within")
+
+
+def _changed(block: SimpleNamespace, **fields: Any) -> SimpleNamespace:
+    return SimpleNamespace(**vars(block) | fields)
+
+
+def _positions_by_block(blocks: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(blocks, kind="stable").astype(np.int32)
+    found, starts = np.unique(blocks[order], return_index=True)
+    return dict(zip(found.tolist(), np.split(order, starts[1:])))
+
+
+def _positions(ids: pa.Array, known: pa.Array) -> np.ndarray:
+    return pc.index_in(ids, known).to_numpy()
+
+
+def _positions_of_each(ids: dict[int, pa.Array], known: pa.Array) -> dict[int, np.ndarray]:
+    positions = _positions(pa.chunked_array(ids.values(), known.type), known)
+    return dict(zip(ids, np.split(positions, np.cumsum(list(map(len, ids.values())), dtype=int))))
+
+
+def _send(sender: int, routes: dict[int, np.ndarray], values: np.ndarray | pa.Array) -> Messages:
+    return ((receiver, (sender, values.take(positions))) for receiver, positions in routes.items())
+
+
+def _number_links(rows: pa.Table) -> _NamedGroups:
+    """Ids are numbered in sorted order, so that a block that is built again still fits the others' routes.
+
+    A row without a node only describes its group.
+    """
+    node_ids, group_ids = rows["node"].unique().drop_null().sort(), rows["group"].unique().sort()
+    groups, group = _Groups(), _positions(rows["group"], group_ids)
+    for name in {"strength", "leaning"}.intersection(rows.column_names):
+        vars(groups)[name] = numbers = np.zeros(len(group_ids))
+        numbers[group[rows[name].is_valid().to_numpy()]] = rows[name].drop_null().to_numpy()
+
+    links = np.flatnonzero(rows["node"].is_valid().to_numpy())
+    node = _positions(rows["node"].drop_null(), node_ids)
+    order = np.argsort(group[links].astype(np.int64) * len(node_ids) + node)
+    links, groups.node = links[order], node[order]
+    groups.group, groups.weight = group[links], rows["weight"].to_numpy()[links]
+    home = np.empty(len(node_ids), np.int32)
+    home[groups.node] = rows["home"].to_numpy()[links]
+    groups.routes = _positions_by_block(home)
+    return _NamedGroups(groups=groups, node_ids=node_ids, group_ids=group_ids)
+
+
+def _ask_for_sums(block: tuple[int, tuple[_NamedGroups, pa.Table]]) -> Messages:
+    sender, (own, crossings) = block
+    targets, factors = _positions(crossings["group"], own.group_ids), crossings["factor"].to_numpy()
+    for source, rows in _positions_by_block(crossings["source"].to_numpy()).items():
+        yield source, (sender, (crossings["other"].take(rows).combine_chunks(), targets[rows], factors[rows]))
+
+
+def _with_bridges(own: _NamedGroups, asked: Inbox) -> _Groups:
+    sources = _positions_of_each({block: others for block, (others, _, _) in asked.items()}, own.group_ids)
+    return _changed(own.groups, bridges={block: (sources[block], *asked[block][1:]) for block in asked})
+
+
+def _sum_groups(groups: _Groups, inbox: Inbox) -> _Sums:
+    values = np.empty(sum(map(len, inbox.values())))
+    for sender, sent in inbox.items():
+        values[groups.routes[sender]] = sent
+    sums = np.bincount(groups.group, groups.weight * values[groups.node], len(groups.strength))
+    return groups, values, sums.astype(float)
+
+
+def _send_sums(block: tuple[int, _Sums]) -> Messages:
+    sender, (groups, _, sums) = block
+    for receiver, (sources, targets, factors) in groups.bridges.items():
+        yield receiver, (sender, (targets, factors * sums[sources]))
+
+
+def _add_sums(own: _Sums, inbox: Inbox) -> _Sums:
+    groups, values, sums = own
+    sums = sums.copy()
+    for targets, amounts in inbox.values():
+        np.add.at(sums, targets, amounts)
+    return groups, values, sums
+
+
+def _send_shares(block: tuple[int, _Sums]) -> Messages:
+    """What each member gets from the other members of its groups in this block."""
+    sender, (groups, values, sums) = block
+    shares = sums[groups.group] - groups.weight * values[groups.node]
+    shares *= groups.weight * groups.strength[groups.group]
+    return _send(sender, groups.routes, np.bincount(groups.node, shares))
+
+
+def _with_product(own: _Nodes, inbox: Inbox) -> _Nodes:
+    product = own.diagonal * own.direction
+    for sender, shares in inbox.items():
+        product[own.routes[sender]] -= shares
+    return _changed(own, product=product)
+
+
+def _start(equations: pa.Table, members: Inbox) -> _Nodes:
+    routes, zeros = _positions_of_each(members, equations["node"].combine_chunks()), np.zeros(len(equations))
+    diagonal, target = equations["diagonal"].to_numpy(), equations["target"].to_numpy()
+    return _Nodes(routes=routes, diagonal=diagonal, residual=target, x=zeros, direction=zeros)
+
+
+def _send_eliminated(block: tuple[int, _Groups]) -> Messages:
+    """What the groups' own equations take from each member's diagonal and target."""
+    sender, groups = block
+    diagonal = np.bincount(groups.node, groups.weight**2 * groups.strength[groups.group])
+    target = np.bincount(groups.node, groups.weight * groups.leaning[groups.group])
+    return ((receiver, (sender, (diagonal[places], target[places]))) for receiver, places in groups.routes.items())
+
+
+def _without_groups(own: _Nodes, inbox: Inbox) -> _Nodes:
+    numbers = np.stack([own.diagonal, own.residual])
+    for sender, taken in inbox.items():
+        numbers[:, own.routes[sender]] -= taken
+    return _changed(own, diagonal=numbers[0], residual=numbers[1])
+
+
+def _progress(own: _Nodes) -> tuple[float, float]:
+    return (own.residual**2 / own.diagonal).sum(), np.abs(own.residual).max()
+
+
+def _turn(momentum: float, own: _Nodes) -> _Nodes:
+    return _changed(own, direction=own.residual / own.diagonal + momentum * own.direction)
+
+
+def _move(step: float, own: _Nodes) -> _Nodes:
+    return _changed(own, x=own.x + step * own.direction, residual=own.residual - step * own.product)
+
+
+def _solution(block: tuple[pa.Table, _Nodes]) -> Iterator[tuple[Any, float]]:
+    equations, own = block
+    return zip(equations["node"].to_pylist(), own.x.tolist())
+
+
+# Tasks receive this module's code with the closure, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -25,12 +25,17 @@ class HotKeys:
 
     Their rows are split by a salt, and the matching rows of the other side are copied once per salt.
     The salt is a hash of the row, so a retried task sends every row to the same place again.
+
+    A table that is counted already needs no pass: give one row per key, and name its count in `counted`.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], rows_per_task: int | None = None):
+    def __init__(
+        self, rows: DataFrame, key: Sequence[str], rows_per_task: int | None = None, counted: str | None = None
+    ):
         self.key, self._types = list(key), [rows.schema[name].dataType for name in key]
-        salts = F.ceil(F.count("*") / (rows_per_task or ROWS_PER_TASK)).alias("_salts")
-        crowded = rows.groupBy(self._key_hash.alias("_hot")).agg(salts).where(F.col("_salts") > 1)
+        hot, count = self._key_hash.alias("_hot"), F.col(counted) if counted else F.count("*")
+        salts = F.ceil(count / (rows_per_task or ROWS_PER_TASK)).alias("_salts")
+        crowded = (rows.select(hot, salts) if counted else rows.groupBy(hot).agg(salts)).where(F.col("_salts") > 1)
         found = crowded.orderBy(F.desc("_salts"), "_hot").take(MAX_HOT_KEYS)
         self._salts = None
         if found:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.sampling import is_held_out
-from reelyard.operators.frames import materialize, materialize_measured, named
-from reelyard.operators.linear import solve
-from reelyard.operators.skew import HotKeys, salted_join
+from reelyard.operators.frames import materialize, materialize_measured, named, present
+from reelyard.operators.linear import solve_two_sided
+from reelyard.operators.skew import HotKeys
 from reelyard.ratings.stars import clip_to_scale, mean_rating, rating_totals, summed_totals
 
 PENALTY = 5.0
@@ -33,21 +33,21 @@ def fit_offsets(totals: DataFrame, penalty: float = PENALTY, tolerance: float =
     totals, measured = materialize_measured(totals, mean=F.try_divide(F.sum("rating_sum"), F.sum(count)))
     excess = F.col("rating_sum") - (measured["mean"] or 0.0) * count
 
-    damping = 1 / (F.sum(count) + penalty)
-    users = totals.groupBy("userid").agg(*named(damping=damping, leaning=F.sum(excess) * damping))
-    pairs = materialize(salted_join(totals, users, ["userid"]))
+    pairs, stray = totals.where(present("userid")), F.isnull("movieid").cast("int")
+    tallies = named(size=F.count("*"), stray_count=F.sum(stray * count), stray_sum=F.sum(stray * F.col("rating_sum")))
+    users = materialize(pairs.groupBy(F.col("userid").alias("group")).agg(*summed_totals(), *tallies))
+    movies = materialize(pairs.groupBy(F.col("movieid").alias("node")).agg(*summed_totals()))
+    equation = {"diagonal": count + penalty, "target": excess}
+    links = pairs.select("movieid", "userid", count).toDF("node", "group", "weight")
+    solved, explained = solve_two_sided(movies.withColumns(equation), users.withColumns(equation), links, tolerance)
 
-    diagonal = penalty + F.sum(count - F.col("damping") * count * count)
-    equation = named(diagonal=diagonal, target=F.sum(excess - count * F.col("leaning")))
-    movies = materialize(pairs.groupBy(F.col("movieid").alias("node")).agg(*summed_totals(), *equation))
-    links = pairs.select("movieid", "userid", count, "damping").toDF("node", "group", "weight", "strength")
-    movie_offsets = movies.join(solve(movies, links, tolerance), "node").select(
+    movie_offsets = movies.join(solved, "node").select(
         F.col("node").alias("movieid"), count, mean_rating(), F.col("x").alias("movie_offset")
     )
-
-    explained = salted_join(pairs, movie_offsets.select("movieid", "movie_offset"), ["movieid"])
-    user_offset = F.sum(excess - count * F.col("movie_offset")) * damping
-    return Offsets(measured["mean"], movie_offsets, explained.groupBy("userid").agg(user_offset.alias("user_offset")))
+    of_movies = {"rating_count": count - F.col("stray_count"), "rating_sum": F.col("rating_sum") - F.col("stray_sum")}
+    raters = users.withColumns(of_movies).where(count > 0).join(explained, "group")
+    user_offset = named(userid=F.col("group"), user_offset=(excess - F.col("total")) / (count + penalty))
+    return Offsets(measured["mean"], movie_offsets, raters.select(*user_offset))
 
 
 def adjust_for_raters(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:

@@ -22,18 +22,23 @@ def recommend(ratings: DataFrame, count: int = 10) -> DataFrame:
     movies = votes.select("movieid").distinct().join(offsets.movies, "movieid", "left").fillna(0.0, "movie_offset")
     movies = materialize(movies.select("movieid", "movie_offset", (-F.col("movie_offset")).alias("handicap")))
     chart = sum_before(movies, [], ["handicap", "movieid"], place=F.lit(1)).drop("handicap")
+    # Even the most active user finds enough movies in this head of the chart, so votes below it change no list.
+    users, activity = materialize_measured(votes.groupBy("userid").count(), most=F.max("count"))
+    chart = chart.where(F.col("place") < (activity["most"] or 0) + count)
     chart, measured = materialize_measured(chart, bytes=F.sum(row_bytes(*chart.columns)))
     chart_bytes = measured["bytes"] or 0
 
-    rated = materialize(lookup_join(votes, chart, ["movieid"], chart_bytes).select("userid", "place"))
-    listed = lookup_join(_first_free_places(rated, count), chart, ["place"], chart_bytes).where(F.isnotnull("movieid"))
+    placed = lookup_join(votes.select("userid", "movieid"), chart, ["movieid"], chart_bytes)
+    rated = materialize(placed.where(F.isnotnull("place")).select("userid", "place"))
+    free = _first_free_places(users, rated, count)
+    listed = lookup_join(free, chart, ["place"], chart_bytes).where(F.isnotnull("movieid"))
     return listed.join(offsets.users, "userid", "left").select("userid", "rank", "movieid", predicted_vote(offsets))
 
 
-def _first_free_places(rated: DataFrame, count: int) -> DataFrame:
+def _first_free_places(users: DataFrame, rated: DataFrame, count: int) -> DataFrame:
     """(userid, place, rank). A run of free places starts at the top or right after a rated place, and ends at one."""
     starts = rated.select("userid", *named(place=F.col("place") + 1, change=F.lit(1)))
-    top = rated.select("userid", *named(place=F.lit(0), change=F.lit(1))).distinct()
+    top = users.select("userid", *named(place=F.lit(0), change=F.lit(1)))
     changes = union_all(top, starts, rated.withColumn("change", F.lit(-1)))
     edges = changes.groupBy("userid", "place").agg(F.sum("change").alias("change")).where(F.col("change") != 0)
 

@@ -1,11 +1,14 @@
 import csv
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelyard.schemas import INPUTS
@@ -78,3 +81,23 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """The size of the shuffle files that a job writes in a local session."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, sizes, finished = files(), {}, False
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(lambda: job().write.format("noop").mode("overwrite").save())
+        # Spark deletes the files of finished steps while the job goes on.
+        while not finished:
+            finished = wait([running], timeout=0.2).done
+            for file in files() - earlier:
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+    running.result()
+    return sum(sizes.values())

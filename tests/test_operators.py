@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelyard.operators.components import connected_components
 from reelyard.operators.frames import literal_table
 from reelyard.operators.keyed import latest_per_key, top_per_key
-from reelyard.operators.linear import solve
+from reelyard.operators.linear import solve, solve_two_sided
 from reelyard.operators.ordered import exact_median, last_before, sum_before
 from reelyard.operators.overlap import overlapping_pairs
 from reelyard.operators.skew import HotKeys, lookup_join, salted_join
@@ -120,3 +120,20 @@ def test_solver_agrees_with_a_dense_solve_or_says_that_it_gave_up(spark, as_if_l
     )
     with pytest.raises(ArithmeticError):
         solve(nodes, links, max_steps=1)
+
+
+def test_two_sided_solver_agrees_with_a_dense_solve_across_blocks_and_cut_groups(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("reelyard.operators.linear.MAX_ROWS_PER_BLOCK", 10)
+    rng = np.random.default_rng(4)
+    weights, target = rng.integers(0, 3, (12, 4)).astype(float), rng.normal(size=16)
+    weights[0], weights[:, 3] = 0, 0
+    matrix = np.block([[np.diag(5 + weights.sum(axis=1)), weights], [weights.T, np.diag(5 + weights.sum(axis=0))]])
+    expected = np.linalg.solve(matrix, target)[:12]
+
+    nodes = literal_table(spark, zip(range(12), matrix.diagonal(), target), "node int, diagonal double, target double")
+    rows = zip(range(4), matrix.diagonal()[12:], target[12:], np.count_nonzero(weights, axis=0))
+    groups = literal_table(spark, rows, "group int, diagonal double, target double, size long")
+    rows = [(node, group, weights[node, group]) for node, group in zip(*weights.nonzero())]
+    solved, totals = solve_two_sided(nodes, groups, literal_table(spark, rows, "node int, group int, weight double"))
+    assert [row.x for row in sorted(solved.collect())] == pytest.approx(expected, abs=1e-8)
+    assert [row.total for row in sorted(totals.collect())] == pytest.approx(weights.T @ expected, abs=1e-7)

@@ -14,10 +14,11 @@ from reelyard.functions.sql import tags
 from reelyard.operators import overlap
 from reelyard.ratings import queries, similarity, sketches
 from reelyard.ratings.offsets import fit_to_training_votes
+from reelyard.ratings.recommendations import recommend
 from reelyard.ratings.similarity import most_similar
 from reelyard.ratings.sql import SIMILAR_MOVIES
 from reelyard.sources.inputs import read_input
-from tests.helpers import arrow_table, assert_same_rows, picked, rows_of, run_sql, stored_rows
+from tests.helpers import arrow_table, assert_same_rows, picked, rows_of, run_sql, shuffled_bytes, stored_rows
 
 
 def votes_in(inputs):
@@ -168,3 +169,19 @@ def test_most_rated_with_far_more_movies_than_the_sketch_holds(spark):
     ratings = spark.range(0, 500_000, numPartitions=7).select(movie.alias("movieid"), F.lit(3.0).alias("rating"))
     counts = Counter(ratings.toArrow()["movieid"].to_pylist())
     assert_finds_the_heavy_movies(sketches.most_rated(ratings).collect(), counts)
+
+
+MANY_VOTES = 40_000
+
+
+@pytest.fixture
+def many_votes(spark, monkeypatch):
+    """Random votes of a given number of users for 4,000 movies, whose whole list is too long to broadcast."""
+    monkeypatch.setattr("reelyard.operators.skew.MAX_BROADCAST_BYTES", 50_000)
+    return lambda users: spark.range(MANY_VOTES).selectExpr(
+        f"id % {users} AS userid", "pmod(xxhash64(id), 4000) AS movieid", "double(1 + pmod(hash(id), 5)) AS rating"
+    )
+
+
+def test_recommending_shuffles_a_vote_only_a_few_times(spark, many_votes):
+    assert shuffled_bytes(spark, lambda: recommend(many_votes(6_000))) / MANY_VOTES < 90
