@@ -1,9 +1,8 @@
-"""Finding the sets that share at least a given number of members, exactly, with a prefix filter.
+"""Finding the sets that share at least a given number of members, exactly.
 
-Order all members from rarest to commonest. Two sets with k common members must share one that is not
-among the k - 1 commonest of either set (Chaudhuri, Ganti and Kaushik, ICDE 2006). So each set puts its
-k - 1 commonest members aside: they propose no candidates and are only looked up for the candidates that
-rarer members propose. The commonest member of all is put aside by every set, however many hold it.
+Each set is sent the lists of the later sets of its ordinary members, and counts its partners where it is. Most pairs
+share too little and are dropped there, without ever being shuffled as rows. Members of very many sets, the hubs, are
+not listed: they are only looked up for the pairs that could reach the number with them.
 
 All functions take distinct (set, member) rows, which should be materialized.
 """
@@ -11,9 +10,10 @@ All functions take distinct (set, member) rows, which should be materialized.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.frames import materialize, materialize_measured, named, union_all
+from reelyard.operators import skew
+from reelyard.operators.frames import materialize, materialize_measured, named, present, union_all
 from reelyard.operators.keyed import top_per_key
-from reelyard.operators.skew import HotKeys, salted_join
+from reelyard.operators.skew import HotKeys, lookup_join, measure_bytes, row_bytes, salted_join
 
 # A member's candidates are produced in blocks of this many sets. One that fills more than a block is a hub.
 SETS_PER_BLOCK = 1_000
@@ -21,13 +21,17 @@ SETS_PER_BLOCK = 1_000
 # Listing the subsets of a set's hubs doubles in cost with each one. Sets with more take a longer, equally exact way.
 MAX_SUBSET_HUBS = 7
 
+# Few enough to be counted in memory.
+PAIRS_PER_TASK = 1_000_000
+
 
 def hub_memberships(memberships: DataFrame) -> DataFrame | None:
     """The rows of the hubs, each with its member's number of `sets` and its set's of `hubs`. None without hubs."""
-    hubs, found = materialize_measured(_reach(memberships).where(F.col("sets") > SETS_PER_BLOCK), hubs=F.count("*"))
-    if not found["hubs"]:
+    hubs = memberships.groupBy("member").agg(F.count("*").alias("sets")).where(F.col("sets") > SETS_PER_BLOCK)
+    hubs, found = materialize_measured(hubs, bytes=F.sum(row_bytes("member", "sets")))
+    if not found["bytes"]:
         return None
-    rows = materialize(salted_join(memberships, hubs, ["member"]))
+    rows = materialize(lookup_join(memberships, hubs, ["member"], found["bytes"]).where(present("sets")))
     return materialize(salted_join(rows, rows.groupBy("set").agg(F.count("*").alias("hubs")), ["set"]))
 
 
@@ -66,64 +70,77 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int, hubs: DataFrame |
     """
     if min_shared < 2:
         raise ValueError("The prefix filter needs an overlap of at least 2")
-    aside = [f"aside_{place}" for place in range(min_shared - 1)]
-    pairs = _candidates(_prefixes(memberships, aside, spare_hubs=hubs is not None), aside)
-
-    for checked, name in enumerate(aside, start=1):
-        # Pairs with nothing to look up get a random key, so that they can't pile up on one set.
-        random_set = F.hash("left", "right").cast(pairs.schema["right"].dataType)
-        held = memberships.select("set", F.col("member").alias(name), F.lit(1).alias("held"))
-        pairs = (
-            pairs.withColumn("set", F.when(F.isnull(name), random_set).otherwise(F.col("right")))
-            .join(held, ["set", name], "left")
-            .withColumn("shared", F.col("shared") + F.coalesce("held", F.lit(0)))
-            .drop("set", name, "held")
-            .where(F.col("shared") + F.col("possible_hubs") + len(aside) - checked >= min_shared)
-        )
+    left_to_caller = hubs is not None
+    hubs = hubs if left_to_caller else hub_memberships(memberships)
+    ordinary = memberships.where(present("set", "member"))
     if hubs is None:
-        return pairs.select("left", "right", "shared", F.lit(0).alias("shared_hubs"))
-
-    pairs, undecided = materialize(pairs), F.col("possible_hubs") > 0
+        pairs = _ordinary_overlaps(ordinary, _profiles(ordinary, ordinary.limit(0)), min_shared)
+        return pairs.withColumn("shared_hubs", F.lit(0))
+
+    members = materialize(hubs.select("member", "sets").distinct())
+    ordinary = lookup_join(ordinary, members, ["member"], measure_bytes(members, *members.columns))
+    ordinary = ordinary.where(F.isnull("sets")).drop("sets")
+    profiles = _profiles(ordinary, hubs)
+    pairs = _ordinary_overlaps(ordinary, profiles, min_shared)
+    if not left_to_caller:
+        pairs = union_all(pairs, _hub_candidates(hubs, min_shared))
+        pairs = pairs.groupBy("left", "right").agg(F.max("shared").alias("shared"))
+
+    pairs = _with_possible_hubs(materialize(pairs), profiles)
+    pairs = materialize(pairs.where(F.col("shared") + F.col("possible_hubs") >= min_shared))
+    undecided = F.col("possible_hubs") > 0
     pairs = union_all(pairs.where(~undecided), with_shared_hubs(pairs.where(undecided), hubs)).fillna(0, "shared_hubs")
     shared = F.col("shared") + F.col("shared_hubs")
     return pairs.where(shared >= min_shared).select("left", "right", shared.alias("shared"), "shared_hubs")
 
 
-def _reach(memberships: DataFrame) -> DataFrame:
-    return memberships.groupBy("member").agg(F.count("*").alias("sets"))
+def _profiles(ordinary: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each set's `size` in ordinary members, its number of `hubs`, and a `signature` with a hashed bit for each hub."""
+    rows = union_all(ordinary, hubs.selectExpr("set", "shiftleft(1L, hash(member)) AS bit"))
+    profile = named(size=F.count("member"), hubs=F.count("bit"), signature=F.bit_or("bit"))
+    return materialize(rows.groupBy("set").agg(*profile))
 
 
-def _prefixes(memberships: DataFrame, aside: list[str], spare_hubs: bool) -> DataFrame:
-    """The memberships that propose candidates, each with its set's put-aside members, rarest first.
+def _ordinary_overlaps(ordinary: DataFrame, profiles: DataFrame, min_shared: int) -> DataFrame:
+    """(left, right, shared) by ordinary members, if hubs could do the rest. The left set has the fewer hubs."""
+    described = HotKeys(profiles, ["set"], counted="size").join(ordinary, profiles.drop("signature"), shuffle=True)
+    entry = F.struct("hubs", "set", (F.col("size") > skew.ROWS_PER_TASK).alias("hot"))
+    lists = described.groupBy("member").agg(F.sort_array(F.collect_list(entry)).alias("sets")).where("size(sets) > 1")
+    lists = lists.select(*named(ids=F.col("sets.set"), hubs=F.col("sets.hubs"), hot=F.col("sets.hot")))
+    lists, measured = materialize_measured(lists, pairs=F.sum(F.size("ids") * (F.size("ids") - 1) / 2))
 
-    They also carry the number of the set's `hubs`, and a `signature` in which each of those sets one hashed bit.
-    """
+    later = lists.select("*", F.posexplode("ids").alias("place", "left")).where("place < size(ids) - 1")
+    later = later.selectExpr(
+        "left", "hubs[place] AS hubs", "hot[place] AS hot", "slice(ids, place + 2, size(ids)) AS ids"
+    )
+    cores = ordinary.sparkSession.sparkContext.defaultParallelism
+    tasks = max(int((measured["pairs"] or 0) / PAIRS_PER_TASK), cores)
 
-    def is_hub(sets: Column) -> Column:
-        return F.lit(spare_hubs) & (sets > SETS_PER_BLOCK)
+    def counted(rows: DataFrame) -> DataFrame:
+        pairs = rows.withColumn("right", F.explode("ids")).groupBy("left", "right", "hubs")
+        return pairs.agg(F.count("*").alias("shared")).where(F.col("shared") + F.col("hubs") >= min_shared).drop("hubs")
+
+    # A hot set's lists would be too many for one task, so its pairs are summed where they arise and then spread.
+    return union_all(counted(later.where("not hot").repartition(tasks, "left")), counted(later.where("hot")))
 
-    placed = materialize(salted_join(memberships, _reach(memberships).where(F.col("sets") > 1), ["member"]))
-    place = F.struct("sets", "member")
-    commonest = top_per_key(placed, ["set"], [F.desc("sets"), F.desc("member")], len(aside)).withColumn("place", place)
-    bits = placed.where(is_hub(F.col("sets"))).withColumn("bit", F.expr("shiftleft(1L, hash(member))"))
-    tails = union_all(commonest, bits).groupBy("set").agg(
-        *named(tail=F.sort_array(F.collect_list("place")), hubs=F.count("bit"), signature=F.bit_or("bit"))
-    )
 
-    cut, put_aside = F.get("tail", 0), {name: F.get("tail", index) for index, name in enumerate(aside)}
-    to_look_up = [F.when(~is_hub(entry["sets"]), entry["member"]).alias(name) for name, entry in put_aside.items()]
-    prefixes = salted_join(placed.where(~is_hub(F.col("sets"))), tails, ["set"]).where(place < cut)
-    return materialize(prefixes.select("member", "set", "hubs", "signature", cut.alias("cut"), *to_look_up))
-
-
-def _candidates(prefixes: DataFrame, aside: list[str]) -> DataFrame:
-    """Pairs whose prefixes meet. The left prefix ends first, so all uncounted common members are in its tail."""
-    left = prefixes.withColumnsRenamed({"set": "left", "hubs": "left_hubs"})
-    right = prefixes.drop(*aside).toDF("member", "right", "right_hubs", "right_signature", "right_cut")
-    met = HotKeys(prefixes, ["member"], SETS_PER_BLOCK).join(left, right)
-    cut, right_cut = F.col("cut"), F.col("right_cut")
-    once = met.where((cut < right_cut) | ((cut == right_cut) & (F.col("left") < F.col("right"))))
-    may_share_hubs = F.col("signature").bitwiseAND(F.col("right_signature")) != 0
-    possible_hubs = F.when(may_share_hubs, F.least("left_hubs", "right_hubs")).otherwise(0).alias("possible_hubs")
-    pairs = once.groupBy("left", "right", "left_hubs", "right_hubs", possible_hubs, *aside)
-    return pairs.agg(F.count("*").alias("shared"))
+def _hub_candidates(hubs: DataFrame, min_shared: int) -> DataFrame:
+    """Rows (left, right, shared = 0), in the order of `_ordinary_overlaps`, for sets that may share enough hubs.
+
+    Two sets with k common members share one that is not among the k - 1 commonest of either (Chaudhuri, Ganti and
+    Kaushik, ICDE 2006). So the commonest member of all proposes nothing, however many sets hold it.
+    """
+    commonest = top_per_key(hubs, ["set"], [F.desc("sets"), F.desc("member")], min_shared - 1)
+    prefixes = hubs.join(commonest, ["set", "member"], "left_anti")
+    prefixes = materialize(prefixes.select("member", F.struct("hubs", "set").alias("one")))
+    met = HotKeys(prefixes, ["member"], SETS_PER_BLOCK).join(prefixes, prefixes.toDF("member", "other"))
+    return met.where("one < other").selectExpr("one.set AS left", "other.set AS right", "0L AS shared")
+
+
+def _with_possible_hubs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add both sets' numbers of hubs, and `possible_hubs`: each bit that only the left signature has rules one out."""
+    hot, with_hubs = HotKeys(profiles, ["set"], counted="size"), profiles.where("hubs > 0").drop("size")
+    for end in ("left", "right"):
+        pairs = hot.on(end).join(pairs, with_hubs.toDF(end, f"{end}_hubs", f"{end}_signature"), "left")
+    possible = F.expr("coalesce(left_hubs - bit_count(left_signature & ~right_signature), 0)")
+    return pairs.withColumn("possible_hubs", possible).drop("left_signature", "right_signature")

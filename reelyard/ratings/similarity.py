@@ -27,7 +27,7 @@ def most_similar(ratings: DataFrame, count: int = 10, min_shared: int = 3) -> Da
     """
     audiences = materialize(votes(ratings).select("movieid", "userid").distinct().toDF("set", "member"))
     hubs = overlap.hub_memberships(audiences)
-    sizes = audiences.groupBy("set").agg(F.count("*").alias("size"))
+    sizes = materialize(audiences.groupBy("set").agg(F.count("*").alias("size")))
 
     pairs = both_ways(overlap.overlapping_pairs(audiences, min_shared, hubs).drop("shared_hubs"), "left", "right")
     if hubs is None:

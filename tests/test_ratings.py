@@ -185,3 +185,8 @@ def many_votes(spark, monkeypatch):
 
 def test_recommending_shuffles_a_vote_only_a_few_times(spark, many_votes):
     assert shuffled_bytes(spark, lambda: recommend(many_votes(6_000))) / MANY_VOTES < 90
+
+
+def test_pairs_that_share_too_few_users_are_not_shuffled_as_rows(spark, many_votes):
+    """Each vote is in about fifty pairs, of which hardly any has three users."""
+    assert shuffled_bytes(spark, lambda: most_similar(many_votes(400))) / MANY_VOTES < 140
