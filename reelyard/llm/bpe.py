@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from reelyard.llm.batches import offsets_of, ranges, slices, small_batches, utf8
 from reelyard.llm.merge_replay import Vocabulary, encode_words
-from reelyard.llm.tables import ARROW_BATCH_BYTES, for_python
 from reelyard.llm.word_split import SPLIT_PATTERN, WordSplitter
+from reelyard.operators.frames import ARROW_BATCH_BYTES, for_python
 
 # A task starts a new lexicon when the words in it take more than this. The ids are the same either way.
 LEXICON_BYTES = 8 * 2**20

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from reelyard.llm.batches import small_batches, utf8
 from reelyard.llm.byte_network import ByteNetwork, train_network
-from reelyard.llm.tables import attach, for_python, uniform
-from reelyard.operators.frames import materialize, materialize_as_table, named
+from reelyard.llm.tables import attach, uniform
+from reelyard.operators.frames import for_python, materialize, materialize_as_table, named
 
 UNDETERMINED = "und"
 

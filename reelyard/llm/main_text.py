@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from reelyard.llm.batches import slices
 from reelyard.llm.page_outline import Outline, read_tag
 from reelyard.llm.page_template import Member, article_blocks, nest_classes, own_headline
-from reelyard.llm.tables import attach, for_python
-from reelyard.operators.frames import materialize, materialize_as_table, named
+from reelyard.llm.tables import attach
+from reelyard.operators.frames import for_python, materialize, materialize_as_table, named
 
 # A class is frequent if it is on this many pages, and on this share of its host's. The share also bounds a
 # template's size: 20 times the tokens of an average page.

@@ -35,9 +35,9 @@ from reelyard.llm.hyperminhash import (
     sketch,
 )
 from reelyard.llm.set_links import LinkRule, components_by_joins, components_in_memory, grow_components
-from reelyard.llm.tables import attach, attach_to_texts, for_python, row_key
+from reelyard.llm.tables import attach, attach_to_texts, row_key
 from reelyard.operators.components import connected_components
-from reelyard.operators.frames import materialize, materialize_as_table, materialize_measured, named
+from reelyard.operators.frames import for_python, materialize, materialize_as_table, materialize_measured, named
 
 # What one task may hold of a bucket or a cluster. Larger ones take the distributed way, with the same result.
 SKETCHES_PER_TASK = 512

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from reelyard.llm.batches import small_batches
 from reelyard.llm.identifiers import TELLTALE, Span, canonical, find_identifiers
-from reelyard.llm.tables import attach, attach_to_texts, for_python, row_key
-from reelyard.operators.frames import materialize, materialize_as_table, named
+from reelyard.llm.tables import attach, attach_to_texts, row_key
+from reelyard.operators.frames import for_python, materialize, materialize_as_table, named
 from reelyard.operators.skew import fits_broadcast, measure_bytes, salted_join
 
 GENERALISED, REMOVED = "generalised", "removed"

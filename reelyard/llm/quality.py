@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.llm.batches import chain, offsets_of, slices, small_batches, token_hashes, utf8
-from reelyard.llm.tables import attach, for_python, uniform
-from reelyard.operators.frames import materialize, materialize_as_table, named
+from reelyard.llm.tables import attach, uniform
+from reelyard.operators.frames import for_python, materialize, materialize_as_table, named
 from reelyard.operators.ordered import sum_before
 
 # White space (0), word bytes (1) and punctuation (2). Letter case is kept, since it tells shouting from prose.

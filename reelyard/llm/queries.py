@@ -16,8 +16,8 @@ from reelyard.llm.personal_data import find_personal_data
 from reelyard.llm.quality import select_by_importance
 from reelyard.llm.set_links import LinkRule
 from reelyard.llm.sharding import assign_shards, equal_text_links
-from reelyard.llm.tables import for_python, read_table
-from reelyard.operators.frames import named
+from reelyard.llm.tables import read_table
+from reelyard.operators.frames import for_python, named
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 

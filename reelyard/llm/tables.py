@@ -6,27 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.llm.sieve import sieved_join
-from reelyard.operators.frames import fill_cores
 from reelyard.operators.skew import fits_broadcast, measure_bytes, shuffled_join
 
-ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 6 * 2**20
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def for_python(texts: DataFrame) -> DataFrame:
-    """Make rows ready for Python tasks: on all cores, and in small batches unless the session sets their size itself.
-
-    Spark's default batch of documents is tens of megabytes, of which a task holds several copies outside the heap.
-    """
-    if texts.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
-        texts.sparkSession.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-    return fill_cores(texts)
-
-
 def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a stored lookup table: by broadcast if its measured size allows it, otherwise with hot keys salted."""
     if _is_small(lookup):

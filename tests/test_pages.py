@@ -8,6 +8,7 @@ from datetime import timedelta
 from functools import cache, partial
 
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
 from reelyard.crawl import pages, queries
 from reelyard.crawl.pages import LIST_FIELDS, SCALAR_FIELDS
@@ -291,3 +292,20 @@ def test_selecting_from_damaged_markup(spark, html, selector, expected):
 def test_unsupported_selectors_fail_before_any_page_is_read(css):
     with pytest.raises(ValueError):
         Selector(css)
+
+
+def test_pages_reach_python_in_batches_of_a_few_megabytes(spark, monkeypatch):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    stored = spark.range(0, 800, numPartitions=4).selectExpr("concat('<p>', id, repeat('x', 100000)) AS html")
+    map_in_arrow, sizes = type(stored).mapInArrow, spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+
+    def watched(rows, select, schema):
+        def measure(batch):
+            sizes.add([batch.nbytes])
+            return batch
+
+        return map_in_arrow(rows, lambda batches: select(map(measure, batches)), schema)
+
+    monkeypatch.setattr(type(stored), "mapInArrow", watched)
+    assert select_from_html(stored, {"found": Selector("p")}).where("length(found[0]) > 100000").count() == 800
+    assert max(sizes.value) < 8 * 2**20
