@@ -12,7 +12,7 @@ from reelyard.operators.frames import literal_table
 from reelyard.people import network, queries
 from reelyard.people.identity import ROLES
 from reelyard.people.network import centrality
-from tests.helpers import assert_same_rows, plan_of, stored_rows, write_inputs
+from tests.helpers import assert_same_rows, plan_of, shuffled_bytes, stored_rows, write_inputs
 from tests.plain import find_id, like_value
 
 
@@ -184,3 +184,14 @@ def test_the_forms_of_names_are_not_broadcast_for_their_small_source_file(spark,
     corrected = queries.correct_manual_names(spark, inputs)
     assert [row.known_name for row in corrected.collect()] == ["Sima Vekul"]
     assert "Broadcast" not in plan_of(corrected)
+
+
+def test_centrality_does_not_shuffle_ids_at_every_step(spark, monkeypatch):
+    monkeypatch.setattr("reelyard.operators.skew.MAX_BROADCAST_BYTES", 50_000)
+    actor = "named_struct('person_id', concat('nm', 1000000 + pmod(xxhash64(id, n), 3000)))"
+    films = spark.range(2_000).selectExpr(
+        "concat('tt', 1000000 + id) AS film_id",
+        "string(null) AS director_id",
+        f"transform(sequence(1, 6), n -> {actor}) AS actors",
+    )
+    assert shuffled_bytes(spark, lambda: centrality(films)) / 12_000 < 220
