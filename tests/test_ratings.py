@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelyard.functions.sql import tags
 from reelyard.operators import overlap
 from reelyard.ratings import queries, similarity, sketches
-from reelyard.ratings.offsets import fit_to_training_votes, predict_held_out_votes
+from reelyard.ratings.offsets import adjust_for_raters, fit_to_training_votes, predict_held_out_votes
 from reelyard.ratings.recommendations import recommend
 from reelyard.ratings.similarity import most_similar
 from reelyard.ratings.sql import SIMILAR_MOVIES
@@ -187,6 +187,10 @@ def test_recommending_shuffles_a_vote_only_a_few_times(spark, many_votes):
     assert shuffled_bytes(spark, lambda: recommend(many_votes(6_000))) / MANY_VOTES < 90
 
 
+def test_adjusting_for_raters_does_not_shuffle_rows_at_every_step(spark, many_votes):
+    assert shuffled_bytes(spark, lambda: adjust_for_raters(many_votes(6_000))) / MANY_VOTES < 80
+
+
 def test_pairs_that_share_too_few_users_are_not_shuffled_as_rows(spark, many_votes):
     """Each vote is in about fifty pairs, of which hardly any has three users."""
     assert shuffled_bytes(spark, lambda: most_similar(many_votes(400))) / MANY_VOTES < 140
