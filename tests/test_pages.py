@@ -23,7 +23,7 @@ from reelyard.ratings.sql import RATED_MOVIES
 from reelyard.schemas import CRAWL_RECORD
 from reelyard.sources.warehouse import Warehouse
 from tests import plain
-from tests.helpers import assert_same_rows, picked, rows_of, run_sql, stored_rows
+from tests.helpers import assert_same_rows, picked, rows_of, run_sql, stored_rows, write_inputs
 from tests.odd_rows import odd_tables
 from tests.plain import find_id, tag
 
@@ -294,10 +294,12 @@ def test_unsupported_selectors_fail_before_any_page_is_read(css):
         Selector(css)
 
 
-def test_pages_reach_python_in_batches_of_a_few_megabytes(spark, monkeypatch):
+@pytest.fixture
+def batch_sizes(spark, monkeypatch):
+    """The bytes of every batch that reaches Python, in a session that sets no limit of its own."""
     spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
-    stored = spark.range(0, 800, numPartitions=4).selectExpr("concat('<p>', id, repeat('x', 100000)) AS html")
-    map_in_arrow, sizes = type(stored).mapInArrow, spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    frame = type(spark.range(0))
+    map_in_arrow, sizes = frame.mapInArrow, spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
 
     def watched(rows, select, schema):
         def measure(batch):
@@ -306,6 +308,25 @@ def test_pages_reach_python_in_batches_of_a_few_megabytes(spark, monkeypatch):
 
         return map_in_arrow(rows, lambda batches: select(map(measure, batches)), schema)
 
-    monkeypatch.setattr(type(stored), "mapInArrow", watched)
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    return sizes
+
+
+def test_pages_reach_python_in_batches_of_a_few_megabytes(spark, batch_sizes):
+    stored = spark.range(0, 800, numPartitions=4).selectExpr("concat('<p>', id, repeat('x', 100000)) AS html")
     assert select_from_html(stored, {"found": Selector("p")}).where("length(found[0]) > 100000").count() == 800
-    assert max(sizes.value) < 8 * 2**20
+    assert max(batch_sizes.value) < 8 * 2**20
+
+
+@pytest.fixture
+def long_crawl(tmp_path):
+    # These responses are made up: 60 MB each of pages and widgets that hold only filler.
+    responses = [
+        {"page_id": n, "widget_id": n, "url": f"/title/tt{n:07}/", "html": f"<p>{n}{'x' * 100_000}"} for n in range(600)
+    ]
+    return write_inputs(tmp_path, title_pages=responses, like_widgets=responses, currency_rates=[])
+
+
+def test_storing_records_reads_pages_and_widgets_in_small_batches(spark, long_crawl, batch_sizes):
+    assert jobs.extract_title_records(spark, long_crawl).count() == 600
+    assert max(batch_sizes.value) < 8 * 2**20
