@@ -330,3 +330,8 @@ def long_crawl(tmp_path):
 def test_storing_records_reads_pages_and_widgets_in_small_batches(spark, long_crawl, batch_sizes):
     assert jobs.extract_title_records(spark, long_crawl).count() == 600
     assert max(batch_sizes.value) < 8 * 2**20
+
+
+def test_repairing_metadata_reads_pages_and_widgets_in_small_batches(spark, long_crawl, batch_sizes):
+    assert jobs.repair_page_metadata(spark, long_crawl).count() == 0
+    assert max(batch_sizes.value) < 8 * 2**20
