@@ -4,14 +4,18 @@ Movies are coupled through the users who rated them, and people through the film
 by pair, such a matrix grows with the square of a group's size. Here it is never formed: multiplying by it
 is a sum per group followed by a sum per node, so one step costs as much as there are memberships.
 
-As in Spark's own ALS, nodes and groups are hashed into blocks of bounded size that stay where they are. Blocks agree
-once on which numbers they exchange, and in which order. A step then shuffles no ids, only plain arrays: one number
-each way for a node and a block of groups that holds it.
+As in Spark's own ALS, nodes and groups are hashed into blocks of bounded size that stay where they are. They agree
+once on which numbers they exchange, and in which order. A step then shuffles no ids, only plain arrays.
+
+A partition has one block of nodes and several blocks of groups, which it reads one after the other. They share their
+messages: one number each way for a node and a partition that holds it. So more blocks don't send a node more often.
 """
 
 import math
 import pickle
 import sys
+import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from functools import partial
@@ -30,19 +34,22 @@ from reelyard.operators.skew import HotKeys, shuffled_join
 from reelyard.sources.paths import shared_folder
 
 # A small system is spread over the cores only as far as each block gets the lower number of rows.
-MIN_ROWS_PER_BLOCK, MAX_ROWS_PER_BLOCK = 50_000, 2_000_000
+MIN_ROWS_PER_BLOCK, MAX_ROWS_PER_BLOCK = 50_000, 500_000
+# These bound the messages that a task holds. A system with more for each core gets more partitions.
+MAX_BLOCKS_PER_PARTITION, MAX_NODES_PER_PARTITION = 64, 2_000_000
 STEPS_PER_CHECKPOINT = 12
 
-# What a block sends: (receiving block, (sending block, content)). What it gets is the content by sending block.
+# What a block or a partition sends: (receiver, (sender, content)). What it gets is the content by sender.
 Messages = Iterator[tuple[int, tuple[int, Any]]]
 Inbox = dict[int, Any]
 
 # Blocks are of built-in types, which workers can pass on without importing this module.
 # A block of nodes has the arrays diagonal, residual, x, direction and product. Its `routes` are the positions of the
-# nodes that each block of groups holds.
+# nodes that each partition's groups hold.
 _Nodes = SimpleNamespace
 # A block of groups has their strength, and the node, group and weight of each link. Its `routes` are the positions of
-# the members from each block of nodes; its `bridges` are (sources, targets, factors) for each block that needs sums.
+# the members from each block of nodes, and its `places` their positions in the partition's messages, which have
+# the `lengths`. Its `bridges` are (sources, targets, factors) for each block that needs sums.
 _Groups = SimpleNamespace
 # A block of `groups` with the `node_ids` and `group_ids` that its positions stand for.
 _NamedGroups = SimpleNamespace
@@ -70,8 +77,8 @@ def solve(
     A row (group, other, factor) of `bridges` makes the members of `other` count as `factor` members of `group` in
     the sums of that group's own members. It couples two groups without listing anybody twice.
     """
-    rows = links.count() + nodes.count() + (0 if bridges is None else bridges.count())
-    with closing(_Blocks(nodes.sparkSession, rows)) as blocks:
+    couplings = links.count() + (0 if bridges is None else bridges.count())
+    with closing(_Blocks(nodes.sparkSession, nodes.count(), couplings)) as blocks:
         matrix = _Matrix(blocks, nodes, links, HotKeys(links, ["group"]), bridges=bridges)
         return matrix.solution(_iterate(blocks, matrix, matrix.start(), tolerance, max_steps))
 
@@ -89,7 +96,7 @@ def solve_two_sided(
     """
     hot = HotKeys(groups, ["group"], counted="size")
     groups = groups.selectExpr("group", "1D / diagonal AS strength", "double(target) / diagonal AS leaning")
-    with closing(_Blocks(nodes.sparkSession, links.count() + nodes.count())) as blocks:
+    with closing(_Blocks(nodes.sparkSession, nodes.count(), links.count())) as blocks:
         matrix = _Matrix(blocks, nodes, links, hot, groups=groups)
         state = _iterate(blocks, matrix, matrix.eliminate_groups(matrix.start()), tolerance, max_steps)
         return matrix.solution(state), matrix.totals(state)
@@ -114,37 +121,60 @@ def _iterate(blocks: "_Blocks", matrix: "_Matrix", state: RDD, tolerance: float,
 
 
 class _Blocks:
-    """RDDs of (block, content), all partitioned alike, so that only the messages between them are shuffled."""
+    """RDDs of (block, content), all partitioned alike, so that only the messages between them are shuffled.
+
+    A block's partition is its number modulo `partitions`.
+    """
 
-    def __init__(self, spark: SparkSession, rows: int):
+    def __init__(self, spark: SparkSession, nodes: int, couplings: int):
+        rows, self._kept = nodes + couplings, []
         spread = min(rows // MIN_ROWS_PER_BLOCK, spark.sparkContext.defaultParallelism)
-        self.count, self._kept = max(math.ceil(rows / MAX_ROWS_PER_BLOCK), spread, 2), []
+        fewest = max(rows / MAX_ROWS_PER_BLOCK, 1)
+        needed = math.ceil(max(fewest / MAX_BLOCKS_PER_PARTITION, nodes / MAX_NODES_PER_PARTITION))
+        self.partitions = max(needed, spread, 2)
+        self.count = self.partitions * math.ceil(fewest / self.partitions)
         shared_folder(spark)
 
-    def of(self, *key: str) -> Column:
+    def of_node(self) -> Column:
+        return F.pmod(F.xxhash64("node"), self.partitions).cast("int")
+
+    def of_group(self, *key: str) -> Column:
         return F.pmod(F.xxhash64(*key), self.count).cast("int")
 
     def pack(self, rows: DataFrame, build: Callable[[pa.Table], Any], **derived: Column) -> RDD:
-        """What `build` makes of the rows of each `block`. The `derived` columns are added after the shuffle."""
+        """What `build` makes of the rows of each `block`, in order. `derived` columns are added after the shuffle."""
 
         def packed(table: pa.Table) -> pa.Table:
-            content = pickle.dumps(build(table))
+            content = zlib.compress(pickle.dumps(build(table)), zlib.Z_BEST_SPEED)
             pa.default_memory_pool().release_unused()
             return pa.table({"block": table["block"][:1], "content": [content]})
 
+        def unpacked(blocks: Iterator[tuple[int, bytes]]) -> Iterator[tuple[int, Any]]:
+            return ((block, pickle.loads(zlib.decompress(content))) for block, content in sorted(blocks))
+
         dealt = rows.repartitionById(self.count, "block").select("*", *named(**derived))
         built = dealt.groupBy("block").applyInArrow(packed, "block int, content binary")
-        return built.rdd.map(lambda row: (row.block, pickle.loads(row.content))).partitionBy(self.count)
+        return built.rdd.map(tuple).partitionBy(self.partitions).mapPartitions(unpacked, preservesPartitioning=True)
+
+    def deliver(self, blocks: RDD, messages: RDD, read: Callable[[Any, Inbox], Any], shared: bool = False) -> RDD:
+        """What each block makes of its messages, or of its partition's if they are `shared`.
 
-    def deliver(self, blocks: RDD, messages: RDD, read: Callable[[Any, Inbox], Any]) -> RDD:
-        """What each block makes of its messages. They are read in a fixed order, so that sums are repeatable."""
+        They are read in a fixed order, so that sums are repeatable.
+        """
 
-        def opened(received: Iterator[tuple[int | None, Any]]) -> Any:
-            inbox = dict(received)
-            return read(inbox.pop(None), dict(sorted(inbox.items())))
+        def opened(partition: int, received: Messages) -> Iterator[tuple[int, Any]]:
+            inboxes = defaultdict(dict)
+            for block, (sender, content) in received:
+                if sender is None:
+                    yield block, read(content, dict(sorted(inboxes[partition if shared else block].items())))
+                else:
+                    inboxes[block][sender] = content
 
-        together = blocks.mapValues(lambda own: (None, own)).union(messages.partitionBy(self.count))
-        return together.groupByKey(self.count).mapValues(opened)
+        # RDDs that are partitioned alike unite partition by partition, so all messages come before the first block.
+        together = messages.partitionBy(self.partitions).union(blocks.mapValues(lambda own: (None, own)))
+        if together.getNumPartitions() != self.partitions:
+            raise RuntimeError("The blocks are not partitioned like their messages")
+        return together.mapPartitionsWithIndex(opened, preservesPartitioning=True)
 
     def keep(self, blocks: RDD) -> RDD:
         self._kept.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
@@ -169,48 +199,54 @@ class _Matrix:
     ):
         self._blocks, self._links = blocks, links
         equations = nodes.where(present("node")).selectExpr("node", "double(diagonal)", "double(target)")
-        equations = equations.withColumn("block", blocks.of("node"))
+        equations = equations.withColumn("block", blocks.of_node())
         self._equations = blocks.keep(blocks.pack(equations, lambda table: table.sort_by("node")))
 
         numbers = ["double(weight)", "double(strength)"] if groups is None else ["double(weight)"]
         placed = hot.split(links.where(present("node", "group")).selectExpr("node", "group", *numbers))
         if groups is not None:
             placed = union_all(placed, hot.copy(groups.where(present("group"))))
-        placed = placed.withColumn("block", blocks.of(*hot.join_key))
-        self._named = blocks.keep(blocks.pack(placed, _number_links, home=blocks.of("node")))
+        placed = placed.withColumn("block", blocks.of_group(*hot.join_key))
+        self._named = blocks.keep(blocks.pack(placed, _number_links, home=blocks.of_node()))
+        self._members = blocks.keep(self._named.mapPartitionsWithIndex(_list_members, preservesPartitioning=True))
+        routed = blocks.deliver(self._named, self._members, _with_places, shared=True)
 
         self._bridged = bridges is not None or hot.join_key != hot.key
         if self._bridged:
-            crossings = blocks.pack(_crossings(placed, bridges), lambda table: table)
-            asked = self._named.join(crossings, blocks.count).flatMap(_ask_for_sums)
-            self._groups = blocks.keep(blocks.deliver(self._named, asked, _with_bridges))
+            # Each block's crossings are packed as a message from that block to itself.
+            crossings = blocks.pack(_crossings(placed, bridges), lambda table: (table["block"][0].as_py(), table))
+            asked = blocks.deliver(self._named, crossings, lambda own, inbox: (own, inbox)).flatMap(_ask_for_sums)
+            self._groups = blocks.keep(blocks.deliver(routed, asked, _with_bridges))
         else:
-            self._groups = blocks.keep(self._named.mapValues(lambda own: own.groups))
+            self._groups = blocks.keep(routed.mapValues(lambda own: own.groups))
 
     def start(self) -> RDD:
-        """The state at x = 0. Blocks of groups tell the blocks of nodes which ids they hold, this one time."""
-        members = self._named.flatMap(lambda block: _send(block[0], block[1].groups.routes, block[1].node_ids))
+        """The state at x = 0. Partitions tell the blocks of nodes which ids their groups hold, this one time."""
+        members = self._members.map(lambda listed: (listed[1][0], (listed[0], listed[1][1])))
         return self._blocks.deliver(self._equations, members, _start)
 
     def eliminate_groups(self, state: RDD) -> RDD:
-        return self._blocks.deliver(state, self._groups.flatMap(_send_eliminated), _without_groups)
+        taken = self._groups.values().map(_eliminated).mapPartitionsWithIndex(_send_totals)
+        return self._blocks.deliver(state, taken, _without_groups)
 
     def times(self, state: RDD) -> RDD:
         """The state with the `product` of the matrix and its `direction`."""
-        return self._blocks.deliver(state, self._sums(state, "direction").flatMap(_send_shares), _with_product)
+        shares = self._sums(state, "direction").values().map(_shares).mapPartitionsWithIndex(_send_totals)
+        return self._blocks.deliver(state, shares, _with_product)
 
     def solution(self, state: RDD) -> DataFrame:
-        return self._stored(self._equations.join(state, self._blocks.count).values().flatMap(_solution), "node", "x")
+        solved = self._equations.join(state, self._blocks.partitions)
+        return self._stored(solved.values().flatMap(_solution), "node", "x")
 
     def totals(self, state: RDD) -> DataFrame:
         ids = self._named.mapValues(lambda own: own.group_ids)
-        pieces = ids.join(self._sums(state, "x").mapValues(lambda own: own[2]), self._blocks.count).values()
+        pieces = ids.join(self._sums(state, "x").mapValues(lambda own: own[2]), self._blocks.partitions).values()
         pieces = self._stored(pieces.flatMap(lambda own: zip(own[0].to_pylist(), own[1].tolist())), "group", "total")
         return pieces.groupBy("group").agg(F.max("total").alias("total"))
 
     def _sums(self, state: RDD, vector: str) -> RDD:
         values = state.flatMap(lambda block: _send(block[0], block[1].routes, getattr(block[1], vector)))
-        summed = self._blocks.deliver(self._groups, values, _sum_groups)
+        summed = self._blocks.deliver(self._groups, values, _sum_groups, shared=True)
         return self._blocks.deliver(summed, summed.flatMap(_send_sums), _add_sums) if self._bridged else summed
 
     def _stored(self, rows: RDD, key: str, value: str) -> DataFrame:
@@ -249,7 +285,7 @@ def _positions_of_each(ids: dict[int, pa.Array], known: pa.Array) -> dict[int, n
     return dict(zip(ids, np.split(positions, np.cumsum(list(map(len, ids.values())), dtype=int))))
 
 
-def _send(sender: int, routes: dict[int, np.ndarray], values: np.ndarray | pa.Array) -> Messages:
+def _send(sender: int, routes: dict[int, np.ndarray], values: np.ndarray) -> Messages:
     return ((receiver, (sender, values.take(positions))) for receiver, positions in routes.items())
 
 
@@ -275,11 +311,28 @@ def _number_links(rows: pa.Table) -> _NamedGroups:
     return _NamedGroups(groups=groups, node_ids=node_ids, group_ids=group_ids)
 
 
-def _ask_for_sums(block: tuple[int, tuple[_NamedGroups, pa.Table]]) -> Messages:
-    sender, (own, crossings) = block
-    targets, factors = _positions(crossings["group"], own.group_ids), crossings["factor"].to_numpy()
-    for source, rows in _positions_by_block(crossings["source"].to_numpy()).items():
-        yield source, (sender, (crossings["other"].take(rows).combine_chunks(), targets[rows], factors[rows]))
+def _list_members(partition: int, blocks: Iterator[tuple[int, _NamedGroups]]) -> Messages:
+    """The sorted ids that a partition's groups hold from each block of nodes, as messages to the partition itself."""
+    members = {}
+    for _, own in blocks:
+        for home, positions in own.groups.routes.items():
+            ids = own.node_ids.take(positions)
+            members[home] = pa.chunked_array([members[home], ids]).unique() if home in members else ids
+    return ((partition, (home, ids.sort())) for home, ids in members.items())
+
+
+def _with_places(own: _NamedGroups, members: Inbox) -> _NamedGroups:
+    places = {home: _positions(own.node_ids.take(route), members[home]) for home, route in own.groups.routes.items()}
+    lengths = {home: len(ids) for home, ids in members.items()}
+    return _changed(own, groups=_changed(own.groups, places=places, lengths=lengths))
+
+
+def _ask_for_sums(block: tuple[int, tuple[_NamedGroups, Inbox]]) -> Messages:
+    sender, (own, inbox) = block
+    for crossings in inbox.values():
+        targets, factors = _positions(crossings["group"], own.group_ids), crossings["factor"].to_numpy()
+        for source, rows in _positions_by_block(crossings["source"].to_numpy()).items():
+            yield source, (sender, (crossings["other"].take(rows).combine_chunks(), targets[rows], factors[rows]))
 
 
 def _with_bridges(own: _NamedGroups, asked: Inbox) -> _Groups:
@@ -288,9 +341,9 @@ def _with_bridges(own: _NamedGroups, asked: Inbox) -> _Groups:
 
 
 def _sum_groups(groups: _Groups, inbox: Inbox) -> _Sums:
-    values = np.empty(sum(map(len, inbox.values())))
-    for sender, sent in inbox.items():
-        values[groups.routes[sender]] = sent
+    values = np.empty(sum(map(len, groups.routes.values())))
+    for home, positions in groups.routes.items():
+        values[positions] = inbox[home][groups.places[home]]
     sums = np.bincount(groups.group, groups.weight * values[groups.node], len(groups.strength))
     return groups, values, sums.astype(float)
 
@@ -309,12 +362,23 @@ def _add_sums(own: _Sums, inbox: Inbox) -> _Sums:
     return groups, values, sums
 
 
-def _send_shares(block: tuple[int, _Sums]) -> Messages:
+def _shares(own: _Sums) -> tuple[_Groups, np.ndarray]:
     """What each member gets from the other members of its groups in this block."""
-    sender, (groups, values, sums) = block
+    groups, values, sums = own
     shares = sums[groups.group] - groups.weight * values[groups.node]
     shares *= groups.weight * groups.strength[groups.group]
-    return _send(sender, groups.routes, np.bincount(groups.node, shares))
+    return groups, np.bincount(groups.node, shares)
+
+
+def _send_totals(partition: int, blocks: Iterator[tuple[_Groups, np.ndarray]]) -> Messages:
+    """Add up the amounts that a partition's blocks have for their members, so that each node is sent one."""
+    totals = {}
+    for groups, amounts in blocks:
+        for home, positions in groups.routes.items():
+            if home not in totals:
+                totals[home] = np.zeros((groups.lengths[home], *amounts.shape[1:]))
+            totals[home][groups.places[home]] += amounts[positions]
+    return ((home, (partition, total)) for home, total in totals.items())
 
 
 def _with_product(own: _Nodes, inbox: Inbox) -> _Nodes:
@@ -330,18 +394,17 @@ def _start(equations: pa.Table, members: Inbox) -> _Nodes:
     return _Nodes(routes=routes, diagonal=diagonal, residual=target, x=zeros, direction=zeros)
 
 
-def _send_eliminated(block: tuple[int, _Groups]) -> Messages:
+def _eliminated(groups: _Groups) -> tuple[_Groups, np.ndarray]:
     """What the groups' own equations take from each member's diagonal and target."""
-    sender, groups = block
     diagonal = np.bincount(groups.node, groups.weight**2 * groups.strength[groups.group])
     target = np.bincount(groups.node, groups.weight * groups.leaning[groups.group])
-    return ((receiver, (sender, (diagonal[places], target[places]))) for receiver, places in groups.routes.items())
+    return groups, np.column_stack([diagonal, target])
 
 
 def _without_groups(own: _Nodes, inbox: Inbox) -> _Nodes:
     numbers = np.stack([own.diagonal, own.residual])
     for sender, taken in inbox.items():
-        numbers[:, own.routes[sender]] -= taken
+        numbers[:, own.routes[sender]] -= taken.T
     return _changed(own, diagonal=numbers[0], residual=numbers[1])
 
 

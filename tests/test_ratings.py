@@ -198,3 +198,13 @@ def test_pairs_that_share_too_few_users_are_not_shuffled_as_rows(spark, many_vot
 
 def test_predicting_votes_does_not_shuffle_rows_at_every_step(spark, many_votes):
     assert shuffled_bytes(spark, lambda: predict_held_out_votes(many_votes(6_000))) / MANY_VOTES < 70
+
+
+def test_adjusting_for_raters_shuffles_hardly_more_in_many_blocks(spark, many_votes, monkeypatch):
+    """A larger table has more blocks. If each sent messages of its own, the bytes per vote would grow with it."""
+    results, sizes = [], []
+    for rows_per_block in (MANY_VOTES, MANY_VOTES // 12):
+        monkeypatch.setattr("reelyard.operators.linear.MAX_ROWS_PER_BLOCK", rows_per_block)
+        sizes.append(shuffled_bytes(spark, lambda: results.append(adjust_for_raters(many_votes(6_000))) or results[-1]))
+    assert sizes[1] < 1.2 * sizes[0]
+    assert_same_rows(*results)
