@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.sampling import is_held_out
-from reelyard.operators.frames import materialize, materialize_measured, named, present
+from reelyard.operators.frames import materialize, named, present
 from reelyard.operators.linear import solve_two_sided
 from reelyard.operators.skew import HotKeys
 from reelyard.ratings.stars import clip_to_scale, mean_rating, rating_totals, summed_totals
@@ -28,10 +28,13 @@ class Offsets(NamedTuple):
 
 
 def fit_offsets(totals: DataFrame, penalty: float = PENALTY, tolerance: float = 1e-8) -> Offsets:
-    """Fit offsets to totals per movieid and userid. No movie offset is off by more than tolerance / penalty."""
+    """Fit offsets to totals per movieid and userid. No movie offset is off by more than tolerance / penalty.
+
+    The totals are read several times, so they should come from materialized rows.
+    """
     count = F.col("rating_count")
-    totals, measured = materialize_measured(totals, mean=F.try_divide(F.sum("rating_sum"), F.sum(count)))
-    excess = F.col("rating_sum") - (measured["mean"] or 0.0) * count
+    mean = totals.agg(F.try_divide(F.sum("rating_sum"), F.sum(count))).first()[0]
+    excess = F.col("rating_sum") - (mean or 0.0) * count
 
     pairs, stray = totals.where(present("userid")), F.isnull("movieid").cast("int")
     tallies = named(size=F.count("*"), stray_count=F.sum(stray * count), stray_sum=F.sum(stray * F.col("rating_sum")))
@@ -47,12 +50,12 @@ def fit_offsets(totals: DataFrame, penalty: float = PENALTY, tolerance: float =
     of_movies = {"rating_count": count - F.col("stray_count"), "rating_sum": F.col("rating_sum") - F.col("stray_sum")}
     raters = users.withColumns(of_movies).where(count > 0).join(explained, "group")
     user_offset = named(userid=F.col("group"), user_offset=(excess - F.col("total")) / (count + penalty))
-    return Offsets(measured["mean"], movie_offsets, raters.select(*user_offset))
+    return Offsets(mean, movie_offsets, raters.select(*user_offset))
 
 
 def adjust_for_raters(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Each movie's plain mean, and its `adjusted_rating` once harsh and generous raters are allowed for."""
-    offsets = fit_offsets(rating_totals(ratings, "userid"), penalty)
+    offsets = fit_offsets(materialize(rating_totals(ratings, "userid")), penalty)
     adjusted = F.col("movie_offset") + F.lit(offsets.overall_mean)
     return offsets.movies.select("movieid", "rating_count", "mean_rating", adjusted.alias("adjusted_rating"))
 

@@ -208,3 +208,11 @@ def test_adjusting_for_raters_shuffles_hardly_more_in_many_blocks(spark, many_vo
         sizes.append(shuffled_bytes(spark, lambda: results.append(adjust_for_raters(many_votes(6_000))) or results[-1]))
     assert sizes[1] < 1.2 * sizes[0]
     assert_same_rows(*results)
+
+
+def test_predicting_votes_stores_them_only_once(spark, many_votes, monkeypatch):
+    frame = type(spark.range(0))
+    checkpoint, stored = frame.checkpoint, []
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    predict_held_out_votes(many_votes(6_000))
+    assert sum(rows.count() > MANY_VOTES / 2 for rows in stored) == 1
