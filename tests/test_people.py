@@ -195,3 +195,19 @@ def test_centrality_does_not_shuffle_ids_at_every_step(spark, monkeypatch):
         f"transform(sequence(1, 6), n -> {actor}) AS actors",
     )
     assert shuffled_bytes(spark, lambda: centrality(films)) / 12_000 < 220
+
+
+def test_centrality_shuffles_hardly_more_in_many_blocks(spark, monkeypatch):
+    """A larger table has more blocks. If each sent messages of its own, the bytes per credit would grow with it."""
+    actor = "named_struct('person_id', concat('nm', 1000000 + pmod(xxhash64(id, n), 6000)))"
+    films = spark.range(6_000).selectExpr(
+        "concat('tt', 1000000 + id) AS film_id",
+        "string(null) AS director_id",
+        f"transform(sequence(1, 6), n -> {actor}) AS actors",
+    )
+    results, sizes = [], []
+    for rows_per_block in (48_000, 6_000):
+        monkeypatch.setattr("reelyard.operators.linear.MAX_ROWS_PER_BLOCK", rows_per_block)
+        sizes.append(shuffled_bytes(spark, lambda: results.append(centrality(films)) or results[-1]))
+    assert sizes[1] < 1.2 * sizes[0]
+    assert_same_rows(*results)
