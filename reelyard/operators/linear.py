@@ -9,6 +9,8 @@ once on which numbers they exchange, and in which order. A step then shuffles no
 
 A partition has one block of nodes and several blocks of groups, which it reads one after the other. They share their
 messages: one number each way for a node and a partition that holds it. So more blocks don't send a node more often.
+
+Messages are compressed without loss, so numbers with few significant bits travel in few bytes.
 """
 
 import math
@@ -38,10 +40,14 @@ MIN_ROWS_PER_BLOCK, MAX_ROWS_PER_BLOCK = 50_000, 500_000
 # These bound the messages that a task holds. A system with more for each core gets more partitions.
 MAX_BLOCKS_PER_PARTITION, MAX_NODES_PER_PARTITION = 64, 2_000_000
 STEPS_PER_CHECKPOINT = 12
+# A rounded search direction keeps the significant bits in the upper half of a double. Far fewer would cost extra steps.
+DIRECTION_BITS = 21
 
 # What a block or a partition sends: (receiver, (sender, content)). What it gets is the content by sender.
 Messages = Iterator[tuple[int, tuple[int, Any]]]
 Inbox = dict[int, Any]
+# The shape and the bytes of an array of doubles.
+_Compressed = tuple[tuple[int, ...], bytes]
 
 # Blocks are of built-in types, which workers can pass on without importing this module.
 # A block of nodes has the arrays diagonal, residual, x, direction and product. Its `routes` are the positions of the
@@ -63,24 +69,28 @@ def solve(
     tolerance: float = 1e-8,
     max_steps: int = 1_000,
     bridges: DataFrame | None = None,
+    scale: float = 1.0,
 ) -> DataFrame:
     """(node, x) such that, for every node i,
 
-        diagonal[i] * x[i] - sum of strength[g] * weight[i, g] * weight[j, g] * x[j] = target[i]
+        diagonal[i] * x[i] - scale * sum of strength[g] * weight[i, g] * weight[j, g] * x[j] = target[i]
 
     within `tolerance`, the sum running over the groups g of i and their other members j.
 
     `nodes` holds (node, diagonal, target) and `links` holds (node, group, weight, strength); both should be
     materialized. The system must be positive definite. The method is conjugate gradients scaled by the
-    diagonal.
+    diagonal. Its search directions are rounded, which suits a system that this leaves well conditioned.
+
+    Whole weights and strengths keep the sums of rounded numbers short, and so the messages small. A fraction that
+    all strengths have in common therefore belongs in `scale`.
 
     A row (group, other, factor) of `bridges` makes the members of `other` count as `factor` members of `group` in
     the sums of that group's own members. It couples two groups without listing anybody twice.
     """
     couplings = links.count() + (0 if bridges is None else bridges.count())
     with closing(_Blocks(nodes.sparkSession, nodes.count(), couplings)) as blocks:
-        matrix = _Matrix(blocks, nodes, links, HotKeys(links, ["group"]), bridges=bridges)
-        return matrix.solution(_iterate(blocks, matrix, matrix.start(), tolerance, max_steps))
+        matrix = _Matrix(blocks, nodes, links, HotKeys(links, ["group"]), bridges=bridges, scale=scale)
+        return matrix.solution(_iterate(blocks, matrix, matrix.start(), tolerance, max_steps, rounded=True))
 
 
 def solve_two_sided(
@@ -102,7 +112,10 @@ def solve_two_sided(
         return matrix.solution(state), matrix.totals(state)
 
 
-def _iterate(blocks: "_Blocks", matrix: "_Matrix", state: RDD, tolerance: float, max_steps: int) -> RDD:
+def _iterate(
+    blocks: "_Blocks", matrix: "_Matrix", state: RDD, tolerance: float, max_steps: int, rounded: bool = False
+) -> RDD:
+    """`rounded` directions cost no accuracy: x moves along the rounded one, and the residual follows it in full."""
     stored, previous_norm = blocks.keep(state), math.inf
     for steps in range(1, max_steps + 1):
         progress = state.values().map(_progress).collect()
@@ -111,12 +124,12 @@ def _iterate(blocks: "_Blocks", matrix: "_Matrix", state: RDD, tolerance: float,
 
         norm = math.fsum(part for part, _ in progress)
         turned = state.mapValues(partial(_turn, norm / previous_norm))
-        previous, stored = stored, blocks.keep(matrix.times(turned))
+        previous, stored = stored, blocks.keep(matrix.times(turned.mapValues(_round) if rounded else turned))
         if steps % STEPS_PER_CHECKPOINT == 0:
             stored.checkpoint()
-        curvature = math.fsum(stored.values().map(lambda own: (own.direction * own.product).sum()).collect())
+        slope, curvature = map(math.fsum, zip(*stored.values().map(_slope_and_curvature).collect()))
         previous.unpersist()
-        state, previous_norm = stored.mapValues(partial(_move, norm / curvature)), norm
+        state, previous_norm = stored.mapValues(partial(_move, slope / curvature)), norm
     raise ArithmeticError(f"No solution within {tolerance} after {max_steps} steps")
 
 
@@ -156,7 +169,14 @@ class _Blocks:
         built = dealt.groupBy("block").applyInArrow(packed, "block int, content binary")
         return built.rdd.map(tuple).partitionBy(self.partitions).mapPartitions(unpacked, preservesPartitioning=True)
 
-    def deliver(self, blocks: RDD, messages: RDD, read: Callable[[Any, Inbox], Any], shared: bool = False) -> RDD:
+    def deliver(
+        self,
+        blocks: RDD,
+        messages: RDD,
+        read: Callable[[Any, Inbox], Any],
+        shared: bool = False,
+        compressed: bool = False,
+    ) -> RDD:
         """What each block makes of its messages, or of its partition's if they are `shared`.
 
         They are read in a fixed order, so that sums are repeatable.
@@ -168,7 +188,7 @@ class _Blocks:
                 if sender is None:
                     yield block, read(content, dict(sorted(inboxes[partition if shared else block].items())))
                 else:
-                    inboxes[block][sender] = content
+                    inboxes[block][sender] = _decompress(content) if compressed else content
 
         # RDDs that are partitioned alike unite partition by partition, so all messages come before the first block.
         together = messages.partitionBy(self.partitions).union(blocks.mapValues(lambda own: (None, own)))
@@ -196,8 +216,9 @@ class _Matrix:
         hot: HotKeys,
         bridges: DataFrame | None = None,
         groups: DataFrame | None = None,
+        scale: float = 1.0,
     ):
-        self._blocks, self._links = blocks, links
+        self._blocks, self._links, self._scale = blocks, links, scale
         equations = nodes.where(present("node")).selectExpr("node", "double(diagonal)", "double(target)")
         equations = equations.withColumn("block", blocks.of_node())
         self._equations = blocks.keep(blocks.pack(equations, lambda table: table.sort_by("node")))
@@ -227,12 +248,12 @@ class _Matrix:
 
     def eliminate_groups(self, state: RDD) -> RDD:
         taken = self._groups.values().map(_eliminated).mapPartitionsWithIndex(_send_totals)
-        return self._blocks.deliver(state, taken, _without_groups)
+        return self._blocks.deliver(state, taken, _without_groups, compressed=True)
 
     def times(self, state: RDD) -> RDD:
         """The state with the `product` of the matrix and its `direction`."""
         shares = self._sums(state, "direction").values().map(_shares).mapPartitionsWithIndex(_send_totals)
-        return self._blocks.deliver(state, shares, _with_product)
+        return self._blocks.deliver(state, shares, partial(_with_product, self._scale), compressed=True)
 
     def solution(self, state: RDD) -> DataFrame:
         solved = self._equations.join(state, self._blocks.partitions)
@@ -246,7 +267,7 @@ class _Matrix:
 
     def _sums(self, state: RDD, vector: str) -> RDD:
         values = state.flatMap(lambda block: _send(block[0], block[1].routes, getattr(block[1], vector)))
-        summed = self._blocks.deliver(self._groups, values, _sum_groups, shared=True)
+        summed = self._blocks.deliver(self._groups, values, _sum_groups, shared=True, compressed=True)
         return self._blocks.deliver(summed, summed.flatMap(_send_sums), _add_sums) if self._bridged else summed
 
     def _stored(self, rows: RDD, key: str, value: str) -> DataFrame:
@@ -285,8 +306,19 @@ def _positions_of_each(ids: dict[int, pa.Array], known: pa.Array) -> dict[int, n
     return dict(zip(ids, np.split(positions, np.cumsum(list(map(len, ids.values())), dtype=int))))
 
 
+def _compress(numbers: np.ndarray) -> _Compressed:
+    """First bytes go with first bytes and so on, so that the unused ends of short numbers form long runs of zeros."""
+    return numbers.shape, pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _decompress(numbers: _Compressed) -> np.ndarray:
+    shape, content = numbers
+    by_place = np.frombuffer(pa.decompress(content, 8 * math.prod(shape), "zstd"), np.uint8).reshape(8, -1)
+    return by_place.T.copy().view(np.float64).reshape(shape)
+
+
 def _send(sender: int, routes: dict[int, np.ndarray], values: np.ndarray) -> Messages:
-    return ((receiver, (sender, values.take(positions))) for receiver, positions in routes.items())
+    return ((receiver, (sender, _compress(values.take(positions)))) for receiver, positions in routes.items())
 
 
 def _number_links(rows: pa.Table) -> _NamedGroups:
@@ -378,13 +410,13 @@ def _send_totals(partition: int, blocks: Iterator[tuple[_Groups, np.ndarray]]) -
             if home not in totals:
                 totals[home] = np.zeros((groups.lengths[home], *amounts.shape[1:]))
             totals[home][groups.places[home]] += amounts[positions]
-    return ((home, (partition, total)) for home, total in totals.items())
+    return ((home, (partition, _compress(total))) for home, total in totals.items())
 
 
-def _with_product(own: _Nodes, inbox: Inbox) -> _Nodes:
+def _with_product(scale: float, own: _Nodes, inbox: Inbox) -> _Nodes:
     product = own.diagonal * own.direction
     for sender, shares in inbox.items():
-        product[own.routes[sender]] -= shares
+        product[own.routes[sender]] -= scale * shares
     return _changed(own, product=product)
 
 
@@ -416,6 +448,15 @@ def _turn(momentum: float, own: _Nodes) -> _Nodes:
     return _changed(own, direction=own.residual / own.diagonal + momentum * own.direction)
 
 
+def _round(own: _Nodes) -> _Nodes:
+    fractions, exponents = np.frexp(own.direction)
+    return _changed(own, direction=np.ldexp(np.rint(fractions * 2**DIRECTION_BITS), exponents - DIRECTION_BITS))
+
+
+def _slope_and_curvature(own: _Nodes) -> tuple[float, float]:
+    return (own.direction * own.residual).sum(), (own.direction * own.product).sum()
+
+
 def _move(step: float, own: _Nodes) -> _Nodes:
     return _changed(own, x=own.x + step * own.direction, residual=own.residual - step * own.product)
 

@@ -32,7 +32,7 @@ def centrality(films: DataFrame, damping: float = DAMPING) -> DataFrame:
     )
     surplus, bridges = _surplus(memberships.select("person_id", "film_id").toDF("set", "member"))
     groups = union_all(by_film, *surplus)
-    links = materialize(groups.withColumns({"weight": F.lit(1), "strength": damping * F.col("times")}))
+    links = materialize(groups.withColumns({"weight": F.lit(1), "strength": F.col("times")}))
 
     neighbours = F.col("neighbours")
     degrees = links.groupBy("node").agg(F.sum(F.col("times") * (F.col("size") - 1)).alias("neighbours"))
@@ -42,7 +42,7 @@ def centrality(films: DataFrame, damping: float = DAMPING) -> DataFrame:
     # People without neighbours hand their weight to everybody, which raises the restart that each receives.
     restart = (1 - damping) / (1 - damping * (measured["alone"] or 0))
     score = restart * F.col("diagonal") * F.col("x")
-    solved = people.join(solve(people, links, bridges=bridges), "node")
+    solved = people.join(solve(people, links, bridges=bridges, scale=damping), "node")
     return solved.select(F.col("node").alias("person_id"), neighbours, score.alias("score"))
 
 

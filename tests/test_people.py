@@ -211,3 +211,26 @@ def test_centrality_shuffles_hardly_more_in_many_blocks(spark, monkeypatch):
         sizes.append(shuffled_bytes(spark, lambda: results.append(centrality(films)) or results[-1]))
     assert sizes[1] < 1.2 * sizes[0]
     assert_same_rows(*results)
+
+
+def test_centrality_sends_short_numbers_and_still_reaches_the_fixed_point(spark, monkeypatch):
+    """With short careers over several partitions, as in a large table, most credits cost a message at every step."""
+    monkeypatch.setattr("reelyard.operators.linear.MAX_NODES_PER_PARTITION", 5_000)
+    rng = random.Random(9)
+    films = [rng.sample(range(20_000), 6) for _ in range(10_000)]
+    rows = [(f"tt{n}", None, [{"person_id": f"nm{person}"} for person in crew]) for n, crew in enumerate(films)]
+    table = literal_table(spark, rows, "film_id string, director_id string, actors array<struct<person_id: string>>")
+    results = []
+    assert shuffled_bytes(spark, lambda: results.append(centrality(table)) or results[0]) / 60_000 < 230
+
+    pairs = {(one, other) for crew in films for one in crew for other in crew if one != other}
+    people, ends = np.unique(list(pairs), return_inverse=True)
+    sources, targets = ends.reshape(-1, 2).T
+    degrees, scores = np.bincount(sources), np.ones(len(people))
+    for _ in range(200):
+        scores = 0.15 + 0.85 * np.bincount(targets, (scores / degrees)[sources])
+    expected = [
+        {"person_id": f"nm{person}", "neighbours": int(degree), "score": float(score)}
+        for person, degree, score in zip(people, degrees, scores)
+    ]
+    assert_same_rows(results[0], expected, tolerance=1e-8)
