similar_movies: move pairs of movies less often

Symptom: similar_movies shuffled 585 MB for 0.05 GB of ratings.
Evidence: Counted pairs were reshuffled for each movie's very active users, for each movie's audience size, and on every page of the search for further partners. The id lists that propose the pairs took another 206 MB.
Fix: A pair picks up its left movie's size and very active users where it is counted, and the right movie's in one more join. Only movies that can still gain partners enter the search. The lists carry only ids, as ints when all fit. No table is newly broadcast.
Effect: at 1 GB of input CPU 2362 -> 1801 s, shuffle 6.60 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.25 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 13099 -> 7606 s, shuffle 43.10 -> 33.50 GB, spill 0.14 -> 0.23 GB, read 1.92 -> 1.47 GB, longest task 40 -> 13 s, peak JVM execution memory of a task 973 -> 738 MB; with hot keys, at 1 GB of input CPU 2212 -> 1485 s, shuffle 6.23 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.25 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 440 -> 340 MB.

@@ -7,7 +7,7 @@ not listed: they are only looked up for the pairs that could reach the number wi
 All functions take distinct (set, member) rows, which should be materialized.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.operators import skew
@@ -21,10 +21,17 @@ SETS_PER_BLOCK = 1_000
 # Listing the subsets of a set's hubs doubles in cost with each one. Sets with more take a longer, equally exact way.
 MAX_SUBSET_HUBS = 7
 
+# Up to this many hubs travel with a set as a list of at most a few kB. Longer lists are looked up hub by hub.
+MAX_LISTED_HUBS = 256
+
 # Few enough to be counted in memory.
 PAIRS_PER_TASK = 1_000_000
 
 
+def set_sizes(memberships: DataFrame) -> DataFrame:
+    return memberships.groupBy("set").agg(F.count("*").alias("size"))
+
+
 def hub_memberships(memberships: DataFrame) -> DataFrame | None:
     """The rows of the hubs, each with its member's number of `sets` and its set's of `hubs`. None without hubs."""
     hubs = memberships.groupBy("member").agg(F.count("*").alias("sets")).where(F.col("sets") > SETS_PER_BLOCK)
@@ -62,9 +69,14 @@ def with_shared_hubs(pairs: DataFrame, hubs: DataFrame) -> DataFrame:
     return answered.groupBy(*pairs.columns).agg(F.count("held").alias("shared_hubs"))
 
 
-def overlapping_pairs(memberships: DataFrame, min_shared: int, hubs: DataFrame | None = None) -> DataFrame:
+def overlapping_pairs(
+    memberships: DataFrame, min_shared: int, hubs: DataFrame | None = None, sizes: DataFrame | None = None
+) -> DataFrame:
     """(left, right, shared, shared_hubs) once for each two sets with at least `min_shared` common members.
 
+    Each pair also has its sets' `left_size`, `right_size`, `left_hubs` and `right_hubs`. Giving materialized
+    `set_sizes` saves counting them again.
+
     If `hub_memberships` are given, hubs count as shared but never propose a candidate, so a membership proposes
     at most one block of them. Pairs that share nothing but hubs are then left to the caller.
     """
@@ -72,56 +84,83 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int, hubs: DataFrame |
         raise ValueError("The prefix filter needs an overlap of at least 2")
     left_to_caller = hubs is not None
     hubs = hubs if left_to_caller else hub_memberships(memberships)
+    sizes = set_sizes(memberships) if sizes is None else sizes
+    profiles = _profiles(sizes.where(F.col("size") >= min_shared), hubs)
+    hot = HotKeys(profiles, ["set"], counted="size")
+
     ordinary = memberships.where(present("set", "member"))
-    if hubs is None:
-        pairs = _ordinary_overlaps(ordinary, _profiles(ordinary, ordinary.limit(0)), min_shared)
-        return pairs.withColumn("shared_hubs", F.lit(0))
-
-    members = materialize(hubs.select("member", "sets").distinct())
-    ordinary = lookup_join(ordinary, members, ["member"], measure_bytes(members, *members.columns))
-    ordinary = ordinary.where(F.isnull("sets")).drop("sets")
-    profiles = _profiles(ordinary, hubs)
-    pairs = _ordinary_overlaps(ordinary, profiles, min_shared)
-    if not left_to_caller:
+    if hubs is not None:
+        members = materialize(hubs.select("member", "sets").distinct())
+        ordinary = lookup_join(ordinary, members, ["member"], measure_bytes(members, *members.columns))
+        ordinary = ordinary.where(F.isnull("sets")).drop("sets")
+    pairs = _ordinary_overlaps(ordinary, profiles, hot, min_shared)
+    if hubs is not None and not left_to_caller:
         pairs = union_all(pairs, _hub_candidates(hubs, min_shared))
         pairs = pairs.groupBy("left", "right").agg(F.max("shared").alias("shared"))
+        pairs = hot.on("left").join(pairs, _as_end(profiles, "left"), shuffle=True)
 
-    pairs = _with_possible_hubs(materialize(pairs), profiles)
-    pairs = materialize(pairs.where(F.col("shared") + F.col("possible_hubs") >= min_shared))
-    undecided = F.col("possible_hubs") > 0
-    pairs = union_all(pairs.where(~undecided), with_shared_hubs(pairs.where(undecided), hubs)).fillna(0, "shared_hubs")
-    shared = F.col("shared") + F.col("shared_hubs")
-    return pairs.where(shared >= min_shared).select("left", "right", shared.alias("shared"), "shared_hubs")
+    pairs = _with_possible_hubs(pairs, profiles, hot)
+    pairs = pairs.where(F.col("shared") + F.coalesce("shared_hubs", "left_hubs") >= min_shared)
+    if hubs is not None:
+        pairs, undecided = materialize(pairs), F.isnull("shared_hubs")
+        pairs = union_all(pairs.where(~undecided), with_shared_hubs(pairs.where(undecided).drop("shared_hubs"), hubs))
+    return pairs.withColumn("shared", F.col("shared") + F.col("shared_hubs")).where(F.col("shared") >= min_shared)
 
 
-def _profiles(ordinary: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Each set's `size` in ordinary members, its number of `hubs`, and a `signature` with a hashed bit for each hub."""
-    rows = union_all(ordinary, hubs.selectExpr("set", "shiftleft(1L, hash(member)) AS bit"))
-    profile = named(size=F.count("member"), hubs=F.count("bit"), signature=F.bit_or("bit"))
-    return materialize(rows.groupBy("set").agg(*profile))
+def _profiles(sizes: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """Each set's `size`, its number of `hubs`, and their `hub_list`, which is empty if it would be too long."""
+    if hubs is None:
+        return materialize(sizes.withColumns({"hubs": F.lit(0), "hub_list": F.array()}))
+    listed = F.when(F.col("hubs") <= MAX_LISTED_HUBS, F.col("member"))
+    lists = hubs.groupBy("set").agg(*named(hubs=F.count("*"), hub_list=F.collect_list(listed)))
+    return materialize(sizes.join(lists.hint("merge"), "set", "left").fillna(0, "hubs"))
 
 
-def _ordinary_overlaps(ordinary: DataFrame, profiles: DataFrame, min_shared: int) -> DataFrame:
-    """(left, right, shared) by ordinary members, if hubs could do the rest. The left set has the fewer hubs."""
-    described = HotKeys(profiles, ["set"], counted="size").join(ordinary, profiles.drop("signature"), shuffle=True)
-    entry = F.struct("hubs", "set", (F.col("size") > skew.ROWS_PER_TASK).alias("hot"))
-    lists = described.groupBy("member").agg(F.sort_array(F.collect_list(entry)).alias("sets")).where("size(sets) > 1")
-    lists = lists.select(*named(ids=F.col("sets.set"), hubs=F.col("sets.hubs"), hot=F.col("sets.hot")))
-    lists, measured = materialize_measured(lists, pairs=F.sum(F.size("ids") * (F.size("ids") - 1) / 2))
+def _as_end(profiles: DataFrame, end: str) -> DataFrame:
+    return profiles.toDF(end, f"{end}_size", f"{end}_hubs", f"{end}_hub_list")
 
-    later = lists.select("*", F.posexplode("ids").alias("place", "left")).where("place < size(ids) - 1")
-    later = later.selectExpr(
-        "left", "hubs[place] AS hubs", "hot[place] AS hot", "slice(ids, place + 2, size(ids)) AS ids"
+
+def _ordinary_overlaps(ordinary: DataFrame, profiles: DataFrame, hot: HotKeys, min_shared: int) -> DataFrame:
+    """(left, right, shared) by ordinary members, if hubs could do the rest. The left set has the fewer hubs.
+
+    Pairs are counted by their left set, so its profile is added here, before they move again.
+    """
+    is_hot = F.col("size") > skew.ROWS_PER_TASK
+    described = hot.join(ordinary, profiles.select("set", "hubs", is_hot.alias("hot")), shuffle=True)
+    # A member's rows are few and scattered, so lists begun before the shuffle would only be larger than the rows.
+    by_member = described.repartition("member").groupBy("member")
+    lists = by_member.agg(F.sort_array(F.collect_list(F.struct("hubs", "set", "hot"))).alias("sets"))
+    lists, measured = materialize_measured(
+        lists.where("size(sets) > 1").selectExpr("sets.set AS ids", "sets.hot AS hot"),
+        pairs=F.sum(F.size("ids") * (F.size("ids") - 1) / 2),
+        lowest=F.min(F.array_min("ids")),
+        highest=F.max(F.array_max("ids")),
     )
+
+    later = lists.select("*", F.posexplode("ids").alias("place", "left")).where("place < size(ids) - 1")
+    later = later.selectExpr("left", "hot[place] AS hot", "slice(ids, place + 2, size(ids)) AS ids")
+    # These ids are most of what is shuffled, so they travel as ints if all of them fit.
+    if all(isinstance(measured[end], int) and abs(measured[end]) < 2**31 for end in ("lowest", "highest")):
+        later = later.withColumn("ids", F.col("ids").cast("array<int>"))
+
     cores = ordinary.sparkSession.sparkContext.defaultParallelism
     tasks = max(int((measured["pairs"] or 0) / PAIRS_PER_TASK), cores)
 
-    def counted(rows: DataFrame) -> DataFrame:
-        pairs = rows.withColumn("right", F.explode("ids")).groupBy("left", "right", "hubs")
-        return pairs.agg(F.count("*").alias("shared")).where(F.col("shared") + F.col("hubs") >= min_shared).drop("hubs")
+    def paired(rows: DataFrame) -> DataFrame:
+        right = F.col("id").cast(ordinary.schema["set"].dataType).alias("right")
+        return rows.withColumn("id", F.explode("ids")).select("left", right)
 
+    # Most pairs occur once. Counting them in sorted order takes less memory than hashing, and the join needs it too.
+    pair = Window.partitionBy("left", "right").orderBy("right")
+    gathered = paired(later.where("not hot").repartition(tasks, "left"))
+    gathered = gathered.withColumns({"shared": F.count("*").over(pair), "copy": F.row_number().over(pair)})
     # A hot set's lists would be too many for one task, so its pairs are summed where they arise and then spread.
-    return union_all(counted(later.where("not hot").repartition(tasks, "left")), counted(later.where("hot")))
+    spread = paired(later.where("hot")).groupBy("left", "right").agg(F.count("*").alias("shared"))
+    pairs = union_all(
+        gathered.where("copy = 1").drop("copy").join(_as_end(profiles, "left").hint("merge"), "left"),
+        hot.on("left").join(spread, _as_end(profiles.where(is_hot), "left"), shuffle=True),
+    )
+    return pairs.where(F.col("shared") + F.col("left_hubs") >= min_shared)
 
 
 def _hub_candidates(hubs: DataFrame, min_shared: int) -> DataFrame:
@@ -137,10 +176,9 @@ def _hub_candidates(hubs: DataFrame, min_shared: int) -> DataFrame:
     return met.where("one < other").selectExpr("one.set AS left", "other.set AS right", "0L AS shared")
 
 
-def _with_possible_hubs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add both sets' numbers of hubs, and `possible_hubs`: each bit that only the left signature has rules one out."""
-    hot, with_hubs = HotKeys(profiles, ["set"], counted="size"), profiles.where("hubs > 0").drop("size")
-    for end in ("left", "right"):
-        pairs = hot.on(end).join(pairs, with_hubs.toDF(end, f"{end}_hubs", f"{end}_signature"), "left")
-    possible = F.expr("coalesce(left_hubs - bit_count(left_signature & ~right_signature), 0)")
-    return pairs.withColumn("possible_hubs", possible).drop("left_signature", "right_signature")
+def _with_possible_hubs(pairs: DataFrame, profiles: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add the right set's size and hubs, and `shared_hubs` where the two lists tell it; otherwise it is null."""
+    pairs = hot.on("right").join(pairs, _as_end(profiles, "right"), shuffle=True)
+    common = F.size(F.array_intersect("right_hub_list", "left_hub_list"))
+    shared_hubs = F.when(F.col("left_hubs") == 0, 0).when(F.col("right_hubs") <= MAX_LISTED_HUBS, common)
+    return pairs.withColumn("shared_hubs", shared_hubs).drop("left_hub_list", "right_hub_list")

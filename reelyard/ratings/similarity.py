@@ -27,19 +27,33 @@ def most_similar(ratings: DataFrame, count: int = 10, min_shared: int = 3) -> Da
     """
     audiences = materialize(votes(ratings).select("movieid", "userid").distinct().toDF("set", "member"))
     hubs = overlap.hub_memberships(audiences)
-    sizes = materialize(audiences.groupBy("set").agg(F.count("*").alias("size")))
+    sizes = materialize(overlap.set_sizes(audiences))
 
-    pairs = both_ways(overlap.overlapping_pairs(audiences, min_shared, hubs).drop("shared_hubs"), "left", "right")
-    if hubs is None:
-        best = _best(pairs, sizes, count)
-    else:
+    best = _ranked(_from_both_ends(overlap.overlapping_pairs(audiences, min_shared, hubs, sizes)), count)
+    if hubs is not None:
+        # Only a movie with enough hubs can have partners through hubs alone. The lists of all others are final.
+        best, is_final = materialize(best), F.col("left_hubs") < min_shared
         hubs = materialize(salted_join(hubs.where(F.col("hubs") >= min_shared), sizes, ["set"]))
-        best = _best(union_all(pairs, _partners_by_subsets(hubs, sizes, count, min_shared)), sizes, count)
-        best = _widen_to_busy_movies(best, hubs, sizes, count, min_shared)
+        pairs = union_all(best.where(~is_final), _partners_by_subsets(hubs, sizes, count, min_shared))
+        widened = _widen_to_busy_movies(_best(pairs, sizes, count), hubs, sizes, count, min_shared)
+        best = union_all(best.where(is_final), widened)
     names = {"left": "movieid", "right": "similar_movieid", "shared": "shared_users"}
     return best.select("left", "rank", "right", "shared", "merit.similarity").withColumnsRenamed(names)
 
 
+def _from_both_ends(pairs: DataFrame) -> DataFrame:
+    """Each of the `overlapping_pairs` twice, with either movie on the left."""
+    ends = [f"struct({end} AS id, {end}_size AS size, {end}_hubs AS hubs) AS {end}" for end in ("left", "right")]
+    return both_ways(pairs.selectExpr(*ends, "shared"), "left", "right").selectExpr(
+        "left.id AS left",
+        "right.id AS right",
+        "shared",
+        "left.size AS left_size",
+        "right.size AS right_size",
+        "left.hubs AS left_hubs",
+    )
+
+
 def _merit(shared: Column, right_size: Column, right: Column) -> Column:
     """What orders a movie's partners: the greater, the better."""
     similarity = shared / (F.col("left_size") + right_size - shared)
@@ -52,6 +66,11 @@ def _best(pairs: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
     hot = HotKeys(pairs.select(F.explode(F.array("left", "right")).alias("set")), ["set"])
     for end in ("left", "right"):
         sized = hot.on(end).join(sized, sizes.toDF(end, f"{end}_size"))
+    return _ranked(sized, count)
+
+
+def _ranked(sized: DataFrame, count: int) -> DataFrame:
+    """Each movie's best partners, from one row (left, right, shared, left_size, right_size) per pair."""
     scored = sized.withColumn("merit", _merit(F.col("shared"), F.col("right_size"), F.col("right")))
     return top_per_key(scored, ["left"], [F.desc("merit")], count)
 

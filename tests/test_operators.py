@@ -85,6 +85,18 @@ def test_overlapping_pairs_are_exact(spark, as_if_large, min_shared):
     assert sorted(found) == [pair for pair in expected if pair[2] >= min_shared]
 
 
+def test_overlapping_pairs_know_their_sets_sizes_with_short_and_long_hub_lists(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("reelyard.operators.overlap.MAX_LISTED_HUBS", 3)
+    rng = random.Random(5)
+    sets = {f"s{n}": {int(rng.paretovariate(0.6)) for _ in range(rng.randrange(14))} for n in range(60)}
+    memberships = literal_table(spark, [(n, member) for n in sets for member in sets[n]], "set string, member bigint")
+    found = overlapping_pairs(memberships, 2).collect()
+    assert len(found) == sum(len(sets[a] & sets[b]) >= 2 for a, b in combinations(sets, 2))
+    for pair in found:
+        left, right = sets[pair.left], sets[pair.right]
+        assert (pair.shared, pair.left_size, pair.right_size) == (len(left & right), len(left), len(right))
+
+
 def test_members_of_every_set_propose_no_pairs(spark):
     """All pairs of these sets would be five billion."""
     members = F.explode(F.array(F.lit(-1), F.lit(-2), F.floor(F.col("id") / 2)))

@@ -105,6 +105,20 @@ def test_similar_movies_are_exact_whichever_users_count_as_hubs(spark, odd_input
     assert_same_rows(found, run_sql(SIMILAR_MOVIES, odd_inputs, ratings=votes))
 
 
+@pytest.mark.parametrize("block, first_movie", [(1_000, -20), (12, 2**31 - 20)])
+def test_similar_movies_with_nulls_repeats_and_ids_of_any_size(spark, odd_inputs, monkeypatch, block, first_movie):
+    """An unknown user counts in a movie's audience, but is shared with no other."""
+    monkeypatch.setattr(overlap, "SETS_PER_BLOCK", block)
+    monkeypatch.setattr(overlap, "MAX_LISTED_HUBS", 2)
+    monkeypatch.setattr("reelyard.operators.skew.ROWS_PER_TASK", 8)
+    chance, movies = random.Random(block), range(first_movie, first_movie + 40)
+    votes = [(user, movie, 3.0) for user in range(40) for movie in chance.sample(movies, 1 + user**2 // 90)]
+    votes += votes[::3] + [(None, movie, 4.0) for movie in movies[::2]] + [(0, movie, None) for movie in movies]
+    votes += [(user, None, 2.0) for user in range(40)]
+    found = most_similar(spark.createDataFrame(arrow_table("ratings", votes)))
+    assert_same_rows(found, run_sql(SIMILAR_MOVIES, odd_inputs, ratings=votes))
+
+
 @pytest.mark.parametrize("circle, hubs_per_movie, fans_per_series", [(8, 5, 0), (70, 12, 20)])
 def test_candidates_do_not_grow_with_the_square(spark, monkeypatch, circle, hubs_per_movie, fans_per_series):
     """70 heavy users rate different movies: each draws its own from a circle of them. Fans rate one series of 12."""
@@ -196,6 +210,14 @@ def test_pairs_that_share_too_few_users_are_not_shuffled_as_rows(spark, many_vot
     assert shuffled_bytes(spark, lambda: most_similar(many_votes(400))) / MANY_VOTES < 140
 
 
+def test_qualifying_pairs_are_not_shuffled_again_for_their_sizes(spark, monkeypatch):
+    """All 319,600 pairs of 800 movies qualify. One more user is a hub."""
+    monkeypatch.setattr(overlap, "SETS_PER_BLOCK", 800)
+    votes = [(user, movie, 3.0) for user in range(4) for movie in range(800 + (user == 0))]
+    ratings = spark.createDataFrame(arrow_table("ratings", votes))
+    assert shuffled_bytes(spark, lambda: most_similar(ratings)) / 319_600 < 25
+
+
 def test_predicting_votes_does_not_shuffle_rows_at_every_step(spark, many_votes):
     assert shuffled_bytes(spark, lambda: predict_held_out_votes(many_votes(6_000))) / MANY_VOTES < 70
 
