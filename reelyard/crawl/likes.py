repair_page_metadata: handle an unchanged page only once

Symptom: repair_page_metadata shuffled 201 MB for 0.02 GB of pages and widgets.
Evidence: The whole way from page to flat row ran once per set of selectors. Each run shuffled 30 MB of pages for parsing and 44 MB to attach likes, also for the pages that the repair leaves alone.
Fix: One parse reads each page with both sets of selectors. A page gets a second record only if the repair changes it, and both stored tables are written from one set of flat rows. No table is newly broadcast.
Effect: at 1 GB of input CPU 894 -> 779 s, shuffle 1.34 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.27 GB, longest task 27 -> 34 s, peak JVM execution memory of a task 207 -> 170 MB; at 6 GB of input CPU 4270 -> 2588 s, shuffle 8.09 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 1.59 GB, longest task 86 -> 80 s, peak JVM execution memory of a task 312 -> 319 MB; with hot keys, at 1 GB of input CPU 994 -> 599 s, shuffle 1.34 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.27 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 207 -> 170 MB.

@@ -1,5 +1,6 @@
 """Like counts: read from stored widget responses, and joined to the films and people of crawl records."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ LIKE_SENTENCE = Selector("span", "sole", within_id="u_0_2")
 # A page's widgets are fetched after the page itself, but within this time.
 WIDGET_LAG = timedelta(hours=1)
 
+RECORD_KEY = ("record_id",)
+
 
 def read_widgets(widgets: DataFrame) -> DataFrame:
     """(widget_id, entity_id, fetched_at, likes_text, likes) for each row of a table or stream of responses.
@@ -66,16 +69,16 @@ def _entity_ids() -> Column:
     return F.concat(F.array(title_id("movie_imdb_link"), person_id("director_info.director_link")), cast)
 
 
-def _with_current_likes(records: DataFrame, likes: DataFrame) -> DataFrame:
+def _with_current_likes(records: DataFrame, likes: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
     """Add `film_likes`, `director_likes` and `cast_likes`. Only ids travel to the lookup, not whole records."""
-    mentions = records.select("record_id", F.posexplode(_entity_ids()).alias("place", "entity_id"))
+    mentions = records.select(*key, F.posexplode(_entity_ids()).alias("place", "entity_id"))
     answered = salted_join(mentions, likes, ["entity_id"], "left")
     texts = F.sort_array(F.collect_list(F.struct("place", "likes_text")))["likes_text"]
     parts = named(
         film_likes=F.get("texts", 0), director_likes=F.get("texts", 1), cast_likes=F.slice("texts", 3, F.size("texts"))
     )
-    per_record = answered.groupBy("record_id").agg(texts.alias("texts"))
-    return records.join(per_record.select("record_id", *parts), "record_id")
+    per_record = answered.groupBy(*key).agg(texts.alias("texts"))
+    return records.join(per_record.select(*key, *parts), list(key))
 
 
 def _cast_with_current_likes() -> Column:
@@ -85,14 +88,17 @@ def _cast_with_current_likes() -> Column:
     return F.zip_with("cast_info", "cast_likes", refresh)
 
 
-def attach_likes(records: DataFrame, likes: DataFrame) -> DataFrame:
-    """Fill in the like texts of each record's film, director and cast from a result of `current_likes`."""
+def attach_likes(records: DataFrame, likes: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
+    """Fill in the like texts of each record's film, director and cast from a result of `current_likes`.
+
+    `key` names the columns that tell the records apart.
+    """
     filled = {
         "num_facebook_like": F.col("film_likes"),
         "director_info": F.col("director_info").withField("director_facebook_likes", F.col("director_likes")),
         "cast_info": _cast_with_current_likes(),
     }
-    return _with_current_likes(records, likes).withColumns(filled).select(*records.columns)
+    return _with_current_likes(records, likes, key).withColumns(filled).select(*records.columns)
 
 
 def records_as_text(records: DataFrame) -> DataFrame:

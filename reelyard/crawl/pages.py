@@ -1,6 +1,8 @@
 """From stored film pages to the fields of a crawl record. Nothing is fetched, and no page can fail the job."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,6 +80,7 @@ _SELECTORS_OF = {
     "director_info": ["director_names", "director_links"],
     "num_facebook_like": [],
 }
+_REPAIRED = "repaired_"
 
 
 def fetched(pages: DataFrame) -> DataFrame:
@@ -86,29 +89,55 @@ def fetched(pages: DataFrame) -> DataFrame:
 
 
 def extract_fields(
-    pages: DataFrame, fields: Sequence[str] = PAGE_FIELDS, selectors: Selectors = NO_REPAIRS, site_root: str = SITE_ROOT
+    pages: DataFrame,
+    fields: Sequence[str] = PAGE_FIELDS,
+    selectors: Selectors = NO_REPAIRS,
+    site_root: str = SITE_ROOT,
+    repairs: Selectors = NO_REPAIRS,
 ) -> DataFrame:
     """Replace `html` by the given record fields, running only the selectors they need.
 
     Like counts are not on the page and stay null. Links to people are made absolute with `site_root`.
+    A field whose selectors `repairs` replace is also read that way, from the same parse, into `repaired_<field>`.
     """
-    chosen = _with_replacements(selectors)
-    needed = {name: chosen[name] for field in fields for name in _SELECTORS_OF.get(field, [field])}
-    kept = [name for name in pages.columns if name != "html"]
-    return select_from_html(pages, needed).select(*kept, *(_field(name, site_root).alias(name) for name in fields))
+    chosen = _with_replacements(selectors, PAGE_SELECTORS)
+    repaired = _with_replacements(repairs, chosen)
+    sources = {field: _SELECTORS_OF.get(field, [field]) for field in fields}
+    twice = [field for field in fields if any(repaired[name] is not chosen[name] for name in sources[field])]
+    needed = {name: chosen[name] for field in fields for name in sources[field]}
+    needed |= {_REPAIRED + name: repaired[name] for field in twice for name in sources[field]}
+    return select_from_html(pages, needed).select(
+        *(name for name in pages.columns if name != "html"),
+        *(_field(name, site_root).alias(name) for name in fields),
+        *(_field(name, site_root, _REPAIRED).alias(_REPAIRED + name) for name in twice),
+    )
 
 
-def extract_records(pages: DataFrame, selectors: Selectors = NO_REPAIRS, site_root: str = SITE_ROOT) -> DataFrame:
+def extract_records(
+    pages: DataFrame, selectors: Selectors = NO_REPAIRS, site_root: str = SITE_ROOT, repairs: Selectors = NO_REPAIRS
+) -> DataFrame:
     """One crawl record per fetched page, with `fetched_at` and the page's id as `record_id`.
 
     The result is materialized: it is far smaller than the pages, and parsing them is the costly step.
     """
-    records = extract_fields(fetched(pages), PAGE_FIELDS, selectors, site_root)
+    records = extract_fields(fetched(pages), PAGE_FIELDS, selectors, site_root, repairs)
     return materialize(records.withColumnsRenamed({"page_id": "record_id", "url": "movie_imdb_link"}))
 
 
-def _with_replacements(selectors: Selectors) -> dict[str, Selector]:
-    chosen, replacements = dict(PAGE_SELECTORS), dict(selectors)
+def record_versions(records: DataFrame) -> DataFrame:
+    """Records extracted with `repairs`, with a row per `version`: 'usual' and 'repaired', or 'both' if they agree."""
+    repaired = {name: F.col(_REPAIRED + name) for name in PAGE_FIELDS if _REPAIRED + name in records.columns}
+    agree = reduce(operator.and_, (value.eqNullSafe(F.col(name)) for name, value in repaired.items()), F.lit(True))
+    # Likes are gathered by id and version, so records that share an id must have the same versions.
+    mixed = records.groupBy("record_id").agg((F.some(agree) & ~F.every(agree)).alias("mixed")).where("mixed")
+    versions = F.when(agree & F.lit(mixed.isEmpty()), F.lit(["both"])).otherwise(F.lit(["usual", "repaired"]))
+    is_repaired = F.col("version") == "repaired"
+    fields = {name: F.when(is_repaired, value).otherwise(F.col(name)) for name, value in repaired.items()}
+    return records.withColumn("version", F.explode(versions)).withColumns(fields).drop(*repaired.values())
+
+
+def _with_replacements(selectors: Selectors, defaults: Mapping[str, Selector]) -> dict[str, Selector]:
+    chosen, replacements = dict(defaults), dict(selectors)
     for parity in ("odd", "even"):
         if links := replacements.pop(f"{parity}_cast", None):
             replacements = {f"{parity}_names": links + _CAST_NAME, f"{parity}_links": links} | replacements
@@ -119,26 +148,27 @@ def _with_replacements(selectors: Selectors) -> dict[str, Selector]:
     return chosen
 
 
-def _field(name: str, site_root: str) -> Column:
-    """A record field, from the lists that its selectors found."""
+def _field(name: str, site_root: str, prefix: str = "") -> Column:
+    """A record field, from the lists that its selectors found. The names of those lists begin with `prefix`."""
+    found = prefix + name
     match name:
         case "movie_title" | "title_year":
-            return first(name)
+            return first(found)
         case "num_voted_users":
-            return grouped_count(first(name))
+            return grouped_count(first(found))
         case "num_user_for_reviews" | "num_critic_for_reviews":
-            return grouped_count(first_word(first(name)))
+            return grouped_count(first_word(first(found)))
         case "aspect_ratio":
-            return first_non_blank(name)
+            return first_non_blank(found)
         case "cast_info":
-            return F.concat(_cast_rows("odd", site_root), _cast_rows("even", site_root))
+            return F.concat(_cast_rows(f"{prefix}odd", site_root), _cast_rows(f"{prefix}even", site_root))
         case "director_info":
-            director, href = first("director_names"), first("director_links")
+            director, href = first(f"{prefix}director_names"), first(f"{prefix}director_links")
             return F.when(director.isNotNull() & href.isNotNull(), _credit("director", director, href, site_root))
         case "num_facebook_like":
             return F.lit(None).cast("string")
         case _:
-            return F.col(name)
+            return F.col(found)
 
 
 def _cast_rows(parity: str, site_root: str) -> Column:

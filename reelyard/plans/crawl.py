@@ -1,11 +1,13 @@
 """Jobs that turn what the crawler stored into records and metadata, and tell it what is left to fetch."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.crawl import likes, monitoring
 from reelyard.crawl.normalize import ExchangeRates, flatten_records
-from reelyard.crawl.pages import NO_REPAIRS, RECORD_REPAIRS, Selectors, extract_records
+from reelyard.crawl.pages import NO_REPAIRS, RECORD_REPAIRS, Selectors, extract_records, record_versions
 from reelyard.functions.links import SITE_ROOT, title_url
 from reelyard.metadata.cleaning import clean, has_title
 from reelyard.metadata.profiling import compare_tables
@@ -56,7 +58,8 @@ def pages_to_metadata(
     warehouse = Warehouse(spark, target)
     pages, widgets, rates = read_crawl(warehouse, inputs, "title_pages", "like_widgets", "currency_rates")
     records = extract_records(pages, selectors, site_root)
-    return _store_page_metadata(warehouse, records, likes.current_likes(widgets), ExchangeRates(rates))
+    metadata, rejects = metadata_from_records(records, likes.current_likes(widgets), ExchangeRates(rates))
+    return _store_page_metadata(warehouse, metadata, rejects)
 
 
 def repair_page_metadata(
@@ -66,13 +69,20 @@ def repair_page_metadata(
     selectors: Selectors = RECORD_REPAIRS,
     site_root: str = SITE_ROOT,
 ) -> DataFrame:
-    """Store the pages' metadata by the usual selectors, replace it using repaired ones, and list the changes."""
+    """Store the pages' metadata by the usual selectors, replace it using repaired ones, and list the changes.
+
+    Each page is parsed once, and only one that the repair changes gets its likes and its flat row twice.
+    """
     warehouse = Warehouse(spark, target)
     pages, widgets, rates = read_crawl(warehouse, inputs, "title_pages", "like_widgets", "currency_rates")
     # The repair is extracted first, so that a faulty selector stops the job before anything is replaced.
-    repaired, usual = (extract_records(pages, chosen, site_root) for chosen in (selectors, NO_REPAIRS))
+    records = record_versions(extract_records(pages, NO_REPAIRS, site_root, repairs=selectors))
     known_likes, rates = materialize(likes.current_likes(widgets)), ExchangeRates(rates)
-    old, new = (_store_page_metadata(warehouse, records, known_likes, rates) for records in (usual, repaired))
+    metadata = materialize(metadata_from_records(records, known_likes, rates, key=["record_id", "version"])[0])
+    old, new = (
+        _store_page_metadata(warehouse, metadata.where(chosen), _untitled_pages(records.where(chosen)))
+        for chosen in (F.col("version").isin("both", version) for version in ("usual", "repaired"))
+    )
     shown = ["page_id", "actor_1_name", "cast_total_facebook_likes", "num_user_for_reviews"]
     return compare_tables(old, new, "movie_title").select("movie_title", "action", "changed_columns", *shown)
 
@@ -149,20 +159,20 @@ def read_crawl(warehouse: Warehouse, inputs: Inputs, *names: str) -> list[DataFr
     return read_inputs(warehouse.spark, inputs, *names, quarantine=warehouse.quarantine_json)
 
 
-def _store_page_metadata(
-    warehouse: Warehouse, records: DataFrame, known_likes: DataFrame, rates: ExchangeRates
-) -> DataFrame:
-    metadata, rejects = metadata_from_records(records, known_likes, rates)
+def _store_page_metadata(warehouse: Warehouse, metadata: DataFrame, rejects: DataFrame) -> DataFrame:
     warehouse.rejected_pages.overwrite(rejects)
     warehouse.metadata.overwrite(metadata)
     return warehouse.traced_metadata().select(*METADATA.names, "page_id")
 
 
 def metadata_from_records(
-    records: DataFrame, known_likes: DataFrame, rates: ExchangeRates
+    records: DataFrame, known_likes: DataFrame, rates: ExchangeRates, key: Sequence[str] = likes.RECORD_KEY
 ) -> tuple[DataFrame, DataFrame]:
     """The cleaned metadata rows of page records, with their origin, and the rejects for pages without a title."""
+    flat = flatten_records(likes.attach_likes(records, known_likes, key), rates)
+    return clean(with_origin(flat, as_of="fetched_at", source_id="record_id")), _untitled_pages(records)
+
+
+def _untitled_pages(records: DataFrame) -> DataFrame:
     untitled = records.where(~has_title())
-    rejects = as_rejects(untitled, reason=F.lit("no_title"), source="movie_imdb_link", source_id="record_id")
-    flat = flatten_records(likes.attach_likes(records, known_likes), rates)
-    return clean(with_origin(flat, as_of="fetched_at", source_id="record_id")), rejects
+    return as_rejects(untitled, reason=F.lit("no_title"), source="movie_imdb_link", source_id="record_id")

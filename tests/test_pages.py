@@ -339,6 +339,41 @@ def test_repairing_metadata_reads_pages_and_widgets_in_small_batches(spark, long
     assert max(batch_sizes.value) < 8 * 2**20
 
 
+def test_repairing_metadata_parses_each_page_once(spark, tmp_path, batch_sizes):
+    # These pages are made up: 2 MB that hold only filler.
+    stored = [{"page_id": n, "url": f"/title/tt{n:07}/", "html": f"<p>{n}{'x' * 100_000}"} for n in range(20)]
+    jobs.repair_page_metadata(spark, write_inputs(tmp_path, title_pages=stored, like_widgets=[], currency_rates=[]))
+    assert 2_000_000 < sum(batch_sizes.value) < 2_100_000
+
+
+@pytest.mark.parametrize("last_id", [6, 1], ids=["copies", "different pages with one id"])
+def test_a_repair_stores_the_tables_of_two_separate_runs(spark, tmp_path, last_id):
+    # These pages and widgets are made up. Each title is found by the usual selector, the repaired one, or both.
+    both = '<div class="title_wrapper"><h1 itemprop="name">{}</h1></div>'
+    usual, repaired = '<div class="title_wrapper"><h1>{}</h1></div>', '<h1 itemprop="name">{}</h1>'
+    cast = '<table class="cast_list"><tbody><tr class="odd"><td class="itemprop"><a href="/name/nm0000001/">'
+    cast += '<span class="itemprop">Someone'
+    texts = [(1, both.format("Kept")), (2, usual.format("Lost")), (3, repaired.format("Found")), (4, None), (5, "")]
+    texts += [*texts[:3], (None, both.format("Without an id")), (last_id, both.format("Recast") + cast)]
+    counts = {"tt0000001": 12, "nm0000001": 34}
+    crawl = write_inputs(
+        tmp_path,
+        title_pages=[{"page_id": n, "url": "/title/tt0000001/", "html": html} for n, html in texts],
+        like_widgets=[{"url": entity, "html": f'<p id="u_0_2"><span>{n} likes'} for entity, n in counts.items()],
+        currency_rates=[],
+    )
+    together, apart = Warehouse(spark), Warehouse(spark)
+    changes = jobs.repair_page_metadata(spark, crawl, together.location)
+    assert {row.movie_title: row.action for row in changes.collect()}.items() >= {
+        ("Lost", "deleted"), ("Found", "inserted"), ("Recast", "updated")
+    }
+    for selectors in (pages.NO_REPAIRS, pages.RECORD_REPAIRS):
+        jobs.pages_to_metadata(spark, crawl, apart.location, selectors)
+    for found, wanted in ((together.metadata, apart.metadata), (together.rejected_pages, apart.rejected_pages)):
+        assert_same_rows(found.read(True), wanted.read(True))
+        assert_same_rows(found.read(True, found.current()[-1]), wanted.read(True, wanted.current()[-1]))
+
+
 @pytest.fixture
 def held_bytes(spark, monkeypatch):
     """The bytes of Python objects that a task holds after each batch."""
