@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.models.bayes import multinomial_predictions
-from reelyard.models.features import MIN_CATEGORY_ROWS, Encoder, build_vocabulary, complete_rows, training_rows
+from reelyard.models.features import (
+    CODES,
+    MIN_CATEGORY_ROWS,
+    Encoder,
+    build_vocabulary,
+    category_totals,
+    complete_rows,
+    training_rows,
+)
 from reelyard.models.trees import StarModel, TrainingSet
-from reelyard.operators.frames import literal_table, named, present, union_all, with_every
+from reelyard.operators.frames import literal_table, materialize, named, present, union_all, with_every
 from reelyard.ratings.stars import STAR_CLASSES
 from reelyard.session import run_together
 
@@ -38,18 +46,24 @@ class Score(NamedTuple):
 
 
 def run_contest(split: DataFrame, min_rows: int = MIN_CATEGORY_ROWS) -> Contest:
-    """Fit the three models side by side. The trees use the complete rows, naive Bayes all of them."""
+    """Fit the three models side by side. The trees use the complete rows, naive Bayes all of them.
+
+    The rows should be materialized. Their categories are counted once, and looked up once for each kind of model.
+    """
     spark, complete = split.sparkSession, complete_rows(split)
+    totals = materialize(category_totals(complete, F.when(~F.col("holdout"), F.col("rating"))))
 
-    def fit_trees() -> list[StarModel]:
-        examples = TrainingSet(training_rows(complete), min_rows)
-        return run_together(spark, [examples.fit_tree, examples.fit_forest])
+    def fit_trees() -> tuple[StarModel, StarModel, DataFrame]:
+        examples = TrainingSet(training_rows(complete), min_rows, totals)
+        tree, forest = run_together(spark, [examples.fit_tree, examples.fit_forest])
+        return tree, forest, examples.with_holdout(complete.where("holdout"))
 
     def predict_by_bayes() -> DataFrame:
-        return multinomial_predictions(Encoder(build_vocabulary(split)).encode(split))
+        codes = Encoder(build_vocabulary(split, totals)).encode(split)
+        return multinomial_predictions(materialize(codes.select("holdout", "rating", *CODES)))
 
-    (tree, forest), by_bayes = run_together(spark, [fit_trees, predict_by_bayes])
-    predictions = zip(MODELS, [tree.predict(complete), forest.predict(complete), by_bayes])
+    (tree, forest, encoded), by_bayes = run_together(spark, [fit_trees, predict_by_bayes])
+    predictions = zip(MODELS, [tree.predict(encoded), forest.predict(encoded), by_bayes])
     cells = ["holdout", "rating", "prediction"]
     rows = union_all(*(rows.select(F.lit(model).alias("model"), *cells) for model, rows in predictions))
     return Contest(forest, rows.groupBy("model", *cells).agg(F.count("*").alias("row_count")))

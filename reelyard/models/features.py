@@ -44,10 +44,19 @@ def feature_values(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.unpivot(list(kept), CATEGORY_FEATURES, "feature", "value")
 
 
-def build_vocabulary(labelled: DataFrame) -> DataFrame:
-    """(feature, value, code, row_count) over the complete rows. Codes count from 0 in code point order."""
-    counts = feature_values(complete_rows(labelled)).groupBy("feature", "value").agg(F.count("*").alias("row_count"))
-    numbered = sum_before(counts, ["feature"], ["value"], code=F.lit(1))
+def category_totals(rows: DataFrame, training_rating: Column) -> DataFrame:
+    """Per (feature, value): its `row_count`, and the `rating_count` and `rating_sum` of the non-null ratings."""
+    totals = named(row_count=F.count("*"), rating_count=F.count("rating"), rating_sum=F.sum("rating"))
+    return feature_values(rows.withColumn("rating", training_rating), "rating").groupBy("feature", "value").agg(*totals)
+
+
+def build_vocabulary(labelled: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """(feature, value, code, row_count) over the complete rows. Codes count from 0 in code point order.
+
+    Giving the `category_totals` of those rows saves counting them again.
+    """
+    totals = category_totals(complete_rows(labelled), F.lit(None)) if totals is None else totals
+    numbered = sum_before(totals.select("feature", "value", "row_count"), ["feature"], ["value"], code=F.lit(1))
     return numbered.select("feature", "value", F.col("code").cast("int"), "row_count")
 
 
@@ -99,10 +108,12 @@ class CategoryMeans(NamedTuple):
     min_rows: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, overall: float, min_rows: int) -> Self:
-        mean = (F.sum("rating") + PRIOR_ROWS * overall) / (F.count("*") + PRIOR_ROWS)
-        means = feature_values(rows, "rating").groupBy("feature", "value").agg(*named(rows=F.count("*"), mean=mean))
-        return cls(FeatureLookup(means.where(F.col("rows") >= min_rows), CATEGORY_FEATURES, "mean"), overall, min_rows)
+    def fit(cls, totals: DataFrame, overall: float, min_rows: int) -> Self:
+        """From `category_totals` that hold the training rows' ratings."""
+        rows = F.col("rating_count")
+        mean = (F.col("rating_sum") + PRIOR_ROWS * overall) / (rows + PRIOR_ROWS)
+        means = totals.where(rows >= max(min_rows, 1)).withColumn("mean", mean)
+        return cls(FeatureLookup(means, CATEGORY_FEATURES, "mean"), overall, min_rows)
 
     def attach(self, rows: DataFrame) -> tuple[DataFrame, list[Column]]:
         """The rows joined to the means, and each feature's number in them."""

@@ -23,10 +23,11 @@ from reelyard.models.features import (
     ROW_KEY,
     CategoryMeans,
     FeatureLookup,
+    category_totals,
     complete_rows,
     training_rows,
 )
-from reelyard.operators.frames import materialize
+from reelyard.operators.frames import materialize, named, union_all
 from reelyard.ratings.stars import STAR_CLASSES, clip_to_scale
 from reelyard.schemas import CATEGORY_FEATURES, FEATURES, NUMBER_FEATURES
 from reelyard.sources import paths
@@ -76,8 +77,12 @@ class StarModel:
     classifier: Model | None
 
     def apply(self, movies: DataFrame) -> DataFrame:
-        """The complete rows with all of the classifier's output columns, `prediction` being in stars."""
-        scored = self.classifier.transform(self.encoding.with_features(movies))
+        """The complete rows with all of the classifier's output columns, `prediction` being in stars.
+
+        Rows that have their `features` from this model's encoding already are not encoded again.
+        """
+        encoded = movies if "features" in movies.columns else self.encoding.with_features(movies)
+        scored = self.classifier.transform(encoded)
         return scored.withColumn("prediction", self.encoding.stars(F.col("prediction")))
 
     def predict(self, movies: DataFrame) -> DataFrame:
@@ -117,13 +122,16 @@ class TrainingSet:
 
     Bagging draws by partition and position. The rows are therefore laid out by their key and their number
     alone, which makes a fit repeatable on any cluster and for any input order.
+
+    Giving `category_totals` that hold these rows' ratings saves a pass over them.
     """
 
-    def __init__(self, rows: DataFrame, min_rows: int = MIN_CATEGORY_ROWS):
+    def __init__(self, rows: DataFrame, min_rows: int = MIN_CATEGORY_ROWS, totals: DataFrame | None = None):
         self.class_rows = dict(rows.groupBy("rating").count().collect())
         self.size = sum(self.class_rows.values())
         overall = sum(rating * count for rating, count in self.class_rows.items()) / (self.size or 1)
-        self.encoding = Encoding(CategoryMeans.fit(rows, overall, min_rows), sorted(self.class_rows))
+        totals = category_totals(rows, F.col("rating")) if totals is None else totals
+        self.encoding = Encoding(CategoryMeans.fit(totals, overall, min_rows), sorted(self.class_rows))
         self._examples = self._lay_out(rows) if self.size else None
 
     @classmethod
@@ -145,6 +153,14 @@ class TrainingSet:
         )
         return self._fit(forest)
 
+    def with_holdout(self, held_out: DataFrame) -> DataFrame:
+        """(holdout, rating, features) of these examples and of complete held-out rows, which alone need encoding."""
+        encoded = materialize(self.encoding.with_features(held_out).select("holdout", "rating", "features"))
+        if self._examples is None:
+            return encoded
+        truth = named(holdout=F.lit(False), rating=self.encoding.stars(F.col("label")))
+        return union_all(encoded, self._examples.select(*truth, "features"))
+
     def estimate_means(self, movies: DataFrame) -> DataFrame:
         """Fit a regression forest to `mean_rating` and add its `prediction` to the movies; null without rows."""
         if self._examples is None:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from reelyard.functions.lists import constant_list
 from reelyard.metadata.matching import label_movies
 from reelyard.models.evaluation import accuracy_table, run_contest
-from reelyard.models.features import MIN_CATEGORY_ROWS, complete_rows, with_split
+from reelyard.models.features import MIN_CATEGORY_ROWS, ROW_KEY, complete_rows, with_split
 from reelyard.models.reading import read_scorable, read_split
 from reelyard.models.trees import TrainingSet, load_forest, save_forest
-from reelyard.operators.frames import named
+from reelyard.operators.frames import materialize, named
 from reelyard.plans.metadata import load_metadata, load_upcoming
 from reelyard.plans.ratings import load_rated_movies
+from reelyard.schemas import FEATURES
 from reelyard.session import run_together
 from reelyard.sources.inputs import Inputs
 from reelyard.sources.warehouse import Warehouse
@@ -85,7 +86,8 @@ def store_predictions(warehouse: Warehouse, min_rows: int = MIN_CATEGORY_ROWS) -
 
     The forest always does the scoring, even when another model was more accurate.
     """
-    contest = run_contest(with_split(warehouse.labelled.read()), min_rows)
+    split = with_split(warehouse.labelled.read())
+    contest = run_contest(materialize(split.select(*ROW_KEY, *FEATURES, "rating", "holdout")), min_rows)
     run_together(
         warehouse.spark,
         [

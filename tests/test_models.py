@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelyard.metadata.sql import CLEAN_METADATA, CLEAN_UPCOMING, LABELLED
 from reelyard.models import evaluation, queries, sql
 from reelyard.models.bayes import multinomial_predictions
-from reelyard.models.features import CODES, complete_rows, with_split
+from reelyard.models.features import CODES, Encoder, build_vocabulary, complete_rows, with_split
 from reelyard.models.reading import read_split
 from reelyard.models.trees import TrainingSet
 from reelyard.plans import scoring
@@ -195,6 +195,39 @@ def test_models_predict_only_ratings_they_were_shown(spark, odd_inputs, classes)
     assert {row.prediction for row in evaluation.run_contest(split).outcomes.collect()} == classes
 
 
+def test_training_and_scoring_read_the_stored_labelled_movies_once(spark, odd_inputs, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(scoring, "with_split", lambda rows: with_split(rows.mapInArrow(count, rows.schema)))
+    scoring.train_and_score(spark, odd_inputs)
+    assert rows_read.value == len(run_sql(LABELLED, odd_inputs))
+
+
+@pytest.mark.parametrize("min_rows", [0, 5])
+def test_a_contest_gives_the_outcomes_of_models_fitted_apart(spark, odd_inputs, min_rows):
+    """Some rows come twice, some have no director, and the holdout has a language of its own."""
+    changes = {
+        "director_name": F.when(F.col("movieid") % 3 > 0, F.col("director_name")),
+        "language": F.when(F.col("holdout"), "Unheard").otherwise(F.col("language")),
+    }
+    split = read_split(spark, odd_inputs).withColumns(changes)
+    split = split.union(split.where("movieid % 4 = 0"))
+    examples, contest = TrainingSet.of_split(split, min_rows), evaluation.run_contest(split, min_rows)
+    apart = [model.predict(complete_rows(split)) for model in (examples.fit_tree(), examples.fit_forest())]
+    apart.append(multinomial_predictions(Encoder(build_vocabulary(split)).encode(split)))
+    assert {row[:4]: row.row_count for row in contest.outcomes.collect()} == Counter(
+        (model, row.holdout, row.rating, row.prediction)
+        for model, rows in zip(evaluation.MODELS, apart)
+        for row in rows.collect()
+    )
+    assert_same_rows(contest.forest.encoding.means.lookup.table, examples.encoding.means.lookup.table, tolerance=0)
+
+
 @pytest.mark.parametrize("size", [1, 3])
 def test_a_few_movies_that_share_no_category_are_enough_to_train(spark, tmp_path, size):
     films = range(1, size + 1)
